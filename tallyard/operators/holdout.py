@@ -1,0 +1,19 @@
+"""Splitting rows by time, so that a model is judged on what came after everything it learned from."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions.times import DAY, MICROS
+
+
+def cut_before_end(rows: DataFrame, time: str, days: int, whole_days: bool = False) -> Column:
+    """The instant ``days`` before the latest time of the rows, as a constant.
+
+    With ``whole_days`` it is the start of the last ``days`` UTC days, the latest one included.
+    """
+    latest = rows.agg(F.max(F.unix_micros(time))).first()[0] or 0
+    day = DAY * MICROS
+    end = (latest // day + 1) * day if whole_days else latest
+    return F.timestamp_micros(F.lit(end - days * day))
