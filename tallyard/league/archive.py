@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tallyard.sources.json_files import stream_documents
 from tallyard.sources.log import LOG_SCHEMA, Log
 from tallyard.sources.storage import list_paths, make_folder
 from tallyard.sources.tables import Table
-from tallyard.streaming.schedule import Schedule
+from tallyard.streaming.schedule import Schedule, Starter
 
 KINDS = ("matches", "standings")
 FLUSH_SECONDS = 30
@@ -44,7 +43,7 @@ class Archive:
         self.root = root
         self.skipped = Table(spark, f"{root}/skipped", LOG_SCHEMA)
 
-    def starts(self, log: Log) -> list[Callable[[Schedule], StreamingQuery]]:
+    def starts(self, log: Log) -> list[Starter]:
         """The queries that archive a log, for a schedule to run."""
         records = with_json(log.stream(), "msg_value", "document")
         return [*[partial(self._start_kind, records, kind) for kind in KINDS], partial(self._start_skipped, records)]
@@ -89,7 +88,7 @@ class RawDocuments:
         self.root = root
         self.tables = {kind: Table(spark, f"{root}/raw_{kind}", "raw_data variant") for kind in KINDS}
 
-    def starts(self, archive_root: str) -> list[Callable[[Schedule], StreamingQuery]]:
+    def starts(self, archive_root: str) -> list[Starter]:
         """The queries that load an archive, for a schedule to run. Their checkpoints list the files taken."""
         return [partial(self._start_kind, f"{archive_root}/raw/{kind}", kind) for kind in KINDS]
 

@@ -1,7 +1,7 @@
 """Validating responses and reshaping them into the flat documents that are published.
 
-Both functions keep the bad rows, with the reason in ``problem``, so that one pass yields the
-documents and the rejects. They work on batches and on streams.
+Cleaning keeps the bad rows, with the reason in ``problem``, so that one pass yields the
+documents and the rejects. It works on batches and on streams.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from tallyard.functions.documents import Json
 from tallyard.functions.rows import first_label
 from tallyard.functions.text import strip_white_space
 from tallyard.league.polls import BODY, CURRENT_SEASON, MATCH, parsed_polls
+from tallyard.operators.parsing import where_parsed
+from tallyard.operators.unions import union_all
 
 FIGURES = ("playedGames", "won", "draw", "lost", "points", "goalsFor", "goalsAgainst", "goalDifference")
 
@@ -100,6 +102,19 @@ def clean_standings(polls: DataFrame) -> DataFrame:
     )
 
 
+def reject_reasons(polls: DataFrame) -> DataFrame:
+    """Per feed, how many matches or polls cleaning turns down for each reason, and when it last did."""
+    outcomes = [
+        clean(polls).select("competition_code", F.lit(endpoint).alias("endpoint"), "problem", "ingestion_timestamp")
+        for endpoint, clean in (("matches", clean_matches), ("standings", clean_standings))
+    ]
+    return (
+        where_parsed(union_all(outcomes), F.col("problem").isNotNull())
+        .groupBy("competition_code", "endpoint", "problem")
+        .agg(F.count("*").alias("rejects"), F.max("ingestion_timestamp").alias("last_seen"))
+    )
+
+
 def _name_or_unknown(name: Json) -> Column:
     return F.coalesce(name.typed("string"), F.when(~name.is_present(), "Unknown"))
 

@@ -31,7 +31,7 @@ def match_ingest(
 ) -> DataFrame:
     """Publish each valid match of the landed responses as a flat record, and note why others are not."""
     ingest = Ingest(spark, out_dir or scratch_folder(spark, "league-ingest"))
-    schedule.run(partial(ingest.start_matches, stream_table(spark, data_dir, "league_payloads"), status=status))
+    schedule.run(partial(ingest.start_matches, stream_table(spark, data_dir, "league_payloads", to_parse=True), status=status))
     return ingest.published_matches()
 
 
@@ -40,7 +40,7 @@ def standings_ingest(
 ) -> DataFrame:
     """Validate the polled league tables, and publish one only when it has changed."""
     ingest = Ingest(spark, out_dir or scratch_folder(spark, "league-ingest"))
-    schedule.run(partial(ingest.start_standings, stream_table(spark, data_dir, "league_payloads")))
+    schedule.run(partial(ingest.start_standings, stream_table(spark, data_dir, "league_payloads", to_parse=True)))
     return ingest.published_standings()
 
 
@@ -64,7 +64,7 @@ def archive_load(
 
 def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and test the star schema and marts from the log, and give each team's home record."""
-    records = read_table(spark, data_dir, "league_log")
+    records = read_table(spark, data_dir, "league_log", to_parse=True)
     raw = [staging.raw_documents(records, topic) for topic in (staging.MATCH_TOPIC, staging.STANDINGS_TOPIC)]
     built = build_league_warehouse(Warehouse(spark, out_dir or scratch_folder(spark, "league-warehouse")), *raw)
     return built["mart_team_performance"].orderBy(F.desc("avg_goals_per_game"), "team")
@@ -72,7 +72,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Run every stage from landed responses to the marts, and total each season from the match fact."""
-    polls = stream_table(spark, data_dir, "league_payloads")
+    polls = stream_table(spark, data_dir, "league_payloads", to_parse=True)
     built = run_league_flow(polls, out_dir or scratch_folder(spark, "league-flow"), schedule)
     return season_totals(built["fct_matches"])
 
@@ -97,7 +97,7 @@ def match_upsert(
 
 def match_result_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the chances of each result from earlier matches, score the last 60 days, and save the model."""
-    staged = staging.stg_matches(staging.raw_documents(read_table(spark, data_dir, "league_log"), staging.MATCH_TOPIC))
+    staged = staging.stg_matches(staging.raw_documents(read_table(spark, data_dir, "league_log", to_parse=True), staging.MATCH_TOPIC))
     training, held_out = result_model.split_matches(staging.finished_matches(staged, *result_model.NEEDED))
     model = result_model.fit(training)
     scored = result_model.score(model, held_out)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.league import checks, marts, polls, ratings, staging, teams
+from tallyard.league import checks, cleaning, marts, polls, ratings, staging, teams
 from tallyard.sources.datasets import read_table
 
 
@@ -26,6 +26,11 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.source_freshness(_polls(spark, data_dir))
 
 
+def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count why each feed's matches and tables fail validation, to show what is being lost."""
+    return cleaning.reject_reasons(_polls(spark, data_dir))
+
+
 def match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every match record of the log, with its total goals, result and home points."""
     return marts.fct_matches(_matches(spark, data_dir)).drop("arrived_at", "ingested_at")
@@ -82,7 +87,7 @@ def unsupported_competitions(
     spark: SparkSession, data_dir: str, supported: Sequence[str] = checks.SUPPORTED_COMPETITIONS
 ) -> DataFrame:
     """List the competition codes in the log that are not among the supported ones."""
-    return checks.unsupported_competitions(read_table(spark, data_dir, "league_log"), supported)
+    return checks.unsupported_competitions(read_table(spark, data_dir, "league_log", to_parse=True), supported)
 
 
 def standings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +111,11 @@ def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "league_payloads")
+    return read_table(spark, data_dir, "league_payloads", to_parse=True)
 
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stg_matches(staging.raw_documents(read_table(spark, data_dir, "league_log"), staging.MATCH_TOPIC))
+    return staging.stg_matches(staging.raw_documents(read_table(spark, data_dir, "league_log", to_parse=True), staging.MATCH_TOPIC))
 
 
 def _results(spark: SparkSession, data_dir: str, *also_needed: str) -> DataFrame:
@@ -118,7 +123,7 @@ def _results(spark: SparkSession, data_dir: str, *also_needed: str) -> DataFrame
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.raw_documents(read_table(spark, data_dir, "league_log"), staging.STANDINGS_TOPIC)
+    return staging.raw_documents(read_table(spark, data_dir, "league_log", to_parse=True), staging.STANDINGS_TOPIC)
 
 
 def _team_rows(spark: SparkSession, data_dir: str) -> DataFrame:

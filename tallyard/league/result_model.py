@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyard.league.marts import match_result
 from tallyard.league.teams import team_results
-from tallyard.operators.holdout import cut_before_end
+from tallyard.operators.calendar import cut_before_end
 from tallyard.operators.joins import lookup
 from tallyard.sources.models import FittedModel
 from tallyard.sources.storage import stash

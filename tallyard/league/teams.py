@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.rows import all_filled, first_label
-from tallyard.functions.times import MINUTE, time_slice
 from tallyard.operators.parsing import where_parsed
 from tallyard.operators.ranking import oldest
 from tallyard.operators.timeline import Timeline
@@ -39,15 +38,17 @@ def team_results(matches: DataFrame) -> DataFrame:
 
 def team_form(matches: DataFrame, length: int = 5) -> DataFrame:
     """After each match, both teams' points so far that season and their last few results."""
-    season = Timeline(
-        ["league_code", "season_year", "team_name"], ["match_date", "match_id", "side"], time_slice("match_date", MINUTE)
-    )
+    team = ["league_code", "season_year", "team_name"]
     earlier = [f"result_{back}_back" for back in range(1, length)]
-    rows = season.with_running_sum(team_results(matches), F.col("points"), "points_so_far")
-    return season.with_previous(rows, "result", *earlier).select(
+    season = (
+        Timeline.of(team_results(matches), team, ["match_date", "match_id", "side"])
+        .with_running_sum(F.col("points"), "points_so_far")
+        .with_previous("result", *earlier)
+    )
+    return season.rows.select(
         "match_id",
         "side",
-        *season.keys,
+        *team,
         "match_date",
         "result",
         "points_so_far",
@@ -60,9 +61,13 @@ def position_moves(standings: DataFrame) -> DataFrame:
     team = ["league_code", "season_year", "team_id"]
     usable = where_parsed(standings, all_filled(*team, "ingested_at", "position"))
     positions = oldest(usable, [*LOG_ORDER, "team_id"], ["row_no"])
-    history = Timeline(team, ["ingested_at", *LOG_ORDER], time_slice("ingested_at", MINUTE))
-    moves = history.with_previous(positions, "position", "from_position").where("position != from_position")
-    return history.with_running_sum(moves, F.lit(1), "move_no").select(
+    moves = (
+        Timeline.of(positions, team, ["ingested_at", *LOG_ORDER])
+        .with_previous("position", "from_position")
+        .where("position != from_position")
+        .with_running_sum(F.lit(1), "move_no")
+    )
+    return moves.rows.select(
         *team,
         F.col("move_no").cast("int"),
         F.col("ingested_at").alias("moved_at"),

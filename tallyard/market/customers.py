@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +11,9 @@ from tallyard.functions.rows import all_filled
 from tallyard.functions.text import surrogate_key
 from tallyard.functions.times import utc_date
 from tallyard.market.staging import latest_extract, one_row_per
+from tallyard.operators.calendar import distinct_dates
 from tallyard.operators.history import version_changes
 from tallyard.operators.joins import lookup
-from tallyard.session import run_together
 from tallyard.sources.tables import KeyedTable, Table
 
 CUSTOMER_KEY = ("customer_id", "customer_unique_id")
@@ -26,7 +25,6 @@ class CustomerHistory:
     """A stored type-2 history of each customer's city, and a report of each extract's bad keys."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self.versions = KeyedTable(
             spark,
             f"{root}/customer_history",
@@ -38,9 +36,11 @@ class CustomerHistory:
         )
 
     def catch_up(self, customers: DataFrame) -> None:
-        """Merge every extract that has not been merged yet, oldest first, one at a time."""
-        for (day,) in sorted(customers.select("extract_date").distinct().collect()):
-            self.merge(customers.where(F.col("extract_date") == day), day)
+        """Merge the extracts that are newer than the last one merged, oldest first, one at a time."""
+        first_due = self.versions.changes.next_batch()
+        for day in distinct_dates(customers, "extract_date"):
+            if day.toordinal() >= first_due:
+                self.merge(customers.where(F.col("extract_date") == day), day)
 
     def merge(self, extract: DataFrame, as_of: datetime.date) -> None:
         """Merge one full extract. Only the versions that it closes or opens are written.
@@ -61,11 +61,13 @@ class CustomerHistory:
         )
         history = self.versions.read(before=batch_id)
         changes = version_changes(history, keyed.where(complete), CUSTOMER_KEY, ["customer_city"], day)
-        run_together(
-            self.spark,
-            partial(self.key_problems.append, problems, batch_id),
-            partial(self.versions.upsert, changes.withColumn("row_key", surrogate_key(*CUSTOMER_KEY)), batch_id),
-        )
+        keyed.persist()
+        try:
+            # The history goes last, because its batch number is what marks the extract as done.
+            self.key_problems.append(problems, batch_id)
+            self.versions.upsert(changes.withColumn("row_key", surrogate_key(*CUSTOMER_KEY)), batch_id)
+        finally:
+            keyed.unpersist()
 
 
 def city_at_purchase(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.rows import all_filled
 from tallyard.functions.times import DAY, time_between
 from tallyard.market.staging import one_row_per
-from tallyard.operators.holdout import cut_before_end
+from tallyard.operators.calendar import cut_before_end
 from tallyard.operators.joins import lookup
 from tallyard.sources.models import FittedModel
 from tallyard.sources.storage import stash

@@ -16,6 +16,7 @@ from tallyard.market.customers import CustomerHistory
 from tallyard.market.exports import read_exports
 from tallyard.market.raw_load import RawTables
 from tallyard.market.staging import DATASETS, ITEM_KEY, first_loaded
+from tallyard.operators.calendar import distinct_dates
 from tallyard.plans.market_warehouse import MARKET_MODELS, model_sizes
 from tallyard.plans.warehouse import Warehouse, append_unseen
 from tallyard.sources.models import ModelStore
@@ -57,7 +58,7 @@ def order_items_incremental(
     """
     (items,) = read_exports(spark, data_dir, "order_items")
     fact = _warehouse(spark, out_dir).table("fct_order_items", models.fct_order_items(items).schema)
-    for run, (day,) in enumerate(sorted(items.select("load_date").distinct().collect())):
+    for run, day in enumerate(distinct_dates(items, "load_date")):
         load = models.fct_order_items(items.where(F.col("load_date") == day))
         append_unseen(fact, load, ITEM_KEY, full_refresh and run == 0)
     return fact.read()

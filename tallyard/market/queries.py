@@ -16,6 +16,16 @@ def review_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_records(records, "order_reviews", keep=("file_name", "record_no"))
 
 
+def payment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the order payments from CSV text, with exact amounts."""
+    return typed_records(read_table(spark, data_dir, "market_csv_records"), "order_payments")
+
+
+def geolocation_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the map points of each zip prefix from CSV text, keeping leading zeros."""
+    return typed_records(read_table(spark, data_dir, "market_csv_records"), "geolocation")
+
+
 def dim_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the order dimension, with one spelling for each status."""
     return models.dim_orders(*read_exports(spark, data_dir, "orders"))

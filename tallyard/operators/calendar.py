@@ -1,16 +1,24 @@
-"""Splitting rows by time, so that a model is judged on what came after everything it learned from."""
+"""Facts about the dates in a table. Their size is bounded by the calendar, so they can be collected."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.times import DAY, MICROS
 
 
+def distinct_dates(rows: DataFrame, column: str) -> list[datetime.date]:
+    """The dates in a column without nulls, oldest first, for jobs that apply one load per date."""
+    return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
 def cut_before_end(rows: DataFrame, time: str, days: int, whole_days: bool = False) -> Column:
     """The instant ``days`` before the latest time of the rows, as a constant.
 
+    Models learn from what came before it, and are judged on the rest.
     With ``whole_days`` it is the start of the last ``days`` UTC days, the latest one included.
     """
     latest = rows.agg(F.max(F.unix_micros(time))).first()[0] or 0

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.times import MINUTE, time_slice
 from tallyard.operators.joins import lookup
 from tallyard.operators.ranking import newest
 from tallyard.operators.timeline import Timeline
@@ -18,9 +17,9 @@ from tallyard.operators.timeline import Timeline
 class ChangeRule:
     """What counts as a change of a key.
 
-    Rows are taken in ``order``, whose first column is a time. A row is a change if its ``tracked``
-    columns differ from those of the row before, so A, A, B, A changes three times. If ``version``
-    columns are given, a row whose version is lower than an earlier row's is stale and ignored.
+    Rows are taken in ``order``. A row is a change if its ``tracked`` columns differ from those of
+    the row before, so A, A, B, A changes three times. If ``version`` columns are given, a row whose
+    version is lower than an earlier row's is stale and ignored.
     """
 
     keys: Sequence[str]
@@ -39,8 +38,7 @@ class ChangeRule:
         ``known`` holds each key's last state from earlier batches. The last row that was not
         stale is also the greatest so far, so one running maximum answers both questions.
         """
-        timeline = Timeline(self.keys, self.order, time_slice(self.order[0], MINUTE))
-        marked = timeline.with_earlier_max(rows, self._state(), "_last")
+        marked = Timeline.of(rows, self.keys, self.order).with_earlier_max(self._state(), "_last").rows
         if known is not None:
             marked = lookup(marked, known.select(*self.keys, self._state().alias("_known")), self.keys)
             marked = marked.withColumn("_last", F.greatest("_last", "_known")).drop("_known")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.documents import Json
 
-_END_MARK = "end of the parsed text"
+_END_MARK = "_end_of_parsed_text"
 
 
 def with_json(rows: DataFrame, source: str, name: str) -> DataFrame:
@@ -23,8 +23,8 @@ def with_json(rows: DataFrame, source: str, name: str) -> DataFrame:
     first element of a list, and accepted only if an end mark turns up as the second.
     """
     text = F.col(source).cast("string")
-    listed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    value = F.when(Json(name)[1].coerced("string") == _END_MARK, Json(name)[0].coerced("variant"))
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    value = F.when(Json(name)[1][_END_MARK].is_present(), Json(name)[0].coerced("variant"))
     parsed = rows.withColumn(name, F.when(F.is_valid_utf8(text), F.try_parse_json(listed)))
     return parsed.withColumn(name, F.explode(F.array(value)))
 

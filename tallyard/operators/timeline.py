@@ -1,14 +1,14 @@
 """Looking back along each key's rows without gathering a key in one task.
 
-A plain window function sorts all rows of a key in a single task. Here a key's rows are cut into
-slices of time that are processed separately. Only the few rows at the edge of each slice meet in
-one task, so that task's load is bounded by the calendar and not by the traffic.
+A plain window function sorts all rows of a key in a single task. Here a range sort cuts the rows
+into slices of even size, so a hot key spans many slices, and each is processed on its own. Only the
+few rows at the edges of a key's slices meet in one task, to pass results from slice to slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,44 +16,61 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """The order of each key's rows. ``slices`` is never null and never falls along that order."""
+    """Rows in a fixed order within each key. Start with ``of``, chain steps, and end with ``rows``."""
 
-    keys: Sequence[str]
-    order: Sequence[Column | str]
-    slices: Column
+    _sliced: DataFrame
+    _keys: Sequence[str]
+    _order: Sequence[Column | str]
 
-    def with_previous(self, rows: DataFrame, value: str, *names: str) -> DataFrame:
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Timeline:
+        """Slice rows by key and order. The input split breaks ties, so even identical rows spread."""
+        ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*keys, *order, "_slice")
+        return cls(ranged.withColumn("_slice", F.spark_partition_id()), keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
+        return self._sliced.drop("_slice")
+
+    def where(self, condition: Column | str) -> Timeline:
+        """Keep only some rows; later steps look back over those alone."""
+        return replace(self, _sliced=self._sliced.where(condition))
+
+    def with_previous(self, value: str, *names: str) -> Timeline:
         """Add the value one row back under the first name, two back under the second, and so on."""
         depth = len(names)
         steps = dict(zip(names, range(1, depth + 1)))
         place = F.row_number().over(self._inside())
-        sliced = rows.withColumn("_slice", self.slices).withColumns(
+        within = self._sliced.withColumns(
             {
                 "_place": place,
                 "_edge": (place <= depth) | F.lead("_slice", depth).over(self._inside()).isNull(),
                 **{name: F.lag(value, back).over(self._inside()) for name, back in steps.items()},
             }
         )
-        joined_up = {
+        across = {
             name: F.when(F.col("_place") > back, F.col(name)).otherwise(F.lag(value, back).over(self._edges()))
             for name, back in steps.items()
         }
-        return sliced.withColumns(joined_up).drop("_slice", "_place", "_edge")
+        return replace(self, _sliced=within.withColumns(across).drop("_place", "_edge"))
 
-    def with_running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+    def with_running_sum(self, value: Column, name: str) -> Timeline:
         """Add the sum of a non-null value over the key's rows up to and including each row."""
-        parts = self._with_earlier(rows, value, F.sum)
-        running = F.zeroifnull("_in_earlier_slices") + F.zeroifnull("_in_slice") + value
-        return parts.withColumn(name, running).drop("_in_earlier_slices", "_in_slice")
+        return self._with_earlier(value, name, F.sum, lambda far, near: F.zeroifnull(far) + F.zeroifnull(near) + value)
 
-    def with_earlier_max(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+    def with_earlier_max(self, value: Column, name: str) -> Timeline:
         """Add the greatest value among the key's rows before each row; null for its first row."""
-        parts = self._with_earlier(rows, value, F.max)
-        greatest = F.greatest("_in_earlier_slices", "_in_slice")
-        return parts.withColumn(name, greatest).drop("_in_earlier_slices", "_in_slice")
+        return self._with_earlier(value, name, F.max, F.greatest)
 
-    def _with_earlier(self, rows: DataFrame, value: Column, aggregate: Callable[[Column], Column]) -> DataFrame:
-        """Aggregate what precedes each row, separately for its own slice and all earlier ones.
+    def _with_earlier(
+        self,
+        value: Column,
+        name: str,
+        aggregate: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> Timeline:
+        """Combine the aggregate of a row's earlier slices with that of the earlier rows of its own.
 
         Each slice's first row takes the slice's total to the other first rows, and brings back
         the total of the slices before it.
@@ -61,26 +78,23 @@ class Timeline:
         before = (Window.unboundedPreceding, -1)
         whole_slice = self._inside().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         place = F.row_number().over(self._inside())
-        carried = F.when(F.col("_edge"), aggregate(F.col("_total")).over(self._edges().rowsBetween(*before)))
-        return (
-            rows.withColumn("_slice", self.slices)
-            .withColumns(
-                {
-                    "_place": place,
-                    "_edge": place == 1,
-                    "_total": F.when(place == 1, aggregate(value).over(whole_slice)),
-                    "_in_slice": aggregate(value).over(self._inside().rowsBetween(*before)),
-                }
-            )
-            .withColumn("_carried", carried)
-            .withColumn("_in_earlier_slices", F.max("_carried").over(Window.partitionBy(*self.keys, "_slice")))
-            .drop("_slice", "_place", "_edge", "_total", "_carried")
+        within = self._sliced.withColumns(
+            {
+                "_place": place,
+                "_edge": place == 1,
+                "_total": F.when(place == 1, aggregate(value).over(whole_slice)),
+                "_near": aggregate(value).over(self._inside().rowsBetween(*before)),
+            }
         )
+        far = F.when(F.col("_edge"), aggregate(F.col("_total")).over(self._edges().rowsBetween(*before)))
+        result = combine(F.max("_far").over(whole_slice), F.col("_near"))
+        combined = within.withColumn("_far", far).withColumn(name, result)
+        return replace(self, _sliced=combined.drop("_place", "_edge", "_total", "_near", "_far"))
 
     def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        return Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
 
     def _edges(self) -> WindowSpec:
         """A key's edge rows together; all other rows stay in their slices and are not used."""
         group = F.when(~F.col("_edge"), F.col("_slice"))
-        return Window.partitionBy(*self.keys, group).orderBy("_slice", "_place")
+        return Window.partitionBy(*self._keys, group).orderBy("_slice", "_place")

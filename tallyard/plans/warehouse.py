@@ -40,7 +40,7 @@ def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], full_refre
     The first run, or a full refresh, stores all rows. Nothing is ever updated, rows that share a
     key within one run all stay, and null keys equal each other. Repeating a run adds nothing.
     """
-    if full_refresh or table.last_batch() is None:
+    if full_refresh or not table.folders():
         return table.replace(rows)
     stored = Table(table.spark, table.path).read()
     if dict(stored.dtypes) != dict(rows.dtypes):

@@ -7,74 +7,81 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.numbers import money_total, total
+from tallyard.functions.numbers import MONEY, money_total, total
+from tallyard.functions.rows import ddl
 from tallyard.functions.times import utc_date
+from tallyard.operators.calendar import distinct_dates
 from tallyard.operators.parsing import where_parsed
 from tallyard.shop.events import is_topic, readable_events
 from tallyard.shop.summaries import units
 from tallyard.sources.storage import stash
 from tallyard.sources.tables import KeyedTable
 
-_SCHEMA = (
-    "event_date date, behaviors bigint, order_events bigint, gross_revenue decimal(28,2), "
-    "current_stock bigint, late_events bigint, last_load date"
-)
+_FIGURES = {
+    "behaviors": "bigint",
+    "order_events": "bigint",
+    "gross_revenue": MONEY,
+    "current_stock": "bigint",
+    "late_events": "bigint",
+}
+_SCHEMA = f"event_date date, {ddl(_FIGURES)}, last_load date, loads array<struct<load_date date, {ddl(_FIGURES)}>>"
 
 
 def daily_loads(records: DataFrame) -> DataFrame:
-    """What each day of arrival (``last_load``) adds to each ``event_date``."""
+    """What the records that arrived on each ``load_date`` add to each ``event_date``."""
     events = readable_events(records.where(is_topic("behavior", "orders")), ["event_time", "order_total", "quantity"])
     return (
         where_parsed(events, F.col("event_time").isNotNull())
-        .withColumns({"event_date": utc_date("event_time"), "last_load": utc_date("arrived_at")})
-        .groupBy("event_date", "last_load")
+        .withColumns({"event_date": utc_date("event_time"), "load_date": utc_date("arrived_at")})
+        .groupBy("event_date", "load_date")
         .agg(
             F.count_if(is_topic("behavior")).alias("behaviors"),
             F.count_if(is_topic("orders")).alias("order_events"),
             money_total("order_total").alias("gross_revenue"),
             total(units(), is_topic("orders")).alias("current_stock"),
-            F.count_if(F.col("last_load") > F.col("event_date")).alias("late_events"),
+            F.count_if(F.col("load_date") > F.col("event_date")).alias("late_events"),
         )
     )
 
 
 class DailySummary:
-    """The stored summary. Each whole UTC day of arrivals is one load, and is applied once."""
+    """The stored summary. The arrivals of one UTC day are one load.
+
+    Beside its totals, a row keeps what each load gave it. A load that is applied again replaces
+    its own part, so repeating it changes nothing, and a day loaded too early can be completed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, folder, _SCHEMA, ["event_date"])
 
-    def catch_up(self, records: DataFrame, before: datetime.date | None = None) -> None:
-        """Apply, in order, the arrival days after the last applied one and before ``before``.
-
-        A day must be over before it is loaded, so ``before`` defaults to today. The log is read
-        once, however many days are due, and only for those days.
-        """
-        due = records.where(F.col("arrived_at") < _midnight(before or datetime.datetime.now(datetime.UTC).date()))
-        if last_applied := self.table.changes.last_batch():
-            due = due.where(F.col("arrived_at") >= _midnight(datetime.date.fromordinal(last_applied + 1)))
-        loads = stash(daily_loads(due))
-        for (day,) in sorted(loads.select("last_load").distinct().collect()):
-            self.apply(loads.where(F.col("last_load") == day), day)
+    def catch_up(self, records: DataFrame) -> None:
+        """Apply the loads in order, from the last one applied on. Only those days of the log are read, once."""
+        if applied := distinct_dates(self.table.read(), "last_load"):
+            midnight = datetime.datetime.combine(applied[-1], datetime.time(), datetime.UTC)
+            records = records.where(F.col("arrived_at") >= midnight)
+        loads = stash(daily_loads(records))
+        for day in distinct_dates(loads, "load_date"):
+            self.apply(loads.where(F.col("load_date") == day), day)
 
     def apply(self, load: DataFrame, day: datetime.date) -> None:
-        """Add one day's rows of ``daily_loads`` to the dates they touch, in a single step."""
-        touched = self.table.read(before=day.toordinal()).join(load, "event_date", "semi")
+        """Restate, in a single step, just the dates that one day's rows of ``daily_loads`` touch."""
+        other_loads = (
+            self.table.read()
+            .join(load, "event_date", "semi")
+            .select("event_date", F.inline("loads"))
+            .where(F.col("load_date") != day)
+        )
         restated = (
-            touched.unionByName(load)
+            other_loads.unionByName(load)
             .groupBy("event_date")
             .agg(
-                *[total(name).alias(name) for name in ("behaviors", "order_events", "current_stock", "late_events")],
-                money_total("gross_revenue").alias("gross_revenue"),
-                F.max("last_load").alias("last_load"),
+                *[F.sum(name).cast(sql_type).alias(name) for name, sql_type in _FIGURES.items()],
+                F.max("load_date").alias("last_load"),
+                F.sort_array(F.collect_list(F.struct("load_date", *_FIGURES))).alias("loads"),
             )
         )
-        self.table.upsert(restated, day.toordinal())
+        self.table.upsert(restated)
 
     def read(self) -> DataFrame:
         """The summary as it stands."""
-        return self.table.read().withColumn("gross_revenue", F.col("gross_revenue").cast("double"))
-
-
-def _midnight(day: datetime.date) -> datetime.datetime:
-    return datetime.datetime.combine(day, datetime.time(), datetime.UTC)
+        return self.table.read().drop("loads").withColumn("gross_revenue", F.col("gross_revenue").cast("double"))

@@ -35,7 +35,7 @@ SUMMARY_SCHEMAS = {
 
 def summary_csv(spark: SparkSession, folder: str, name: str) -> Table:
     """The headed CSV copy of a summary. Until it is written, it reads as an empty table."""
-    options = {**CSV_OPTIONS, "enforceSchema": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    options = {**CSV_OPTIONS, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     return Table(spark, f"{folder}/{name}", SUMMARY_SCHEMAS[name], "csv", options)
 
 

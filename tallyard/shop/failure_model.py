@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.rows import all_filled
 from tallyard.functions.times import utc_hour
-from tallyard.operators.holdout import cut_before_end
+from tallyard.operators.calendar import cut_before_end
 from tallyard.shop.events import has_status
 from tallyard.shop.fraud import USUAL_LIMITS
 from tallyard.sources.models import FittedModel

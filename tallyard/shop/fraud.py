@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.rows import all_filled, first_label
 from tallyard.functions.text import rupees
-from tallyard.functions.times import time_slice, utc_clock_text, window_start
+from tallyard.functions.times import utc_clock_text, window_start
 from tallyard.operators.parsing import where_parsed
 from tallyard.operators.ranking import top_rows
 from tallyard.operators.timeline import Timeline
@@ -100,8 +100,7 @@ def recent_alerts(alerts: DataFrame, count: int | None = 3, seconds: int = WINDO
     order = ["raised_at", "alert_id", "event_id"]
     windowed = alerts.withColumn("window_start", window_start("raised_at", seconds))
     if count is None:
-        timeline = Timeline(["window_start"], order, time_slice("raised_at", seconds / 1000))
-        numbered = timeline.with_running_sum(windowed, F.lit(1), "slot")
+        numbered = Timeline.of(windowed, ["window_start"], order).with_running_sum(F.lit(1), "slot").rows
     else:
         last = top_rows(windowed, ["window_start"], [F.desc(column) for column in order], count)
         numbered = last.withColumn("slot", F.row_number().over(Window.partitionBy("window_start").orderBy(*order)))

@@ -111,3 +111,10 @@ def dead_letters(decoded: DataFrame, intakes: Sequence[Intake] = INTAKES) -> Dat
             F.coalesce(text, F.lit("empty")).alias("original_message"),
         )
     )
+
+
+def dead_letter_reasons(letters: DataFrame) -> DataFrame:
+    """How often each job meets each error on each topic, and over which time."""
+    return letters.groupBy("consumer_group", "source_topic", "error").agg(
+        F.count("*").alias("records"), F.min("failed_at").alias("first_seen"), F.max("failed_at").alias("last_seen")
+    )

@@ -204,7 +204,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
 def daily_summary_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each finished day of arrivals into the daily summary, restating the days it has news of."""
     summary = DailySummary(spark, f"{out_dir or scratch_folder(spark, 'daily-summary')}/daily_summary")
-    summary.catch_up(read_table(spark, data_dir, "shop_log"))
+    summary.catch_up(read_table(spark, data_dir, "shop_log", to_parse=True))
     return summary.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.rows import all_filled
-from tallyard.functions.times import HOUR, MICROS, MINUTE, micros_between, time_slice
+from tallyard.functions.times import HOUR, MICROS, micros_between
 from tallyard.operators.joins import lookup
 from tallyard.operators.quantiles import exact_quantile
 from tallyard.operators.timeline import Timeline
@@ -47,12 +47,9 @@ def out_of_sequence(orders: DataFrame) -> DataFrame:
     in_order = has_status("placed") & previous.isNull()
     for status, allowed in ALLOWED_BEFORE.items():
         in_order |= has_status(status) & previous.isin(allowed)
-    return (
-        Timeline(["order_id"], ["event_time", "event_id"], time_slice("event_time", MINUTE))
-        .with_previous(events, "status", "previous_status")
-        .where(~in_order.eqNullSafe(True))
-        .select("event_id", "order_id", "event_time", "previous_status", "status")
-    )
+    steps = Timeline.of(events, ["order_id"], ["event_time", "event_id"]).with_previous("status", "previous_status")
+    broken = steps.rows.where(~in_order.eqNullSafe(True))
+    return broken.select("event_id", "order_id", "event_time", "previous_status", "status")
 
 
 def fulfillment_times(orders: DataFrame) -> DataFrame:

@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.shop import audience, dashboard, export, fraud, marts, monitoring, orders, payments, reports, rings, summaries
+from tallyard.shop import (
+    audience,
+    dashboard,
+    export,
+    fraud,
+    intake,
+    marts,
+    monitoring,
+    orders,
+    payments,
+    reports,
+    rings,
+    summaries,
+)
 from tallyard.shop.events import WINDOW_SECONDS
 from tallyard.sources.datasets import read_table
 
@@ -16,7 +29,13 @@ def topic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late events reach the log, which limits how far reports by arrival can be trusted."""
-    return monitoring.arrival_lag(read_table(spark, data_dir, "shop_log"))
+    return monitoring.arrival_lag(read_table(spark, data_dir, "shop_log", to_parse=True))
+
+
+def dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the reasons for which the live jobs refuse records, to show which producer to mend first."""
+    decoded = intake.decode_for(read_table(spark, data_dir, "shop_log", to_parse=True), intake.INTAKES)
+    return intake.dead_letter_reasons(intake.dead_letters(decoded))
 
 
 def behavior_breakdown(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -29,6 +48,36 @@ def product_movement(spark: SparkSession, data_dir: str, window_seconds: int = W
     return reports.product_movement(_orders(spark, data_dir), window_seconds)
 
 
+def top_behavior(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Rank each past window's actions, devices and leading products, categories and countries."""
+    return reports.top_behavior(_behavior(spark, data_dir), window_seconds)
+
+
+def top_units(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Rank each past window's leading products and categories by the units they moved."""
+    return reports.top_units(_orders(spark, data_dir), window_seconds)
+
+
+def order_status_counts(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Count each window's order events by status, the most frequent first."""
+    return reports.ranked_values(_orders(spark, data_dir), "status", window_seconds)
+
+
+def payment_status_counts(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Count each window's payment events by status, the most frequent first."""
+    return reports.ranked_values(_payments(spark, data_dir), "status", window_seconds)
+
+
+def warehouse_activity(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Count each window's order events by warehouse, the busiest first."""
+    return reports.ranked_values(_orders(spark, data_dir), "warehouse_id", window_seconds)
+
+
+def order_totals(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Give the revenue, order value, stock movement and fulfillment of each window with an order."""
+    return summaries.order_totals(_orders(spark, data_dir), seconds=window_seconds)
+
+
 def window_leaders(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Name each window's leading action, product, category and warehouse for the live monitor."""
     return reports.window_leaders(_behavior(spark, data_dir), _orders(spark, data_dir), window_seconds)

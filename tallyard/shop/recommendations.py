@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.rows import all_filled
-from tallyard.operators.holdout import cut_before_end
+from tallyard.operators.calendar import cut_before_end
 from tallyard.operators.joins import lookup
 from tallyard.operators.ranking import top_rows
 from tallyard.operators.timeline import Timeline
@@ -102,10 +102,5 @@ def _charts(seen: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("users"), F.max(F.struct("count", "category"))["category"].alias("category"))
     )
     charts = F.array(F.lit(_OVERALL), F.concat_ws(" ", F.lit("category"), "category"))
-    order = [F.desc("users"), "product_id"]
-    entries = (
-        products.select("product_id", "users", F.explode(charts).alias("chart"))
-        .repartitionByRange("chart", *order)
-        .withColumn("stretch", F.spark_partition_id())
-    )
-    return Timeline(["chart"], order, F.col("stretch")).with_running_sum(entries, F.lit(1), "place").drop("stretch")
+    entries = products.select("product_id", "users", F.explode(charts).alias("chart"))
+    return Timeline.of(entries, ["chart"], [F.desc("users"), "product_id"]).with_running_sum(F.lit(1), "place").rows

@@ -24,6 +24,10 @@ BEHAVIOR_SECTIONS = {
 }
 STOCK_SECTIONS = {"status": "status", "warehouse": "warehouse_id", "product": "product_id", "category": "category"}
 
+# How many items the reports list in the sections that are cut short.
+BEHAVIOR_LEADERS = {"product": 5, "category": 3, "country": 3}
+STOCK_LEADERS = {"product": 5, "category": 3}
+
 BEHAVIOR_FIELDS = tuple(BEHAVIOR_SECTIONS.values())
 STOCK_FIELDS = ("status", "quantity", "product_id", "category", "warehouse_id")
 
@@ -32,6 +36,7 @@ UNIT_STATUSES = {"units_ordered": "placed", "units_delivered": "delivered", "uni
 
 FRAUD_TOTALS = ("payments", "failed_payments", "alerts_raised", "order_events", "cancelled_orders")
 
+_UNITS = {"units": "quantity"}
 _LINE = "window_start timestamp, section string, item string, events bigint"
 ANALYTICS_REPORT_SCHEMA = f"{_LINE}, ranking int, total_revenue double, avg_order_value double"
 FRAUD_REPORT_SCHEMA = f"{_LINE}, ranking int"
@@ -59,7 +64,7 @@ def analytics_counts(events: DataFrame, time: str, seconds: int = WINDOW_SECONDS
 def analytics_report(counts: DataFrame) -> DataFrame:
     """Traffic, the leading products, categories and countries, order statuses and revenue."""
     revenue = F.when(F.col("section") == "orders", F.col("revenue_cents") / 100)
-    return rank_items(counts, keep={"product": 5, "category": 3, "country": 3}).select(
+    return rank_items(counts, keep=BEHAVIOR_LEADERS).select(
         "window_start",
         "section",
         "item",
@@ -99,17 +104,14 @@ def fraud_report(counts: DataFrame) -> DataFrame:
 def inventory_counts(orders: DataFrame, time: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Count order events and their units by every dimension of the inventory report."""
     by_status = {name: F.when(has_status(status), F.col("quantity")) for name, status in UNIT_STATUSES.items()}
-    return count_items(
-        orders, time, seconds, {**STOCK_SECTIONS, "total": F.lit("all")}, {"units": "quantity", **by_status}
-    )
+    return count_items(orders, time, seconds, {**STOCK_SECTIONS, "total": F.lit("all")}, {**_UNITS, **by_status})
 
 
 def inventory_report(counts: DataFrame) -> DataFrame:
     """Stock movement and fulfillment, the leading products and categories, and warehouse activity."""
-    keep = {"product": 5, "category": 3}
-    score = F.when(F.col("section").isin(*keep), F.col("units")).otherwise(F.col("events"))
+    score = F.when(F.col("section").isin(*STOCK_LEADERS), F.col("units")).otherwise(F.col("events"))
     totals = {**{name: F.col(name) for name in UNIT_STATUSES}, "fulfillment_rate": fulfillment_rate()}
-    return rank_items(counts, score, keep).select(
+    return rank_items(counts, score, STOCK_LEADERS).select(
         "window_start",
         "section",
         "item",
@@ -130,10 +132,23 @@ def behavior_breakdown(behavior: DataFrame, seconds: int = WINDOW_SECONDS) -> Da
 def product_movement(orders: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Complete order events and their units per window, for every product and category."""
     sections = {"product": "product_id", "category": "category"}
-    counts = count_items(orders.where(all_filled(*STOCK_FIELDS)), "event_time", seconds, sections, {"units": "quantity"})
+    counts = count_items(orders.where(all_filled(*STOCK_FIELDS)), "event_time", seconds, sections, _UNITS)
     return counts.select("window_start", F.col("section").alias("dimension"), "item", "events", "units")
 
 
+def top_behavior(behavior: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The analytics report's behavior rankings for stored events, by their own time."""
+    counts = count_items(behavior.where(all_filled(*BEHAVIOR_FIELDS)), "event_time", seconds, BEHAVIOR_SECTIONS)
+    return rank_items(counts, keep=BEHAVIOR_LEADERS).drop("first_seen")
+
+
+def top_units(orders: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The inventory report's product and category rankings for stored events, by their own time."""
+    sections = {section: STOCK_SECTIONS[section] for section in STOCK_LEADERS}
+    counts = count_items(orders.where(all_filled(*STOCK_FIELDS)), "event_time", seconds, sections, _UNITS)
+    return rank_items(counts, "units", STOCK_LEADERS).drop("first_seen")
+
+
 def ranked_values(events: DataFrame, column: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Events per window and non-null value of one column, ranked from the most frequent."""
     ranked = rank_items(count_items(events, "event_time", seconds, {column: column}))
@@ -153,7 +168,7 @@ def window_leaders(behavior: DataFrame, orders: DataFrame, seconds: int = WINDOW
         "event_time",
         seconds,
         {"warehouse": "warehouse_id", "product_units": "product_id"},
-        {"units": "quantity"},
+        _UNITS,
     )
     score = F.when(F.col("section") == "product_units", F.col("units")).otherwise(F.col("events"))
     return (

@@ -12,12 +12,13 @@ from tallyard.operators.ranking import newest
 from tallyard.sources.storage import stash
 
 
-def payer_rings(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def payer_rings(orders: DataFrame, payments: DataFrame, crowd: int = 32) -> DataFrame:
     """Each linked user's ring, the ring's size, and the user's number of direct partners.
 
     Two users are linked if one ordered and the other paid under the same order id. The parties of
     an order are then all connected, so linking each to the order's smallest user gives the same
-    rings as linking every buyer to every payer.
+    rings as linking every buyer to every payer. ``crowd`` is the number of people from which on an
+    order gets special handling; it affects only the speed.
     """
     parties = stash(_parties(orders, payments))
     members = connected_components(parties.select(F.col("user_id").alias("a"), F.col("anchor").alias("b")))
@@ -25,7 +26,7 @@ def payer_rings(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return (
         lookup(members, rings, ["component"], "inner")
         .select(F.col("node").alias("user_id"), "ring_id", "ring_size")
-        .join(_partner_counts(parties), "user_id")
+        .join(_partner_counts(parties, crowd), "user_id")
     )
 
 
@@ -51,29 +52,51 @@ def _parties(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return lookup(roles, linking, ["order_id"], "inner")
 
 
-def _partner_counts(parties: DataFrame) -> DataFrame:
+def _partner_counts(parties: DataFrame, crowd: int) -> DataFrame:
     """Each user's exact number of distinct partners, in ``links``.
 
-    A user's partners are the people on the other side of their orders. The largest such side is
-    only counted and never listed, so an order id shared by a crowd does not pair everybody with
-    everybody. The other sides add whoever is not on the largest.
+    In each order a user faces one circle of people: its buyers, its payers, or everybody if the
+    user is both. The partners are the union of those circles. Listing them per user would pair
+    everybody in a crowded order with everybody else, so the union is counted in three parts:
+
+    * the user's largest circle, whose size is known and which is never listed;
+    * what other crowded circles add, listed once for all users who face the same ones;
+    * what the user's small circles add to that.
     """
-    sides = parties.withColumn("paying", F.explode(F.lit([True, False]))).where("if(paying, pays, buys)")
-    people = sides.select("order_id", "paying", F.col("user_id").alias("partner"))
-    facing = sides.select(
+    circle, is_crowded = F.col("circle"), F.col("size") > crowd
+    people = (
+        parties.withColumn("side", F.explode(F.lit(["buyers", "payers", "all"])))
+        .where("side = 'all' or if(side = 'buyers', buys, pays)")
+        .select(F.struct("order_id", "side").alias("circle"), F.col("user_id").alias("partner"))
+    )
+    facing = parties.selectExpr(
         "user_id",
-        "order_id",
-        (~F.col("paying")).alias("paying"),
-        F.expr("if(paying, buyers, payers) - if(buys and pays, 1, 0)").alias("links"),
+        "struct(order_id, case when buys and pays then 'all' when buys then 'payers' else 'buyers' end as side) as circle",
+        "case when buys and pays then users when buys then payers else buyers end as size",
+    )
+    # Two sums of hashes identify a set of circles without collecting it.
+    crowds = [F.sum(F.when(is_crowded, F.xxhash64(F.lit(seed), circle).cast("decimal(20)"))) for seed in (1, 2)]
+    largest = F.max(F.struct("size", "circle"))
+    users = stash(
+        facing.groupBy("user_id").agg(
+            largest["circle"].alias("largest"), largest["size"].alias("in_largest"), F.concat_ws(" ", *crowds).alias("crowds")
+        )
     )
-    largest = newest(facing, ["user_id"], ["links", "order_id", "paying"])
-    side = F.struct("order_id", "paying")
-    others = lookup(facing, largest.select("user_id", side.alias("largest")), ["user_id"], "inner")
-    met = (
-        lookup(others.where(side != F.col("largest")), people, ["order_id", "paying"], "inner")
-        .where(F.col("partner") != F.col("user_id"))
-        .select("user_id", "partner", "largest.*")
-        .distinct()
+    others = lookup(facing, users, ["user_id"], "inner").where(circle != F.col("largest"))
+
+    def listed(circles: DataFrame, *owner: str) -> DataFrame:
+        return lookup(circles.select(*owner, "circle").distinct(), people, ["circle"], "inner").drop("circle")
+
+    def outside_largest(partners: DataFrame) -> DataFrame:
+        return lookup(partners.distinct(), people.toDF("largest", "partner"), ["largest", "partner"], "left_anti")
+
+    alike = ["largest", "crowds"]
+    shared = outside_largest(listed(others.where(is_crowded), *alike))
+    # Users are added to their own partners, so that each is counted once and can be taken off again.
+    own = listed(others.where(~is_crowded), "user_id", *alike).union(users.select("user_id", *alike, "user_id"))
+    own = lookup(outside_largest(own), shared, [*alike, "partner"], "left_anti")
+    return (
+        lookup(users, shared.groupBy(*alike).agg(F.count("*").alias("in_crowds")), alike)
+        .join(own.groupBy("user_id").count(), "user_id", "left")
+        .select("user_id", (F.col("in_largest") + F.zeroifnull("in_crowds") + F.zeroifnull("count") - 1).alias("links"))
     )
-    further = lookup(met, people, ["order_id", "paying", "partner"], "left_anti").select("user_id", F.lit(1))
-    return largest.select("user_id", "links").union(further).groupBy("user_id").agg(F.sum("links").alias("links"))

@@ -11,8 +11,10 @@ from tallyard.functions.csv_fields import parse_field
 from tallyard.functions.rows import ddl
 
 # Quotes are doubled, a backslash is plain text, fields may span lines and nothing is trimmed.
+# A header that does not name the declared columns, in order, is an error.
 CSV_OPTIONS = {
     "header": "true",
+    "enforceSchema": "false",
     "escape": '"',
     "multiLine": "true",
     "lineSep": "\n",

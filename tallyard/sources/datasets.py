@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.functions.rows import ddl
-from tallyard.sources.files import stream_files
+from tallyard.sources.files import spread_if_few_files, stream_files
+from tallyard.sources.storage import glob_literal
 
 LOG_COLUMNS = {
     "topic": "string",
@@ -126,11 +127,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as it is now."""
-    return spark.read.schema(ddl(COLUMNS[name])).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, to_parse: bool = False) -> DataFrame:
+    """An input table as it is now. ``to_parse`` says that its rows hold JSON that will be parsed."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(ddl(COLUMNS[name])).parquet(glob_literal(path), recursiveFileLookup=True)
+    return spread_if_few_files(rows, path) if to_parse else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, to_parse: bool = False) -> DataFrame:
     """An input table as a stream that takes each of its files once."""
-    return stream_files(spark, table_path(data_dir, name), "parquet", ddl(COLUMNS[name]))
+    path = table_path(data_dir, name)
+    rows = stream_files(spark, path, "parquet", ddl(COLUMNS[name]))
+    return spread_if_few_files(rows, path) if to_parse else rows

@@ -1,22 +1,46 @@
-"""Files as a stream."""
+"""Files as a stream, and making small files keep all cores busy."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.sources.storage import glob_literal
+from tallyard.sources.storage import file_sizes, glob_literal, is_folder
 
 # Set this to a size such as ``200g`` to work through a backlog in micro-batches of that size.
 BATCH_BYTES_SETTING = "spark.tallyard.maxBytesPerTrigger"
 
+# Compressed JSON of about this size takes long enough to parse to be worth a task of its own.
+_WORTH_A_TASK = 128 * 1024
+# Spark splits files that are larger than this by itself.
+_SPLIT_SIZE = 128 * 1024 * 1024
 
-def stream_files(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
-    """Stream one file, or every file that is or will be under a folder, taking each once."""
+
+def stream_files(
+    spark: SparkSession, path: str, file_format: str, schema: str, unlogged: bool = False, **options: str
+) -> DataFrame:
+    """Stream one file, or every file that is or will be under a folder, taking each once.
+
+    If Spark's file sink writes the folder, only the files it has logged as complete are taken,
+    unless ``unlogged`` asks for all that are there.
+    """
     # By default Spark ignores files much older than the newest, which would lose late copies.
     options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **options}
     if batch_bytes := spark.conf.get(BATCH_BYTES_SETTING, None):
         options["maxBytesPerTrigger"] = batch_bytes
-    # A plain path must be a folder, whereas a pattern may match a single file as well.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    pattern = f"{glob_literal(parent)}{slash}{{{glob_literal(name)}}}"
+    pattern = glob_literal(path.rstrip("/"))
+    if unlogged or not is_folder(spark, path):
+        # Braces make the path a pattern, which is always listed and may match a single file.
+        parent, slash, name = pattern.rpartition("/")
+        pattern = f"{parent}{slash}{{{name}}}"
     return spark.readStream.format(file_format).schema(schema).options(**options).load(pattern)
+
+
+def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out rows that are costly to parse, if their files are too few and small to occupy the cores.
+
+    Larger inputs are left alone, so this never shuffles more than one split per core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = file_sizes(rows.sparkSession, path, cores)
+    tasks = min(cores, sum(sizes) // _WORTH_A_TASK)
+    return rows.repartition(tasks) if len(sizes) * 2 <= tasks and 0 < sum(sizes) < cores * _SPLIT_SIZE else rows

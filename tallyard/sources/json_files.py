@@ -17,9 +17,12 @@ def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
     across tasks, so they can be of any size. A ``.json`` file is read whole, since it may hold one
     array over many lines; if it is not one JSON value, it is taken line by line too. Whatever is
     no JSON object is passed over, so a bad line or file never stops a load.
+
+    Where a stream writes the folder, line files count once that stream has committed them, and
+    files from elsewhere must end in ``.json``.
     """
     lines = stream_files(spark, folder, "text", "value string", pathGlobFilter="*.{txt,jsonl,ndjson}")
-    files = stream_files(spark, folder, "text", "value string", pathGlobFilter="*.json", wholetext="true")
+    files = stream_files(spark, folder, "text", "value string", unlogged=True, pathGlobFilter="*.json", wholetext="true")
     pieces = F.coalesce(
         F.transform(Json("whole").elements(), lambda element: F.to_json(element)),
         F.when(F.col("whole").isNotNull(), F.array("value")),

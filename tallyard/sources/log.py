@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.functions.documents import json_object
 from tallyard.functions.rows import ddl
 from tallyard.sources.datasets import LOG_COLUMNS, table_path
-from tallyard.sources.files import stream_files
+from tallyard.sources.files import spread_if_few_files, stream_files
 from tallyard.sources.storage import make_folder
 from tallyard.sources.tables import Table
 from tallyard.streaming.schedule import Schedule
@@ -49,7 +49,7 @@ class FileLog:
 
     def stream(self, topics: Sequence[str] = (), start: Start = "earliest", bookmark: str = "") -> DataFrame:
         """See ``Log.stream``."""
-        records = stream_files(self.spark, self.path, "parquet", LOG_SCHEMA)
+        records = spread_if_few_files(stream_files(self.spark, self.path, "parquet", LOG_SCHEMA), self.path)
         if topics:
             records = records.where(F.col("topic").isin(*topics))
         if start == "earliest":
@@ -58,7 +58,7 @@ class FileLog:
             raise ValueError("start must be 'earliest', or 'latest' together with a bookmark folder")
         position = F.struct("arrived_at", "msg_offset")
         ends = Table(self.spark, bookmark)
-        if ends.last_batch() is None:
+        if not ends.folders():
             present = self.spark.read.schema(LOG_SCHEMA).parquet(self.path, recursiveFileLookup=True)
             ends.replace(present.groupBy("topic", "partition_no").agg(F.max(position).alias("end")))
         return (
@@ -103,13 +103,24 @@ def to_kafka_rows(records: DataFrame) -> DataFrame:
     return chosen.toDF("topic", "partition", "key", "value")
 
 
+def start_kafka_relay(log: Log, brokers: str, checkpoint: str, schedule: Schedule) -> StreamingQuery:
+    """Start copying a log, such as a published topic, to the equally named topics on Kafka."""
+    writer = schedule.writer(to_kafka_rows(log.stream()), checkpoint, usual_interval=0)
+    return writer.format("kafka").option("kafka.bootstrap.servers", brokers).start()
+
+
 class Topic:
-    """An output that holds rows as keyed JSON records, in a folder that ``FileLog`` can read."""
+    """An output that holds rows as keyed JSON records, in a folder that ``FileLog`` can read.
+
+    ``values`` gives every record exactly once. A stream that follows the folder may see some twice,
+    as a Kafka consumer may, if the publisher died in the middle of committing them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str, partitions: int = 1):
         self.name = name
         self.partitions = partitions
-        self.table = Table(spark, f"{root}/{name}", LOG_SCHEMA)
+        # Merging would show the records a second time to the streams that follow this folder.
+        self.table = Table(spark, f"{root}/{name}", LOG_SCHEMA, merge=None)
 
     def publish(self, rows: DataFrame, key: str, time: str, batch_id: int | None = None) -> None:
         """Publish each row as a record stamped with its ``time`` column, once per batch number.
@@ -132,7 +143,7 @@ class Topic:
         ordered = rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split")
         offset = F.monotonically_increasing_id() + (last_offset + 1)
         self.table.append(self._records(ordered, key, F.current_timestamp(), offset))
-        return self.table.read_batch(self.table.last_batch())
+        return self.table.read_batch(self.table.next_batch() - 1)
 
     def as_log(self) -> FileLog:
         """The topic as a log that other jobs can follow, even before its first record."""

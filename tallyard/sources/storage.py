@@ -6,25 +6,47 @@ import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
 def glob_literal(path: str) -> str:
     """A path with its wildcard characters escaped."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern, sorted; none if the folder is absent."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{glob_literal(folder)}/{pattern}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    file_system, path = _resolve(spark, f"{glob_literal(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getFileStatus(resolved).isDirectory()
+
+
+def file_sizes(spark: SparkSession, path: str, most: int) -> list[int]:
+    """The sizes in bytes of up to ``most`` of the non-empty files at or under a path."""
+    file_system, root = _resolve(spark, path)
+    files, sizes = file_system.listFiles(root, True), []
+    while len(sizes) < most and files.hasNext():
+        if size := files.next().getLen():
+            sizes.append(size)
+    return sizes
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists, so that a stream can watch it before its first file."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -51,4 +73,9 @@ def stash(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stash")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(glob_literal(folder))
+
+
+def _resolve(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

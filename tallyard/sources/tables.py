@@ -1,15 +1,16 @@
 """Stored tables on plain files that a failed or repeated write cannot damage.
 
-Every write goes to a new numbered folder, which counts only once Spark has put its success marker
-there. Nothing is changed in place or deleted. So readers never see half a write, a stopped run
-leaves the table as it was, and a repeated batch is recognised by its number. One job at a time
-may write to a table.
+Parquet has no transactions, so every write goes to a new folder, named after the batch numbers it
+stands for, and counts only once Spark has put its success marker there. Nothing is changed in
+place or deleted. Readers therefore never see half a write, a stopped run leaves the table as it
+was, and a repeated batch is recognised by its number. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +18,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard.operators.ranking import newest
-from tallyard.sources.storage import glob_literal, list_paths
-
-_ADDED, _WHOLE = "added", "whole"
+from tallyard.sources.storage import exists, glob_literal, list_paths
 
 
 class _Write(NamedTuple):
-    number: int
-    kind: str
+    first: int
+    last: int
     folder: str
 
 
+def _evenly_sized(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
+
+
 class Table:
-    """A table that can be appended to or replaced. With a schema, it reads as empty until then."""
+    """A table that can be appended to or replaced. With a schema, it reads as empty until then.
+
+    A stream appends thousands of times a day, so piled-up appends are rewritten as one, passing
+    through ``merge`` on the way. Without that function, every append stays a folder of its own.
+    """
+
+    most_folders = 32
 
     def __init__(
         self,
@@ -38,75 +47,79 @@ class Table:
         schema: StructType | str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = _evenly_sized,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._format = file_format
         self._options = dict(options or {})
-
-    def last_batch(self) -> int | None:
-        """The number of the latest finished write, or None if the table does not exist yet."""
-        return max((write.number for write in self._finished()), default=None)
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a write with this number has finished."""
-        return bool(self._finished(f"{batch_id:010d}"))
+        self._merge = merge
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Given a batch number, do so only if that batch has not been added before."""
-        if batch_id is None:
-            self._write(rows, self._next_number(), _ADDED)
-        elif not self.has_batch(batch_id):
-            self._write(rows, batch_id, _ADDED)
+        """Add rows. Batch numbers must rise, and one that has been added before changes nothing."""
+        number = self.next_batch() if batch_id is None else batch_id
+        if list_paths(self.spark, self.path, f"batch-*-{number:08d}-*/_SUCCESS"):
+            return
+        if self._merge:
+            writes = list(self._current())
+            if writes and number < writes[0].last:
+                raise ValueError(f"batch {number} comes before batch {writes[0].last} of {self.path}")
+            if len(writes) >= self.most_folders:
+                self._merge_recent(writes)
+        self._write(rows, number, number)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, in one step, and return them as stored."""
         self.schema = self.schema or rows.schema
-        return self._load([self._write(rows, self._next_number(), _WHOLE)])
-
-    def compact(self, rows: DataFrame | None = None) -> None:
-        """Rewrite many small writes as one, using ``rows`` as their merged form if given."""
-        last = self.last_batch()
-        if last is not None:
-            self._write((self.read() if rows is None else rows).hint("rebalance"), last, _WHOLE)
+        return self._load([self._write(rows, 0, self.next_batch())])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before a batch (what a retried batch needs)."""
         return self._load(self.folders(before))
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch added."""
-        return self._load([write.folder for write in self._finished(f"{batch_id:010d}-{_ADDED}")])
+        """The rows of the batch that was just appended."""
+        return self._load([next(self._current(batch_id + 1)).folder])
+
+    def next_batch(self) -> int:
+        """The number after that of the latest finished write; 0 if the table does not exist yet."""
+        return next((write.last + 1 for write in self._current()), 0)
 
     def folders(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table: the last whole copy and the additions since."""
-        current: list[str] = []
-        for write in self._finished():
-            if before is None or write.number < before:
-                if write.kind == _WHOLE:
-                    current.clear()
-                current.append(write.folder)
-        return current
+        """The folders that make up the table, newest first. Any engine can read them."""
+        return [write.folder for write in self._current(before)]
 
     def superseded(self) -> list[str]:
-        """Replaced and abandoned folders, which a retention policy may clear while no job writes."""
-        return sorted(set(list_paths(self.spark, self.path, "[0-9]*")) - set(self.folders()))
-
-    def _finished(self, prefix: str = "[0-9]") -> list[_Write]:
-        writes: dict[tuple[int, str], _Write] = {}
-        for marker in list_paths(self.spark, self.path, f"{prefix}*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            number, kind, _attempt = folder.rpartition("/")[2].split("-")
-            writes.setdefault((int(number), kind), _Write(int(number), kind, folder))
-        return sorted(writes.values())
-
-    def _next_number(self) -> int:
-        last = self.last_batch()
-        return 0 if last is None else last + 1
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        """Replaced, merged and abandoned folders, for a retention policy to clear once readers are done."""
+        current = list(self._current())
+        settled = [write for write in self._attempts() if current and write.last < current[0].last]
+        return sorted(write.folder for write in settled if write not in current)
+
+    def _merge_recent(self, writes: list[_Write]) -> None:
+        """Older folders join in only while they span no more batches, so a row is seldom rewritten."""
+        recent = writes[: len(writes) // 2 + 1]
+        for older in writes[len(recent) :]:
+            if older.last - older.first > recent[0].last - recent[-1].first:
+                break
+            recent.append(older)
+        self._write(self._merge(self._load([write.folder for write in recent])), recent[-1].first, recent[0].last)
+
+    def _attempts(self) -> list[_Write]:
+        """Every write ever begun: the latest first, and among those the widest."""
+        names = {folder: folder.rpartition("/")[2].split("-") for folder in list_paths(self.spark, self.path, "batch-*")}
+        writes = [_Write(int(first), int(last), folder) for folder, (_, first, last, _) in names.items()]
+        return sorted(writes, key=lambda write: (-write.last, write))
+
+    def _current(self, before: int | None = None) -> Iterator[_Write]:
+        below = math.inf if before is None else before
+        for write in self._attempts():
+            if write.last < below and exists(self.spark, f"{write.folder}/_SUCCESS"):
+                below = write.first
+                yield write
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> str:
+        folder = f"{self.path}/batch-{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
         options = {**self._options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.format(self._format).options(**options).save(folder)
         return folder
@@ -124,39 +137,29 @@ class Table:
 class KeyedTable:
     """A table with one current row per key.
 
-    An upsert writes only the rows it changes, and readers take each key's latest row. Once
-    ``merge_after`` upserts have piled up they are merged, which bounds the cost of reading.
+    An upsert writes only the rows that it changes, and readers take each key's latest row. Small
+    upserts are merged as they pile up, which bounds the cost of reading.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], merge_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self.changes = Table(spark, path, f"{schema}, _batch bigint, _present boolean")
-        self._merge_after = merge_after
-
-    def upsert(self, rows: DataFrame, batch_id: int, remove: DataFrame | None = None) -> None:
-        """Set the rows of some keys, and drop the keys in ``remove`` that get no new row.
+        self.changes = Table(spark, path, f"{schema}, _batch bigint, _present boolean", merge=self._latest)
 
-        Batch numbers must rise; one that has been applied before changes nothing.
-        """
-        if self.changes.has_batch(batch_id):
-            return
-        last = self.changes.last_batch()
-        if last is not None and batch_id < last:
-            raise ValueError(f"batch {batch_id} comes before batch {last} of {self.changes.path}")
-        if len(self.changes.folders()) > self._merge_after:
-            self.changes.compact(self._current())
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, remove: DataFrame | None = None) -> None:
+        """Set the rows of some keys, and drop the keys in ``remove`` that get no new row, in one step."""
+        number = self.changes.next_batch() if batch_id is None else batch_id
         marked = rows.withColumn("_present", F.lit(True))
         if remove is not None:
             gone = remove.select(*self.keys, F.lit(False).alias("_present")).distinct()
             marked = marked.unionByName(gone, allowMissingColumns=True)
-        self.changes.append(marked.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        self.changes.append(marked.withColumn("_batch", F.lit(number).cast("bigint")), number)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, now or as they were before a batch."""
-        return self._current(before).drop("_batch", "_present")
-
-    def _current(self, before: int | None = None) -> DataFrame:
         rows = self.changes.read(before)
         if len(self.changes.folders(before)) > 1:
-            rows = newest(rows, self.keys, ["_batch", "_present"])
-        return rows.where("_present")
+            rows = self._latest(rows)
+        return rows.where("_present").drop("_batch", "_present")
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return newest(changes, self.keys, ["_batch", "_present"])

@@ -6,6 +6,7 @@ import logging
 import math
 import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain
 
@@ -14,6 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger(__name__)
 
+_POLL_SECONDS = 0.05
+_GRACE_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -21,12 +25,14 @@ class Schedule:
 
     By default it takes what its input holds and ends, which suits a run from cron. A ``live`` job
     keeps going for ``duration`` seconds, or until it is interrupted. It starts a micro-batch
-    ``every`` so many seconds, or else at the job's usual interval. Both ways share checkpoints.
+    ``every`` so many seconds, or else at the job's usual interval. On stopping it writes out
+    what has come in since its last batch, unless ``drain`` is off. Both ways share checkpoints.
     """
 
     live: bool = False
     every: float | None = None
     duration: float | None = None
+    drain: bool = True
 
     def writer(self, stream: DataFrame, checkpoint: str, usual_interval: float) -> DataStreamWriter:
         """A writer with this schedule's trigger that keeps its position in ``checkpoint``."""
@@ -62,31 +68,55 @@ class Schedule:
         writer = self.writer(stream, checkpoint, usual_interval)
         return writer.outputMode(output_mode).foreachBatch(handle_cached).start()
 
-    def run(self, *starts: Callable[[Schedule], StreamingQuery]) -> None:
-        """Start queries on this schedule, wait until the input or the time is used up, and stop them.
+    def run(self, *starts: Starter) -> None:
+        """Start queries on this schedule, and return when the input or the time is used up."""
+        self.run_stages(starts)
 
-        If one fails, even while starting, the others are stopped too and its error is raised.
-        """
+    def run_stages(self, *stages: Sequence[Starter]) -> None:
+        """Run groups of queries that feed each other: all at once when live, otherwise in turn."""
+        if self.live:
+            self._run_until_done(list(chain(*stages)))
+        if self.drain or not self.live:
+            for starts in stages:
+                ONCE._run_until_done(starts)
+
+    def _run_until_done(self, starts: Sequence[Starter]) -> None:
+        """If a query fails, even while starting, the others are stopped too and its error is raised."""
         queries: list[StreamingQuery] = []
         try:
             for start in starts:
                 queries.append(start(self))
-            deadline = math.inf if self.duration is None else time.monotonic() + self.duration
-            running = queries
-            while running and time.monotonic() < deadline:
-                running = [query for query in running if not query.awaitTermination(0.2)]
-        except KeyboardInterrupt:
-            if not self.live:
-                raise
-            log.info("interrupted; stopping %d streams", len(queries))
+            if self.live:
+                with suppress(KeyboardInterrupt):
+                    _watch(queries, math.inf if self.duration is None else self.duration)
+                log.info("stopping %d streams", len(queries))
+                for query in queries:
+                    _stop_between_batches(query)
+            else:
+                _watch(queries, math.inf)
         finally:
             for query in queries:
                 query.stop()
 
-    def run_stages(self, *stages: Sequence[Callable[[Schedule], StreamingQuery]]) -> None:
-        """Run groups of queries that feed each other: all at once when live, otherwise in turn."""
-        for starts in [list(chain(*stages))] if self.live else stages:
-            self.run(*starts)
 
+Starter = Callable[[Schedule], StreamingQuery]
 
 ONCE = Schedule()
+
+
+def _watch(queries: Sequence[StreamingQuery], seconds: float) -> None:
+    deadline = time.monotonic() + seconds
+    while queries and time.monotonic() < deadline:
+        time.sleep(_POLL_SECONDS)
+        ended = [query for query in queries if not query.isActive]
+        for query in ended:
+            query.awaitTermination()
+        queries = [query for query in queries if query not in ended]
+
+
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Give the micro-batch under way some time to finish. One that is cut short is repeated later."""
+    deadline = time.monotonic() + _GRACE_SECONDS
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(_POLL_SECONDS)
+    query.stop()
