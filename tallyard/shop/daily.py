@@ -29,7 +29,8 @@ _SCHEMA = f"event_date date, {ddl(_FIGURES)}, last_load date, loads array<struct
 
 def daily_loads(records: DataFrame) -> DataFrame:
     """What the records that arrived on each ``load_date`` add to each ``event_date``."""
-    events = readable_events(records.where(is_topic("behavior", "orders")), ["event_time", "order_total", "quantity"])
+    fields = {"behavior": ["event_time"], "orders": ["event_time", "order_total", "quantity"]}
+    events = readable_events(records.where(is_topic(*fields)), fields)
     return (
         where_parsed(events, F.col("event_time").isNotNull())
         .withColumns({"event_date": utc_date("event_time"), "load_date": utc_date("arrived_at")})

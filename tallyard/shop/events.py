@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,25 +44,31 @@ def has_status(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)
 
 
-def decode_records(records: DataFrame, fields: Iterable[str] = tuple(FIELD_TYPES)) -> DataFrame:
-    """Add typed event fields to log records, with the flags ``is_json`` and ``readable``.
+def of_every_topic(*fields: str) -> dict[str, Collection[str]]:
+    """Asks ``decode_records`` for fields that all events share."""
+    return dict.fromkeys(EVENT_COLUMNS, fields)
+
+
+def decode_records(records: DataFrame, fields: Mapping[str, Collection[str]] = EVENT_COLUMNS) -> DataFrame:
+    """Add the wanted fields of each topic to log records, typed, with the flags ``is_json`` and ``readable``.
 
     A record is readable if its value is one JSON object. A field is null if it is absent, null,
-    of the wrong JSON type or no part of the topic's events; the other fields are not affected.
+    of the wrong JSON type or not wanted of the record's topic; the other fields are not affected.
     """
     document = Json("document")
 
     def field(name: str) -> Column:
-        topics = [topic for topic, columns in EVENT_COLUMNS.items() if name in columns]
+        topics = [topic for topic, wanted in fields.items() if name in wanted]
         value = document[_wire_name(name)].typed(FIELD_TYPES[name])
         return value if len(topics) == len(EVENT_COLUMNS) else F.when(is_topic(*topics), value)
 
+    names = dict.fromkeys(name for wanted in fields.values() for name in wanted)
     flags = {"is_json": F.col("document").isNotNull(), "readable": document.is_object()}
     decoded = with_json(records, "msg_value", "document")
-    return decoded.withColumns({**flags, **{name: field(name) for name in fields}}).drop("document")
+    return decoded.withColumns({**flags, **{name: field(name) for name in names}}).drop("document")
 
 
-def readable_events(records: DataFrame, fields: Iterable[str] = tuple(FIELD_TYPES)) -> DataFrame:
+def readable_events(records: DataFrame, fields: Mapping[str, Collection[str]] = EVENT_COLUMNS) -> DataFrame:
     """The readable records of the log as events, still with their topic, position and arrival."""
     return decode_records(records, fields).where("readable").drop("is_json", "readable", "msg_key", "msg_value")
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.documents import Json
 from tallyard.functions.numbers import money_total, total
-from tallyard.operators.parsing import with_json
+from tallyard.operators.parsing import where_parsed, with_json
 from tallyard.operators.windows import fill_idle_windows
 from tallyard.session import run_together
 from tallyard.shop.events import EVENT_COLUMNS, WINDOW_SECONDS, is_topic, readable_events
@@ -27,6 +27,8 @@ from tallyard.streaming.schedule import Schedule
 
 LOAD_SECONDS = 60
 
+_FIELDS = {"orders": ("order_total", "quantity"), "payments": ("status", *CHECKED_FIELDS)}
+
 
 def analytics_rows(behavior: DataFrame, orders: DataFrame, time: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The exported traffic and revenue of each window with an event."""
@@ -69,16 +71,19 @@ class Export:
 
         def load(events: DataFrame, batch_id: int) -> None:
             behavior, orders, payments = (events.where(is_topic(topic)) for topic in EVENT_COLUMNS)
-            loads = [
-                (self.analytics, analytics_rows(behavior, orders, "arrived_at", self.seconds)),
-                (self.inventory, inventory_rows(orders, "arrived_at", self.seconds)),
-                (self.fraud, fraud_rows(fraud_alerts_on_arrival(payments, limits))),
-            ]
-            run_together(self.spark, *[partial(table.append, rows, batch_id) for table, rows in loads])
-
-        fields = ("status", "order_total", "quantity", *CHECKED_FIELDS)
-        events = readable_events(log.stream(list(EVENT_COLUMNS)), fields)
-        return schedule.start(events, load, f"{self.root}/export_checkpoint", LOAD_SECONDS)
+            present = {row.topic for row in events.select("topic").distinct().collect()}
+            loads = {}
+            if present & {"behavior", "orders"}:
+                loads[self.analytics] = analytics_rows(behavior, orders, "arrived_at", self.seconds)
+            if "orders" in present:
+                loads[self.inventory] = inventory_rows(orders, "arrived_at", self.seconds)
+            if "payments" in present:
+                loads[self.fraud] = fraud_rows(fraud_alerts_on_arrival(payments, limits))
+            run_together(self.spark, *[partial(table.append, rows, batch_id) for table, rows in loads.items()])
+
+        events = readable_events(log.stream(list(EVENT_COLUMNS)), _FIELDS)
+        relevant = where_parsed(events, ~is_topic("payments") | limits.raises_alert())
+        return schedule.start(relevant, load, f"{self.root}/export_checkpoint", LOAD_SECONDS)
 
     def start_from_alerts(self, alert_log: Log, schedule: Schedule) -> StreamingQuery:
         """Start filling only the fraud table, from published alerts. Use this or ``start``, not both."""

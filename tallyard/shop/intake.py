@@ -48,11 +48,6 @@ class Intake:
         """The topics that the job reads."""
         return list(dict.fromkeys(need.topic for need in self.needs))
 
-    @property
-    def fields(self) -> list[str]:
-        """The fields that the job reads."""
-        return list(dict.fromkeys(name for need in self.needs for name in need.fields))
-
     def error(self) -> Column:
         """Why the job cannot process a decoded record of its topics; null if it can."""
         unreadable = first_label(
@@ -67,7 +62,7 @@ class Intake:
 
     def accepted(self, records: DataFrame) -> DataFrame:
         """The decoded records that the job can process. All others are its dead letters."""
-        decoded = decode_records(records.where(is_topic(*self.topics)), self.fields)
+        decoded = decode_for(records.where(is_topic(*self.topics)), [self])
         return where_parsed(decoded, self.error().isNull())
 
 
@@ -86,7 +81,10 @@ INTAKES = (ANALYTICS, FRAUD, INVENTORY)
 
 def decode_for(records: DataFrame, intakes: Sequence[Intake]) -> DataFrame:
     """Decode log records once, with every field that any of the jobs reads."""
-    return decode_records(records, dict.fromkeys(name for intake in intakes for name in intake.fields))
+    wanted: dict[str, list[str]] = {}
+    for need in (need for intake in intakes for need in intake.needs):
+        wanted.setdefault(need.topic, []).extend(need.fields)
+    return decode_records(records, wanted)
 
 
 def dead_letters(decoded: DataFrame, intakes: Sequence[Intake] = INTAKES) -> DataFrame:

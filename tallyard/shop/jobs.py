@@ -70,7 +70,7 @@ def dedup_replays(
     output = Table(spark, f"{out_dir}/first_deliveries", LOG_SCHEMA)
     records = open_log(spark, data_dir, "shop_log", brokers).stream()
     schedule.run(partial(start_first_deliveries, records, "event_id", output, f"{out_dir}/checkpoint"))
-    passed = events.decode_records(output.read(), ["event_id"])
+    passed = events.decode_records(output.read(), events.of_every_topic("event_id"))
     return passed.select("topic", "partition_no", "msg_offset", "arrived_at", "event_id")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.numbers import total
 from tallyard.functions.times import HOUR, MICROS, MINUTE, micros_between, time_between, window_start
-from tallyard.shop.events import decode_records
+from tallyard.shop.events import decode_records, of_every_topic
 from tallyard.shop.intake import Intake
 from tallyard.sources.log import Log
 from tallyard.sources.tables import Table
@@ -41,7 +41,7 @@ def arrival_lag(records: DataFrame) -> DataFrame:
     """How long after their own time events reached the log, per topic and hour of arrival."""
     lag = F.col("lag")
     return (
-        decode_records(records, ["event_time"])
+        decode_records(records, of_every_topic("event_time"))
         .withColumn("lag", micros_between("event_time", "arrived_at"))
         .groupBy("topic", window_start("arrived_at", HOUR).alias("hour_start"))
         .agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -25,6 +25,11 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def domain_of(function: Callable) -> str:
+    """The domain that a job or report belongs to."""
+    return function.__module__.split(".")[1]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as tuples, with times in UTC whatever the session's zone."""
     table = (result.select(*columns) if columns else result).toArrow()
