@@ -50,17 +50,16 @@ class Archive:
 
     def folders(self) -> DataFrame:
         """Each dated folder with the documents that its files hold and the records it skipped."""
-        entries = [self.skipped.read().select(record_kind().alias("kind"), utc_date("arrived_at").alias("archive_date"))]
+        entries = self.skipped.read().select(record_kind(), utc_date("arrived_at"), F.lit(False))
         for kind in KINDS:
             if list_paths(self.spark, f"{self.root}/raw/{kind}", "year=*"):
                 lines = self.spark.read.text(f"{self.root}/raw/{kind}")
-                day = F.make_date(*_DATE_PARTS).alias("archive_date")
-                entries.append(lines.select(F.lit(kind).alias("kind"), day, F.lit(1).alias("written")))
+                entries = entries.union(lines.select(F.lit(kind), F.make_date(*_DATE_PARTS), F.lit(True)))
         folder = F.format_string("raw/%s/year=%s/month=%s/day=%s", "kind", *_date_parts(F.col("archive_date")))
         return (
-            union_all([entries[0].withColumn("written", F.lit(0)), *entries[1:]])
+            entries.toDF("kind", "archive_date", "is_written")
             .groupBy("kind", "archive_date")
-            .agg(total("written").alias("documents"), total(1 - F.col("written")).alias("skipped"))
+            .agg(F.count_if("is_written").alias("documents"), F.count_if(~F.col("is_written")).alias("skipped"))
             .select(folder.alias("folder"), "*")
         )
 
@@ -117,7 +116,8 @@ class RawDocuments:
     def _start_kind(self, folder: str, kind: str, schedule: Schedule) -> StreamingQuery:
         make_folder(self.spark, folder)
         documents = stream_documents(self.spark, folder).hint("rebalance")
-        return schedule.start(documents, self.tables[kind].append, f"{self.root}/load_checkpoints/{kind}", FLUSH_SECONDS)
+        checkpoint = f"{self.root}/load_checkpoints/{kind}"
+        return schedule.start(documents, self.tables[kind].append, checkpoint, FLUSH_SECONDS)
 
 
 def _date_parts(day: Column) -> list[Column]:

@@ -43,7 +43,11 @@ def unsupported_competitions(records: DataFrame, supported: Sequence[str] = SUPP
     codes = (
         with_json(records, "msg_value", "raw_data")
         .groupBy("topic", DOCUMENT["competition_code"].typed("string").alias("competition_code"))
-        .agg(F.count("*").alias("records"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
     )
     return unlisted_values(codes, "competition_code", supported)
 

@@ -91,6 +91,7 @@ class Ingest:
 
     def published_standings(self) -> DataFrame:
         """A one-line digest of each snapshot published so far."""
+        points = F.aggregate("table.points", F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
         return self.standings.values(SNAPSHOT_SCHEMA).select(
             "poll_id",
             "competition_code",
@@ -98,7 +99,7 @@ class Ingest:
             "season_year",
             F.col("type").alias("table_type"),
             F.size("table").alias("teams"),
-            F.aggregate("table.points", F.lit(0).cast("bigint"), lambda so_far, more: so_far + more).alias("total_points"),
+            points.alias("total_points"),
             F.array_join("table.team_name", "|").alias("team_names"),
         )
 

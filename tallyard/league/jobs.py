@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tallyard.league import result_model, staging
 from tallyard.league.archive import Archive, RawDocuments
 from tallyard.league.ingest import Ingest
+from tallyard.league.inputs import read_match_documents, read_snapshots, stream_polls
 from tallyard.league.live import CurrentMatches, MatchChanges
 from tallyard.league.marts import season_totals
 from tallyard.plans.league_warehouse import build_league_warehouse, run_league_flow
 from tallyard.plans.warehouse import Warehouse
-from tallyard.sources.datasets import read_table, stream_table
 from tallyard.sources.log import open_log
 from tallyard.sources.models import ModelStore
 from tallyard.sources.storage import scratch_folder
@@ -31,7 +31,7 @@ def match_ingest(
 ) -> DataFrame:
     """Publish each valid match of the landed responses as a flat record, and note why others are not."""
     ingest = Ingest(spark, out_dir or scratch_folder(spark, "league-ingest"))
-    schedule.run(partial(ingest.start_matches, stream_table(spark, data_dir, "league_payloads", to_parse=True), status=status))
+    schedule.run(partial(ingest.start_matches, stream_polls(spark, data_dir), status=status))
     return ingest.published_matches()
 
 
@@ -40,12 +40,16 @@ def standings_ingest(
 ) -> DataFrame:
     """Validate the polled league tables, and publish one only when it has changed."""
     ingest = Ingest(spark, out_dir or scratch_folder(spark, "league-ingest"))
-    schedule.run(partial(ingest.start_standings, stream_table(spark, data_dir, "league_payloads", to_parse=True)))
+    schedule.run(partial(ingest.start_standings, stream_polls(spark, data_dir)))
     return ingest.published_standings()
 
 
 def archive_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE, brokers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    brokers: str | None = None,
 ) -> DataFrame:
     """Archive both topics as JSON in folders by kind and date, and count what each folder holds."""
     archive = Archive(spark, out_dir or scratch_folder(spark, "league-archive"))
@@ -64,21 +68,24 @@ def archive_load(
 
 def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and test the star schema and marts from the log, and give each team's home record."""
-    records = read_table(spark, data_dir, "league_log", to_parse=True)
-    raw = [staging.raw_documents(records, topic) for topic in (staging.MATCH_TOPIC, staging.STANDINGS_TOPIC)]
-    built = build_league_warehouse(Warehouse(spark, out_dir or scratch_folder(spark, "league-warehouse")), *raw)
+    warehouse = Warehouse(spark, out_dir or scratch_folder(spark, "league-warehouse"))
+    built = build_league_warehouse(warehouse, read_match_documents(spark, data_dir), read_snapshots(spark, data_dir))
     return built["mart_team_performance"].orderBy(F.desc("avg_goals_per_game"), "team")
 
 
 def end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Run every stage from landed responses to the marts, and total each season from the match fact."""
-    polls = stream_table(spark, data_dir, "league_payloads", to_parse=True)
+    polls = stream_polls(spark, data_dir)
     built = run_league_flow(polls, out_dir or scratch_folder(spark, "league-flow"), schedule)
     return season_totals(built["fct_matches"])
 
 
 def match_changes_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE, brokers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    brokers: str | None = None,
 ) -> DataFrame:
     """Pass on a match record only if it changes the match's status or score."""
     changes = MatchChanges(spark, out_dir or scratch_folder(spark, "match-changes"))
@@ -87,7 +94,11 @@ def match_changes_stream(
 
 
 def match_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE, brokers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    brokers: str | None = None,
 ) -> DataFrame:
     """Keep one current row per match, from records that repeat, correct each other and come late."""
     current = CurrentMatches(spark, out_dir or scratch_folder(spark, "current-matches"))
@@ -97,7 +108,7 @@ def match_upsert(
 
 def match_result_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the chances of each result from earlier matches, score the last 60 days, and save the model."""
-    staged = staging.stg_matches(staging.raw_documents(read_table(spark, data_dir, "league_log", to_parse=True), staging.MATCH_TOPIC))
+    staged = staging.stg_matches(read_match_documents(spark, data_dir))
     training, held_out = result_model.split_matches(staging.finished_matches(staged, *result_model.NEEDED))
     model = result_model.fit(training)
     scored = result_model.score(model, held_out)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.league import checks, cleaning, marts, polls, ratings, staging, teams
-from tallyard.sources.datasets import read_table
+from tallyard.league.inputs import read_log, read_match_documents, read_polls, read_snapshots
 
 
 def filter_matches(
@@ -18,17 +18,17 @@ def filter_matches(
     status: str = "FINISHED",
 ) -> DataFrame:
     """Select the landed matches of the chosen competitions, season and status."""
-    return polls.filter_matches(_polls(spark, data_dir), competitions, season, status)
+    return polls.filter_matches(read_polls(spark, data_dir), competitions, season, status)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how often each competition's feeds fail, and how old their last good response is."""
-    return polls.source_freshness(_polls(spark, data_dir))
+    return polls.source_freshness(read_polls(spark, data_dir))
 
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count why each feed's matches and tables fail validation, to show what is being lost."""
-    return cleaning.reject_reasons(_polls(spark, data_dir))
+    return cleaning.reject_reasons(read_polls(spark, data_dir))
 
 
 def match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standings_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the current table of each league and season, with a label for each team's position."""
-    return marts.mart_league_standings(staging.current_standings(_snapshots(spark, data_dir)))
+    return marts.mart_league_standings(staging.current_standings(read_snapshots(spark, data_dir)))
 
 
 def qualification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,12 @@ def qualification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage matches directly from the responses, which unlike the log have the teams' ids."""
-    return marts.with_margin(staging.stg_nested_matches(_polls(spark, data_dir)))
+    return marts.with_margin(staging.stg_nested_matches(read_polls(spark, data_dir)))
 
 
 def keyed_match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the match fact with a key into the team dimension for each side."""
-    return marts.fct_keyed_matches(staging.stg_nested_matches(_polls(spark, data_dir)), dim_teams(spark, data_dir))
+    return marts.fct_keyed_matches(staging.stg_nested_matches(read_polls(spark, data_dir)), dim_teams(spark, data_dir))
 
 
 def weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,19 +80,20 @@ def standings_math_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the landed matches for missing ids, repeated ids and unknown home teams."""
-    return checks.match_violations(staging.stg_nested_matches(_polls(spark, data_dir)), _team_rows(spark, data_dir))
+    return checks.match_violations(staging.stg_nested_matches(read_polls(spark, data_dir)), _team_rows(spark, data_dir))
 
 
 def unsupported_competitions(
     spark: SparkSession, data_dir: str, supported: Sequence[str] = checks.SUPPORTED_COMPETITIONS
 ) -> DataFrame:
     """List the competition codes in the log that are not among the supported ones."""
-    return checks.unsupported_competitions(read_table(spark, data_dir, "league_log", to_parse=True), supported)
+    return checks.unsupported_competitions(read_log(spark, data_dir), supported)
 
 
 def standings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute each team's games and points from the results, and compare with the published table."""
-    return checks.reconcile_standings(_results(spark, data_dir), staging.current_standings(_snapshots(spark, data_dir)))
+    published = staging.current_standings(read_snapshots(spark, data_dir))
+    return checks.reconcile_standings(_results(spark, data_dir), published)
 
 
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,21 +111,13 @@ def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.colley_ratings(_results(spark, data_dir))
 
 
-def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "league_payloads", to_parse=True)
-
-
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stg_matches(staging.raw_documents(read_table(spark, data_dir, "league_log", to_parse=True), staging.MATCH_TOPIC))
+    return staging.stg_matches(read_match_documents(spark, data_dir))
 
 
 def _results(spark: SparkSession, data_dir: str, *also_needed: str) -> DataFrame:
     return staging.finished_matches(_matches(spark, data_dir), *teams.RESULT_COLUMNS, *also_needed)
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.raw_documents(read_table(spark, data_dir, "league_log", to_parse=True), staging.STANDINGS_TOPIC)
-
-
 def _team_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stg_standings(_snapshots(spark, data_dir))
+    return staging.stg_standings(read_snapshots(spark, data_dir))

@@ -20,7 +20,9 @@ from tallyard.sources.storage import stash
 _SEASON = ["league_code", "season_year"]
 _TEAM = [*_SEASON, "team_name"]
 _RECORD = ["games", "wins", "losses"]
-_SCHEMA = "league_code string, season_year int, team_name string, games bigint, wins bigint, losses bigint, rating double"
+_SCHEMA = (
+    "league_code string, season_year int, team_name string, games bigint, wins bigint, losses bigint, rating double"
+)
 
 
 def colley_ratings(matches: DataFrame, most_teams_per_task: int = 1000) -> DataFrame:
@@ -80,5 +82,7 @@ def _solve_iteratively(meetings: DataFrame, tolerance: float = 1e-11) -> DataFra
         )
         teams = stash(teams.join(pull, _TEAM).withColumn("image", diagonal * direction - F.col("pull")).drop("pull"))
         step = energy / teams.agg(F.sum(direction * F.col("image"))).first()[0]
-        teams = teams.withColumns({"rating": F.col("rating") + direction * step, "residual": residual - F.col("image") * step})
+        teams = teams.withColumns(
+            {"rating": F.col("rating") + direction * step, "residual": residual - F.col("image") * step}
+        )
         previous_energy = energy

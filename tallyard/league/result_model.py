@@ -51,7 +51,11 @@ def fit(training: DataFrame) -> FittedModel:
     )
     own_margin = _capped(F.col("home_score").cast("bigint") - F.col("away_score"))
     label = F.array_position(F.lit(list(OUTCOMES.values())), F.col("match_result")) - 1
-    counts = _with_gap(training, teams, own_margin, 1).groupBy(F.round("gap", 2).alias("gap"), label.alias("label")).count()
+    counts = (
+        _with_gap(training, teams, own_margin, own_games=1)
+        .groupBy(F.round("gap", 2).alias("gap"), label.alias("label"))
+        .count()
+    )
     prior = training.sparkSession.range(len(OUTCOMES), numPartitions=1).select(F.lit(0.0), "id", F.lit(1))
     assembler = VectorAssembler(inputCols=["gap"], outputCol="features")
     regression = LogisticRegression(family="multinomial", weightCol="count", regParam=0.001, tol=1e-5)
@@ -61,7 +65,7 @@ def fit(training: DataFrame) -> FittedModel:
 
 def score(model: FittedModel, fixtures: DataFrame) -> DataFrame:
     """Add ``p_home``, ``p_draw`` and ``p_away`` to matches, using only the league and the two names."""
-    scored = model.pipeline.transform(_with_gap(fixtures, model.tables["teams"], F.lit(0), 0))
+    scored = model.pipeline.transform(_with_gap(fixtures, model.tables["teams"], F.lit(0), own_games=0))
     chances, remainder = vector_to_array(F.col("probability")), 1 - len(OUTCOMES) * _LEAST_PROBABILITY
     bounded = [(chances[place] * remainder + _LEAST_PROBABILITY).alias(name) for place, name in enumerate(OUTCOMES)]
     return scored.select(*fixtures.columns, *bounded)

@@ -15,7 +15,8 @@ cleaned AS (
     FROM shaped
 )
 SELECT poll_id, competition_code, fetched_at, coalesce((body ->> '$.filters.season')::INTEGER, 2024) AS season_year,
-       coalesce(nullif(regexp_extract(upper(body ->> '$.standings[0].type'), '^(HOME|AWAY)$'), ''), 'TOTAL') AS table_type,
+       coalesce(nullif(regexp_extract(upper(body ->> '$.standings[0].type'), '^(HOME|AWAY)$'), ''), 'TOTAL')
+           AS table_type,
        len(listed)::INTEGER AS teams, coalesce(list_sum([f[1]::BIGINT FOR f IN figures]), 0)::BIGINT AS total_points,
        coalesce(array_to_string(team_list, '|'), '') AS team_names
 FROM cleaned

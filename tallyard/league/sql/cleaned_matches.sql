@@ -11,7 +11,8 @@ SELECT poll_id, CASE WHEN json_type(m, '$.id') LIKE '%BIGINT' THEN try_cast(m ->
        competition_code, season_year, m ->> '$.utcDate' AS utc_date,
        coalesce(nullif(upper(m ->> '$.status'), ''), 'UNKNOWN') AS status,
        try_cast(m ->> '$.matchday' AS INTEGER) AS matchday,
-       coalesce(m ->> '$.homeTeam.name', 'Unknown') AS home_team, coalesce(m ->> '$.awayTeam.name', 'Unknown') AS away_team,
+       coalesce(m ->> '$.homeTeam.name', 'Unknown') AS home_team,
+       coalesce(m ->> '$.awayTeam.name', 'Unknown') AS away_team,
        scores[1] AS home_score, scores[2] AS away_score, fetched_at AS ingested_at
 FROM scored
 WHERE match_id <> 0 AND json_type(m, '$.utcDate') = 'VARCHAR' AND json_type(m, '$.status') = 'VARCHAR'

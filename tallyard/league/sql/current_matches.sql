@@ -3,4 +3,5 @@ SELECT match_id, league_code, season_year, match_date, status, home_team, away_t
 FROM match_records
 WHERE match_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY match_id
-                           ORDER BY ingested_at DESC NULLS LAST, arrived_at DESC, partition_no DESC, msg_offset DESC) = 1
+                           ORDER BY ingested_at DESC NULLS LAST, arrived_at DESC, partition_no DESC,
+                           msg_offset DESC) = 1

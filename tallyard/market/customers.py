@@ -32,7 +32,9 @@ class CustomerHistory:
             [*CUSTOMER_KEY, "valid_from"],
         )
         self.key_problems = Table(
-            spark, f"{root}/customer_key_problems", f"extract_date date, problem string, {_KEY_SCHEMA}, row_count bigint"
+            spark,
+            f"{root}/customer_key_problems",
+            f"extract_date date, problem string, {_KEY_SCHEMA}, row_count bigint",
         )
 
     def catch_up(self, customers: DataFrame) -> None:
@@ -61,13 +63,9 @@ class CustomerHistory:
         )
         history = self.versions.read(before=batch_id)
         changes = version_changes(history, keyed.where(complete), CUSTOMER_KEY, ["customer_city"], day)
-        keyed.persist()
-        try:
-            # The history goes last, because its batch number is what marks the extract as done.
-            self.key_problems.append(problems, batch_id)
-            self.versions.upsert(changes.withColumn("row_key", surrogate_key(*CUSTOMER_KEY)), batch_id)
-        finally:
-            keyed.unpersist()
+        # The history goes last, because its batch number is what marks the extract as done.
+        self.key_problems.append(problems, batch_id)
+        self.versions.upsert(changes.withColumn("row_key", surrogate_key(*CUSTOMER_KEY)), batch_id)
 
 
 def city_at_purchase(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -77,12 +75,11 @@ def city_at_purchase(orders: DataFrame, customers: DataFrame) -> DataFrame:
     extract from that list, which turns the as-of join into a plain join on customer and date.
     """
     purchased_on = utc_date("order_purchase_timestamp")
+    last_extract_before = F.array_max(F.filter("extracts", lambda day: day <= purchased_on))
     dated = (
         one_row_per(orders, "order_id")
         .withColumn("extracts", customers.agg(F.collect_set("extract_date")).scalar())
-        .select(
-            "order_id", "customer_id", F.array_max(F.filter("extracts", lambda day: day <= purchased_on)).alias("as_of_date")
-        )
+        .select("order_id", "customer_id", last_extract_before.alias("as_of_date"))
     )
     cities = customers.select("customer_id", "extract_date", "customer_city")
     then = one_row_per(cities.toDF("customer_id", "as_of_date", "city_at_purchase"), "customer_id", "as_of_date")

@@ -30,8 +30,8 @@ def order_facts(orders: DataFrame, customers: DataFrame, items: DataFrame, selle
         F.min("seller_id").alias("seller_id"), F.avg(F.col("freight_value").cast("double")).alias("freight")
     )
     joined = one_row_per(orders, "order_id").join(lines, "order_id", "left")
-    joined = lookup(joined, one_row_per(customers.select("customer_id", "customer_state"), "customer_id"), ["customer_id"])
-    joined = lookup(joined, one_row_per(sellers.select("seller_id", "seller_state"), "seller_id"), ["seller_id"])
+    joined = lookup(joined, one_row_per(customers, "customer_id"), ["customer_id"])
+    joined = lookup(joined, one_row_per(sellers, "seller_id"), ["seller_id"])
     days = time_between("order_purchase_timestamp", "order_delivered_customer_date", DAY)
     return joined.select(
         "order_id",

@@ -6,6 +6,7 @@ the job starts afresh in shared scratch space.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,16 @@ def warehouse_build(
 
 
 def order_items_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, full_refresh: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: str | None = None, full_refresh: bool = False
 ) -> DataFrame:
     """Run each load of order lines in turn, appending to the fact only the keys it has not seen.
 
-    With ``full_refresh``, the fact starts again from the first load.
+    ``since`` (``yyyy-MM-dd``) passes over earlier loads, which a scheduled run has no need to repeat.
+    With ``full_refresh``, the fact starts again from the very first load.
     """
     (items,) = read_exports(spark, data_dir, "order_items")
+    if since and not full_refresh:
+        items = items.where(F.col("load_date") >= datetime.date.fromisoformat(since))
     fact = _warehouse(spark, out_dir).table("fct_order_items", models.fct_order_items(items).schema)
     for run, day in enumerate(distinct_dates(items, "load_date")):
         load = models.fct_order_items(items.where(F.col("load_date") == day))

@@ -54,7 +54,8 @@ def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the sales of each month by English category name."""
-    return sales.monthly_category_sales(*read_exports(spark, data_dir, "order_items", "orders", "products", "categories"))
+    tables = read_exports(spark, data_dir, "order_items", "orders", "products", "categories")
+    return sales.monthly_category_sales(*tables)
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

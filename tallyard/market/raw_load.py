@@ -32,7 +32,8 @@ class RawTables:
         fields is set aside with its text, and a field that does not parse is loaded as null.
         """
         present = [name for name in DATASETS if list_paths(self.spark, exports, name)]
-        run_together(self.spark, *[partial(self._load_dataset, name, f"{exports}/{name}", line_end) for name in present])
+        loads = [partial(self._load_dataset, name, f"{exports}/{name}", line_end) for name in present]
+        run_together(self.spark, *loads)
 
     def read(self) -> dict[str, DataFrame]:
         """The raw tables by dataset, as the warehouse build takes them."""

@@ -12,9 +12,11 @@ from tallyard.market.staging import one_row_per, sold_items
 from tallyard.operators.joins import lookup
 
 
-def monthly_category_sales(items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def monthly_category_sales(
+    items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
     """Orders, items, revenue and freight per month of purchase and category, in English if known."""
-    months = one_row_per(orders, "order_id").select("order_id", utc_month("order_purchase_timestamp").alias("month_start"))
+    months = one_row_per(orders, "order_id").withColumn("month_start", utc_month("order_purchase_timestamp"))
     translated = lookup(
         one_row_per(products, "product_id"), one_row_per(categories, "product_category_name"), ["product_category_name"]
     ).select("product_id", F.coalesce("product_category_name_english", "product_category_name").alias("category"))
@@ -44,9 +46,9 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
         .groupBy("order_id")
         .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("stars"))
     )
-    handovers = one_row_per(orders, "order_id").select("order_id", "order_delivered_carrier_date")
+    per_order = one_row_per(orders, "order_id").join(scores, "order_id", "full")
     return (
-        lookup(sold_items(items).where(all_filled("seller_id")), handovers.join(scores, "order_id", "full"), ["order_id"])
+        lookup(sold_items(items).where(all_filled("seller_id")), per_order, ["order_id"])
         .groupBy("seller_id", "order_id", "reviews", "stars")
         .agg(
             F.count("*").alias("items"),

@@ -26,7 +26,9 @@ LEAGUE_MODELS = {
 }
 
 
-def build_league_warehouse(warehouse: Warehouse, raw_matches: DataFrame, raw_standings: DataFrame) -> dict[str, DataFrame]:
+def build_league_warehouse(
+    warehouse: Warehouse, raw_matches: DataFrame, raw_standings: DataFrame
+) -> dict[str, DataFrame]:
     """Build every model from raw documents and test them. The results come as ``test_results``."""
     built = warehouse.build(LEAGUE_MODELS, {"raw_matches": raw_matches, "raw_standings": raw_standings})
     violations = {

@@ -27,7 +27,9 @@ MARKET_MODELS = {
     "src_customers": Model("table", latest_extract, ["customers"]),
     "src_order_items": Model("table", lambda raw: raw.drop("load_date"), ["order_items"]),
     "dim_orders": Model("table", models.dim_orders, ["src_orders"]),
-    "dim_seller_products": Model("inline", models.dim_seller_products, ["src_order_items", "src_products", "src_sellers"]),
+    "dim_seller_products": Model(
+        "inline", models.dim_seller_products, ["src_order_items", "src_products", "src_sellers"]
+    ),
     "fct_cust_orders": Model("table", models.fct_cust_orders, ["src_orders", "src_customers"]),
     "fct_order_items": Model("incremental", models.fct_order_items, ["src_order_items"], ITEM_KEY),
     "mat_order_placed": Model("table", models.mat_order_placed, ["fct_order_items", "delivery_dates"]),

@@ -38,7 +38,7 @@ def fit(attempts: DataFrame) -> FittedModel:
     keeps the fit defined when history is short or one-sided.
     """
     counts = _with_features(attempts).groupBy(*_FEATURES, F.col("failed").cast("double").alias("label")).count()
-    prior = attempts.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(0.5).alias("count"))
+    prior = attempts.sparkSession.range(2, numPartitions=1).toDF("label").withColumn("count", F.lit(0.5))
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=4096)
     regression = LogisticRegression(weightCol="count", regParam=0.005, tol=1e-4)
     fitted = regression.fit(hasher.transform(counts.unionByName(prior, allowMissingColumns=True)))

@@ -54,7 +54,11 @@ def publish_events(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def decode_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE, brokers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    brokers: str | None = None,
 ) -> DataFrame:
     """Decode the mixed log into one typed table per topic, so that later jobs need not parse JSON."""
     tables = events.EventTables(spark, out_dir or scratch_folder(spark, "decode-events"))
@@ -63,7 +67,11 @@ def decode_events(
 
 
 def dedup_replays(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE, brokers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    brokers: str | None = None,
 ) -> DataFrame:
     """Copy the log without its redeliveries, keeping the first record of each event."""
     out_dir = out_dir or scratch_folder(spark, "dedup-replays")
@@ -146,7 +154,11 @@ def run_consumers(
 
 
 def dead_letters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE, brokers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    brokers: str | None = None,
 ) -> DataFrame:
     """Set aside every record that one of the live jobs cannot process, with its origin and the reason."""
     out_dir = out_dir or scratch_folder(spark, "dead-letters")
@@ -157,7 +169,11 @@ def dead_letters(
 
 
 def export_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE, brokers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    brokers: str | None = None,
 ) -> DataFrame:
     """Keep appending window summaries and fraud alerts from the log to the three export tables."""
     export = Export(spark, out_dir or scratch_folder(spark, "shop-warehouse"))
@@ -165,7 +181,9 @@ def export_stream(
     return export.windows()
 
 
-def fraud_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE) -> DataFrame:
+def fraud_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE
+) -> DataFrame:
     """Publish the alerts of stored payment events, and carry them from that topic into the warehouse."""
     out_dir = out_dir or scratch_folder(spark, "fraud-export")
     topic, export = Topic(spark, out_dir, "alerts"), Export(spark, out_dir)
@@ -272,7 +290,9 @@ def payment_failure_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     return scored.select("event_id", "failed", "failure_probability")
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10
+) -> DataFrame:
     """Suggest unseen products to each user, and measure the suggestions on the latest three days."""
     out_dir = out_dir or scratch_folder(spark, "recommendations")
     training, held_out = split_browsing(read_table(spark, data_dir, "behavior_events"))

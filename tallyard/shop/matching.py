@@ -30,7 +30,7 @@ def matchable_events(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def pair_payments(payment_side: DataFrame, order_side: DataFrame, within: int = HOUR, how: str = "left") -> DataFrame:
-    """Pair the payments among some matchable events with the orders among others, and judge each pair.
+    """Pair the payments among some matchable events with the orders among others, with each outcome.
 
     A pair shares its order id and lies at most ``within`` seconds apart. The join also uses slices
     of time, so the events of a much-used order id are only compared with those close to them.

@@ -72,7 +72,8 @@ def user_risk_profile(
             "user_id", F.lit("alert").alias("kind"), F.col("payment_id").alias("id"), "amount"
         ),
     ]
-    number_of = {kind: F.count_if(F.col("kind") == kind) for kind in ("behavior", "placed", "cancelled", "failed", "alert")}
+    kinds = ("behavior", "placed", "cancelled", "failed", "alert")
+    number_of = {kind: F.count_if(F.col("kind") == kind) for kind in kinds}
     return (
         union_all(parts)
         .where(all_filled("user_id"))

@@ -66,7 +66,9 @@ class Recommender:
             .join(self.tastes.where(F.col("chart") == _OVERALL), "user_id", "semi")
         )
         return per_user.agg(
-            F.count("*").alias("users"), F.avg("hit").alias("hit_rate"), F.avg("baseline_hit").alias("baseline_hit_rate")
+            F.count("*").alias("users"),
+            F.avg("hit").alias("hit_rate"),
+            F.avg("baseline_hit").alias("baseline_hit_rate"),
         )
 
     def _best_unseen(self, weighted: DataFrame, count: int) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyard.functions.rows import all_filled
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup
-from tallyard.operators.ranking import newest
 from tallyard.sources.storage import stash
 
 
@@ -71,15 +70,17 @@ def _partner_counts(parties: DataFrame, crowd: int) -> DataFrame:
     )
     facing = parties.selectExpr(
         "user_id",
-        "struct(order_id, case when buys and pays then 'all' when buys then 'payers' else 'buyers' end as side) as circle",
-        "case when buys and pays then users when buys then payers else buyers end as size",
+        "struct(order_id, if(buys and pays, 'all', if(buys, 'payers', 'buyers')) as side) as circle",
+        "if(buys and pays, users, if(buys, payers, buyers)) as size",
     )
     # Two sums of hashes identify a set of circles without collecting it.
     crowds = [F.sum(F.when(is_crowded, F.xxhash64(F.lit(seed), circle).cast("decimal(20)"))) for seed in (1, 2)]
     largest = F.max(F.struct("size", "circle"))
     users = stash(
         facing.groupBy("user_id").agg(
-            largest["circle"].alias("largest"), largest["size"].alias("in_largest"), F.concat_ws(" ", *crowds).alias("crowds")
+            largest["circle"].alias("largest"),
+            largest["size"].alias("in_largest"),
+            F.concat_ws(" ", *crowds).alias("crowds"),
         )
     )
     others = lookup(facing, users, ["user_id"], "inner").where(circle != F.col("largest"))

@@ -1,7 +1,8 @@
 -- uses: job_records
 WITH counted AS (SELECT * FROM job_records WHERE job = 'fraud' AND accepted)
 SELECT window_start, 'status' AS section, status AS item, count(*) AS events,
-       (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, min(arrived_at), status))::INTEGER AS ranking
+       (row_number() OVER (PARTITION BY window_start
+           ORDER BY count(*) DESC, min(arrived_at), status))::INTEGER AS ranking
 FROM counted WHERE topic = 'payments'
 GROUP BY window_start, status
 UNION ALL

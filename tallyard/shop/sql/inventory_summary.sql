@@ -6,7 +6,8 @@ WITH axis AS (
 counts AS (
     SELECT window_start, contest, coalesce(item, 'unknown') AS item, sum(if(contest = 1, 1, units)) AS n,
            min(event_time) AS seen
-    FROM (SELECT *, unnest([1, 2, 3]) AS contest, unnest([warehouse_id, product_id, category]) AS item FROM timed_orders)
+    FROM (SELECT *, unnest([1, 2, 3]) AS contest, unnest([warehouse_id, product_id, category]) AS item
+        FROM timed_orders)
     GROUP BY 1, 2, 3
 ),
 leaders AS (
@@ -21,7 +22,8 @@ stock AS (
            sum(if(status = 'placed', units, 0))::BIGINT AS units_ordered,
            sum(if(status = 'delivered', units, 0))::BIGINT AS units_delivered,
            sum(if(status = 'cancelled', units, 0))::BIGINT AS units_cancelled,
-           count(*) FILTER (status = 'placed') AS orders_placed, count(*) FILTER (status = 'delivered') AS orders_delivered,
+           count(*) FILTER (status = 'placed') AS orders_placed,
+           count(*) FILTER (status = 'delivered') AS orders_delivered,
            count(*) FILTER (status = 'cancelled') AS orders_cancelled
     FROM axis LEFT JOIN timed_orders USING (window_start) GROUP BY window_start
 )

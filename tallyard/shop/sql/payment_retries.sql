@@ -5,5 +5,6 @@ WITH failing AS (
     GROUP BY order_id HAVING failures >= 2
 )
 SELECT *, (SELECT min(event_time) FROM payment_events AS p
-           WHERE p.order_id = failing.order_id AND p.status = 'success' AND p.event_time >= last_failed_at) AS recovered_at
+           WHERE p.order_id = failing.order_id AND p.status = 'success'
+               AND p.event_time >= last_failed_at) AS recovered_at
 FROM failing

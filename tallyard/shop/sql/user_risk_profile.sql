@@ -5,7 +5,8 @@ ordering AS (
            count(DISTINCT order_id) FILTER (status = 'cancelled') AS cancelled
     FROM order_events GROUP BY ALL
 ),
-paying AS (SELECT user_id, count(DISTINCT event_id) FILTER (status = 'failed') AS failed FROM payment_events GROUP BY ALL),
+paying AS (SELECT user_id, count(DISTINCT event_id) FILTER (status = 'failed') AS failed
+    FROM payment_events GROUP BY ALL),
 alerting AS (
     SELECT user_id, count(*) AS alerted, sum(amount::DECIMAL(28, 2)) AS at_risk
     FROM (SELECT user_id, payment_id, max(amount) AS amount FROM event_alerts GROUP BY ALL) GROUP BY ALL

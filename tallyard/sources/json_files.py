@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
     Where a stream writes the folder, line files count once that stream has committed them, and
     files from elsewhere must end in ``.json``.
     """
-    lines = stream_files(spark, folder, "text", "value string", pathGlobFilter="*.{txt,jsonl,ndjson}")
-    files = stream_files(spark, folder, "text", "value string", unlogged=True, pathGlobFilter="*.json", wholetext="true")
+    stream_text = partial(stream_files, spark, folder, "text", "value string")
+    lines = stream_text(pathGlobFilter="*.{txt,jsonl,ndjson}")
+    files = stream_text(unlogged=True, pathGlobFilter="*.json", wholetext="true")
     pieces = F.coalesce(
         F.transform(Json("whole").elements(), lambda element: F.to_json(element)),
         F.when(F.col("whole").isNotNull(), F.array("value")),

@@ -107,8 +107,10 @@ class Table:
 
     def _attempts(self) -> list[_Write]:
         """Every write ever begun: the latest first, and among those the widest."""
-        names = {folder: folder.rpartition("/")[2].split("-") for folder in list_paths(self.spark, self.path, "batch-*")}
-        writes = [_Write(int(first), int(last), folder) for folder, (_, first, last, _) in names.items()]
+        writes = []
+        for folder in list_paths(self.spark, self.path, "batch-*"):
+            first, last, _attempt = folder.split("-")[-3:]
+            writes.append(_Write(int(first), int(last), folder))
         return sorted(writes, key=lambda write: (-write.last, write))
 
     def _current(self, before: int | None = None) -> Iterator[_Write]:

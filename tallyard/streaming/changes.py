@@ -28,7 +28,7 @@ def forward_changes(
     try:
         run_together(
             spark,
-            lambda: publish(marked.where("changed").drop("changed")),
+            lambda: publish(marked.where("changed").drop("changed").hint("rebalance")),
             lambda: states.upsert(rule.last_states(marked), batch_id),
         )
     finally:

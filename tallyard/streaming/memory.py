@@ -21,8 +21,8 @@ def remember(
     Those share a key with the batch and lie within ``reach_seconds`` of its span of
     ``event_time``. The span is pushed into the scan, so files of other times are not read.
     """
-    table = Table(spark, folder, events.schema)
-    table.append(events, batch_id)
+    table = Table(spark, folder, events.schema, merge=lambda rows: rows.repartitionByRange("event_time", "event_id"))
+    table.append(events.hint("rebalance"), batch_id)
     fresh = table.read_batch(batch_id)
     earliest = fresh.agg(shifted(F.min("event_time"), -reach_seconds)).scalar()
     latest = fresh.agg(shifted(F.max("event_time"), reach_seconds)).scalar()

@@ -36,12 +36,14 @@ class WindowReports:
         self._open = Table(spark, f"{folder}/open", schema)
         self._figures = ""
         self._query: StreamingQuery | None = None
+        self._checked_batch = -1
 
     def start(self, counters: DataFrame, schedule: Schedule, usual_interval: float) -> StreamingQuery:
         """Start reporting the windows of a watermarked ``count_items`` stream as they close."""
 
         def report(closed: DataFrame, batch_id: int) -> None:
             self._closed.append(self._finish(closed), batch_id)
+            self._warn_of_late_records()
 
         self._figures = f"struct<{ddl(dict(counters.drop('window_start', 'section', 'item').dtypes))}>"
         self._query = schedule.start(counters, report, self._checkpoint, usual_interval)
@@ -51,9 +53,7 @@ class WindowReports:
         """Store the reports of the windows that were open when the query stopped."""
         if self._query is None or not list_paths(self._spark, self._checkpoint, "commits/[0-9]*"):
             return
-        operators = [operator for step in self._query.recentProgress for operator in step.stateOperators]
-        if late := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            log.warning("%d counters came after their window had closed; allow more lateness", late)
+        self._warn_of_late_records()
         # The state has one running figure per aggregate, in order. The cast gives them their names.
         figures = F.col("value").cast(self._figures).alias("figures")
         state = self._spark.read.format("statestore").load(self._checkpoint).select("key.*", figures)
@@ -66,3 +66,10 @@ class WindowReports:
         last_closed = closed.agg(F.max("window_start")).scalar()
         is_later = F.coalesce(F.col("window_start") > last_closed, F.lit(True))
         return closed.unionByName(self._open.read().where(is_later))
+
+    def _warn_of_late_records(self) -> None:
+        for progress in self._query.recentProgress if self._query else []:
+            late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if late and progress.batchId > self._checked_batch:
+                self._checked_batch = progress.batchId
+                log.warning("batch %d had records for closed windows; allow more lateness", progress.batchId)

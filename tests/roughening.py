@@ -29,6 +29,9 @@ def roughen(source: Path, target: DataFolder, seed: int) -> None:
     usual: dict[str, list] = {}
     for name in COLUMNS:
         rows = pq.read_table(source / f"{name}.parquet").to_pylist()
+        if "event_id" in COLUMNS[name]:
+            # Rows with one event id must stay copies, so they are corrupted first and copied afterwards.
+            rows = list({row["event_id"]: row for row in rows}.values())
         for row in rows:
             for column in sorted(row.keys() - _UNTOUCHED):
                 row[column] = _rough_column(column, row[column], generator, usual)
@@ -50,7 +53,7 @@ def _rough_column(column: str, value: object, generator: random.Random, usual: d
         return text.encode() if column == "msg_value" else text
     if column not in _ALWAYS_FILLED and generator.random() < 0.08:
         return None
-    value = _often_usual(column, value, generator, usual)
+    value = _often_usual(f"{column} {type(value)}", value, generator, usual)
     return value + generator.choice(_NUDGES) if isinstance(value, datetime.datetime) else value
 
 

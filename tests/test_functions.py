@@ -30,7 +30,8 @@ def json_mapping_of(spark, texts, sql_type):
 
 def test_only_one_whole_utf8_json_value_parses(spark):
     valid = [b'{"a": 1}', b' {"a": {"b": []}}\n', b"null", b"42", b'"ping"', b"[1]", '"é"'.encode()]
-    invalid = [None, b"", b" ", b'{"a": 1', b'{"a": 1} x', b'{"a": 1}{"a": 2}', b"{},{}", b"{}]", b'"\xff"', b"{'a': 1}"]
+    invalid = [None, b"", b" ", b'{"a": 1', b'{"a": 1} x', b'{"a": 1}{"a": 2}']
+    invalid += [b"{},{}", b"{}]", b'"\xff"', b"{'a': 1}"]
     rows = spark.createDataFrame([(value,) for value in valid + invalid], "value binary")
     parsed = with_json(rows, "value", "document").where("document is not null")
     assert [value for (value,) in rows_of(parsed, "value")] == valid
@@ -62,7 +63,8 @@ def test_json_times_must_name_their_zone(spark):
 def test_ratios_round_half_away_from_zero_exactly(spark):
     generator = random.Random(2)
     cases = [(Decimal("2.01"), 2), (Decimal("-2.01"), 2), (Decimal("5.35"), 2), (Decimal("-0.01"), 3)]
-    cases += [(Decimal(generator.randint(-(10**12), 10**12)) / 100, generator.choice([2, 7, 8, 40])) for _ in range(300)]
+    for _ in range(300):
+        cases.append((Decimal(generator.randint(-(10**12), 10**12)) / 100, generator.choice([2, 7, 8, 40])))
     rows = spark.createDataFrame([*cases, (Decimal(1), 0), (Decimal(1), -2)], "top decimal(28,2), bottom bigint")
     expected = [float((top / bottom).quantize(Decimal("0.01"), ROUND_HALF_UP)) for top, bottom in cases]
     assert [value for (value,) in rows_of(rows.select(rounded_ratio("top", "bottom", 2)))] == [*expected, None, None]

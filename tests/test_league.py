@@ -128,7 +128,8 @@ def test_a_stale_record_changes_nothing_after_a_restart(spark, data, tmp_path):
     def told(arrival, ingestion, goals):
         return record("matches", arrival, {"id": 1, "home_score": goals, "ingestion_timestamp": at(ingestion)})
 
-    for landing in ([told(1, 10, 0), told(2, 20, 1)], [told(3, 15, 9), told(4, 20, 1)], [told(5, 30, 0), told(6, 5, 7)]):
+    landings = [told(1, 10, 0), told(2, 20, 1)], [told(3, 15, 9), told(4, 20, 1)], [told(5, 30, 0), told(6, 5, 7)]
+    for landing in landings:
         data.land("league_log", landing)
         changes = jobs.match_changes_stream(spark, data.path, str(tmp_path / "changes"))
         current = jobs.match_upsert(spark, data.path, str(tmp_path / "current"))

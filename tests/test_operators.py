@@ -61,8 +61,8 @@ def test_exact_quantile(spark, share):
 def test_components_of_a_chain_a_star_and_small_pieces(spark, edges_per_task):
     chain, spokes = [f"c{n}" for n in range(120)], [f"s{n}" for n in range(60)]
     edges = [*zip(chain, chain[1:]), *[("hub", spoke) for spoke in spokes], ("x", "y"), ("y", "x"), ("z", "z")]
-    members = defaultdict(set)
-    for node, label in rows_of(connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_task)):
+    graph, members = spark.createDataFrame(edges, "a string, b string"), defaultdict(set)
+    for node, label in rows_of(connected_components(graph, edges_per_task)):
         members[label].add(node)
     assert sorted(members.values(), key=len) == [{"x", "y"}, {"hub", *spokes}, set(chain)]
 
@@ -74,7 +74,8 @@ def test_changes_skip_repeats_and_stale_rows(spark):
     assert sorted(rows_of(rule.changes(table), "step")) == [(1,), (3,), (5,), (6,)]
     known = rule.last_states(rule.mark(table.where("step <= 4")))
     assert rows_of(known, "step", "state") == [(3, "B")]
-    assert_same_rows(rows_of(rule.mark(table.where("step in (4, 6, 7)"), known), "step", "changed"), [(6, True), (7, False)])
+    later = rule.mark(table.where("step in (4, 6, 7)"), known)
+    assert_same_rows(rows_of(later, "step", "changed"), [(6, True), (7, False)])
 
 
 def test_lookup_matches_nulls_only_on_request(spark):

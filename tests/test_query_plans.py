@@ -9,7 +9,8 @@ from tallyard.league import queries as league
 from tallyard.market import queries as market
 from tallyard.shop import queries as shop
 
-REPORTS = [report for domain in DOMAINS for report in commands(domain).values() if report.__module__.endswith("queries")]
+COMMANDS = [command for domain in DOMAINS for command in commands(domain).values()]
+REPORTS = [command for command in COMMANDS if command.__module__.endswith("queries")]
 
 
 @pytest.fixture

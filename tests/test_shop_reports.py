@@ -33,7 +33,7 @@ def test_fraud_rules_at_their_limits(spark):
 
 def test_the_feed_marks_every_severity_and_starts_with_the_newest(spark):
     rows = [(at(n + 0.9), severity, "r", "u", 1.0) for n, severity in enumerate(["HIGH", "MEDIUM", "LOW", "ODD"])]
-    alerts = spark.createDataFrame(rows, "raised_at timestamp, severity string, rule string, user_id string, amount double")
+    alerts = spark.createDataFrame(rows, ["raised_at", "severity", "rule", "user_id", "amount"])
     expected = [("00:00:03", "⚪ ODD"), ("00:00:02", "🟡 LOW"), ("00:00:01", "🟠 MEDIUM"), ("00:00:00", "🔴 HIGH")]
     assert rows_of(fraud.alert_feed(alerts), "time_text", "severity_text") == expected
 
@@ -81,7 +81,8 @@ def test_rings_with_crowded_orders(spark, data, crowd):
 
 def test_audience_counts_small_groups_exactly(spark):
     generator = random.Random(6)
-    visits = [(day, generator.choice(["home", "toys", None]), f"u{generator.randrange(30)}") for day in [0, 1, 6, 7, 20] * 9]
+    active_days = [0, 1, 6, 7, 20] * 9
+    visits = [(day, generator.choice(["home", "toys", None]), f"u{generator.randrange(30)}") for day in active_days]
     rows = [behavior(day * DAY, category=category, user_id=user) for day, category, user in visits]
 
     def users(last_day, days, category):
@@ -98,7 +99,8 @@ def test_audience_counts_small_groups_exactly(spark):
 
 def test_audience_estimates_large_groups_closely_and_ignores_copies(spark):
     events = spark.range(200_000).selectExpr("string(id) user_id", "timestamp_seconds(1) event_time", "'a' category")
-    once, twice = (rows_of(audience.audience(rows), "users_7d") for rows in (events, events.union(events).repartition(5)))
+    with_copies = events.union(events).repartition(5)
+    once, twice = (rows_of(audience.audience(rows), "users_7d") for rows in (events, with_copies))
     assert once == twice
     assert once[0][0] == pytest.approx(200_000, rel=0.04)
 
@@ -108,7 +110,8 @@ def test_heavy_hitters_among_many_rare_values(spark):
     random.Random(7).shuffle(users)
     events = frame(spark, "behavior_events", [{"user_id": user} for user in [*users, *[None] * 9_000]])
     found = rows_of(audience.heavy_hitters(events))
-    assert sorted((kind, item, total) for kind, item, _, total in found) == [("user", "guest", 60_000), ("user", "just_in", 60_000)]
+    expected = [("user", "guest", 60_000), ("user", "just_in", 60_000)]
+    assert sorted((kind, item, total) for kind, item, _, total in found) == expected
     counts = Counter(users)
     assert all(abs(estimate - counts[item]) <= 30 for _, item, estimate, _ in found)
 

@@ -147,7 +147,7 @@ def test_failing_data_tests_are_counted_and_listed(spark, data, out):
     returned = [record("orders", 1, order(quantity=-3)), record("behavior", 2, behavior())]
     data.land("shop_log", [*returned, record("payments", 3, large), record("payments", DAY, large)])
     failed = jobs.quality_checks(spark, data.path, out).where("not passed")
-    assert sorted(rows_of(failed, "check_name", "failures")) == [("alert_id_unique", 1), ("stock_ratio_not_negative", 1)]
+    assert dict(rows_of(failed, "check_name", "failures")) == {"alert_id_unique": 1, "stock_ratio_not_negative": 1}
     assert rows_of(spark.table("violations_of_alert_id_unique")) == [("alert-p1", 2)]
     assert rows_of(spark.table("mart_business_health"), "event_date", "net_revenue") == [(at(0).date(), -199_990.01)]
     assert sorted(rows_of(spark.table("dim_event_types"), "event_type")) == [("BEHAVIOR",), ("ORDER",)]
