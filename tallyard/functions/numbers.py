@@ -13,13 +13,13 @@ def _column(value: Column | str) -> Column:
 
 
 def money(amount: Column | str) -> Column:
-    """An amount as a decimal with two places, which adds up without floating-point drift."""
-    return _column(amount).cast(MONEY)
+    """An amount as a decimal with two places, which adds up without drift; null if it is absurdly large."""
+    return _column(amount).try_cast(MONEY)
 
 
 def cents(amount: Column | str) -> Column:
-    """A floating-point amount as a whole number of cents."""
-    return F.rint(_column(amount) * 100).cast("bigint")
+    """A floating-point amount as a whole number of cents; null if it is absurdly large."""
+    return F.rint(_column(amount) * 100).try_cast("bigint")
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:

@@ -13,6 +13,7 @@ from tallyard.functions.numbers import total
 from tallyard.functions.times import utc_date
 from tallyard.operators.parsing import with_json
 from tallyard.operators.unions import union_all
+from tallyard.session import setting
 from tallyard.sources.json_files import stream_documents
 from tallyard.sources.log import LOG_SCHEMA, Log
 from tallyard.sources.storage import list_paths, make_folder
@@ -72,7 +73,9 @@ class Archive:
             .hint("rebalance", *_DATE_PARTS)
         )
         writer = schedule.writer(documents, f"{self.root}/checkpoints/{kind}", FLUSH_SECONDS)
-        return writer.partitionBy(*_DATE_PARTS).format("text").start(f"{self.root}/raw/{kind}")
+        # Every date needs a file of its own, so merging small partitions would only write them in turn.
+        with setting(self.spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            return writer.partitionBy(*_DATE_PARTS).format("text").start(f"{self.root}/raw/{kind}")
 
     def _start_skipped(self, records: DataFrame, schedule: Schedule) -> StreamingQuery:
         malformed = records.where(F.col("document").isNull()).drop("document")

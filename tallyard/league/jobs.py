@@ -66,9 +66,11 @@ def archive_load(
     return raw.contents()
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Build and test the star schema and marts from the log, and give each team's home record."""
-    warehouse = Warehouse(spark, out_dir or scratch_folder(spark, "league-warehouse"))
+    warehouse = Warehouse(spark, out_dir or scratch_folder(spark, "league-warehouse"), database)
     built = build_league_warehouse(warehouse, read_match_documents(spark, data_dir), read_snapshots(spark, data_dir))
     return built["mart_team_performance"].orderBy(F.desc("avg_goals_per_game"), "team")
 

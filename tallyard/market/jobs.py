@@ -38,6 +38,7 @@ def warehouse_build(
     select: Sequence[str] = (),
     full_refresh: bool = False,
     from_raw_load: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Build all warehouse models, or the selected ones and their inputs, and report their sizes.
 
@@ -47,7 +48,7 @@ def warehouse_build(
         sources = RawTables(spark, data_dir).read()
     else:
         sources = dict(zip(DATASETS, read_exports(spark, data_dir, *DATASETS)))
-    return model_sizes(_warehouse(spark, out_dir).build(MARKET_MODELS, sources, select, full_refresh))
+    return model_sizes(_warehouse(spark, out_dir, database).build(MARKET_MODELS, sources, select, full_refresh))
 
 
 def order_items_incremental(
@@ -95,5 +96,5 @@ def delivery_time_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return scored.select("order_id", "actual_days", "predicted_days")
 
 
-def _warehouse(spark: SparkSession, out_dir: str | None) -> Warehouse:
-    return Warehouse(spark, out_dir or scratch_folder(spark, "market-warehouse"))
+def _warehouse(spark: SparkSession, out_dir: str | None, database: str | None = None) -> Warehouse:
+    return Warehouse(spark, out_dir or scratch_folder(spark, "market-warehouse"), database)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.rows import ddl
 from tallyard.market.staging import DATASETS, TYPED_DATASETS
-from tallyard.session import run_together
+from tallyard.session import cached, run_together
 from tallyard.sources.csv_files import read_csv_records
 from tallyard.sources.storage import list_paths
 from tallyard.sources.tables import Table
@@ -58,10 +58,8 @@ class RawTables:
         )
 
     def _load_dataset(self, name: str, folder: str, line_end: str) -> None:
-        records = read_csv_records(self.spark, folder, DATASETS[name], line_end, name in TYPED_DATASETS).persist()
+        records = read_csv_records(self.spark, folder, DATASETS[name], line_end, name in TYPED_DATASETS)
         text = F.col("broken_text")
-        try:
+        with cached(records):
             self.rejected[name].replace(records.where(text.isNotNull()).select("file_name", text.alias("record_text")))
             self.loaded[name].replace(records.where(text.isNull()).select(*DATASETS[name]))
-        finally:
-            records.unpersist()

@@ -50,11 +50,18 @@ def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], full_refre
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Given a ``database`` of the session's catalog, each built table is listed there by name, so that
+    other sessions and BI tools can query it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root
+        self.database = database
+        if database:
+            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """The stored table of that name, whether or not it exists yet."""
@@ -101,6 +108,8 @@ class Warehouse:
             rows = self.table(name).replace(rows)
         elif model.kept_as == "incremental":
             rows = append_unseen(self.table(name), rows, model.keys, refresh)
+        if self.database and model.kept_as in ("table", "incremental"):
+            self.table(name).list_in_catalog(self.database, name)
         if model.kept_as != "inline":
             rows.createOrReplaceTempView(name)
         return rows

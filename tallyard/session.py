@@ -1,13 +1,14 @@
-"""A Spark session set up for these jobs, and a way to overlap independent actions on it."""
+"""A Spark session set up for these jobs, and small helpers for working with one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -32,6 +33,27 @@ def build_session(name: str = "tallyard", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for a block. A stream started in the block keeps the changed value."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory or on local disk for a block. If an executor is lost, they are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -25,6 +25,7 @@ from tallyard.shop.intake import (
     ANALYTICS,
     DEAD_LETTER_SCHEMA,
     FRAUD,
+    FRAUD_ALERTS,
     INTAKES,
     INVENTORY,
     Intake,
@@ -175,6 +176,12 @@ class FraudConsumer(Consumer):
         super()._publish(decoded, batch_id)
 
 
+class PaymentWatcher(FraudConsumer):
+    """The fraud job on the payments topic alone, for when only its alerts are wanted."""
+
+    intake = FRAUD_ALERTS
+
+
 def run_consumers(log: Log, consumers: Sequence[Consumer], schedule: Schedule = ONCE) -> None:
     """Run jobs side by side, and report their open windows when they stop."""
     starts = [start for consumer in consumers for start in (consumer.start_reports, consumer.start_notices)]

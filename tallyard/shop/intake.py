@@ -70,11 +70,9 @@ ANALYTICS = Intake("analytics", (Need("behavior", BEHAVIOR_FIELDS), Need("orders
 INVENTORY = Intake("inventory", (Need("orders", STOCK_FIELDS),))
 
 # An alert about a payment from before the job existed is of no use, so fraud joins at the end.
-FRAUD = Intake(
-    "fraud",
-    (Need("payments", ("status",)), Need("payments", CHECKED_FIELDS, CHECKED_STATUSES), Need("orders", ("status",))),
-    start="latest",
-)
+_PAYMENT_NEEDS = (Need("payments", ("status",)), Need("payments", CHECKED_FIELDS, CHECKED_STATUSES))
+FRAUD = Intake("fraud", (*_PAYMENT_NEEDS, Need("orders", ("status",))), start="latest")
+FRAUD_ALERTS = Intake("fraud_alerts", _PAYMENT_NEEDS, start="latest")
 
 INTAKES = (ANALYTICS, FRAUD, INVENTORY)
 

@@ -133,7 +133,7 @@ def fraud_alert_stream(
     brokers: str | None = None,
 ) -> DataFrame:
     """Test each payment against the amount rules as it arrives, and publish an alert without delay."""
-    job = FraudConsumer(spark, out_dir or scratch_folder(spark, "consumers"), settings)
+    job = consumers.PaymentWatcher(spark, out_dir or scratch_folder(spark, "consumers"), settings)
     schedule.run(partial(job.start_notices, open_log(spark, data_dir, "shop_log", brokers)))
     return job.alerts()
 
@@ -197,9 +197,11 @@ def fraud_export(
     return staged
 
 
-def business_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def business_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Bring the warehouse up to date and test it, and give each day's revenue net of suspected fraud."""
-    return _refresh_warehouse(spark, data_dir, out_dir)["mart_business_health"]
+    return _refresh_warehouse(spark, data_dir, out_dir, database)["mart_business_health"]
 
 
 def quality_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -313,9 +315,11 @@ def user_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return segmented.select("user_id", "events", "segment")
 
 
-def _refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None) -> dict[str, DataFrame]:
+def _refresh_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None, database: str | None = None
+) -> dict[str, DataFrame]:
     """Export what is new in the log, rebuild the models and test them."""
-    warehouse = Warehouse(spark, out_dir or scratch_folder(spark, "shop-warehouse"))
+    warehouse = Warehouse(spark, out_dir or scratch_folder(spark, "shop-warehouse"), database)
     export = Export(spark, warehouse.root)
     ONCE.run(partial(export.start, open_log(spark, data_dir, "shop_log")))
     built = build_shop_warehouse(warehouse, export)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.functions.numbers import total
 from tallyard.functions.times import HOUR, MICROS, MINUTE, micros_between, time_between, window_start
 from tallyard.shop.events import decode_records, of_every_topic
-from tallyard.shop.intake import Intake
-from tallyard.sources.log import Log
+from tallyard.sources.log import Log, Start
 from tallyard.sources.tables import Table
 from tallyard.streaming.schedule import Schedule
 
@@ -58,9 +59,11 @@ def arrival_lag(records: DataFrame) -> DataFrame:
 class ReadAudit:
     """Follows the log as a job would, from its own saved position, and notes what each run read."""
 
-    def __init__(self, spark: SparkSession, root: str, intake: Intake):
-        self.intake = intake
-        self.folder = f"{root}/{intake.job}"
+    def __init__(self, spark: SparkSession, root: str, job: str, topics: Sequence[str], first: Start = "earliest"):
+        self.job = job
+        self.topics = topics
+        self.first = first
+        self.folder = f"{root}/{job}"
         self._reads = Table(
             spark,
             f"{self.folder}/reads",
@@ -78,14 +81,14 @@ class ReadAudit:
             )
             self._reads.append(stretches, batch_id)
 
-        records = log.stream(self.intake.topics, self.intake.start, f"{self.folder}/first_position")
+        records = log.stream(self.topics, self.first, f"{self.folder}/first_position")
         return schedule.start(records.select("topic", "partition_no", "msg_offset"), note, f"{self.folder}/checkpoint")
 
     def read(self) -> DataFrame:
         """The number of records and the range of offsets read per run and partition."""
         return (
             self._reads.read()
-            .groupBy(F.lit(self.intake.job).alias("job"), "run_no", "topic", "partition_no")
+            .groupBy(F.lit(self.job).alias("job"), "run_no", "topic", "partition_no")
             .agg(
                 F.sum("records").alias("records"),
                 F.min("first_offset").alias("first_offset"),

@@ -31,6 +31,10 @@ def _evenly_sized(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 class Table:
     """A table that can be appended to or replaced. With a schema, it reads as empty until then.
 
@@ -90,6 +94,13 @@ class Table:
         """The folders that make up the table, newest first. Any engine can read them."""
         return [write.folder for write in self._current(before)]
 
+    def list_in_catalog(self, database: str, name: str) -> None:
+        """Point a lasting view at the table as it is now. Its readers switch over in one step."""
+        parts = ",".join(folder.rpartition("/")[2] for folder in self.folders())
+        files = f"{glob_literal(self.path)}/{{{parts}}}"
+        view = f"{_quoted(database)}.{_quoted(name)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {self._format}.{_quoted(files)}")
+
     def superseded(self) -> list[str]:
         """Replaced, merged and abandoned folders, for a retention policy to clear once readers are done."""
         current = list(self._current())

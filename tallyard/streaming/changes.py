@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyard.functions.rows import ddl
 from tallyard.operators.changes import ChangeRule
-from tallyard.session import run_together
+from tallyard.session import cached, run_together
 from tallyard.sources.tables import KeyedTable
 
 
@@ -24,12 +24,9 @@ def forward_changes(
     spark = batch.sparkSession
     states = KeyedTable(spark, state_folder, ddl(dict(batch.select(*rule.state_columns).dtypes)), rule.keys)
     known = states.read(before=batch_id).join(batch.select(*rule.keys).distinct(), list(rule.keys), "semi")
-    marked = rule.mark(batch, known).persist()
-    try:
+    with cached(rule.mark(batch, known)) as marked:
         run_together(
             spark,
             lambda: publish(marked.where("changed").drop("changed").hint("rebalance")),
             lambda: states.upsert(rule.last_states(marked), batch_id),
         )
-    finally:
-        marked.unpersist()

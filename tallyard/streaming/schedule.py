@@ -13,6 +13,8 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyard.session import cached, setting
+
 log = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -60,17 +62,10 @@ class Schedule:
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for a stateful stream. The handler's batch work
             # needs it back, to split hot keys and to avoid a file for every shuffle partition.
-            settings = batch.sparkSession.conf
-            in_stream = settings.get(_ADAPTIVE)
-            settings.set(_ADAPTIVE, stream.sparkSession.conf.get(_ADAPTIVE))
-            batch.persist()
-            try:
+            with setting(batch.sparkSession, _ADAPTIVE, stream.sparkSession.conf.get(_ADAPTIVE)), cached(batch):
                 # Counting visits every partition, as stateful operators need in order to commit.
                 if batch.count():
                     handle(batch, batch_id)
-            finally:
-                batch.unpersist()
-                settings.set(_ADAPTIVE, in_stream)
 
         writer = self.writer(stream, checkpoint, usual_interval)
         return writer.outputMode(output_mode).foreachBatch(handle_cached).start()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyard.shop import jobs, queries
-from tallyard.shop.consumers import AnalyticsConsumer, ConsumerSettings, FraudConsumer
+from tallyard.shop.consumers import AnalyticsConsumer, ConsumerSettings, PaymentWatcher
 from tallyard.shop.export import Export
 from tallyard.shop.fraud import FraudLimits
 from tallyard.shop.intake import FRAUD, INVENTORY
@@ -74,11 +74,11 @@ def test_the_fraud_job_can_join_at_the_end_with_its_own_limits(spark, data, out)
     data.land("shop_log", [record("payments", 2, payment(payment_id=f"new{n}"), partition_no=n) for n in (0, 1)])
     alerts = jobs.fraud_alert_stream(spark, data.path, out, settings=settings)
     assert sorted(rows_of(alerts, "alert_id")) == [("alert-new0",), ("alert-new1",)]
-    assert rows_of(FraudConsumer(spark, out).alert_topic.table.read(), "msg_key") == [(b"ann",)] * 2
+    assert rows_of(PaymentWatcher(spark, out).alert_topic.table.read(), "msg_key") == [(b"ann",)] * 2
 
 
 def test_each_reader_keeps_its_own_position(spark, data, out):
-    audits = [ReadAudit(spark, out, intake) for intake in (INVENTORY, FRAUD)]
+    audits = [ReadAudit(spark, out, intake.job, intake.topics, intake.start) for intake in (INVENTORY, FRAUD)]
     for run_no in (1, 2):
         data.land("shop_log", [record(topic, run_no, None, msg_offset=run_no) for topic in ("orders", "behavior")])
         ONCE.run(*[partial(audit.start, open_log(spark, data.path, "shop_log"), run_no) for audit in audits])

@@ -98,6 +98,13 @@ def test_a_build_refuses_unknown_and_circular_models(spark, out):
         Warehouse(spark, out).build(models, {})
 
 
+def test_built_tables_can_be_queried_by_name_from_another_session(spark, out):
+    models = {"seen": Model("incremental", lambda rows: rows, ["load"], ["n"])}
+    for load, expected in [([1], [1]), ([1, 2], [1, 2])]:
+        Warehouse(spark, out, "marts").build(models, {"load": numbers(spark, *load)})
+        assert content(spark.newSession().sql("SELECT * FROM marts.seen")) == expected
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
