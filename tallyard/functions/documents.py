@@ -16,8 +16,10 @@ _ACCEPTED_KINDS = {
     "double": ["BIGINT", "DECIMAL", "DOUBLE"],
 }
 
-# An ISO-8601 date and time that names its zone.
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# The parts of an ISO-8601 instant.
+_UP_TO_MINUTES = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 _OUTPUT_OPTIONS = {
     "ignoreNullFields": "false",
@@ -47,10 +49,10 @@ class Json:
     def typed(self, sql_type: str) -> Column:
         """The value if its JSON type matches the SQL type, otherwise null."""
         if sql_type == "timestamp":
-            text = F.regexp_extract(self.coerced("string"), _ISO_INSTANT, 0)
-            with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)([Z+-])", "$1:00$2")
-            return with_seconds.try_cast("timestamp")
-        kind = F.substring_index(F.schema_of_variant(self.coerced("variant")), "(", 1)
+            return iso_instant(self.coerced("string"))
+        kind = F.schema_of_variant(self.coerced("variant"))
+        if sql_type == "double":
+            kind = F.substring_index(kind, "(", 1)
         return F.when(kind.isin(_ACCEPTED_KINDS[sql_type]), self.coerced(sql_type))
 
     def fields(self, wanted: Mapping[str, tuple[str, str]]) -> list[Column]:
@@ -78,6 +80,14 @@ class Json:
         return self.coerced("string").isNotNull()
 
 
+def iso_instant(text: Column) -> Column:
+    """An ISO-8601 date and time that names its zone, as an instant; null for any other text."""
+    complete = F.regexp_extract(text, rf"\A{_UP_TO_MINUTES}{_SECONDS}{_ZONE}\z", 0)
+    without_seconds = F.regexp_extract(text, rf"\A{_UP_TO_MINUTES}{_ZONE}\z", 0)
+    completed = F.regexp_replace(without_seconds, _UP_TO_MINUTES, "$0:00")
+    return F.coalesce(complete.try_cast("timestamp"), completed.try_cast("timestamp"))
+
+
 def json_object(*columns: Column | str) -> Column:
     """Columns as the text of one JSON object, with explicit nulls and microsecond UTC times."""
     return F.to_json(F.struct(*columns), _OUTPUT_OPTIONS)

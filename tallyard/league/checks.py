@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.rows import all_filled, first_label
-from tallyard.league.staging import DOCUMENT
 from tallyard.league.teams import team_results
-from tallyard.operators.parsing import with_json
+from tallyard.operators.parsing import with_fields
 from tallyard.operators.quality import null_rows, orphan_keys, repeated_keys, unlisted_values
 from tallyard.operators.ranking import oldest
 from tallyard.operators.unions import union_all
@@ -41,8 +40,8 @@ def match_violations(nested: DataFrame, teams: DataFrame) -> DataFrame:
 def unsupported_competitions(records: DataFrame, supported: Sequence[str] = SUPPORTED_COMPETITIONS) -> DataFrame:
     """The competition codes of each topic that are not on the list, with when they were seen."""
     codes = (
-        with_json(records, "msg_value", "raw_data")
-        .groupBy("topic", DOCUMENT["competition_code"].typed("string").alias("competition_code"))
+        with_fields(records, "msg_value", {"competition_code": ("competition_code", "string")})
+        .groupBy("topic", "competition_code")
         .agg(
             F.count("*").alias("records"),
             F.min("arrived_at").alias("first_seen"),

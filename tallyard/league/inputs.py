@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.league.staging import MATCH_TOPIC, STANDINGS_TOPIC, raw_documents
 from tallyard.sources.datasets import read_table, stream_table
+from tallyard.streaming.schedule import Schedule
 
 
 def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,9 +14,9 @@ def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "league_payloads", to_parse=True)
 
 
-def stream_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_polls(spark: SparkSession, data_dir: str, schedule: Schedule) -> DataFrame:
     """The landed responses as a stream."""
-    return stream_table(spark, data_dir, "league_payloads", to_parse=True)
+    return stream_table(spark, data_dir, "league_payloads", spread=not schedule.live)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyard.league import result_model, staging
 from tallyard.league.archive import Archive, RawDocuments
 from tallyard.league.ingest import Ingest
-from tallyard.league.inputs import read_match_documents, read_snapshots, stream_polls
+from tallyard.league.inputs import read_log, read_match_documents, read_snapshots, stream_polls
 from tallyard.league.live import CurrentMatches, MatchChanges
 from tallyard.league.marts import season_totals
 from tallyard.plans.league_warehouse import build_league_warehouse, run_league_flow
@@ -31,7 +31,7 @@ def match_ingest(
 ) -> DataFrame:
     """Publish each valid match of the landed responses as a flat record, and note why others are not."""
     ingest = Ingest(spark, out_dir or scratch_folder(spark, "league-ingest"))
-    schedule.run(partial(ingest.start_matches, stream_polls(spark, data_dir), status=status))
+    schedule.run(partial(ingest.start_matches, stream_polls(spark, data_dir, schedule), status=status))
     return ingest.published_matches()
 
 
@@ -40,7 +40,7 @@ def standings_ingest(
 ) -> DataFrame:
     """Validate the polled league tables, and publish one only when it has changed."""
     ingest = Ingest(spark, out_dir or scratch_folder(spark, "league-ingest"))
-    schedule.run(partial(ingest.start_standings, stream_polls(spark, data_dir)))
+    schedule.run(partial(ingest.start_standings, stream_polls(spark, data_dir, schedule)))
     return ingest.published_standings()
 
 
@@ -53,7 +53,7 @@ def archive_stream(
 ) -> DataFrame:
     """Archive both topics as JSON in folders by kind and date, and count what each folder holds."""
     archive = Archive(spark, out_dir or scratch_folder(spark, "league-archive"))
-    schedule.run(*archive.starts(open_log(spark, data_dir, "league_log", brokers)))
+    schedule.run(*archive.starts(open_log(spark, data_dir, "league_log", schedule, brokers)))
     return archive.folders()
 
 
@@ -77,7 +77,7 @@ def warehouse_build(
 
 def end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Run every stage from landed responses to the marts, and total each season from the match fact."""
-    polls = stream_polls(spark, data_dir)
+    polls = stream_polls(spark, data_dir, schedule)
     built = run_league_flow(polls, out_dir or scratch_folder(spark, "league-flow"), schedule)
     return season_totals(built["fct_matches"])
 
@@ -91,7 +91,7 @@ def match_changes_stream(
 ) -> DataFrame:
     """Pass on a match record only if it changes the match's status or score."""
     changes = MatchChanges(spark, out_dir or scratch_folder(spark, "match-changes"))
-    schedule.run(partial(changes.start, open_log(spark, data_dir, "league_log", brokers)))
+    schedule.run(partial(changes.start, open_log(spark, data_dir, "league_log", schedule, brokers)))
     return changes.read()
 
 
@@ -104,13 +104,13 @@ def match_upsert(
 ) -> DataFrame:
     """Keep one current row per match, from records that repeat, correct each other and come late."""
     current = CurrentMatches(spark, out_dir or scratch_folder(spark, "current-matches"))
-    schedule.run(partial(current.start, open_log(spark, data_dir, "league_log", brokers)))
+    schedule.run(partial(current.start, open_log(spark, data_dir, "league_log", schedule, brokers)))
     return current.read()
 
 
 def match_result_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the chances of each result from earlier matches, score the last 60 days, and save the model."""
-    staged = staging.stg_matches(read_match_documents(spark, data_dir))
+    staged = staging.logged_matches(read_log(spark, data_dir))
     training, held_out = result_model.split_matches(staging.finished_matches(staged, *result_model.NEEDED))
     model = result_model.fit(training)
     scored = result_model.score(model, held_out)

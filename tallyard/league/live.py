@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.rows import all_filled
-from tallyard.league.staging import MATCH_TOPIC, current_matches, raw_documents, stg_matches
+from tallyard.league.staging import MATCH_TOPIC, current_matches, logged_matches
 from tallyard.operators.changes import ChangeRule
 from tallyard.operators.parsing import where_parsed
 from tallyard.sources.log import LOG_ORDER, Log, Topic
@@ -44,7 +44,7 @@ class CurrentMatches:
         return self.table.read().drop(*LOG_ORDER)
 
     def _upsert(self, records: DataFrame, batch_id: int) -> None:
-        stored = self.table.read(before=batch_id).join(records.select("match_id").distinct(), "match_id", "semi")
+        stored = self.table.read(before=batch_id, among=records.select("match_id"))
         self.table.upsert(current_matches(stored.unionByName(records)), batch_id)
 
 
@@ -71,5 +71,4 @@ class MatchChanges:
 
 
 def _match_records(log: Log) -> DataFrame:
-    staged = stg_matches(raw_documents(log.stream([MATCH_TOPIC]), MATCH_TOPIC))
-    return staged.withColumnRenamed("match_status", "status")
+    return logged_matches(log.stream([MATCH_TOPIC])).withColumnRenamed("match_status", "status")

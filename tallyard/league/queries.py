@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.league import checks, cleaning, marts, polls, ratings, staging, teams
-from tallyard.league.inputs import read_log, read_match_documents, read_polls, read_snapshots
+from tallyard.league.inputs import read_log, read_polls, read_snapshots
 
 
 def filter_matches(
@@ -112,7 +112,7 @@ def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.stg_matches(read_match_documents(spark, data_dir))
+    return staging.logged_matches(read_log(spark, data_dir))
 
 
 def _results(spark: SparkSession, data_dir: str, *also_needed: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.documents import Json
 from tallyard.functions.rows import all_filled
 from tallyard.league.polls import MATCH, listed_matches
-from tallyard.operators.parsing import where_parsed, with_json
+from tallyard.operators.parsing import where_parsed, with_fields, with_json
 from tallyard.operators.ranking import newest
 from tallyard.sources.log import LOG_ORDER
 
@@ -70,6 +70,12 @@ def stg_matches(raw: DataFrame) -> DataFrame:
     return raw.select("*", *DOCUMENT.fields(_MATCH_FIELDS)).drop("raw_data")
 
 
+def logged_matches(records: DataFrame) -> DataFrame:
+    """The same rows straight from the log, which is faster than going through raw documents."""
+    decoded = with_fields(records.where(F.col("topic") == MATCH_TOPIC), "msg_value", _MATCH_FIELDS)
+    return decoded.where("readable").select(*LOG_ORDER, *_MATCH_FIELDS)
+
+
 def stg_standings(raw: DataFrame) -> DataFrame:
     """One typed row per team row of every snapshot, numbered from 1 in ``row_no``."""
     return (

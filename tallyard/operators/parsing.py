@@ -3,18 +3,26 @@
 The optimizer copies a column's expression into every filter that mentions the column, so a filter
 on five JSON fields would parse each document six times. It never moves a filter below the
 generator that produces the filtered column, so these operators pass their result through a
-one-element ``explode``. Both work on batches and on streams.
+one-element ``explode``. All work on batches and on streams.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.documents import Json
+from tallyard.functions.documents import Json, iso_instant
+from tallyard.functions.rows import ddl
 
 _END_MARK = "_end_of_parsed_text"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
+
+# What ``from_json`` puts into a text field when the JSON value is of another type.
+_SPELT_OUT_VALUE = r'\A(?:[{\["]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
+
 
 def with_json(rows: DataFrame, source: str, name: str) -> DataFrame:
     """Add a text or binary column parsed as a variant; null unless it is one UTF-8 JSON value.
@@ -29,6 +37,33 @@ def with_json(rows: DataFrame, source: str, name: str) -> DataFrame:
     return parsed.withColumn(name, F.explode(F.array(value)))
 
 
+def with_fields(rows: DataFrame, source: str, wanted: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Add top-level JSON members as typed columns, with the flags ``is_json`` and ``readable``.
+
+    ``wanted`` maps each column name to ``(member, SQL type)``. A value is readable if it is one JSON
+    object. The result is that of ``with_json`` and ``Json.typed``, in about half the time: nearly
+    every record is a flat, well-typed object, which ``from_json`` reads in a single pass. Only the
+    records for which its leniency might matter are parsed as variants.
+    """
+    members = {member: "string" if sql_type == "timestamp" else sql_type for member, sql_type in wanted.values()}
+    text, plain, other = F.col(source).cast("string"), F.col("_plain"), Json("_other")
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    is_flat = text.startswith("{") & ends_at_first_brace & F.is_valid_utf8(text)
+    is_doubtful = plain["_fault"].isNotNull()
+    columns = {"is_json": plain.isNotNull() | other.is_present(), "readable": plain.isNotNull() | other.is_object()}
+    for name, (member, sql_type) in wanted.items():
+        value = iso_instant(plain[member]) if sql_type == "timestamp" else plain[member]
+        columns[name] = F.when(plain.isNotNull(), value).otherwise(other[member].typed(sql_type))
+        if sql_type == "string":
+            is_doubtful |= value.rlike(_SPELT_OUT_VALUE)
+    sorted_out = (
+        rows.withColumn("_plain", F.when(is_flat, F.from_json(text, ddl({**members, "_fault": "string"}), _STRICT)))
+        .withColumn("_plain", F.explode(F.array(F.when(is_doubtful, None).otherwise(plain))))
+        .withColumn("_other", F.when(plain.isNull(), text))
+    )
+    return with_json(sorted_out, "_other", "_other").withColumns(columns).drop("_plain", "_other")
+
+
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to extract, without extracting them a second time."""
     return rows.withColumn("_passes", F.explode(F.array(condition))).where("_passes").drop("_passes")

@@ -67,8 +67,7 @@ class DailySummary:
     def apply(self, load: DataFrame, day: datetime.date) -> None:
         """Restate, in a single step, just the dates that one day's rows of ``daily_loads`` touch."""
         other_loads = (
-            self.table.read()
-            .join(load, "event_date", "semi")
+            self.table.read(among=load.select("event_date"))
             .select("event_date", F.inline("loads"))
             .where(F.col("load_date") != day)
         )

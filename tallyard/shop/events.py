@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.functions.documents import Json
 from tallyard.functions.rows import ddl
-from tallyard.operators.parsing import with_json
+from tallyard.operators.parsing import with_fields
 from tallyard.operators.unions import union_all
 from tallyard.session import run_together
 from tallyard.sources.datasets import COLUMNS
@@ -55,17 +54,13 @@ def decode_records(records: DataFrame, fields: Mapping[str, Collection[str]] = E
     A record is readable if its value is one JSON object. A field is null if it is absent, null,
     of the wrong JSON type or not wanted of the record's topic; the other fields are not affected.
     """
-    document = Json("document")
-
-    def field(name: str) -> Column:
-        topics = [topic for topic, wanted in fields.items() if name in wanted]
-        value = document[_wire_name(name)].typed(FIELD_TYPES[name])
-        return value if len(topics) == len(EVENT_COLUMNS) else F.when(is_topic(*topics), value)
-
-    names = dict.fromkeys(name for wanted in fields.values() for name in wanted)
-    flags = {"is_json": F.col("document").isNotNull(), "readable": document.is_object()}
-    decoded = with_json(records, "msg_value", "document")
-    return decoded.withColumns({**flags, **{name: field(name) for name in names}}).drop("document")
+    topics_of: dict[str, list[str]] = {}
+    for topic, names in fields.items():
+        for name in dict.fromkeys(names):
+            topics_of.setdefault(name, []).append(topic)
+    decoded = with_fields(records, "msg_value", {name: (_wire_name(name), FIELD_TYPES[name]) for name in topics_of})
+    restricted = {name: topics for name, topics in topics_of.items() if len(topics) < len(EVENT_COLUMNS)}
+    return decoded.withColumns({name: F.when(is_topic(*topics), F.col(name)) for name, topics in restricted.items()})
 
 
 def readable_events(records: DataFrame, fields: Mapping[str, Collection[str]] = EVENT_COLUMNS) -> DataFrame:

@@ -62,7 +62,7 @@ def decode_events(
 ) -> DataFrame:
     """Decode the mixed log into one typed table per topic, so that later jobs need not parse JSON."""
     tables = events.EventTables(spark, out_dir or scratch_folder(spark, "decode-events"))
-    schedule.run(partial(tables.start, open_log(spark, data_dir, "shop_log", brokers)))
+    schedule.run(partial(tables.start, open_log(spark, data_dir, "shop_log", schedule, brokers)))
     return tables.read()
 
 
@@ -76,7 +76,7 @@ def dedup_replays(
     """Copy the log without its redeliveries, keeping the first record of each event."""
     out_dir = out_dir or scratch_folder(spark, "dedup-replays")
     output = Table(spark, f"{out_dir}/first_deliveries", LOG_SCHEMA)
-    records = open_log(spark, data_dir, "shop_log", brokers).stream()
+    records = open_log(spark, data_dir, "shop_log", schedule, brokers).stream()
     schedule.run(partial(start_first_deliveries, records, "event_id", output, f"{out_dir}/checkpoint"))
     passed = events.decode_records(output.read(), events.of_every_topic("event_id"))
     return passed.select("topic", "partition_no", "msg_offset", "arrived_at", "event_id")
@@ -92,7 +92,7 @@ def analytics_stream(
 ) -> DataFrame:
     """Report each window's traffic, leading products and countries, order statuses and revenue."""
     job = AnalyticsConsumer(spark, out_dir or scratch_folder(spark, "consumers"), settings)
-    consumers.run_consumers(open_log(spark, data_dir, "shop_log", brokers), [job], schedule)
+    consumers.run_consumers(open_log(spark, data_dir, "shop_log", schedule, brokers), [job], schedule)
     return job.reports.read()
 
 
@@ -106,7 +106,7 @@ def inventory_stream(
 ) -> DataFrame:
     """Report each window's stock movement, fulfillment, leading products and warehouse activity."""
     job = InventoryConsumer(spark, out_dir or scratch_folder(spark, "consumers"), settings)
-    consumers.run_consumers(open_log(spark, data_dir, "shop_log", brokers), [job], schedule)
+    consumers.run_consumers(open_log(spark, data_dir, "shop_log", schedule, brokers), [job], schedule)
     return job.reports.read()
 
 
@@ -120,7 +120,7 @@ def fraud_report_stream(
 ) -> DataFrame:
     """Run the fraud job, and report each window's payments, failures, alerts and order activity."""
     job = FraudConsumer(spark, out_dir or scratch_folder(spark, "consumers"), settings)
-    consumers.run_consumers(open_log(spark, data_dir, "shop_log", brokers), [job], schedule)
+    consumers.run_consumers(open_log(spark, data_dir, "shop_log", schedule, brokers), [job], schedule)
     return job.reports.read()
 
 
@@ -134,7 +134,7 @@ def fraud_alert_stream(
 ) -> DataFrame:
     """Test each payment against the amount rules as it arrives, and publish an alert without delay."""
     job = consumers.PaymentWatcher(spark, out_dir or scratch_folder(spark, "consumers"), settings)
-    schedule.run(partial(job.start_notices, open_log(spark, data_dir, "shop_log", brokers)))
+    schedule.run(partial(job.start_notices, open_log(spark, data_dir, "shop_log", schedule, brokers)))
     return job.alerts()
 
 
@@ -149,7 +149,7 @@ def run_consumers(
     """Run the analytics, fraud and inventory jobs together, stop them cleanly and give their health."""
     out_dir = out_dir or scratch_folder(spark, "consumers")
     jobs = [job(spark, out_dir, settings) for job in (AnalyticsConsumer, FraudConsumer, InventoryConsumer)]
-    consumers.run_consumers(open_log(spark, data_dir, "shop_log", brokers), jobs, schedule)
+    consumers.run_consumers(open_log(spark, data_dir, "shop_log", schedule, brokers), jobs, schedule)
     return union_all(job.health() for job in jobs)
 
 
@@ -163,7 +163,7 @@ def dead_letters(
     """Set aside every record that one of the live jobs cannot process, with its origin and the reason."""
     out_dir = out_dir or scratch_folder(spark, "dead-letters")
     topic = Topic(spark, out_dir, "dead_letters")
-    source = open_log(spark, data_dir, "shop_log", brokers)
+    source = open_log(spark, data_dir, "shop_log", schedule, brokers)
     schedule.run(partial(consumers.start_quarantine, source, topic, f"{out_dir}/checkpoint"))
     return topic.values(intake.DEAD_LETTER_SCHEMA)
 
@@ -177,7 +177,7 @@ def export_stream(
 ) -> DataFrame:
     """Keep appending window summaries and fraud alerts from the log to the three export tables."""
     export = Export(spark, out_dir or scratch_folder(spark, "shop-warehouse"))
-    schedule.run(partial(export.start, open_log(spark, data_dir, "shop_log", brokers)))
+    schedule.run(partial(export.start, open_log(spark, data_dir, "shop_log", schedule, brokers)))
     return export.windows()
 
 
@@ -321,6 +321,6 @@ def _refresh_warehouse(
     """Export what is new in the log, rebuild the models and test them."""
     warehouse = Warehouse(spark, out_dir or scratch_folder(spark, "shop-warehouse"), database)
     export = Export(spark, warehouse.root)
-    ONCE.run(partial(export.start, open_log(spark, data_dir, "shop_log")))
+    ONCE.run(partial(export.start, open_log(spark, data_dir, "shop_log", ONCE)))
     built = build_shop_warehouse(warehouse, export)
     return {**built, "test_results": warehouse.test(shop_tests(built))}

@@ -129,7 +129,7 @@ class OrderStates:
 
     def _upsert(self, events: DataFrame, batch_id: int) -> None:
         """Merge new events with the stored states; an event is the state of a one-event order."""
-        stored = self.table.read(before=batch_id).join(events.select("order_id").distinct(), "order_id", "semi")
+        stored = self.table.read(before=batch_id, among=events.select("order_id"))
         as_states = events.withColumns({"first_seen": F.col("event_time"), "events": F.lit(1)})
         merged = (
             stored.unionByName(as_states.withColumnRenamed("event_time", "updated_at"))

@@ -68,7 +68,7 @@ class VisitTracker:
             shifted(F.max("event_time"), self.gap_seconds).alias("reach_to"),
         )
         affected = (
-            self.table.read(before=batch_id)
+            self.table.read(before=batch_id, among=events.select("user_id"))
             .join(reach, "user_id")
             .where((F.col("visit_end") >= F.col("reach_from")) & (F.col("visit_start") <= F.col("reach_to")))
             .drop("reach_from", "reach_to")

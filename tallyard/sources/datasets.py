@@ -134,8 +134,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, to_parse: bool = F
     return spread_if_few_files(rows, path) if to_parse else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, to_parse: bool = False) -> DataFrame:
-    """An input table as a stream that takes each of its files once."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """An input table as a stream that takes each of its files once.
+
+    ``spread`` goes by the files that are there now, so it is only for a run that takes no others.
+    """
     path = table_path(data_dir, name)
     rows = stream_files(spark, path, "parquet", ddl(COLUMNS[name]))
-    return spread_if_few_files(rows, path) if to_parse else rows
+    return spread_if_few_files(rows, path) if spread else rows

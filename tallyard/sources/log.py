@@ -18,7 +18,7 @@ from tallyard.functions.documents import json_object
 from tallyard.functions.rows import ddl
 from tallyard.sources.datasets import LOG_COLUMNS, table_path
 from tallyard.sources.files import spread_if_few_files, stream_files
-from tallyard.sources.storage import make_folder
+from tallyard.sources.storage import glob_literal, make_folder
 from tallyard.sources.tables import Table
 from tallyard.streaming.schedule import Schedule
 
@@ -42,27 +42,38 @@ class Log(Protocol):
 
 @dataclass(frozen=True)
 class FileLog:
-    """A log whose records land as Parquet files at or under a path."""
+    """A log whose records land as Parquet files at or under a path.
+
+    A ``settled`` log gains no files while it is read, so if they are few, they can be spread out.
+    """
 
     spark: SparkSession
     path: str
+    settled: bool = False
 
     def stream(self, topics: Sequence[str] = (), start: Start = "earliest", bookmark: str = "") -> DataFrame:
         """See ``Log.stream``."""
-        records = spread_if_few_files(stream_files(self.spark, self.path, "parquet", LOG_SCHEMA), self.path)
+        records = stream_files(self.spark, self.path, "parquet", LOG_SCHEMA)
         if topics:
             records = records.where(F.col("topic").isin(*topics))
-        if start == "earliest":
-            return records
-        if start != "latest" or not bookmark:
+        if start == "latest" and bookmark:
+            records = self._after_bookmark(records, Table(self.spark, bookmark))
+        elif start != "earliest":
             raise ValueError("start must be 'earliest', or 'latest' together with a bookmark folder")
+        return spread_if_few_files(records, self.path) if self.settled else records
+
+    def _after_bookmark(self, records: DataFrame, bookmark: Table) -> DataFrame:
+        """Skip what each partition held when the bookmark was first used."""
         position = F.struct("arrived_at", "msg_offset")
-        ends = Table(self.spark, bookmark)
-        if not ends.folders():
-            present = self.spark.read.schema(LOG_SCHEMA).parquet(self.path, recursiveFileLookup=True)
-            ends.replace(present.groupBy("topic", "partition_no").agg(F.max(position).alias("end")))
+        if not bookmark.folders():
+            present = self.spark.read.schema(LOG_SCHEMA).parquet(glob_literal(self.path), recursiveFileLookup=True)
+            bookmark.replace(present.groupBy("topic", "partition_no").agg(F.max(position).alias("end")))
+        ends = bookmark.read()
+        if earliest_end := ends.agg(F.unix_micros(F.min("end.arrived_at"))).first()[0]:
+            # A constant bound reaches the scan, so the old files are not read through.
+            records = records.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest_end)))
         return (
-            records.join(ends.read(), ["topic", "partition_no"], "left")
+            records.join(ends, ["topic", "partition_no"], "left")
             .where(F.col("end").isNull() | (position > F.col("end")))
             .select(*LOG_COLUMNS)
         )
@@ -79,7 +90,14 @@ class KafkaLog:
     def reader_options(self, topics: Sequence[str], start: Start) -> dict[str, str]:
         """The connector options that select the topics and the starting point."""
         chosen = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "[^_].*"}
-        return {"kafka.bootstrap.servers": self.brokers, "startingOffsets": start, **chosen, **self.options}
+        return {
+            "kafka.bootstrap.servers": self.brokers,
+            "startingOffsets": start,
+            # A topic has few partitions and one may be hot, so each is read by as many tasks as it needs.
+            "maxRecordsPerPartition": "500000",
+            **chosen,
+            **self.options,
+        }
 
     def stream(self, topics: Sequence[str] = (), start: Start = "earliest", bookmark: str = "") -> DataFrame:
         """See ``Log.stream``. Kafka notes the starting offsets in the query's checkpoint itself."""
@@ -87,9 +105,11 @@ class KafkaLog:
         return from_kafka_rows(reader.load())
 
 
-def open_log(spark: SparkSession, data_dir: str, name: str, brokers: str | None = None) -> Log:
+def open_log(spark: SparkSession, data_dir: str, name: str, schedule: Schedule, brokers: str | None = None) -> Log:
     """The log on the given Kafka brokers, or else the one landed in the data folder."""
-    return KafkaLog(spark, brokers) if brokers else FileLog(spark, table_path(data_dir, name))
+    if brokers:
+        return KafkaLog(spark, brokers)
+    return FileLog(spark, table_path(data_dir, name), settled=not schedule.live)
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -139,9 +159,8 @@ class Topic:
         A range sort spreads a hot key over many tasks, where one task per partition would not.
         The input split breaks ties, so even identical rows spread. Offsets have gaps.
         """
-        last_offset = self.table.read().agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).first()[0]
         ordered = rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split")
-        offset = F.monotonically_increasing_id() + (last_offset + 1)
+        offset = F.monotonically_increasing_id() + self._next_offset()
         self.table.append(self._records(ordered, key, F.current_timestamp(), offset))
         return self.table.read_batch(self.table.next_batch() - 1)
 
@@ -155,6 +174,13 @@ class Topic:
         decoded = F.from_json(F.col("msg_value").cast("string"), schema)
         return self.table.read().select(F.inline(F.array(decoded)))
 
+    def _next_offset(self) -> int:
+        for batch_id in reversed(range(self.table.next_batch())):
+            last = self.table.read_batch(batch_id).agg(F.max("msg_offset")).first()[0]
+            if last is not None:
+                return last + 1
+        return 0
+
     def _records(self, rows: DataFrame, key: str, time: Column, offset: Column) -> DataFrame:
         key_text = F.col(key).cast("string")
         spread = F.when(key_text.isNotNull(), F.xxhash64(key_text)).otherwise(F.xxhash64(*rows.columns))

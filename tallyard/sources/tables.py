@@ -167,9 +167,15 @@ class KeyedTable:
             marked = marked.unionByName(gone, allowMissingColumns=True)
         self.changes.append(marked.withColumn("_batch", F.lit(number).cast("bigint")), number)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, now or as they were before a batch."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, now or as they were before a batch.
+
+        ``among`` holds values of some key columns. Rows with other values are left out first, so
+        that a small batch does not make the whole table go through a shuffle.
+        """
         rows = self.changes.read(before)
+        if among is not None:
+            rows = rows.join(among.distinct(), among.columns, "semi").select(*rows.columns)
         if len(self.changes.folders(before)) > 1:
             rows = self._latest(rows)
         return rows.where("_present").drop("_batch", "_present")

@@ -23,7 +23,7 @@ def forward_changes(
     """
     spark = batch.sparkSession
     states = KeyedTable(spark, state_folder, ddl(dict(batch.select(*rule.state_columns).dtypes)), rule.keys)
-    known = states.read(before=batch_id).join(batch.select(*rule.keys).distinct(), list(rule.keys), "semi")
+    known = states.read(before=batch_id, among=batch.select(*rule.keys))
     with cached(rule.mark(batch, known)) as marked:
         run_together(
             spark,

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.functions.documents import Json
-from tallyard.operators.parsing import with_json
+from tallyard.operators.parsing import with_fields
 from tallyard.sources.datasets import LOG_COLUMNS
 from tallyard.sources.log import LOG_ORDER
 from tallyard.sources.tables import Table
@@ -49,9 +48,8 @@ def start_first_deliveries(
     """
     position = F.struct(*LOG_ORDER)
     first_positions = (
-        with_json(records, "msg_value", "document")
-        .where(Json("document").is_object())
-        .withColumn("id", Json("document")[id_field].typed("string"))
+        with_fields(records, "msg_value", {"id": (id_field, "string")})
+        .where("readable")
         .groupBy("topic", "id", F.when(F.col("id").isNull(), position).alias("anonymous"))
         .agg(F.min(position).alias("first"))
         .select("topic", "first.*", F.lit(True).alias("is_position"))

@@ -13,7 +13,7 @@ from tallyard.functions.csv_fields import parse_field, split_record, unquote
 from tallyard.functions.documents import Json
 from tallyard.functions.numbers import rounded_ratio
 from tallyard.functions.text import rupees, strip_white_space, title_case
-from tallyard.operators.parsing import with_json
+from tallyard.operators.parsing import with_fields, with_json
 from tests.building import at
 from tests.comparing import rows_of
 
@@ -60,6 +60,27 @@ def test_json_times_must_name_their_zone(spark):
     assert json_mapping_of(spark, expected, "timestamp") == expected
 
 
+def test_the_fast_decoder_agrees_with_the_strict_one(spark):
+    generator = random.Random(4)
+    values = [
+        *['"x"', '""', '"7"', '"true"', '"{a"', '"a}"', '"NaN"', '"\\u00e9\\n"', '"\\q"', '"a\tb"', "'x'"],
+        *["7", "-0", "07", "2.0", "2.5", "1e2", "1e400", "3000000000", "9" * 30, "NaN", "+1", ".5"],
+        *["true", "null", "[]", '["x"]', "{}", '"2025-03-10T00:00:00Z"', '"2025-03-10"'],
+    ]
+    wanted = {sql_type: (sql_type, sql_type) for sql_type in ("string", "int", "bigint", "double", "timestamp")}
+    texts = []
+    for _ in range(6000):
+        names = generator.sample([*wanted, "String", "_fault", "other"], generator.randrange(4))
+        text = bytearray(("{" + ", ".join(f'"{name}": {generator.choice(values)}' for name in names) + "}").encode())
+        if generator.random() < 0.3:
+            text.insert(generator.randint(0, len(text)), generator.choice(b'{}[],:" \\x\0\xff'))
+        texts.append((bytes(text),))
+    rows, document = spark.createDataFrame([*texts, (None,), (b"",), (b"null",)], "value binary"), Json("document")
+    flags = [F.isnotnull("document").alias("is_json"), document.is_object().alias("readable")]
+    strict = with_json(rows, "value", "document").select("value", *flags, *document.fields(wanted))
+    assert rows_of(with_fields(rows, "value", wanted)) == rows_of(strict)
+
+
 def test_ratios_round_half_away_from_zero_exactly(spark):
     generator = random.Random(2)
     cases = [(Decimal("2.01"), 2), (Decimal("-2.01"), 2), (Decimal("5.35"), 2), (Decimal("-0.01"), 3)]

@@ -28,7 +28,8 @@ def test_no_step_needs_one_machine_to_hold_the_data(plan_of, report):
 
 @pytest.mark.parametrize("report", [shop.dead_letter_reasons, league.weekly_performance, league.position_moves])
 def test_json_is_parsed_once(plan_of, report):
-    assert plan_of(report).count("parseJson") == 1
+    plan = plan_of(report)
+    assert plan.count("parseJson") == 1 and plan.count("from_json") <= 1
 
 
 def test_filters_and_column_choices_reach_the_scan(plan_of):

@@ -81,7 +81,7 @@ def test_each_reader_keeps_its_own_position(spark, data, out):
     audits = [ReadAudit(spark, out, intake.job, intake.topics, intake.start) for intake in (INVENTORY, FRAUD)]
     for run_no in (1, 2):
         data.land("shop_log", [record(topic, run_no, None, msg_offset=run_no) for topic in ("orders", "behavior")])
-        ONCE.run(*[partial(audit.start, open_log(spark, data.path, "shop_log"), run_no) for audit in audits])
+        ONCE.run(*[partial(audit.start, open_log(spark, data.path, "shop_log", ONCE), run_no) for audit in audits])
     reads = [sorted(rows_of(audit.read(), "run_no", "topic", "first_offset")) for audit in audits]
     assert reads == [[(1, "orders", 1), (2, "orders", 2)], [(2, "orders", 2)]]
 
@@ -138,7 +138,7 @@ def test_the_export_uses_defaults_and_writes_nothing_for_nothing(spark, data, ou
 def test_alerts_from_other_sources_are_exported_with_defaults(spark, data, out):
     data.land("shop_log", [record("alerts", 5, {"rule": "by hand", "amount": "much"}), record("alerts", 6, b"?")])
     export = Export(spark, out)
-    ONCE.run(partial(export.start_from_alerts, open_log(spark, data.path, "shop_log")))
+    ONCE.run(partial(export.start_from_alerts, open_log(spark, data.path, "shop_log", ONCE)))
     assert rows_of(export.fraud.read()) == [(at(5), "", "by hand", "", 0.0)]
 
 
@@ -205,7 +205,7 @@ def test_live_jobs_take_what_lands_while_they_run(spark, data, out):
 
 def test_a_failing_stream_stops_the_others(spark, data, out):
     data.land("shop_log", [record("orders", 1, order())])
-    records = open_log(spark, data.path, "shop_log").stream()
+    records = open_log(spark, data.path, "shop_log", ONCE).stream()
 
     def fail(rows, batch_id):
         raise OSError("the disk is full")
