@@ -87,6 +87,10 @@ class Consumer(ABC):
         noteworthy = where_parsed(decode_for(self._records(log), [self.intake]), self._needs_attention())
         return schedule.start(noteworthy, self._publish, f"{self.folder}/notices_checkpoint", usual_interval=0)
 
+    def recount(self, records: DataFrame) -> DataFrame:
+        """The job's reports over stored log records, in one batch and in whatever order they landed."""
+        return self.report(self.count(self.intake.accepted(records)))
+
     def dead_letters(self) -> DataFrame:
         """The dead letters written so far."""
         return self.dead_letter_topic.values(DEAD_LETTER_SCHEMA)

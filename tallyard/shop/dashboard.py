@@ -44,8 +44,15 @@ def write_summaries(spark: SparkSession, folder: str, summaries: Mapping[str, Da
     run_together(spark, *[partial(summary_csv(spark, folder, name).replace, rows) for name, rows in summaries.items()])
 
 
-def headline_figures(analytics: DataFrame, inventory: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One row of totals. Every window weighs the same in the mean fulfillment, idle ones too."""
+def headline_figures(
+    analytics: DataFrame, inventory: DataFrame, alerts: DataFrame, with_idle: bool = True
+) -> DataFrame:
+    """One row of totals. Every window weighs the same in the mean fulfillment.
+
+    Idle windows count with a rate of 0, which pulls that mean far down, unless ``with_idle`` is off.
+    """
+    if not with_idle:
+        inventory = inventory.where(F.col("order_events") > 0)
     parts = [
         analytics.select("behavior_events", "order_events", "total_revenue"),
         inventory.select("fulfillment_rate"),

@@ -1,5 +1,6 @@
 """League cleaning, archiving and ratings on hand-made feeds. The broken payloads are made up for the tests."""
 
+import hashlib
 import json
 import random
 from collections import defaultdict
@@ -124,6 +125,14 @@ def test_loading_takes_each_file_once_in_either_layout(spark, tmp_path, out):
     assert documents() == documents() == [(6,)]
 
 
+def test_a_renamed_club_keeps_its_key(spark, data):
+    clubs = [{"team_id": 7, "team_name": "Ash"}, {"team_id": 7, "team_name": "Ash United"}, {"team_name": "Elm"}]
+    data.land("league_log", [record("STANDINGS", 0, {"competition_code": "PL", "table": clubs})])
+    assert queries.dim_teams(spark, data.path).count() == 3
+    keys = rows_of(queries.dim_teams(spark, data.path, identified_only=True), "team_pk")
+    assert keys == [(hashlib.md5(b"7-PL").hexdigest(),)] * 2
+
+
 def test_a_stale_record_changes_nothing_after_a_restart(spark, data, tmp_path):
     def told(arrival, ingestion, goals):
         return record("matches", arrival, {"id": 1, "home_score": goals, "ingestion_timestamp": at(ingestion)})

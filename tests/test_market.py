@@ -56,6 +56,15 @@ def test_the_mart_can_be_built_alone_from_a_raw_load(spark, data, tmp_path, out)
     assert statuses == {"o1": "KNOWN", "o2": "UNKNOWN", None: "UNKNOWN"}
 
 
+def test_loads_can_be_resumed_from_a_date_or_rebuilt(spark, data, out):
+    lines = [("o1", 1, QUARTERS[0]), ("o1", 2, QUARTERS[1]), ("o2", 3, QUARTERS[1])]
+    data.land("market_order_items", [{"order_id": o, "price": Decimal(p), "load_date": day} for o, p, day in lines])
+    later_only = jobs.order_items_incremental(spark, data.path, out, since="2024-04-01")
+    assert_same_rows(rows_of(later_only, "order_id", "price"), [("o1", 2), ("o2", 3)])
+    rebuilt = jobs.order_items_incremental(spark, data.path, out, full_refresh=True)
+    assert_same_rows(rows_of(rebuilt, "order_id", "price"), [("o1", 1), ("o2", 3)])
+
+
 def test_history_follows_moves_absences_and_null_cities(spark, out):
     def extract(*people):
         rows = [{"customer_id": name, "customer_unique_id": "p", "customer_city": city} for name, city in people]

@@ -55,6 +55,14 @@ def test_leaders_ties_and_idle_windows(spark):
     assert_same_rows(rows_of(busy, "ranking", "leader"), [(1, "zither"), (2, "unknown"), (1, "north")])
 
 
+def test_idle_windows_lower_the_mean_fulfillment_unless_left_out(spark):
+    orders = frame(spark, "order_events", [order(0, quantity=3), order(1, status="delivered"), order(30)])
+    analytics = summaries.analytics_summary(frame(spark, "behavior_events", []), orders)
+    inputs = analytics, summaries.inventory_summary(orders), fraud.fraud_alerts(frame(spark, "payment_events", []))
+    means = [dashboard.headline_figures(*inputs, idle).first().avg_fulfillment_rate for idle in (True, False)]
+    assert means == [33.3 / 4, 33.3 / 2]
+
+
 def test_csv_copies_keep_microseconds_and_are_empty_until_written(spark, out):
     copies = [dashboard.summary_csv(spark, out, name).read() for name in dashboard.SUMMARY_SCHEMAS]
     assert rows_of(dashboard.headline_figures(*copies)) == [(0, 0, 0.0, 0, 0, None)]

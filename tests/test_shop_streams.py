@@ -16,12 +16,13 @@ from tallyard.shop.export import Export
 from tallyard.shop.fraud import FraudLimits
 from tallyard.shop.intake import FRAUD, INVENTORY
 from tallyard.shop.monitoring import ReadAudit
-from tallyard.sources.datasets import COLUMNS
+from tallyard.sources.datasets import COLUMNS, read_table
 from tallyard.sources.files import BATCH_BYTES_SETTING
 from tallyard.sources.log import KafkaLog, Topic, from_kafka_rows, open_log, to_kafka_rows
+from tallyard.specs import spec
 from tallyard.streaming.schedule import ONCE, Schedule
 from tests.building import DAY, at, behavior, forget_last_commits, order, payment, record
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 def test_a_window_open_at_a_stop_is_reported_and_then_completed(spark, data, out):
@@ -37,6 +38,21 @@ def test_a_window_open_at_a_stop_is_reported_and_then_completed(spark, data, out
     assert rows_of(AnalyticsConsumer(spark, out).health()) == [("analytics", 4, 1, False)]
 
 
+def test_records_for_closed_windows_are_warned_of_and_found_by_a_recount(spark, data, out, caplog):
+    for seconds in (600, 1):
+        data.land("shop_log", [record("orders", seconds, order())])
+        report = jobs.analytics_stream(spark, data.path, out)
+    assert rows_of(report.where("section = 'orders'"), "window_start") == [(at(600),)]
+    assert "allow more lateness" in caplog.text
+    recounted = AnalyticsConsumer(spark, out).recount(read_table(spark, data.path, "shop_log"))
+    assert_matches_sql(recounted, spec("shop", "analytics_report"), data.path)
+
+
+def test_an_absurd_amount_does_not_stop_a_job(spark, data):
+    data.land("shop_log", [record("orders", 1, order(order_total=1e300)), record("orders", 2, order())])
+    assert rows_of(jobs.export_stream(spark, data.path), "order_events", "total_revenue") == [(2, 10.0)]
+
+
 def test_dead_letters_say_which_job_failed_and_why(spark, data, out):
     values = {
         1: ("behavior", None),
@@ -122,6 +138,15 @@ def test_published_events_decode_to_their_rows_in_time_order(spark, data, out):
     assert times == sorted(times)
 
 
+def test_offsets_keep_rising_from_one_publication_to_the_next(spark, out):
+    topic = Topic(spark, out, "numbers", partitions=2)
+    for first, last in [(0, 5), (5, 5), (5, 9)]:
+        topic.publish_in_order(spark.range(first, last), "id", ["id"])
+    records = sorted(rows_of(topic.table.read(), "msg_offset", "msg_key"))
+    assert [int(key) for _, key in records] == list(range(9))
+    assert len(dict(records)) == 9
+
+
 def test_the_export_uses_defaults_and_writes_nothing_for_nothing(spark, data, out):
     data.land("shop_log", [record("orders", 1, b"not json")])
     assert jobs.export_stream(spark, data.path, out).isEmpty()

@@ -1,6 +1,7 @@
 """Stored tables under retries, failures and long runs."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -108,3 +109,10 @@ def test_built_tables_can_be_queried_by_name_from_another_session(spark, out):
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
+
+
+def test_a_cluster_must_name_its_scratch_space():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "x")
