@@ -16,7 +16,7 @@ from tallyard.operators.unions import union_all
 from tallyard.session import setting
 from tallyard.sources.json_files import stream_documents
 from tallyard.sources.log import LOG_SCHEMA, Log
-from tallyard.sources.storage import list_paths, make_folder
+from tallyard.sources.storage import has_match, make_folder
 from tallyard.sources.tables import Table
 from tallyard.streaming.schedule import Schedule, Starter
 
@@ -25,6 +25,10 @@ FLUSH_SECONDS = 30
 
 _DATE_PARTS = ("year", "month", "day")
 
+# Splitting variants into typed Parquet columns would turn a member's integers into decimals
+# throughout any file in which one document has a fraction there.
+_STORED_WHOLE = {"spark.sql.variant.inferShreddingSchema": "false"}
+
 
 def record_kind() -> Column:
     """The kind of document that a record's topic carries."""
@@ -53,7 +57,7 @@ class Archive:
         """Each dated folder with the documents that its files hold and the records it skipped."""
         entries = self.skipped.read().select(record_kind(), utc_date("arrived_at"), F.lit(False))
         for kind in KINDS:
-            if list_paths(self.spark, f"{self.root}/raw/{kind}", "year=*"):
+            if has_match(self.spark, f"{self.root}/raw/{kind}", "year=*"):
                 lines = self.spark.read.text(f"{self.root}/raw/{kind}")
                 entries = entries.union(lines.select(F.lit(kind), F.make_date(*_DATE_PARTS), F.lit(True)))
         folder = F.format_string("raw/%s/year=%s/month=%s/day=%s", "kind", *_date_parts(F.col("archive_date")))
@@ -88,7 +92,9 @@ class RawDocuments:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.tables = {kind: Table(spark, f"{root}/raw_{kind}", "raw_data variant") for kind in KINDS}
+        self.tables = {
+            kind: Table(spark, f"{root}/raw_{kind}", "raw_data variant", options=_STORED_WHOLE) for kind in KINDS
+        }
 
     def starts(self, archive_root: str) -> list[Starter]:
         """The queries that load an archive, for a schedule to run. Their checkpoints list the files taken."""

@@ -11,7 +11,7 @@ from tallyard.functions.rows import ddl
 from tallyard.market.staging import DATASETS, TYPED_DATASETS
 from tallyard.session import cached, run_together
 from tallyard.sources.csv_files import read_csv_records
-from tallyard.sources.storage import list_paths
+from tallyard.sources.storage import has_match
 from tallyard.sources.tables import Table
 
 
@@ -31,7 +31,7 @@ class RawTables:
         Nothing is cleaned: repeats stay and text is not trimmed. A record with the wrong number of
         fields is set aside with its text, and a field that does not parse is loaded as null.
         """
-        present = [name for name in DATASETS if list_paths(self.spark, exports, name)]
+        present = [name for name in DATASETS if has_match(self.spark, exports, name)]
         loads = [partial(self._load_dataset, name, f"{exports}/{name}", line_end) for name in present]
         run_together(self.spark, *loads)
 

@@ -42,28 +42,37 @@ def with_fields(rows: DataFrame, source: str, wanted: Mapping[str, tuple[str, st
 
     ``wanted`` maps each column name to ``(member, SQL type)``. A value is readable if it is one JSON
     object. The result is that of ``with_json`` and ``Json.typed``, in about half the time: nearly
-    every record is a flat, well-typed object, which ``from_json`` reads in a single pass. Only the
-    records for which its leniency might matter are parsed as variants.
+    every record is a well-typed object, which ``from_json`` reads in a single pass. Only the others
+    are parsed as variants.
     """
-    members = {member: "string" if sql_type == "timestamp" else sql_type for member, sql_type in wanted.values()}
-    text, plain, other = F.col(source).cast("string"), F.col("_plain"), Json("_other")
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    is_flat = text.startswith("{") & ends_at_first_brace & F.is_valid_utf8(text)
-    is_doubtful = plain["_fault"].isNotNull()
+    plain, other = F.col("_plain"), Json("_other")
     columns = {"is_json": plain.isNotNull() | other.is_present(), "readable": plain.isNotNull() | other.is_object()}
     for name, (member, sql_type) in wanted.items():
         value = iso_instant(plain[member]) if sql_type == "timestamp" else plain[member]
         columns[name] = F.when(plain.isNotNull(), value).otherwise(other[member].typed(sql_type))
-        if sql_type == "string":
-            is_doubtful |= value.rlike(_SPELT_OUT_VALUE)
-    sorted_out = (
-        rows.withColumn("_plain", F.when(is_flat, F.from_json(text, ddl({**members, "_fault": "string"}), _STRICT)))
-        .withColumn("_plain", F.explode(F.array(F.when(is_doubtful, None).otherwise(plain))))
-        .withColumn("_other", F.when(plain.isNull(), text))
-    )
+    sorted_out = _with_plain_object(rows, source, dict(wanted.values()))
+    sorted_out = sorted_out.withColumn("_other", F.when(plain.isNull(), F.col(source)))
     return with_json(sorted_out, "_other", "_other").withColumns(columns).drop("_plain", "_other")
 
 
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to extract, without extracting them a second time."""
     return rows.withColumn("_passes", F.explode(F.array(condition))).where("_passes").drop("_passes")
+
+
+def _with_plain_object(rows: DataFrame, source: str, members: Mapping[str, str]) -> DataFrame:
+    """Add the members as the struct ``_plain``; null wherever ``from_json``'s leniency might matter.
+
+    An end mark is slipped in before the last brace. It is only found if that brace closes the
+    first object, so nothing follows the object.
+    """
+    raw, text, plain = F.col(source).cast("binary"), F.col(source).cast("string"), F.col("_plain")
+    marked = F.concat(F.substring(raw, 1, F.length(raw) - 1).cast("string"), F.lit(f',"{_END_MARK}":0}}'))
+    as_read = {member: "string" if sql_type == "timestamp" else sql_type for member, sql_type in members.items()}
+    parsed = F.from_json(marked, ddl({**as_read, _END_MARK: "int", "_fault": "string"}), _STRICT)
+    is_doubtful = plain["_fault"].isNotNull() | plain[_END_MARK].isNull()
+    for member in (member for member, sql_type in members.items() if sql_type == "string"):
+        is_doubtful |= plain[member].rlike(_SPELT_OUT_VALUE)
+    looks_like_object = text.startswith("{") & text.endswith("}") & F.is_valid_utf8(text)
+    candidates = rows.withColumn("_plain", F.when(looks_like_object, parsed))
+    return candidates.withColumn("_plain", F.explode(F.array(F.when(is_doubtful, None).otherwise(plain))))

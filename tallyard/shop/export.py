@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.functions.documents import Json
 from tallyard.functions.numbers import money_total, total
-from tallyard.operators.parsing import where_parsed, with_json
+from tallyard.operators.parsing import where_parsed, with_fields
 from tallyard.operators.windows import fill_idle_windows
 from tallyard.session import run_together
 from tallyard.shop.events import EVENT_COLUMNS, WINDOW_SECONDS, is_topic, readable_events
@@ -28,6 +27,13 @@ from tallyard.streaming.schedule import Schedule
 LOAD_SECONDS = 60
 
 _FIELDS = {"orders": ("order_total", "quantity"), "payments": ("status", *CHECKED_FIELDS)}
+_ALERT_FIELDS = {
+    "raised_at": "timestamp",
+    "alert_id": "string",
+    "rule": "string",
+    "user_id": "string",
+    "amount": "double",
+}
 
 
 def analytics_rows(behavior: DataFrame, orders: DataFrame, time: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -87,15 +93,11 @@ class Export:
 
     def start_from_alerts(self, alert_log: Log, schedule: Schedule) -> StreamingQuery:
         """Start filling only the fraud table, from published alerts. Use this or ``start``, not both."""
-        fields = {name: (name, "string") for name in ("alert_id", "rule", "user_id")}
-        alert = Json("alert")
+        wanted = {name: (name, sql_type) for name, sql_type in _ALERT_FIELDS.items()}
         alerts = (
-            with_json(alert_log.stream(["alerts"]), "msg_value", "alert")
-            .where(alert.is_object())
-            .select(
-                F.coalesce(alert["raised_at"].typed("timestamp"), "arrived_at").alias("raised_at"),
-                *alert.fields({**fields, "amount": ("amount", "double")}),
-            )
+            with_fields(alert_log.stream(["alerts"]), "msg_value", wanted)
+            .where("readable")
+            .withColumn("raised_at", F.coalesce("raised_at", "arrived_at"))
         )
         return schedule.start(fraud_rows(alerts), self.fraud.append, f"{self.root}/export_checkpoint", LOAD_SECONDS)
 

@@ -16,8 +16,8 @@ def payer_rings(orders: DataFrame, payments: DataFrame, crowd: int = 32) -> Data
 
     Two users are linked if one ordered and the other paid under the same order id. The parties of
     an order are then all connected, so linking each to the order's smallest user gives the same
-    rings as linking every buyer to every payer. ``crowd`` is the number of people from which on an
-    order gets special handling; it affects only the speed.
+    rings as linking every buyer to every payer. An order with more than ``crowd`` people counts as
+    crowded, which affects only the speed.
     """
     parties = stash(_parties(orders, payments))
     members = connected_components(parties.select(F.col("user_id").alias("a"), F.col("anchor").alias("b")))

@@ -1,15 +1,14 @@
 """The input tables and their declared schemas.
 
-A data folder holds each table as ``NAME.parquet``, either one file or a folder of files.
+A data folder holds each table as ``NAME.parquet``, either one file or a folder, which may be
+partitioned.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.functions.rows import ddl
-from tallyard.sources.files import spread_if_few_files, stream_files
-from tallyard.sources.storage import glob_literal
+from tallyard.sources.files import read_parquet, spread_if_few_files, stream_parquet
 
 LOG_COLUMNS = {
     "topic": "string",
@@ -130,7 +129,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, to_parse: bool = False) -> DataFrame:
     """An input table as it is now. ``to_parse`` says that its rows hold JSON that will be parsed."""
     path = table_path(data_dir, name)
-    rows = spark.read.schema(ddl(COLUMNS[name])).parquet(glob_literal(path), recursiveFileLookup=True)
+    rows = read_parquet(spark, path, COLUMNS[name])
     return spread_if_few_files(rows, path) if to_parse else rows
 
 
@@ -140,5 +139,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     ``spread`` goes by the files that are there now, so it is only for a run that takes no others.
     """
     path = table_path(data_dir, name)
-    rows = stream_files(spark, path, "parquet", ddl(COLUMNS[name]))
+    rows = stream_parquet(spark, path, COLUMNS[name])
     return spread_if_few_files(rows, path) if spread else rows

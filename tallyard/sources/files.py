@@ -1,10 +1,13 @@
-"""Files as a stream, and making small files keep all cores busy."""
+"""Folders of files as tables and as streams."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.sources.storage import file_sizes, glob_literal, is_folder
+from tallyard.functions.rows import ddl
+from tallyard.sources.storage import file_sizes, glob_literal, has_match, is_folder
 
 # Set this to a size such as ``200g`` to work through a backlog in micro-batches of that size.
 BATCH_BYTES_SETTING = "spark.tallyard.maxBytesPerTrigger"
@@ -15,6 +18,20 @@ _WORTH_A_TASK = 128 * 1024
 _SPLIT_SIZE = 128 * 1024 * 1024
 
 
+def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The declared columns of a Parquet file or folder.
+
+    Subfolders named ``column=value`` are partitions, which filters can skip. Others just hold files.
+    """
+    reader = spark.read.schema(ddl(columns)).options(**_layout(spark, path))
+    return reader.parquet(glob_literal(path)).select(*columns)
+
+
+def stream_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The same as a stream. A partitioned folder must have its first partition when the stream starts."""
+    return stream_files(spark, path, "parquet", ddl(columns), **_layout(spark, path)).select(*columns)
+
+
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: str, unlogged: bool = False, **options: str
 ) -> DataFrame:
@@ -44,3 +61,7 @@ def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:
     sizes = file_sizes(rows.sparkSession, path, cores)
     tasks = min(cores, sum(sizes) // _WORTH_A_TASK)
     return rows.repartition(tasks) if len(sizes) * 2 <= tasks and 0 < sum(sizes) < cores * _SPLIT_SIZE else rows
+
+
+def _layout(spark: SparkSession, path: str) -> dict[str, str]:
+    return {"recursiveFileLookup": "false" if has_match(spark, path, "*=*") else "true"}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.documents import Json
 from tallyard.operators.parsing import with_json
+from tallyard.operators.unions import union_all
 from tallyard.sources.files import stream_files
 
 
@@ -26,10 +27,18 @@ def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
     stream_text = partial(stream_files, spark, folder, "text", "value string")
     lines = stream_text(pathGlobFilter="*.{txt,jsonl,ndjson}")
     files = stream_text(unlogged=True, pathGlobFilter="*.json", wholetext="true")
-    pieces = F.coalesce(
-        F.transform(Json("whole").elements(), lambda element: F.to_json(element)),
-        F.when(F.col("whole").isNotNull(), F.array("value")),
-        F.split("value", "\n"),
+    is_json = F.col("whole").isNotNull()
+    pieces = (
+        with_json(files, "value", "whole")
+        .select(
+            F.when(is_json, F.coalesce(Json("whole").elements(), F.array("whole"))).alias("parsed"),
+            F.when(~is_json, F.split("value", "\n")).alias("value"),
+        )
+        .withColumn("parsed", F.explode_outer("parsed"))
+        .withColumn("value", F.explode_outer("value"))
+    )
+    return (
+        with_json(union_all([pieces, lines]), "value", "line")
+        .select(F.coalesce("parsed", "line").alias("raw_data"))
+        .where(Json("raw_data").is_object())
     )
-    texts = lines.unionByName(with_json(files, "value", "whole").select(F.explode(pieces).alias("value")))
-    return with_json(texts, "value", "raw_data").where(Json("raw_data").is_object()).select("raw_data")

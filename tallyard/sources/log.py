@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.functions.documents import json_object
 from tallyard.functions.rows import ddl
 from tallyard.sources.datasets import LOG_COLUMNS, table_path
-from tallyard.sources.files import spread_if_few_files, stream_files
-from tallyard.sources.storage import glob_literal, make_folder
+from tallyard.sources.files import read_parquet, spread_if_few_files, stream_parquet
+from tallyard.sources.storage import make_folder
 from tallyard.sources.tables import Table
 from tallyard.streaming.schedule import Schedule
 
@@ -53,7 +53,7 @@ class FileLog:
 
     def stream(self, topics: Sequence[str] = (), start: Start = "earliest", bookmark: str = "") -> DataFrame:
         """See ``Log.stream``."""
-        records = stream_files(self.spark, self.path, "parquet", LOG_SCHEMA)
+        records = stream_parquet(self.spark, self.path, LOG_COLUMNS)
         if topics:
             records = records.where(F.col("topic").isin(*topics))
         if start == "latest" and bookmark:
@@ -66,7 +66,7 @@ class FileLog:
         """Skip what each partition held when the bookmark was first used."""
         position = F.struct("arrived_at", "msg_offset")
         if not bookmark.folders():
-            present = self.spark.read.schema(LOG_SCHEMA).parquet(glob_literal(self.path), recursiveFileLookup=True)
+            present = read_parquet(self.spark, self.path, LOG_COLUMNS)
             bookmark.replace(present.groupBy("topic", "partition_no").agg(F.max(position).alias("end")))
         ends = bookmark.read()
         if earliest_end := ends.agg(F.unix_micros(F.min("end.arrived_at"))).first()[0]:

@@ -21,10 +21,10 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at a path."""
-    file_system, resolved = _resolve(spark, path)
-    return file_system.exists(resolved)
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything under a folder matches a glob pattern."""
+    file_system, path = _resolve(spark, f"{glob_literal(folder)}/{pattern}")
+    return bool(file_system.globStatus(path))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard.operators.ranking import newest
-from tallyard.sources.storage import exists, glob_literal, list_paths
+from tallyard.sources.storage import glob_literal, has_match, list_paths
 
 
 class _Write(NamedTuple):
@@ -63,7 +63,7 @@ class Table:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. Batch numbers must rise, and one that has been added before changes nothing."""
         number = self.next_batch() if batch_id is None else batch_id
-        if list_paths(self.spark, self.path, f"batch-*-{number:08d}-*/_SUCCESS"):
+        if has_match(self.spark, self.path, f"batch-*-{number:08d}-*/_SUCCESS"):
             return
         if self._merge:
             writes = list(self._current())
@@ -127,7 +127,7 @@ class Table:
     def _current(self, before: int | None = None) -> Iterator[_Write]:
         below = math.inf if before is None else before
         for write in self._attempts():
-            if write.last < below and exists(self.spark, f"{write.folder}/_SUCCESS"):
+            if write.last < below and has_match(self.spark, write.folder, "_SUCCESS"):
                 below = write.first
                 yield write
 

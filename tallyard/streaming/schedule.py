@@ -37,9 +37,13 @@ class Schedule:
     duration: float | None = None
     drain: bool = True
 
+    def __post_init__(self) -> None:
+        if not self.live and (self.every is not None or self.duration is not None):
+            raise ValueError("only a live job has an interval or a duration")
+
     def writer(self, stream: DataFrame, checkpoint: str, usual_interval: float) -> DataStreamWriter:
-        """A writer with this schedule's trigger that keeps its position in ``checkpoint``."""
-        writer = stream.writeStream.option("checkpointLocation", checkpoint)
+        """A writer with this schedule's trigger that keeps its position in ``checkpoint`` and is named after it."""
+        writer = stream.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)
         if not self.live:
             return writer.trigger(availableNow=True)
         seconds = usual_interval if self.every is None else self.every

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.rows import ddl
-from tallyard.sources.storage import list_paths
+from tallyard.sources.storage import has_match
 from tallyard.sources.tables import Table
 from tallyard.streaming.schedule import Schedule
 
@@ -51,7 +51,7 @@ class WindowReports:
 
     def report_open_windows(self) -> None:
         """Store the reports of the windows that were open when the query stopped."""
-        if self._query is None or not list_paths(self._spark, self._checkpoint, "commits/[0-9]*"):
+        if self._query is None or not has_match(self._spark, self._checkpoint, "commits/[0-9]*"):
             return
         self._warn_of_late_records()
         # The state has one running figure per aggregate, in order. The cast gives them their names.

@@ -6,7 +6,9 @@ columns and JSON members turn null, vanish or change type far more often than in
 
 from __future__ import annotations
 
+import csv
 import datetime
+import io
 import json
 import random
 from pathlib import Path
@@ -17,9 +19,11 @@ from tallyard.sources.datasets import COLUMNS
 from tests.building import DataFolder
 
 # Columns that locate a row, and columns that are never null.
-_UNTOUCHED = {"event_id", "topic", "partition_no", "msg_offset", "poll_id", "endpoint", *COLUMNS["market_csv_records"]}
+_CSV_POSITION = ("file_name", "record_no", "dataset")
+_UNTOUCHED = {"event_id", "topic", "partition_no", "msg_offset", "poll_id", "endpoint", *_CSV_POSITION}
 _ALWAYS_FILLED = {"arrived_at", "load_date", "extract_date", "fetched_at", "competition_code", "season_year"}
-_ODD_JSON = [None, "", " ", "7", 7, 0, -3, 2.5, True, [], {}, "né 😀"]
+_ODD_JSON = [None, "", " ", "7", 7, 0, -3, 2.5, 2.0, True, [], {}, "né 😀"]
+_ODD_CSV = ["", " ", "0", "-3", "2.5", "n/a", "2024-02-30", "2024-03-01", 'a,"b"\\', "x\r\ny\r", "#né 😀"]
 _NUDGES = [datetime.timedelta(seconds=seconds) for seconds in (0, 0, 0.000001, 3, 10, 1800, 3600)]
 
 
@@ -43,6 +47,8 @@ def roughen(source: Path, target: DataFolder, seed: int) -> None:
 
 
 def _rough_column(column: str, value: object, generator: random.Random, usual: dict[str, list]) -> object:
+    if column == "record_text":
+        return _rough_csv(value, generator, usual)
     if column in ("msg_value", "payload"):
         try:
             document = json.loads(value)
@@ -57,6 +63,19 @@ def _rough_column(column: str, value: object, generator: random.Random, usual: d
     return value + generator.choice(_NUDGES) if isinstance(value, datetime.datetime) else value
 
 
+def _rough_csv(record: str, generator: random.Random, usual: dict[str, list]) -> str:
+    fields = next(csv.reader(io.StringIO(record, newline="")))
+    changed = [
+        generator.choice(_ODD_CSV)
+        if generator.random() < 0.08
+        else _often_usual(f"field {place} of {len(fields)}", field, generator, usual)
+        for place, field in enumerate(fields)
+    ]
+    text = io.StringIO()
+    csv.writer(text).writerow(changed)
+    return text.getvalue().removesuffix("\r\n")
+
+
 def _rough_json(name: str, value: object, rate: float, generator: random.Random, usual: dict[str, list]) -> object:
     if generator.random() < rate:
         return generator.choice(_ODD_JSON)

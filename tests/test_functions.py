@@ -65,7 +65,7 @@ def test_the_fast_decoder_agrees_with_the_strict_one(spark):
     values = [
         *['"x"', '""', '"7"', '"true"', '"{a"', '"a}"', '"NaN"', '"\\u00e9\\n"', '"\\q"', '"a\tb"', "'x'"],
         *["7", "-0", "07", "2.0", "2.5", "1e2", "1e400", "3000000000", "9" * 30, "NaN", "+1", ".5"],
-        *["true", "null", "[]", '["x"]', "{}", '"2025-03-10T00:00:00Z"', '"2025-03-10"'],
+        *["true", "null", "[]", '["x"]', "{}", '{"int": 1}', '"2025-03-10T00:00:00Z"', '"2025-03-10"'],
     ]
     wanted = {sql_type: (sql_type, sql_type) for sql_type in ("string", "int", "bigint", "double", "timestamp")}
     texts = []

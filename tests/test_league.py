@@ -125,6 +125,13 @@ def test_loading_takes_each_file_once_in_either_layout(spark, tmp_path, out):
     assert documents() == documents() == [(6,)]
 
 
+def test_one_fraction_does_not_turn_the_stored_integers_into_decimals(spark, tmp_path, out):
+    folder = tmp_path / "raw" / "matches"
+    folder.mkdir(parents=True)
+    (folder / "lines.jsonl").write_text('{"id": 1}\n{"id": 2.5}\n{"id": 3}\n')
+    assert rows_of(jobs.archive_load(spark, str(tmp_path), out), "documents", "match_ids") == [(3, 2)]
+
+
 def test_a_renamed_club_keeps_its_key(spark, data):
     clubs = [{"team_id": 7, "team_name": "Ash"}, {"team_id": 7, "team_name": "Ash United"}, {"team_name": "Elm"}]
     data.land("league_log", [record("STANDINGS", 0, {"competition_code": "PL", "table": clubs})])

@@ -7,7 +7,11 @@ import pytest
 from tallyard.cli import DOMAINS, commands
 from tallyard.league import queries as league
 from tallyard.market import queries as market
+from tallyard.shop import jobs as shop_jobs
 from tallyard.shop import queries as shop
+from tallyard.sources.datasets import read_table, table_path
+from tallyard.specs import spec
+from tests.comparing import assert_matches_sql
 
 COMMANDS = [command for domain in DOMAINS for command in commands(domain).values()]
 REPORTS = [command for command in COMMANDS if command.__module__.endswith("queries")]
@@ -42,3 +46,14 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 @pytest.mark.parametrize("report", [shop.recent_alerts, shop.top_behavior, league.standings_mart])
 def test_top_rows_are_chosen_before_the_shuffle(plan_of, report):
     assert re.search("WindowGroupLimit .*Partial", plan_of(report))
+
+
+def test_partitioned_inputs_are_pruned_and_give_the_same_results(spark, sample_data, data):
+    plain = str(sample_data / "sf0.001")
+    for name in ("league_log", "shop_log"):
+        rows = read_table(spark, plain, name).selectExpr("*", "year(arrived_at) as year")
+        rows.write.partitionBy("topic", "year").parquet(table_path(data.path, name))
+    teams = league.dim_teams(spark, data.path)
+    assert re.search(r"PartitionFilters: \[.*= STANDINGS", teams._jdf.queryExecution().executedPlan().toString())
+    assert_matches_sql(teams, spec("league", "dim_teams"), plain)
+    assert_matches_sql(shop_jobs.export_stream(spark, data.path), spec("shop", "exported_windows"), plain)
