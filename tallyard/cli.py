@@ -42,7 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
         choices = domains.add_parser(domain, help=summary).add_subparsers(metavar="COMMAND", required=True)
         for name, function in commands(domain).items():
             purpose = inspect.getdoc(function)
-            command = choices.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+            shared = inspect.getdoc(inspect.getmodule(function)).partition("\n\n")[2]
+            command = choices.add_parser(name, help=purpose.splitlines()[0], description=purpose, epilog=shared)
             command.add_argument("folder", help="the folder that holds the input")
             command.add_argument("--save", metavar="NEW_FOLDER", help="write the result there as Parquet")
             _add_options(command, function)
@@ -76,16 +77,18 @@ def _settings(target: Callable) -> Iterator[tuple[str, type, object]]:
 
 
 def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
+    is_settings = dataclasses.is_dataclass(target)
+    group = command.add_argument_group(target.__name__, inspect.getdoc(target)) if is_settings else command
     for name, kind, default in _settings(target):
         flag, usual = f"--{name.replace('_', '-')}", {"default": default, "help": f"default: {default!r}"}
         if dataclasses.is_dataclass(kind):
             _add_options(command, kind)
         elif kind is bool:
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, **usual)
+            group.add_argument(flag, action=argparse.BooleanOptionalAction, **usual)
         elif typing.get_origin(kind) is Sequence:
-            command.add_argument(flag, nargs="*", **usual)
+            group.add_argument(flag, nargs="*", **usual)
         else:
-            command.add_argument(flag, type=_reader(kind), **usual)
+            group.add_argument(flag, type=_reader(kind), **usual)
 
 
 def _reader(kind: type) -> Callable[[str], object]:

@@ -17,7 +17,7 @@ from tallyard.session import setting
 from tallyard.sources.json_files import stream_documents
 from tallyard.sources.log import LOG_SCHEMA, Log
 from tallyard.sources.storage import has_match, make_folder
-from tallyard.sources.tables import Table
+from tallyard.sources.tables import Table, evenly_sized
 from tallyard.streaming.schedule import Schedule, Starter
 
 KINDS = ("matches", "standings")
@@ -82,7 +82,7 @@ class Archive:
             return writer.partitionBy(*_DATE_PARTS).format("text").start(f"{self.root}/raw/{kind}")
 
     def _start_skipped(self, records: DataFrame, schedule: Schedule) -> StreamingQuery:
-        malformed = records.where(F.col("document").isNull()).drop("document")
+        malformed = evenly_sized(records.where(F.col("document").isNull()).drop("document"))
         return schedule.start(malformed, self.skipped.append, f"{self.root}/checkpoints/skipped", FLUSH_SECONDS)
 
 
@@ -124,7 +124,7 @@ class RawDocuments:
 
     def _start_kind(self, folder: str, kind: str, schedule: Schedule) -> StreamingQuery:
         make_folder(self.spark, folder)
-        documents = stream_documents(self.spark, folder).hint("rebalance")
+        documents = evenly_sized(stream_documents(self.spark, folder))
         checkpoint = f"{self.root}/load_checkpoints/{kind}"
         return schedule.start(documents, self.tables[kind].append, checkpoint, FLUSH_SECONDS)
 

@@ -14,7 +14,7 @@ from tallyard.operators.changes import ChangeRule
 from tallyard.session import run_together
 from tallyard.sources.log import FileLog, Topic
 from tallyard.sources.storage import make_folder
-from tallyard.sources.tables import Table
+from tallyard.sources.tables import Table, evenly_sized
 from tallyard.streaming.changes import forward_changes
 from tallyard.streaming.schedule import Schedule
 
@@ -110,4 +110,4 @@ def _valid(cleaned: DataFrame) -> DataFrame:
 
 def _rejects(cleaned: DataFrame, *more: str) -> DataFrame:
     rejected = cleaned.where(F.col("problem").isNotNull())
-    return rejected.select("poll_id", "competition_code", "ingestion_timestamp", "problem", *more)
+    return evenly_sized(rejected.select("poll_id", "competition_code", "ingestion_timestamp", "problem", *more))

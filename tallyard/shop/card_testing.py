@@ -62,7 +62,8 @@ class CardTestingDetector:
         """Start watching a stream of payment events, which may repeat and come in any order."""
         failed = payments.where(has_status("failed") & all_filled("user_id", "event_time"))
         failures = first_sightings(failed.select("event_id", "user_id", "event_time"), forget_after)
-        return schedule.start(failures, self._detect, f"{self.folder}/checkpoint", 0, "update")
+        checkpoint = f"{self.folder}/checkpoint"
+        return schedule.start(failures, self._detect, checkpoint, usual_interval=0, output_mode="update")
 
     def read(self) -> DataFrame:
         """The latest finding for each failure. Runs only grow, so that is the longest."""

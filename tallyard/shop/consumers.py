@@ -33,6 +33,7 @@ from tallyard.shop.intake import (
     decode_for,
 )
 from tallyard.sources.log import Log, Topic
+from tallyard.sources.tables import evenly_sized
 from tallyard.streaming.schedule import ONCE, Schedule
 from tallyard.streaming.windows import WindowReports
 
@@ -85,7 +86,8 @@ class Consumer(ABC):
     def start_notices(self, log: Log, schedule: Schedule) -> StreamingQuery:
         """Start the query that passes on the records that need attention."""
         noteworthy = where_parsed(decode_for(self._records(log), [self.intake]), self._needs_attention())
-        return schedule.start(noteworthy, self._publish, f"{self.folder}/notices_checkpoint", usual_interval=0)
+        checkpoint = f"{self.folder}/notices_checkpoint"
+        return schedule.start(evenly_sized(noteworthy), self._publish, checkpoint, usual_interval=0)
 
     def recount(self, records: DataFrame) -> DataFrame:
         """The job's reports over stored log records, in one batch and in whatever order they landed."""

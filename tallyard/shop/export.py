@@ -21,7 +21,7 @@ from tallyard.shop.events import EVENT_COLUMNS, WINDOW_SECONDS, is_topic, readab
 from tallyard.shop.fraud import CHECKED_FIELDS, USUAL_LIMITS, FraudLimits, fraud_alerts_on_arrival
 from tallyard.shop.summaries import order_totals, traffic_and_sales
 from tallyard.sources.log import Log
-from tallyard.sources.tables import Table
+from tallyard.sources.tables import Table, evenly_sized
 from tallyard.streaming.schedule import Schedule
 
 LOAD_SECONDS = 60
@@ -84,7 +84,7 @@ class Export:
             if "orders" in present:
                 loads[self.inventory] = inventory_rows(orders, "arrived_at", self.seconds)
             if "payments" in present:
-                loads[self.fraud] = fraud_rows(fraud_alerts_on_arrival(payments, limits))
+                loads[self.fraud] = evenly_sized(fraud_rows(fraud_alerts_on_arrival(payments, limits)))
             run_together(self.spark, *[partial(table.append, rows, batch_id) for table, rows in loads.items()])
 
         events = readable_events(log.stream(list(EVENT_COLUMNS)), _FIELDS)

@@ -19,7 +19,7 @@ from tallyard.functions.rows import ddl
 from tallyard.sources.datasets import LOG_COLUMNS, table_path
 from tallyard.sources.files import read_parquet, spread_if_few_files, stream_parquet
 from tallyard.sources.storage import make_folder
-from tallyard.sources.tables import Table
+from tallyard.sources.tables import Table, evenly_sized
 from tallyard.streaming.schedule import Schedule
 
 LOG_SCHEMA = ddl(LOG_COLUMNS)
@@ -151,7 +151,11 @@ class Topic:
 
     def start(self, rows: DataFrame, key: str, time: str, checkpoint: str, schedule: Schedule) -> StreamingQuery:
         """Start publishing a stream of rows as soon as they come."""
-        return schedule.start(rows, lambda batch, number: self.publish(batch, key, time, number), checkpoint, 0)
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            self.publish(evenly_sized(batch), key, time, batch_id)
+
+        return schedule.start(rows, publish, checkpoint, usual_interval=0)
 
     def publish_in_order(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         """Publish rows with offsets that rise in the given order, and return the new records.

@@ -27,7 +27,8 @@ class _Write(NamedTuple):
     folder: str
 
 
-def _evenly_sized(rows: DataFrame) -> DataFrame:
+def evenly_sized(rows: DataFrame) -> DataFrame:
+    """Regroup rows into well-sized files. A sparse output would get a tiny one from every input task."""
     return rows.hint("rebalance")
 
 
@@ -51,7 +52,7 @@ class Table:
         schema: StructType | str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
-        merge: Callable[[DataFrame], DataFrame] | None = _evenly_sized,
+        merge: Callable[[DataFrame], DataFrame] | None = evenly_sized,
     ):
         self.spark = spark
         self.path = path

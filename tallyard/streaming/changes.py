@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyard.functions.rows import ddl
 from tallyard.operators.changes import ChangeRule
 from tallyard.session import cached, run_together
-from tallyard.sources.tables import KeyedTable
+from tallyard.sources.tables import KeyedTable, evenly_sized
 
 
 def forward_changes(
@@ -27,6 +27,6 @@ def forward_changes(
     with cached(rule.mark(batch, known)) as marked:
         run_together(
             spark,
-            lambda: publish(marked.where("changed").drop("changed").hint("rebalance")),
+            lambda: publish(evenly_sized(marked.where("changed").drop("changed"))),
             lambda: states.upsert(rule.last_states(marked), batch_id),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.times import shifted
 from tallyard.operators.joins import lookup
-from tallyard.sources.tables import Table
+from tallyard.sources.tables import Table, evenly_sized
 
 
 def remember(
@@ -22,7 +22,7 @@ def remember(
     ``event_time``. The span is pushed into the scan, so files of other times are not read.
     """
     table = Table(spark, folder, events.schema, merge=lambda rows: rows.repartitionByRange("event_time", "event_id"))
-    table.append(events.hint("rebalance"), batch_id)
+    table.append(evenly_sized(events), batch_id)
     fresh = table.read_batch(batch_id)
     earliest = fresh.agg(shifted(F.min("event_time"), -reach_seconds)).scalar()
     latest = fresh.agg(shifted(F.max("event_time"), reach_seconds)).scalar()
