@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyard.shop import jobs, queries
 from tallyard.shop.consumers import AnalyticsConsumer, ConsumerSettings, PaymentWatcher
+from tallyard.shop.daily import DailySummary
 from tallyard.shop.export import Export
 from tallyard.shop.fraud import FraudLimits
 from tallyard.shop.intake import FRAUD, INVENTORY
@@ -35,7 +36,9 @@ def test_a_window_open_at_a_stop_is_reported_and_then_completed(spark, data, out
     later = [(29.999999, order(order_total=0.2, status="cancelled")), (30, order()), (600, order())]
     data.land("shop_log", [record("orders", seconds, event) for seconds, event in later])
     assert_same_rows(revenue(), [(at(0), 2, 0.3), (at(30), 1, 10.0), (at(600), 1, 10.0)])
-    assert rows_of(AnalyticsConsumer(spark, out).health()) == [("analytics", 4, 1, False)]
+    job = AnalyticsConsumer(spark, out)
+    assert rows_of(job.health()) == [("analytics", 4, 1, False)]
+    assert rows_of(job.dead_letters(), "failed_at", "original_message") == [(at(2), "{")]
 
 
 def test_records_for_closed_windows_are_warned_of_and_found_by_a_recount(spark, data, out, caplog):
@@ -178,6 +181,18 @@ def test_failing_data_tests_are_counted_and_listed(spark, data, out):
     assert sorted(rows_of(spark.table("dim_event_types"), "event_type")) == [("BEHAVIOR",), ("ORDER",)]
 
 
+def test_a_load_restates_only_the_days_it_touches_and_can_be_repeated(spark, data, out):
+    data.land("shop_log", [record("orders", day * DAY, order(day * DAY)) for day in (0, 1)])
+    jobs.daily_summary_upsert(spark, data.path, out)
+    data.land("shop_log", [record("behavior", 2 * DAY, behavior(5)), record("orders", 2 * DAY, order(None))])
+    first, second, third = (at(day * DAY).date() for day in range(3))
+    for _ in range(2):
+        summary = jobs.daily_summary_upsert(spark, data.path, out)
+        assert_same_rows(rows_of(summary), [(first, 1, 1, 10.0, 1, 1, third), (second, 0, 1, 10.0, 1, 0, second)])
+    changes = DailySummary(spark, f"{out}/daily_summary").table.changes
+    assert rows_of(changes.read_batch(changes.next_batch() - 1), "event_date") == [(first,)]
+
+
 def test_a_late_event_joins_two_visits(spark, data, out):
     first = behavior(0)
     data.land("behavior_events", [first, behavior(120), behavior(180.000001), behavior(300 * DAY)])
