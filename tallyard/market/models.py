@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.rows import all_filled
 from tallyard.functions.text import title_case
 from tallyard.operators.joins import lookup
+from tallyard.operators.repeats import repeat_rows
 
 
 def dim_orders(orders: DataFrame) -> DataFrame:
@@ -39,14 +40,19 @@ def fct_order_items(items: DataFrame) -> DataFrame:
 
 
 def dim_seller_products(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Each order line with every catalog row and seller row that it matches; null where none does."""
-    catalog = products.select("product_id", F.col("product_id").alias("listed_product"))
-    register = sellers.select("seller_id", F.col("seller_id").alias("listed_seller"))
-    return (
-        items.join(catalog, "product_id", "left")
-        .join(register, "seller_id", "left")
-        .select("order_id", F.col("listed_product").alias("product_id"), F.col("listed_seller").alias("seller_id"))
-    )
+    """Each order line with every catalog row and seller row that it matches; null where none does.
+
+    The matched rows add nothing but their id, so they are counted first and the line is repeated.
+    An outer join could not split a much-repeated product or seller, and would send it to one task.
+    """
+    lines = items.select("order_id", "product_id", "seller_id", F.lit(1).alias("matches"))
+    for key, listing in (("product_id", products), ("seller_id", sellers)):
+        matched = {
+            key: F.when(all_filled("count"), F.col(key)),
+            "matches": F.col("matches") * F.coalesce("count", F.lit(1)),
+        }
+        lines = lookup(lines, listing.groupBy(key).count(), [key]).withColumns(matched).drop("count")
+    return repeat_rows(lines, "matches")
 
 
 def mat_order_placed(order_items: DataFrame, delivery_dates: DataFrame) -> DataFrame:

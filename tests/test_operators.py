@@ -13,6 +13,7 @@ from tallyard.operators.changes import ChangeRule
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup
 from tallyard.operators.quantiles import exact_quantile
+from tallyard.operators.repeats import repeat_rows
 from tallyard.operators.timeline import Timeline
 from tallyard.operators.windows import fill_idle_windows
 from tests.building import DAY, at
@@ -122,3 +123,8 @@ def test_quality_checks_list_and_count_violations(spark):
     assert rows_of(violations["unique"]) == rows_of(violations["known"]) == [("a", 2)]
     expected = [("filled", 2, False), ("unique", 1, False), ("known", 1, False), ("listed", 0, True)]
     assert_same_rows(rows_of(quality.count_failures(violations)), expected)
+
+
+def test_rows_are_repeated_across_runs(spark):
+    repeated = repeat_rows(spark.range(1, 10).selectExpr("id", "id as times"), "times", run_length=4)
+    assert_same_rows(rows_of(repeated), [(number,) for number in range(1, 10) for _ in range(number)])
