@@ -2,21 +2,31 @@
 
 import datetime
 import hashlib
+import random
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from tallyard.market import jobs
+from tallyard.market import jobs, queries
 from tallyard.market.customers import CustomerHistory
 from tallyard.market.raw_load import RawTables
 from tallyard.market.staging import DATASETS
+from tallyard.sources.csv_files import LARGE_FILE_SETTING, read_csv_records
+from tallyard.specs import spec
 from tests.building import frame
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 QUARTERS = [datetime.date(2024, month, 1) for month in (1, 4, 7, 10)]
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def either_csv_reader(request, configure):
+    """Runs a test a second time with every file counting as large, and cut into splits of a few lines."""
+    if request.param == "split files":
+        configure({LARGE_FILE_SETTING: "0", "spark.sql.files.maxPartitionBytes": "97"})
+
+
 def write_export(root, dataset, *records, header=None, line_end="\n"):
     (root / dataset).mkdir(parents=True)
     lines = [header or ",".join(DATASETS[dataset]), *records]
@@ -24,7 +34,7 @@ def write_export(root, dataset, *records, header=None, line_end="\n"):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_raw_load_keeps_text_and_sets_broken_records_aside(spark, data, out, line_end):
+def test_raw_load_keeps_text_and_sets_broken_records_aside(spark, data, out, line_end, either_csv_reader):
     sellers = ['s1,00123," a,""b""\r\n\\ ",', "s2,1", "s3,1,x,y,z"]
     write_export(data.root, "sellers", *sellers, line_end=line_end)
     write_export(data.root, "order_payments", "o1,n/a,card,2,1.50", "o1,n/a,card,2,1.50", line_end=line_end)
@@ -38,12 +48,33 @@ def test_raw_load_keeps_text_and_sets_broken_records_aside(spark, data, out, lin
     assert sorted(rows_of(raw.rejected["sellers"].read())) == [("export.csv", text) for text in sellers[1:]]
 
 
-def test_raw_load_refuses_columns_in_another_order(spark, data, out):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_survive_wherever_a_split_ends(spark, tmp_path, line_end, either_csv_reader):
+    generator = random.Random(3)
+    awkward = ["".join(generator.choices(['"', ",", "\n", "\r\n", "é", "x"], k=8)) for _ in range(20)]
+    files = {"a.csv": [*awkward, "long\r\n\r\nid,note" * 20, *["plain"] * 30], "b.csv": awkward[:3]}
+    for name, notes in files.items():
+        records = ['{},"{}"'.format(number, note.replace('"', '""')) for number, note in enumerate(notes)]
+        (tmp_path / name).write_bytes(line_end.join(["id,note", "", *records]).encode())
+
+    loaded = read_csv_records(spark, str(tmp_path), {"id": "int", "note": "string"}, line_end)
+    expected = [(number, note, name, None) for name, notes in files.items() for number, note in enumerate(notes)]
+    assert_same_rows(rows_of(loaded), expected)
+
+
+def test_raw_load_refuses_columns_in_another_order(spark, data, out, either_csv_reader):
     write_export(data.root, "delivery_dates", "2024-01-01,o1", header="delivery_date,order_id")
     with pytest.raises(Exception, match="header does not conform"):
         jobs.raw_load(spark, data.path, out)
 
 
+def test_a_large_file_with_an_unclosed_quote_is_refused(spark, data, out, configure):
+    configure({LARGE_FILE_SETTING: "0"})
+    write_export(data.root, "categories", 'casa,"home', "jardim,garden")
+    with pytest.raises(Exception, match="a quote is never closed"):
+        jobs.raw_load(spark, data.path, out)
+
+
 def test_the_mart_can_be_built_alone_from_a_raw_load(spark, data, tmp_path, out):
     write_export(data.root, "order_items", *[f"{order},1,p,s,,5.00,1.00,2024-01-01" for order in ("o1", "o2", "")])
     write_export(data.root, "delivery_dates", "o1,2024-02-01", "o1,2024-02-02", "o2,202", ",2024-02-01")
@@ -95,3 +126,11 @@ def test_history_follows_moves_absences_and_null_cities(spark, out):
     assert_same_rows(rows_of(history.key_problems.read()), problems)
     with pytest.raises(ValueError, match="comes before"):
         history.merge(extracts[0], datetime.date(2024, 2, 1))
+
+
+def test_a_line_is_repeated_for_every_listing_of_its_product_and_seller(spark, data):
+    ids = ["often", "once", "unlisted", None]
+    data.land("market_order_items", [{"order_id": "o1", "product_id": p, "seller_id": s} for p in ids for s in ids])
+    data.land("market_products", [{"product_id": name} for name in [*["often"] * 70, "once", None, None]])
+    data.land("market_sellers", [{"seller_id": name} for name in [*["often"] * 3, "once", None]])
+    assert_matches_sql(queries.seller_products(spark, data.path), spec("market", "seller_products"), data.path)
