@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import total
 from tallyard.functions.rows import one_row_each
-from tallyard.functions.times import utc_date
+from tallyard.functions.times import utc_date, window_start
+from tallyard.operators.joins import lookup
 from tallyard.operators.ranking import top_rows
+from tallyard.sources.storage import stash
 
 
 def count_items(
@@ -52,10 +54,11 @@ def rank_items(counts: DataFrame, score: Column | str = "events", keep: Mapping[
     ranking = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     if not keep:
         return counts.withColumn("ranking", ranking)
-    is_cut = F.col("section").isin(*keep)
-    limit = F.coalesce(*[F.when(F.col("section") == section, count) for section, count in keep.items()])
-    cut = top_rows(counts.where(is_cut), keys, order, max(keep.values())).where(F.col("ranking") <= limit)
-    return counts.where(~is_cut).withColumn("ranking", ranking).unionByName(cut)
+    # An item of an uncut section is a group of its own in the first cut, so one pass serves all sections.
+    own_group = F.when(~F.col("section").isin(*keep), F.col("item"))
+    cut = top_rows(counts.withColumn("_own", own_group), [*keys, "_own"], order, max(keep.values())).drop("_own")
+    limit = F.coalesce(*[F.when(F.col("section") == section, count) for section, count in keep.items()], "ranking")
+    return cut.withColumn("ranking", ranking).where(F.col("ranking") <= limit)
 
 
 def leading_item(score: Column | str = "events", section: str | None = None) -> Column:
@@ -83,3 +86,24 @@ def fill_idle_windows(summary: DataFrame, seconds: int, idle_values: Mapping[str
         .withColumn("_second", F.explode(covered))
         .select(F.timestamp_seconds("_second").alias("window_start"), *values)
     )
+
+
+def in_short_windows(rows: DataFrame, time: str, seconds: int, counted: DataFrame) -> DataFrame:
+    """All rows of the windows that hold more rows than the ``events`` that ``counted`` has for them.
+
+    Finding those windows reads only the time column. Their span then reaches the scan as a
+    constant, so the files of other times are not read through.
+    """
+    start = window_start(time, seconds)
+    short = stash(
+        counted.select("window_start", F.negative("events").alias("surplus"))
+        .union(rows.select(start, F.lit(1)))
+        .groupBy(F.col("window_start").alias("_window"))
+        .agg(F.sum("surplus").alias("surplus"))
+        .where("surplus > 0")
+    )
+    first, last = short.agg(F.unix_seconds(F.min("_window")), F.unix_seconds(F.max("_window"))).first()
+    if first is None:
+        return rows.limit(0)
+    in_span = F.col(time).between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last + seconds)))
+    return lookup(rows.where(in_span).withColumn("_window", start), short, ["_window"], "semi").drop("_window")

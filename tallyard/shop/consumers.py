@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.numbers import total
+from tallyard.functions.times import window_start
 from tallyard.operators.parsing import where_parsed
+from tallyard.operators.windows import in_short_windows
 from tallyard.session import run_together
 from tallyard.shop import reports
 from tallyard.shop.events import EVENT_COLUMNS, WINDOW_SECONDS
@@ -32,7 +34,7 @@ from tallyard.shop.intake import (
     dead_letters,
     decode_for,
 )
-from tallyard.sources.log import Log, Topic
+from tallyard.sources.log import Log, Start, Topic
 from tallyard.sources.tables import evenly_sized
 from tallyard.streaming.schedule import ONCE, Schedule
 from tallyard.streaming.windows import WindowReports
@@ -43,7 +45,8 @@ class ConsumerSettings:
     """Settings shared by the live jobs.
 
     Windows follow arrival time, so a late event counts in the window in which it arrived.
-    ``lateness`` only has to cover how far the reading of one partition may trail the others.
+    ``lateness`` only has to cover how far the reading of one partition may trail the others;
+    a window that still misses records is counted again when the job stops.
     ``from_beginning`` makes every job take the whole log, even one that usually joins at its end.
     """
 
@@ -93,6 +96,11 @@ class Consumer(ABC):
         """The job's reports over stored log records, in one batch and in whatever order they landed."""
         return self.report(self.count(self.intake.accepted(records)))
 
+    def wrap_up(self, log: Log) -> None:
+        """After a stop, report the open windows and restate those that closed too early."""
+        self.reports.report_open_windows()
+        self.reports.settle(partial(self._recount_short_windows, log))
+
     def dead_letters(self) -> DataFrame:
         """The dead letters written so far."""
         return self.dead_letter_topic.values(DEAD_LETTER_SCHEMA)
@@ -107,8 +115,19 @@ class Consumer(ABC):
         )
 
     def _records(self, log: Log) -> DataFrame:
+        return log.stream(*self._subscription())
+
+    def _subscription(self) -> tuple[list[str], Start, str]:
         start = "earliest" if self.settings.from_beginning else self.intake.start
-        return log.stream(self.intake.topics, start, f"{self.folder}/first_position")
+        return self.intake.topics, start, f"{self.folder}/first_position"
+
+    def _recount_short_windows(self, log: Log, watermark: Column) -> DataFrame:
+        """Every record is either reported or a dead letter, so counting finds the gaps without any parsing."""
+        seconds = self.settings.window_seconds
+        closed = log.read(*self._subscription()).where(F.col("arrived_at") < window_start(watermark, seconds))
+        reported = self.reports.read().where(self.is_record_total()).select("window_start", "events")
+        refused = self.dead_letter_topic.table.read().select(window_start("arrived_at", seconds), F.lit(1))
+        return self.recount(in_short_windows(closed, "arrived_at", seconds, reported.union(refused)))
 
     def _needs_attention(self) -> Column:
         return self.intake.error().isNotNull()
@@ -189,10 +208,10 @@ class PaymentWatcher(FraudConsumer):
 
 
 def run_consumers(log: Log, consumers: Sequence[Consumer], schedule: Schedule = ONCE) -> None:
-    """Run jobs side by side, and report their open windows when they stop."""
+    """Run jobs side by side, and complete their reports when they stop."""
     starts = [start for consumer in consumers for start in (consumer.start_reports, consumer.start_notices)]
     schedule.run(*[partial(start, log) for start in starts])
-    run_together(consumers[0].spark, *[consumer.reports.report_open_windows for consumer in consumers])
+    run_together(consumers[0].spark, *[partial(consumer.wrap_up, log) for consumer in consumers])
 
 
 def start_quarantine(log: Log, topic: Topic, checkpoint: str, schedule: Schedule) -> StreamingQuery:

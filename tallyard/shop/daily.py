@@ -55,10 +55,14 @@ class DailySummary:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, folder, _SCHEMA, ["event_date"])
 
-    def catch_up(self, records: DataFrame) -> None:
-        """Apply the loads in order, from the last one applied on. Only those days of the log are read, once."""
+    def catch_up(self, records: DataFrame, look_back_days: int = 1) -> None:
+        """Apply the loads in order, from shortly before the last one applied. Only those days are read, once.
+
+        Looking back picks up the files of a day that landed after the next day's had been loaded.
+        """
         if applied := distinct_dates(self.table.read(), "last_load"):
-            midnight = datetime.datetime.combine(applied[-1], datetime.time(), datetime.UTC)
+            first_day = applied[-1] - datetime.timedelta(days=look_back_days)
+            midnight = datetime.datetime.combine(first_day, datetime.time(), datetime.UTC)
             records = records.where(F.col("arrived_at") >= midnight)
         loads = stash(daily_loads(records))
         for day in distinct_dates(loads, "load_date"):

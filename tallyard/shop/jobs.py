@@ -222,10 +222,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     return dashboard.headline_figures(*[dashboard.summary_csv(spark, out_dir, name).read() for name in summaries])
 
 
-def daily_summary_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load each finished day of arrivals into the daily summary, restating the days it has news of."""
+def daily_summary_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, look_back_days: int = 1
+) -> DataFrame:
+    """Load each day of arrivals into the daily summary, restating the days it has news of."""
     summary = DailySummary(spark, f"{out_dir or scratch_folder(spark, 'daily-summary')}/daily_summary")
-    summary.catch_up(read_table(spark, data_dir, "shop_log", to_parse=True))
+    summary.catch_up(read_table(spark, data_dir, "shop_log", to_parse=True), look_back_days)
     return summary.read()
 
 

@@ -29,7 +29,7 @@ Start = Literal["earliest", "latest"]
 
 
 class Log(Protocol):
-    """Anything whose topics can be read as a stream of log records."""
+    """Anything whose topics can be read as log records."""
 
     def stream(self, topics: Sequence[str] = (), start: Start = "earliest", bookmark: str = "") -> DataFrame:
         """Records of some topics, or of all if none is named.
@@ -39,6 +39,9 @@ class Log(Protocol):
         that was.
         """
 
+    def read(self, topics: Sequence[str] = (), start: Start = "earliest", bookmark: str = "") -> DataFrame:
+        """The records that the log now holds of those that such a stream gives, in one batch."""
+
 
 @dataclass(frozen=True)
 class FileLog:
@@ -53,14 +56,21 @@ class FileLog:
 
     def stream(self, topics: Sequence[str] = (), start: Start = "earliest", bookmark: str = "") -> DataFrame:
         """See ``Log.stream``."""
-        records = stream_parquet(self.spark, self.path, LOG_COLUMNS)
+        records = self._chosen(stream_parquet(self.spark, self.path, LOG_COLUMNS), topics, start, bookmark)
+        return spread_if_few_files(records, self.path) if self.settled else records
+
+    def read(self, topics: Sequence[str] = (), start: Start = "earliest", bookmark: str = "") -> DataFrame:
+        """See ``Log.read``."""
+        return self._chosen(read_parquet(self.spark, self.path, LOG_COLUMNS), topics, start, bookmark)
+
+    def _chosen(self, records: DataFrame, topics: Sequence[str], start: Start, bookmark: str) -> DataFrame:
         if topics:
             records = records.where(F.col("topic").isin(*topics))
         if start == "latest" and bookmark:
             records = self._after_bookmark(records, Table(self.spark, bookmark))
         elif start != "earliest":
             raise ValueError("start must be 'earliest', or 'latest' together with a bookmark folder")
-        return spread_if_few_files(records, self.path) if self.settled else records
+        return records
 
     def _after_bookmark(self, records: DataFrame, bookmark: Table) -> DataFrame:
         """Skip what each partition held when the bookmark was first used."""
@@ -101,9 +111,25 @@ class KafkaLog:
 
     def stream(self, topics: Sequence[str] = (), start: Start = "earliest", bookmark: str = "") -> DataFrame:
         """See ``Log.stream``. Kafka notes the starting offsets in the query's checkpoint itself."""
+        if start == "latest" and bookmark:
+            self._joined_at(bookmark)
         reader = self.spark.readStream.format("kafka").options(**self.reader_options(topics, start))
         return from_kafka_rows(reader.load())
 
+    def read(self, topics: Sequence[str] = (), start: Start = "earliest", bookmark: str = "") -> DataFrame:
+        """See ``Log.read``. A reader that started at the end gets what has arrived since it did."""
+        reader = self.spark.read.format("kafka").options(**self.reader_options(topics, "earliest"))
+        records = from_kafka_rows(reader.load())
+        return records if start == "earliest" else records.where(F.col("arrived_at") >= self._joined_at(bookmark))
+
+    def _joined_at(self, bookmark: str) -> Column:
+        """When the bookmark was first used."""
+        if not bookmark:
+            raise ValueError("reading from 'latest' needs a bookmark folder")
+        noted = Table(self.spark, bookmark, "joined_at timestamp")
+        noted.append(self.spark.range(1, numPartitions=1).select(F.current_timestamp().alias("joined_at")), 0)
+        return noted.read().scalar()
+
 
 def open_log(spark: SparkSession, data_dir: str, name: str, schedule: Schedule, brokers: str | None = None) -> Log:
     """The log on the given Kafka brokers, or else the one landed in the data folder."""

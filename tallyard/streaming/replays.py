@@ -45,14 +45,18 @@ def start_first_deliveries(
     Unreadable records are dropped, and records without an id all pass. The state holds only where
     each id was first seen. Every micro-batch brings its records together with those positions for
     its ids, and the records that stand at one of them are written.
+
+    An earlier micro-batch goes before log order, so an original that is read after its copy has
+    passed, from a partition that trails, does not pass as well.
     """
     position = F.struct(*LOG_ORDER)
     first_positions = (
         with_fields(records, "msg_value", {"id": (id_field, "string")})
         .where("readable")
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("topic", "id", F.when(F.col("id").isNull(), position).alias("anonymous"))
-        .agg(F.min(position).alias("first"))
-        .select("topic", "first.*", F.lit(True).alias("is_position"))
+        .agg(F.min(F.struct("batch_time", position.alias("position"))).alias("first"))
+        .select("topic", "first.position.*", F.lit(True).alias("is_position"))
     )
     both = records.withColumn("is_position", F.lit(False)).unionByName(first_positions, allowMissingColumns=True)
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyard.shop import jobs, queries
-from tallyard.shop.consumers import AnalyticsConsumer, ConsumerSettings, PaymentWatcher
+from tallyard.shop.consumers import AnalyticsConsumer, ConsumerSettings, FraudConsumer, PaymentWatcher
 from tallyard.shop.daily import DailySummary
 from tallyard.shop.export import Export
 from tallyard.shop.fraud import FraudLimits
@@ -20,6 +20,7 @@ from tallyard.shop.monitoring import ReadAudit
 from tallyard.sources.datasets import COLUMNS, read_table
 from tallyard.sources.files import BATCH_BYTES_SETTING
 from tallyard.sources.log import KafkaLog, Topic, from_kafka_rows, open_log, to_kafka_rows
+from tallyard.sources.tables import Table
 from tallyard.specs import spec
 from tallyard.streaming.schedule import ONCE, Schedule
 from tests.building import DAY, at, behavior, forget_last_commits, order, payment, record
@@ -41,16 +42,36 @@ def test_a_window_open_at_a_stop_is_reported_and_then_completed(spark, data, out
     assert rows_of(job.dead_letters(), "failed_at", "original_message") == [(at(2), "{")]
 
 
-def test_records_for_closed_windows_are_warned_of_and_found_by_a_recount(spark, data, out, caplog):
-    for seconds in (600, 1):
-        data.land("shop_log", [record("orders", seconds, order())])
-        report = jobs.analytics_stream(spark, data.path, out)
-    assert rows_of(report.where("section = 'orders'"), "window_start") == [(at(600),)]
+def test_records_for_closed_windows_are_warned_of_and_restated(spark, data, out, caplog):
+    landings = [
+        [("orders", 1, order()), ("orders", 2, b"{"), ("orders", 15, order()), ("orders", 600, order())],
+        [("orders", 3, order(order_total=0.1)), ("behavior", 539.999999, behavior()), ("orders", 540, order())],
+        [("behavior", 4, behavior()), ("orders", 16, b"{"), ("orders", 541, order()), ("orders", 900, order())],
+    ]
+    for landing in landings:
+        data.land("shop_log", [record(*entry) for entry in landing])
+        assert_matches_sql(jobs.analytics_stream(spark, data.path, out), spec("shop", "analytics_report"), data.path)
     assert "allow more lateness" in caplog.text
-    recounted = AnalyticsConsumer(spark, out).recount(read_table(spark, data.path, "shop_log"))
+
+    job = AnalyticsConsumer(spark, out)
+    assert rows_of(job.health()) == [("analytics", 9, 2, False)]
+    restated = Table(spark, f"{job.folder}/reports/restated").read()
+    assert set(rows_of(restated, "window_start")) == {(at(0),), (at(530),)}
+    recounted = job.recount(read_table(spark, data.path, "shop_log"))
     assert_matches_sql(recounted, spec("shop", "analytics_report"), data.path)
 
 
+def test_late_records_of_a_crashed_run_count_but_those_from_before_the_job_do_not(spark, data, out):
+    settings = ConsumerSettings(from_beginning=False)
+    for seconds, partition in [(1, 0), (600, 0), (2, 1)]:
+        data.land("shop_log", [record("payments", seconds, payment(), partition_no=partition)])
+        log = open_log(spark, data.path, "shop_log", ONCE)
+        ONCE.run(partial(FraudConsumer(spark, out, settings).start_reports, log))
+
+    report = jobs.fraud_report_stream(spark, data.path, out, settings=settings)
+    assert_same_rows(rows_of(report.where("item = 'payments'"), "window_start", "events"), [(at(0), 1), (at(600), 1)])
+
+
 def test_an_absurd_amount_does_not_stop_a_job(spark, data):
     data.land("shop_log", [record("orders", 1, order(order_total=1e300)), record("orders", 2, order())])
     assert rows_of(jobs.export_stream(spark, data.path), "order_events", "total_revenue") == [(2, 10.0)]
@@ -116,6 +137,13 @@ def test_only_the_first_delivery_passes_across_micro_batches(spark, data, out, c
     assert_same_rows(rows_of(passed, "msg_offset"), [(kept["msg_offset"],) for kept in (first, *others)])
 
 
+def test_an_original_that_is_read_after_its_copy_does_not_pass_too(spark, data, out):
+    event = order()
+    for seconds, partition in [(2, 0), (1, 1)]:
+        data.land("shop_log", [record("orders", seconds, event, partition_no=partition)])
+        assert rows_of(jobs.dedup_replays(spark, data.path, out), "arrived_at") == [(at(2),)]
+
+
 def test_published_events_decode_to_their_rows_in_time_order(spark, data, out):
     copied = behavior(3.000001, device='tab\t"é"😀', price=0.1)
     tables = {
@@ -193,6 +221,13 @@ def test_a_load_restates_only_the_days_it_touches_and_can_be_repeated(spark, dat
     assert rows_of(changes.read_batch(changes.next_batch() - 1), "event_date") == [(first,)]
 
 
+def test_a_file_that_lands_after_midnight_still_reaches_its_load(spark, data, out):
+    for seconds in (DAY + 1, DAY - 1):
+        data.land("shop_log", [record("orders", seconds, order(5))])
+        summary = jobs.daily_summary_upsert(spark, data.path, out)
+    assert rows_of(summary, "order_events", "late_events") == [(2, 1)]
+
+
 def test_a_late_event_joins_two_visits(spark, data, out):
     first = behavior(0)
     data.land("behavior_events", [first, behavior(120), behavior(180.000001), behavior(300 * DAY)])
