@@ -126,7 +126,8 @@ class RawDocuments:
         make_folder(self.spark, folder)
         documents = evenly_sized(stream_documents(self.spark, folder))
         checkpoint = f"{self.root}/load_checkpoints/{kind}"
-        return schedule.start(documents, self.tables[kind].append, checkpoint, FLUSH_SECONDS)
+        # The documents feed a single table, so they go straight there without being cached.
+        return schedule.writer(documents, checkpoint, FLUSH_SECONDS).foreachBatch(self.tables[kind].append).start()
 
 
 def _date_parts(day: Column) -> list[Column]:

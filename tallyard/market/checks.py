@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.rows import all_filled
 from tallyard.market.staging import ITEM_KEY
-from tallyard.operators.quality import null_rows, orphan_keys, repeated_keys
+from tallyard.operators.quality import orphan_keys
 from tallyard.operators.unions import union_all
 
 KEYS = {
@@ -32,14 +33,19 @@ RELATIONS = {
 
 
 def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, the number of rows with an incomplete key, and every key that is repeated."""
-    findings = []
-    for name, key in KEYS.items():
-        incomplete = null_rows(tables[name], *key).agg(F.count("*").alias("row_count")).where("row_count > 0")
-        repeated = repeated_keys(tables[name], *key).select(F.concat_ws("#", *key).alias("key_value"), "row_count")
-        for check, rows in (("unique", repeated), ("not_null", incomplete)):
-            findings.append(rows.select(F.lit(name).alias("table_name"), F.lit(check).alias("check_name"), "*"))
-    return union_all(findings)
+    """Per table, the number of rows with an incomplete key, and every key that is repeated.
+
+    All incomplete keys count as one null key, so a single pass over a table serves both tests.
+    """
+    is_incomplete = F.col("key_value").isNull()
+    counts = union_all(
+        tables[name]
+        .groupBy(F.when(all_filled(*key), F.concat_ws("#", *key)).alias("key_value"))
+        .agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, key in KEYS.items()
+    )
+    check = F.when(is_incomplete, "not_null").otherwise("unique").alias("check_name")
+    return counts.where(is_incomplete | (F.col("row_count") > 1)).select("table_name", check, "key_value", "row_count")
 
 
 def relationship_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.market import checks, customers, delivery, models, sales
 from tallyard.market.exports import read_current, read_exports
-from tallyard.market.staging import typed_records
+from tallyard.market.staging import latest_extract, typed_records
 from tallyard.sources.datasets import read_table
 
 
@@ -26,6 +26,17 @@ def geolocation_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_records(read_table(spark, data_dir, "market_csv_records"), "geolocation")
 
 
+def delivery_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the hand-kept delivery dates with each record's place, so that a bad date can be found and mended."""
+    records = read_table(spark, data_dir, "market_csv_records")
+    return typed_records(records, "delivery_dates", keep=("file_name", "record_no"))
+
+
+def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the customer list as of its latest extract."""
+    return latest_extract(*read_exports(spark, data_dir, "customers"))
+
+
 def dim_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the order dimension, with one spelling for each status."""
     return models.dim_orders(*read_exports(spark, data_dir, "orders"))

@@ -28,13 +28,13 @@ def payment_retries(payments: DataFrame, least_failures: int = 2) -> DataFrame:
         )
         .where(F.col("failures") >= least_failures)
     )
-    recoveries = (
-        lookup(timed.where(has_status("success")), failing, ["order_id"], "inner")
-        .where(F.col("event_time") >= F.col("last_failed_at"))
-        .groupBy("order_id")
-        .agg(F.min("event_time").alias("recovered_at"))
+    # The failures join in again, which keeps the orders that never recovered without counting them twice.
+    recovers = has_status("success") & (F.col("event_time") >= F.col("last_failed_at"))
+    return (
+        lookup(timed.where(has_status("failed", "success")), failing, ["order_id"], "inner")
+        .groupBy(*failing.columns)
+        .agg(F.min(F.when(recovers, F.col("event_time"))).alias("recovered_at"))
     )
-    return failing.join(recoveries, "order_id", "left")
 
 
 def payment_quantiles(payments: DataFrame, limits: FraudLimits = USUAL_LIMITS, accuracy: int = 10_000) -> DataFrame:

@@ -38,6 +38,12 @@ def dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.dead_letter_reasons(intake.dead_letters(decoded))
 
 
+def analytics_backfill(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Give the analytics job's reports for a stored log in one batch, with no stream state to fill."""
+    events = intake.ANALYTICS.accepted(read_table(spark, data_dir, "shop_log", to_parse=True))
+    return reports.analytics_report(reports.analytics_counts(events, "arrived_at", window_seconds))
+
+
 def behavior_breakdown(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Count each window's behavior by every action, product, category, device and country."""
     return reports.behavior_breakdown(_behavior(spark, data_dir), window_seconds)
@@ -106,7 +112,9 @@ def latest_windows(spark: SparkSession, data_dir: str, count: int = 100) -> Data
 
 def most_often_top(spark: SparkSession, data_dir: str, count: int = 10, with_idle: bool = True) -> DataFrame:
     """Find the products and warehouses that led the most windows."""
-    analytics, inventory = analytics_summary(spark, data_dir), inventory_summary(spark, data_dir)
+    order_events = _orders(spark, data_dir)
+    analytics = summaries.analytics_summary(_behavior(spark, data_dir), order_events, contests=["top_product"])
+    inventory = summaries.inventory_summary(order_events, contests=["top_warehouse"])
     return dashboard.most_often_top(analytics, inventory, count, with_idle)
 
 
@@ -120,6 +128,11 @@ def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.inventory_reconciliation(summaries.order_totals(_orders(spark, data_dir)))
 
 
+def fraud_alerts(spark: SparkSession, data_dir: str, limits: fraud.FraudLimits = fraud.USUAL_LIMITS) -> DataFrame:
+    """Apply the two amount rules to stored payments, to see what other limits would have raised."""
+    return fraud.fraud_alerts(_payments(spark, data_dir), limits)
+
+
 def failed_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise a low-severity alert for each failed payment."""
     return fraud.failed_payment_alerts(_payments(spark, data_dir))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import money_total, rounded_ratio, total
 from tallyard.functions.rows import all_filled
-from tallyard.functions.times import window_start
+from tallyard.functions.times import utc_date, window_start
 from tallyard.operators.windows import count_items, fill_idle_windows, leading_item
 from tallyard.shop.events import WINDOW_SECONDS, has_status
 from tallyard.shop.reports import UNIT_STATUSES, fulfillment_rate
@@ -17,6 +19,14 @@ UNKNOWN = "unknown"
 
 STATUS_COUNTS = {f"orders_{status}": status for status in UNIT_STATUSES.values()}
 
+# The leader columns of the two summaries: whose values compete, and for stock also by which figure.
+TRAFFIC_CONTESTS = {"top_action": "action", "top_product": "product_id", "top_category": "category"}
+STOCK_CONTESTS = {
+    "top_warehouse": ("warehouse_id", "events"),
+    "top_product": ("product_id", "units"),
+    "top_category": ("category", "units"),
+}
+
 
 def units() -> Column:
     """An order event's quantity; one unit if it has none."""
@@ -62,14 +72,22 @@ def traffic_and_sales(
     return traffic.join(order_totals(orders, time, seconds), "window_start", "full").fillna(0)
 
 
-def analytics_summary(behavior: DataFrame, orders: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Traffic, leaders, revenue and status counts of every window, idle ones included."""
-    leaders = {"top_action": _named("action"), "top_product": _named("product_id"), "top_category": _named("category")}
+def analytics_summary(
+    behavior: DataFrame,
+    orders: DataFrame,
+    seconds: int = WINDOW_SECONDS,
+    contests: Sequence[str] = tuple(TRAFFIC_CONTESTS),
+) -> DataFrame:
+    """Traffic, leaders, revenue and status counts of every window, idle ones included.
+
+    Each contest counts every event once more, so name only those whose leaders are needed.
+    """
+    leaders = {name: _named(TRAFFIC_CONTESTS[name]) for name in contests}
     traffic = (
         count_items(behavior, "event_time", seconds, leaders)
         .groupBy("window_start")
         .agg(
-            total("events", F.col("section") == "top_action").alias("behavior_events"),
+            total("events", F.col("section") == contests[0]).alias("behavior_events"),
             *[leading_item("events", name).alias(name) for name in leaders],
         )
     )
@@ -83,18 +101,15 @@ def analytics_summary(behavior: DataFrame, orders: DataFrame, seconds: int = WIN
     return fill_idle_windows(active, seconds, no_leaders)
 
 
-def inventory_summary(orders: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Units, fulfillment, leaders and status counts of every window, idle ones included."""
-    contests = {
-        "top_warehouse": ("warehouse_id", "events"),
-        "top_product": ("product_id", "units"),
-        "top_category": ("category", "units"),
-    }
-    sections = {name: _named(column) for name, (column, _) in contests.items()}
+def inventory_summary(
+    orders: DataFrame, seconds: int = WINDOW_SECONDS, contests: Sequence[str] = tuple(STOCK_CONTESTS)
+) -> DataFrame:
+    """Units, fulfillment, the leaders of the given contests and status counts of every window, idle ones included."""
+    sections = {name: _named(STOCK_CONTESTS[name][0]) for name in contests}
     leaders = (
         count_items(orders, "event_time", seconds, sections, {"units": units()})
         .groupBy("window_start")
-        .agg(*[leading_item(score, name).alias(name) for name, (_, score) in contests.items()])
+        .agg(*[leading_item(STOCK_CONTESTS[name][1], name).alias(name) for name in contests])
     )
     active = (
         order_totals(orders, seconds=seconds)
@@ -109,12 +124,13 @@ def metric_series(behavior: DataFrame, orders: DataFrame, seconds: int = WINDOW_
 
     Fulfillment is null before a day's first order event and after its last.
     """
-    sales = traffic_and_sales(behavior, orders, seconds=seconds).select(
-        "window_start", "behavior_events", "total_revenue", "avg_order_value"
-    )
-    rates = order_totals(orders, seconds=seconds).select("window_start", "fulfillment_rate")
-    series = fill_idle_windows(sales, seconds).join(fill_idle_windows(rates, seconds), "window_start", "left")
-    return series.orderBy("window_start")
+    figures = ("window_start", "behavior_events", "total_revenue", "avg_order_value")
+    sales = traffic_and_sales(behavior, orders, seconds=seconds).select(*figures, "fulfillment_rate", "order_events")
+    start, day = F.col("window_start"), Window.partitionBy(utc_date("window_start"))
+    with_orders = F.when(F.col("order_events") > 0, start)
+    is_trading = start.between(F.min(with_orders).over(day), F.max(with_orders).over(day))
+    rate = F.when(is_trading, F.col("fulfillment_rate")).alias("fulfillment_rate")
+    return fill_idle_windows(sales, seconds).select(*figures, rate).orderBy("window_start")
 
 
 def _named(column: str) -> Column:

@@ -36,6 +36,12 @@ def test_json_is_parsed_once(plan_of, report):
     assert plan.count("parseJson") == 1 and plan.count("from_json") <= 1
 
 
+@pytest.mark.parametrize("report", [shop.top_behavior, shop.top_units, shop.analytics_backfill, shop.metric_series])
+def test_no_table_is_scanned_twice(plan_of, report):
+    scanned = re.findall(r"FileScan .*/(\w+)\.parquet", plan_of(report))
+    assert scanned and len(scanned) == len(set(scanned))
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(topic,STANDINGS)" in plan_of(league.dim_teams)
     assert "EqualTo(season_year,2024)" in plan_of(league.filter_matches)
