@@ -20,6 +20,7 @@ from tallyard.league.live import CurrentMatches, MatchChanges
 from tallyard.league.marts import season_totals
 from tallyard.plans.league_warehouse import build_league_warehouse, run_league_flow
 from tallyard.plans.warehouse import Warehouse
+from tallyard.session import cached
 from tallyard.sources.log import open_log
 from tallyard.sources.models import ModelStore
 from tallyard.sources.storage import scratch_folder
@@ -71,7 +72,9 @@ def warehouse_build(
 ) -> DataFrame:
     """Build and test the star schema and marts from the log, and give each team's home record."""
     warehouse = Warehouse(spark, out_dir or scratch_folder(spark, "league-warehouse"), database)
-    built = build_league_warehouse(warehouse, read_match_documents(spark, data_dir), read_snapshots(spark, data_dir))
+    # Two models and a test read the snapshots, and would otherwise each parse them anew.
+    with cached(read_snapshots(spark, data_dir)) as snapshots:
+        built = build_league_warehouse(warehouse, read_match_documents(spark, data_dir), snapshots)
     return built["mart_team_performance"].orderBy(F.desc("avg_goals_per_game"), "team")
 
 

@@ -12,6 +12,9 @@ from tallyard.operators.parsing import with_json
 from tallyard.operators.unions import union_all
 from tallyard.sources.files import stream_files
 
+# A variant holds at most 128 MiB, and can be several times larger than its JSON text.
+_MAY_OUTGROW_VARIANT = 16 * 1024**2
+
 
 def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON object in the files under a folder, as one ``raw_data`` variant per row.
@@ -27,13 +30,15 @@ def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
     stream_text = partial(stream_files, spark, folder, "text", "value string")
     lines = stream_text(pathGlobFilter="*.{txt,jsonl,ndjson}")
     files = stream_text(unlogged=True, pathGlobFilter="*.json", wholetext="true")
-    is_json = F.col("whole").isNotNull()
+    whole, text = F.col("whole"), F.col("value")
+    is_large_array = (F.octet_length(text) > _MAY_OUTGROW_VARIANT) & text.rlike(r"\A\s*+\[")
+    documents = F.when(whole.isNotNull(), F.coalesce(Json(whole).elements(), F.array(whole))).when(
+        is_large_array, F.from_json(text, "array<variant>", {"allowSingleQuotes": "false"})
+    )
     pieces = (
         with_json(files, "value", "whole")
-        .select(
-            F.when(is_json, F.coalesce(Json("whole").elements(), F.array("whole"))).alias("parsed"),
-            F.when(~is_json, F.split("value", "\n")).alias("value"),
-        )
+        .withColumn("parsed", documents)
+        .select("parsed", F.when(F.isnull("parsed"), F.split(text, "\n")).alias("value"))
         .withColumn("parsed", F.explode_outer("parsed"))
         .withColumn("value", F.explode_outer("value"))
     )

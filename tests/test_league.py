@@ -125,6 +125,13 @@ def test_loading_takes_each_file_once_in_either_layout(spark, tmp_path, out):
     assert documents() == documents() == [(6,)]
 
 
+def test_an_array_too_large_for_one_variant_is_loaded_whole(spark, tmp_path, out):
+    folder = tmp_path / "raw" / "matches"
+    folder.mkdir(parents=True)
+    (folder / "large.json").write_text(json.dumps([{"id": n, "note": "x" * 1024**2} for n in range(130)], indent=1))
+    assert rows_of(jobs.archive_load(spark, str(tmp_path), out), "documents", "match_ids") == [(130, 130)]
+
+
 def test_one_fraction_does_not_turn_the_stored_integers_into_decimals(spark, tmp_path, out):
     folder = tmp_path / "raw" / "matches"
     folder.mkdir(parents=True)
