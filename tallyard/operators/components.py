@@ -17,7 +17,8 @@ from tallyard.sources.storage import stash
 def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Label each ``node`` with a ``component`` that exactly the nodes connected to it share.
 
-    ``edges`` has two string columns, ``a`` and ``b``; direction, repeats and loops are ignored.
+    ``edges`` has two columns, ``a`` and ``b``, both strings or both integers. Direction, repeats
+    and loops are ignored.
 
     Each pass deals the edges out to tasks of bounded size, whatever their nodes, so a hub is
     spread like any other node. A task merges what its own edges connect, every node moves to the
@@ -25,6 +26,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     hashed afresh each time, which shrinks even a long chain by a constant factor per pass
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
+    kind = edges.schema["a"].dataType.simpleString()
     moves: list[DataFrame] = []
     remaining = stash(_simplified(edges))
     while size := remaining.count():
@@ -33,7 +35,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
         move = stash(
             remaining.repartition(tasks, "a", "b")
             .withColumns(priorities)
-            .mapInPandas(_task_merger(), "node string, component string, priority bigint")
+            .mapInPandas(_task_merger(), f"node {kind}, component {kind}, priority bigint")
             .groupBy("node")
             .agg(F.min(F.struct("priority", "component"))["component"].alias("component"))
         )
