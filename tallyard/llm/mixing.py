@@ -119,7 +119,8 @@ def rake(docs: DataFrame, marginals: Sequence[Marginal], tolerance: float = 1e-3
     calm_steps = 0
     for marginal, total in list(zip(marginals, totals)) * max_sweeps:
         factors = _margin(cells, marginal).select("value", (F.col("target") / total / F.col("share")).alias("factor"))
-        scaled, step = lookup(cells.withColumn("value", F.col("cell")[marginal.column]), factors, ["value"]), Observation()
+        valued, step = cells.withColumn("value", F.col("cell")[marginal.column]), Observation()
+        scaled = lookup(valued, factors, ["value"], nulls_match=True)
         scaled = scaled.observe(step, F.max(F.abs(F.col("factor") - 1)).alias("change"))
         cells = stash(scaled.select("cell", "tokens", (F.col("share") * F.col("factor")).alias("share")))
         calm_steps = calm_steps + 1 if step.get["change"] <= tolerance else 0
