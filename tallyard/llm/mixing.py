@@ -74,13 +74,18 @@ def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
 
 
 def mix(
-    docs: DataFrame, marginals: Sequence[Marginal] = FLATTENED, token_budget: float | None = None, seed: int = 0
+    docs: DataFrame,
+    marginals: Sequence[Marginal] = FLATTENED,
+    token_budget: float | None = None,
+    shortfall: float = 0.005,
+    seed: int = 0,
 ) -> DataFrame:
     """Set each row's sampling ``rate``, and ``copies``: how often it is drawn into the mix.
 
     ``docs`` needs ``doc_id``, ``n_tokens`` and the marginals' columns, and is read twice. The mix has
     ``token_budget`` tokens in expectation, and a rate above 1 repeats documents. By default it is
-    the largest mix that repeats none. Draws depend on the id and the seed alone.
+    the largest mix that repeats none and lacks at most ``shortfall`` of its tokens for that, so that
+    one tiny cell cannot shrink it. Draws depend on the id and the seed alone.
 
     Null is a value of a dimension like any other. Null token counts are 0, and a cell without tokens
     has rate 0. Rows with the same id, null included, draw the same number. Other columns are
@@ -88,8 +93,11 @@ def mix(
     """
     cells = rake(docs, marginals)
     per_token = F.col("share") / F.col("tokens")
-    budget = 1 / (cells.agg(F.max(per_token)).first()[0] or 1) if token_budget is None else token_budget
-    rates = cells.select("cell", F.round(per_token * budget, 12).alias("rate"))
+    if token_budget is None:
+        wanted = F.least(per_token * _largest_budget(cells, shortfall), F.lit(1.0))
+    else:
+        wanted = per_token * token_budget
+    rates = cells.select("cell", F.round(wanted, 12).alias("rate"))
     rows = docs.drop("rate", "copies").select(_cell(marginals), F.struct("*").alias("row"))
     rate = F.coalesce("rate", F.lit(0.0))
     copies = F.ceil(rate - uniform_draw("row.doc_id", F.lit(f"mix {seed}")))
@@ -130,6 +138,19 @@ def rake(docs: DataFrame, marginals: Sequence[Marginal], tolerance: float = 1e-3
     return cells
 
 
+def _largest_budget(cells: DataFrame, shortfall: float) -> float:
+    """Cells run out at a budget of their tokens over their share. They are summed in steps of 1 % of that."""
+    limit = F.col("tokens") / F.col("share")
+    step = F.floor(100 * F.log(limit))
+    steps = cells.where("share > 0").groupBy(step).agg(F.min(limit), F.sum("share"), F.sum("tokens"))
+    budget = spent_share = spent_tokens = 0.0
+    for _, candidate, share, tokens in sorted(steps.collect()):
+        if spent_share - spent_tokens / candidate > shortfall:
+            break
+        budget, spent_share, spent_tokens = candidate, spent_share + share, spent_tokens + tokens
+    return budget
+
+
 def _cell(marginals: Sequence[Marginal]) -> Column:
     return F.struct(*(marginal.column for marginal in marginals)).alias("cell")
 

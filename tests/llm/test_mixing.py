@@ -37,7 +37,7 @@ def test_rates_are_those_of_plain_raking_and_draws_follow_them(spark, corpus):
     expected = dict(zip(itertools.product(SOURCES, LANGS, TOPICS), (fitted / COUNTS / (fitted / COUNTS).max()).ravel()))
     expected |= {("unlisted", "en", 0): 0, ("web", "silent", 1): 0}
 
-    mixed = mix(corpus, marginals)
+    mixed = mix(corpus, marginals, shortfall=0)
     assert not re.search("Python|Pandas|Arrow", plan_of(mixed))
     rates = {tuple(cell): rate for *cell, rate in rows_of(mixed, "source", "lang", "topic", "rate")}
     assert rates == pytest.approx(expected, rel=2e-3)
@@ -52,6 +52,11 @@ def test_a_large_budget_repeats_documents_whatever_the_partitioning(spark, corpu
     assert drawn(mixes[0]).agg(F.sum("n_tokens")).first()[0] == pytest.approx(80_000, rel=0.02)
 
 
+def test_a_tiny_source_is_used_up_instead_of_shrinking_the_mix(spark):
+    rows = spark.createDataFrame([(1, "web", "en", 0, 10**9), (2, "leaflet", "en", 0, 3)], SCHEMA)
+    assert [rate for (rate,) in rows_of(mix(rows, [Marginal("source")]), "rate")] == [1, 1]
+
+
 def test_contradictory_targets_are_reported(spark, caplog):
     rows = spark.createDataFrame([(1, "web", "en", 0, 5), (2, "books", "de", 0, 5)], SCHEMA)
     cells = rake(rows, [Marginal("source", {"web": 9, "books": 1}), Marginal("lang", exponent=0)], max_sweeps=2)
