@@ -11,7 +11,6 @@ it marks as article prose stay.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
@@ -58,7 +57,8 @@ def template_lines(keyed: DataFrame, copy_share: float) -> DataFrame:
     )
 
     def compare(pairs: pa.Array) -> pa.Array:
-        return pa.array([_template_flags(**pair, copy_share=copy_share) for pair in each_value(pairs)], pa.list_(pa.bool_()))
+        flags = [_template_flags(**pair, copy_share=copy_share) for pair in each_value(pairs)]
+        return pa.array(flags, pa.list_(pa.bool_()))
 
     paired = lookup(outlines.distinct(), _neighbours(outlines), ["host", "path"], "inner")
     flags = F.arrow_udf(compare, "array<boolean>")(F.struct("path", "outline", "neighbours")).alias("is_template")
@@ -80,17 +80,13 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
 
 def _template_flags(path: str, outline: dict, neighbours: list[dict], copy_share: float) -> list[bool]:
     content = [size * (role != FURNITURE) for size, role in zip(outline["sizes"], outline["roles"])]
-    for neighbour in _nearest_first(path, neighbours):
+    for neighbour in sorted(neighbours, key=lambda other: -len(os.path.commonprefix([path, other["path"]]))):
         shared = set(aligned(outline["hashes"], neighbour["hashes"]))
         if sum(content[place] for place in shared) < copy_share * sum(content):
             return [role == UNMARKED and place in shared for place, role in enumerate(outline["roles"])]
     return []
 
 
-def _nearest_first(path: str, neighbours: list[dict]) -> Iterator[dict]:
-    return iter(sorted(neighbours, key=lambda neighbour: -len(os.path.commonprefix([path, neighbour["path"]]))))
-
-
 def _outline(page: bytes) -> tuple[list[int], list[int], list[int]]:
     lines = text_lines(page.decode(errors="replace"))
     hashes = [xxhash.xxh64_intdigest(line.text.encode()) >> 1 for line in lines]

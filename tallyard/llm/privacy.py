@@ -112,7 +112,8 @@ def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> D
         F.count_distinct("row_no").alias("with_entity"), F.count_distinct("text_hash").alias("texts")
     )
     recurring = entities.where(F.col("texts") >= disclosure.min_texts).drop("texts")
-    nearby = stash(lookup(mentions, recurring, ["entity"], "inner").withColumn("term", F.explode("terms")).drop("terms"))
+    of_recurring = lookup(mentions, recurring, ["entity"], "inner")
+    nearby = stash(of_recurring.withColumn("term", F.explode("terms")).drop("terms"))
     pairs = (
         nearby.groupBy("entity", "with_entity", "term")
         .agg(F.count_distinct("row_no").alias("with_both"), F.count_distinct("text_hash").alias("texts"))

@@ -110,8 +110,9 @@ def _window_links(nodes: DataFrame, settings: Projections) -> DataFrame:
                 keys[lengths == length, number] = (directions @ planes > 0) @ (1 << np.arange(_KEY_BITS))
         return pa.FixedSizeListArray.from_arrays(keys.ravel(), passes).cast(pa.list_(pa.int64()))
 
-    keyed = stash(nodes.select("space", "node", "number", F.arrow_udf(sort_keys, "array<bigint>")("embedding").alias("keys")))
-    entries = keyed.select("space", F.xxhash64("node").alias("tie"), "number", F.posexplode("keys").alias("pass", "key"))
+    keys = F.arrow_udf(sort_keys, "array<bigint>")("embedding").alias("keys")
+    keyed = stash(nodes.select("space", F.xxhash64("node").alias("tie"), "number", keys))
+    entries = keyed.select("space", "tie", "number", F.posexplode("keys").alias("pass", "key"))
     # A block is preceded by the last window of the block before it.
     own, ahead = (F.floor((F.col("rank") + reach) / settings.block_rows) for reach in (0, settings.window))
     blocks = F.transform(F.sequence(own, ahead), lambda block: F.xxhash64("pass", "space", block))
@@ -141,7 +142,8 @@ def _link_counts(members: DataFrame, settings: Projections) -> DataFrame:
             others[tile] = close @ copies[tile]
         yield from tiles.select(["number", "smallest"]).append_column("others", [others]).to_batches()
 
-    groups = members.groupBy("component").agg(F.count("*").alias("size"), F.min("first_id").cast("bigint").alias("smallest"))
+    smallest = F.min("first_id").cast("bigint").alias("smallest")
+    groups = members.groupBy("component").agg(F.count("*").alias("size"), smallest)
     sized = lookup(members.select("component", "number", "embedding", "copies"), groups, ["component"])
     tiles = tiled(sized, "component", "number", F.ceil(F.col("size") / settings.block_rows))
     counts = map_groups(tiles, "tile", count_within_tiles, "number bigint, smallest bigint, others bigint")

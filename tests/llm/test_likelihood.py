@@ -47,7 +47,8 @@ def test_scores_are_mean_log_ratios_over_the_whole_corpus(spark):
     for (doc_id, text), own in zip(rows, buckets):
         figures = plain_measures(text or "")
         failed = figures[0] < 50 or 2 * figures[4] > figures[0]
-        ratio = sum(math.log((target[b] * scale + rules.prior) / (raw[b] + rules.prior)) for b in own) / max(len(own), 1)
+        ratio = sum(math.log((target[b] * scale + rules.prior) / (raw[b] + rules.prior)) for b in own)
+        ratio /= max(len(own), 1)
         expected.append((doc_id, *figures, failed, not failed and ratio >= rules.min_log_ratio, ratio))
     assert_same_rows(rows_of(apply_rules(documents(spark, rows), ids(spark, [*trusted, 2, None]), rules)), expected)
 

@@ -52,8 +52,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, land):
     assert all(size == (text and len(text)) or not text for text, size in rows_of(results[2], "text", "n_chars"))
     assert set() < set(mixed) < set(masked)
 
-    tokenizer, pieces = Tokenizer.from_file(default_tokenizer()), results[-1].where("doc_id < 400")
-    decoded = [(n, tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist())) for n, ids in rows_of(pieces, "doc_id", "ids")]
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    pieces = rows_of(results[-1].where("doc_id < 400"), "doc_id", "ids")
+    decoded = [(doc_id, tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist())) for doc_id, ids in pieces]
     assert_same_rows(decoded, [row for row in mixed if row[0] in texts])
 
 
