@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.functions.rows import ddl
 from tallyard.sources.storage import file_sizes, glob_literal, has_match, is_folder
 
-# Set this to a size such as ``200g`` to work through a backlog in micro-batches of that size.
+# A backlog is worked through in micro-batches of this size, such as ``200g``. By default, each core gets 256 MiB.
 BATCH_BYTES_SETTING = "spark.tallyard.maxBytesPerTrigger"
+_BATCH_BYTES_PER_CORE = 256 * 1024**2
 
 # Compressed JSON of about this size takes long enough to parse to be worth a task of its own.
 _WORTH_A_TASK = 128 * 1024
@@ -42,8 +43,8 @@ def stream_files(
     """
     # By default Spark ignores files much older than the newest, which would lose late copies.
     options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **options}
-    if batch_bytes := spark.conf.get(BATCH_BYTES_SETTING, None):
-        options["maxBytesPerTrigger"] = batch_bytes
+    usual_batch = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    options["maxBytesPerTrigger"] = spark.conf.get(BATCH_BYTES_SETTING, str(usual_batch))
     pattern = glob_literal(path.rstrip("/"))
     if unlogged or not is_folder(spark, path):
         # Braces make the path a pattern, which is always listed and may match a single file.

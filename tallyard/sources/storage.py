@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,10 @@ def glob_literal(path: str) -> str:
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern, sorted; none if the folder is absent."""
     file_system, path = _resolve(spark, f"{glob_literal(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    # One string comes back from the JVM, where each path would take several calls.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    joined = paths and getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0")) if joined else []
 
 
 def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -43,6 +48,23 @@ def file_sizes(spark: SparkSession, path: str, most: int) -> list[int]:
     return sizes
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or under a path."""
+    file_system, root = _resolve(spark, path)
+    return file_system.getContentSummary(root).getLength()
+
+
+def concatenate(spark: SparkSession, parts: Sequence[str], target: str, header: bytes = b"") -> None:
+    """Write a file that holds the header once, and then each part without its own copy of that header."""
+    file_system, path = _resolve(spark, target)
+    with closing(file_system.create(path, True)) as output:
+        output.write(header)
+        for part in (_resolve(spark, name)[1] for name in parts):
+            with closing(file_system.open(part)) as content:
+                content.seek(len(header))
+                content.transferTo(output)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists, so that a stream can watch it before its first file."""
     file_system, path = _resolve(spark, folder)

@@ -4,6 +4,9 @@ Parquet has no transactions, so every write goes to a new folder, named after th
 stands for, and counts only once Spark has put its success marker there. Nothing is changed in
 place or deleted. Readers therefore never see half a write, a stopped run leaves the table as it
 was, and a repeated batch is recognised by its number. One job at a time may write to a table.
+
+The folders lie on *shelves* of a thousand batch numbers each. Only the shelves that hold a current
+folder are ever listed, so the cost of a read or an append does not grow with a table's age.
 """
 
 from __future__ import annotations
@@ -21,10 +24,13 @@ from tallyard.operators.ranking import newest
 from tallyard.sources.storage import glob_literal, has_match, list_paths
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """A folder that stands for the batches ``first`` to ``last``, and the tag that its writer gave it."""
+
     first: int
     last: int
     folder: str
+    tag: str
 
 
 def evenly_sized(rows: DataFrame) -> DataFrame:
@@ -44,6 +50,7 @@ class Table:
     """
 
     most_folders = 32
+    shelf_size = 1000
 
     def __init__(
         self,
@@ -61,23 +68,32 @@ class Table:
         self._options = dict(options or {})
         self._merge = merge
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Batch numbers must rise, and one that has been added before changes nothing."""
+    def append(self, rows: DataFrame, batch_id: int | None = None, tag: str = "") -> None:
+        """Add rows. Batch numbers must rise, and one that has been added before changes nothing.
+
+        A ``tag`` without hyphens is committed with the rows, and can be read from ``writes`` until they are merged.
+        """
         number = self.next_batch() if batch_id is None else batch_id
-        if has_match(self.spark, self.path, f"batch-*-{number:08d}-*/_SUCCESS"):
+        if self.has_batch(number):
             return
         if self._merge:
-            writes = list(self._current())
+            writes = list(self.writes())
             if writes and number < writes[0].last:
                 raise ValueError(f"batch {number} comes before batch {writes[0].last} of {self.path}")
             if len(writes) >= self.most_folders:
                 self._merge_recent(writes)
-        self._write(rows, number, number)
+        self._write(rows, number, number, tag)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make these rows the whole table, in one step, and return them as stored."""
         self.schema = self.schema or rows.schema
-        return self._load([self._write(rows, 0, self.next_batch())])
+        if batch_id is not None and self.has_batch(batch_id):
+            return self.read_batch(batch_id)
+        return self._load([self._write(rows, 0, self.next_batch() if batch_id is None else batch_id)])
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch of that number has ever been written in full."""
+        return has_match(self.spark, self._shelf(batch_id), f"batch-*-{batch_id:08d}-*-*/_SUCCESS")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before a batch (what a retried batch needs)."""
@@ -85,30 +101,40 @@ class Table:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of the batch that was just appended."""
-        return self._load([next(self._current(batch_id + 1)).folder])
+        return self._load([next(self.writes(batch_id + 1)).folder])
 
     def next_batch(self) -> int:
         """The number after that of the latest finished write; 0 if the table does not exist yet."""
-        return next((write.last + 1 for write in self._current()), 0)
+        return next((write.last + 1 for write in self.writes()), 0)
 
     def folders(self, before: int | None = None) -> list[str]:
         """The folders that make up the table, newest first. Any engine can read them."""
-        return [write.folder for write in self._current(before)]
+        return [write.folder for write in self.writes(before)]
+
+    def writes(self, before: int | None = None) -> Iterator[Write]:
+        """The finished writes that make up the table, newest first. Shelves are listed as they are reached."""
+        below = math.inf if before is None else before
+        for lowest, shelf in self._shelves():
+            for write in self._attempts(shelf) if lowest < below else []:
+                if write.last < below and has_match(self.spark, write.folder, "_SUCCESS"):
+                    below = write.first
+                    yield write
 
     def list_in_catalog(self, database: str, name: str) -> None:
         """Point a lasting view at the table as it is now. Its readers switch over in one step."""
-        parts = ",".join(folder.rpartition("/")[2] for folder in self.folders())
+        parts = ",".join("/".join(folder.split("/")[-2:]) for folder in self.folders())
         files = f"{glob_literal(self.path)}/{{{parts}}}"
         view = f"{_quoted(database)}.{_quoted(name)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {self._format}.{_quoted(files)}")
 
     def superseded(self) -> list[str]:
         """Replaced, merged and abandoned folders, for a retention policy to clear once readers are done."""
-        current = list(self._current())
-        settled = [write for write in self._attempts() if current and write.last < current[0].last]
+        current = list(self.writes())
+        attempts = [write for _, shelf in self._shelves() for write in self._attempts(shelf)]
+        settled = [write for write in attempts if current and write.last < current[0].last]
         return sorted(write.folder for write in settled if write not in current)
 
-    def _merge_recent(self, writes: list[_Write]) -> None:
+    def _merge_recent(self, writes: list[Write]) -> None:
         """Older folders join in only while they span no more batches, so a row is seldom rewritten."""
         recent = writes[: len(writes) // 2 + 1]
         for older in writes[len(recent) :]:
@@ -117,23 +143,24 @@ class Table:
             recent.append(older)
         self._write(self._merge(self._load([write.folder for write in recent])), recent[-1].first, recent[0].last)
 
-    def _attempts(self) -> list[_Write]:
-        """Every write ever begun: the latest first, and among those the widest."""
+    def _shelf(self, batch_id: int) -> str:
+        return f"{self.path}/shelf-{batch_id - batch_id % self.shelf_size:08d}"
+
+    def _shelves(self) -> list[tuple[int, str]]:
+        """Each shelf's lowest batch number and its folder, the latest first."""
+        shelves = list_paths(self.spark, self.path, "shelf-*")
+        return sorted(((int(shelf.rpartition("-")[2]), shelf) for shelf in shelves), reverse=True)
+
+    def _attempts(self, shelf: str) -> list[Write]:
+        """Every write ever begun on a shelf: the latest first, and among those the widest."""
         writes = []
-        for folder in list_paths(self.spark, self.path, "batch-*"):
-            first, last, _attempt = folder.split("-")[-3:]
-            writes.append(_Write(int(first), int(last), folder))
+        for folder in list_paths(self.spark, shelf, "batch-*"):
+            first, last, tag, _attempt = folder.split("-")[-4:]
+            writes.append(Write(int(first), int(last), folder, tag))
         return sorted(writes, key=lambda write: (-write.last, write))
 
-    def _current(self, before: int | None = None) -> Iterator[_Write]:
-        below = math.inf if before is None else before
-        for write in self._attempts():
-            if write.last < below and has_match(self.spark, write.folder, "_SUCCESS"):
-                below = write.first
-                yield write
-
-    def _write(self, rows: DataFrame, first: int, last: int) -> str:
-        folder = f"{self.path}/batch-{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, first: int, last: int, tag: str = "") -> str:
+        folder = f"{self._shelf(last)}/batch-{first:08d}-{last:08d}-{tag}-{uuid.uuid4().hex[:12]}"
         options = {**self._options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.format(self._format).options(**options).save(folder)
         return folder

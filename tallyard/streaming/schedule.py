@@ -74,6 +74,12 @@ class Schedule:
         writer = self.writer(stream, checkpoint, usual_interval)
         return writer.outputMode(output_mode).foreachBatch(handle_cached).start()
 
+    def start_uncached(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, usual_interval: float = 10
+    ) -> StreamingQuery:
+        """The same for a stream without state that feeds one output. Its batches are not cached, and may be empty."""
+        return self.writer(stream, checkpoint, usual_interval).foreachBatch(handle).start()
+
     def run(self, *starts: Starter) -> None:
         """Start queries on this schedule, and return when the input or the time is used up."""
         self.run_stages(starts)
@@ -110,6 +116,11 @@ Starter = Callable[[Schedule], StreamingQuery]
 ONCE = Schedule()
 
 
+def checkpoint_of(root: str, job: str) -> str:
+    """Where a job keeps its position. Jobs that share an output folder must never share that."""
+    return f"{root}/checkpoints/{job}"
+
+
 def _watch(queries: Sequence[StreamingQuery], seconds: float) -> None:
     deadline = time.monotonic() + seconds
     while queries and time.monotonic() < deadline:

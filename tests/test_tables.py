@@ -1,7 +1,7 @@
 """Stored tables under retries, failures and long runs."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -77,6 +77,18 @@ def test_many_upserts_are_merged_without_changing_the_rows(spark, out):
     assert sorted(rows_of(table.read(before=13))) == before
 
 
+def test_shelves_of_superseded_folders_are_not_listed(spark, out):
+    table = Table(spark, out, "n int")
+    table.shelf_size = 2
+    for value in range(7):
+        table.replace(numbers(spark, value))
+    with patch.object(table, "_attempts", wraps=table._attempts) as listing:
+        table.append(numbers(spark, 7))
+        assert content(table.read()) == [6, 7]
+    assert {Path(call.args[0]).name for call in listing.call_args_list} == {"shelf-00000006"}
+    assert len(table.superseded()) == 6
+
+
 def test_an_incremental_table_only_gains_unseen_keys(spark, out):
     def load(*rows, **options):
         lines = spark.createDataFrame(rows, "key string, price int")
