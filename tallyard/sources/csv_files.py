@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.csv_fields import parse_field, split_record, unquote
-from tallyard.functions.rows import ddl
-from tallyard.operators.unions import union_all
-from tallyard.sources.storage import glob_literal, stash
-
-# The size in bytes above which a CSV file is shared out among several tasks.
-LARGE_FILE_SETTING = "spark.tallyard.largeCsvBytes"
-_LARGE_FILE_BYTES = 1024**3
-
-_SPLIT = ["file_path", "file_block_start"]
+from tallyard.sources.storage import glob_literal
 
 # Quotes are doubled, a backslash is plain text, fields may span lines and nothing is trimmed.
 # A header that does not name the declared columns, in order, is an error.
@@ -31,107 +27,98 @@ CSV_OPTIONS = {
     "timeZone": "UTC",
 }
 
+# The inside of a quoted field, and any one field. A quote that does not begin a field is plain text.
+_INSIDE = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE}"|(?!")[^,]*+)'
+
+_WHOLE_FILES = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(2**40))
+_RECORDS_PER_BATCH = 4096
+
 
 def read_csv_records(
-    spark: SparkSession, folder: str, columns: Mapping[str, str], line_end: str = "\n", fine_times: bool = False
+    spark: SparkSession,
+    folder: str,
+    columns: Mapping[str, str],
+    line_end: str = "\n",
+    fine_times: bool = False,
+    most_lines: int = 100_000,
 ) -> DataFrame:
     """The data records of a folder of CSV files, typed, with ``file_name`` and ``broken_text``.
 
-    ``broken_text`` is the text of a record with the wrong number of fields, and otherwise null.
-    Fields are read as text first, so that one which does not parse is merely null.
-    """
-    pattern = glob_literal(folder)
-    read = _read_in_splits if _has_large_file(spark, pattern) else _read_whole_files
-    return read(spark, pattern, list(columns), line_end).select(
-        *[parse_field(F.col(name), sql_type, fine_times).alias(name) for name, sql_type in columns.items()],
-        "file_name",
-        "broken_text",
-    )
-
-
-def _has_large_file(spark: SparkSession, pattern: str) -> bool:
-    """Only the listing is consulted; no file is opened."""
-    limit = int(spark.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
-    return not spark.read.format("binaryFile").load(pattern).where(F.col("length") > limit).isEmpty()
-
+    ``broken_text`` is the text of a record with the wrong number of fields or a badly quoted one,
+    and otherwise null. Fields are read as text first, so that one which does not parse is merely null.
 
-def _read_whole_files(spark: SparkSession, pattern: str, names: Sequence[str], line_end: str) -> DataFrame:
-    """Spark's own reader, which gives each file to one task because a field may span lines."""
-    options = {**CSV_OPTIONS, "lineSep": line_end, "columnNameOfCorruptRecord": "broken_text"}
-    reader = spark.read.schema(ddl(dict.fromkeys([*names, "broken_text"], "string"))).options(**options)
-    return reader.csv(pattern).select("*", "_metadata.file_name")
-
-
-def _read_in_splits(spark: SparkSession, pattern: str, names: Sequence[str], line_end: str) -> DataFrame:
-    """The same for files of any size, provided that quotes occur only in quoted fields."""
-    fields = F.col("fields")
+    A quoted field may span lines. If it is not properly closed within ``most_lines``, only the line
+    that opened it is broken, and reading goes on with the next. Spark's own reader would swallow the
+    following records instead. As there, each file streams through one task, whatever its size.
+    """
+    text, fields = F.col("text"), F.col("fields")
+    is_sound = text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z") & (F.size(fields) == len(columns))
     return (
-        _record_texts(spark, pattern, names, line_end)
-        .where(F.col("text") != "")
-        .withColumn("fields", F.explode(F.array(split_record("text"))))
+        _lines_in_file_order(spark, folder, line_end)
+        .mapInArrow(_line_joiner(line_end.encode(), most_lines), "file_path string, is_header boolean, text binary")
+        .withColumn("text", F.make_valid_utf8(text.cast("string")))
+        .where(F.when(F.col("is_header"), _header_error(text, list(columns)).isNotNull()).otherwise(True))
+        .withColumn("fields", F.explode(F.array(split_record(text))))
         .select(
-            *[unquote(F.get(fields, place)).alias(name) for place, name in enumerate(names)],
-            "file_name",
-            F.when(F.size(fields) != len(names), F.col("text")).alias("broken_text"),
+            *[
+                parse_field(unquote(F.get(fields, place)), sql_type, fine_times).alias(name)
+                for place, (name, sql_type) in enumerate(columns.items())
+            ],
+            F.substring_index("file_path", "/", -1).alias("file_name"),
+            F.when(~is_sound, text).alias("broken_text"),
         )
     )
 
 
-def _record_texts(spark: SparkSession, pattern: str, names: Sequence[str], line_end: str) -> DataFrame:
-    """Read files as lines, which Spark can split, and put the records that span lines together again.
-
-    Such a record runs from one line with an odd number of quotes to the next. So the number of odd
-    lines before a line tells whether it is part of one, and of which. A first pass counts them per
-    split. Only the splits that hold a header or part of such a record go through a shuffle.
-    """
-    text = F.col("text")
-    lines = (
-        spark.read.text(pattern, lineSep=line_end)
-        .select(F.col("value").alias("text"), *[f"_metadata.{name}" for name in (*_SPLIT, "file_name")])
-        .withColumn("odd", (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2)
-    )
-    tangled = stash(_tangled_splits(lines))
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    placed = (
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .join(tangled, _SPLIT)
-        .withColumns(
-            {
-                "is_header": (F.col("file_block_start") == 0) & (F.row_number().over(in_split) == 1),
-                "odd_before": F.col("odd_before") + F.sum("odd").over(in_split) - F.col("odd"),
-            }
-        )
-        .where(F.when(F.col("is_header"), _header_error(text, names).isNotNull()).otherwise(True))
-    )
-    spans_lines = F.expr("odd = 1 or odd_before % 2 = 1")
-    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", text)))
-    rejoined = (
-        placed.where(spans_lines)
-        .groupBy("file_path", "file_name", F.expr("odd_before div 2"))
-        .agg(F.array_join(pieces["text"], line_end).alias("text"))
-    )
-    parts = (lines.join(tangled, _SPLIT, "left_anti"), placed.where(~spans_lines), rejoined)
-    return union_all(part.select("file_name", "text") for part in parts)
-
-
-def _tangled_splits(lines: DataFrame) -> DataFrame:
-    """The splits in which not every line is a record, each with the file's odd lines before it.
-
-    A quote that is never closed fails the job, since it would make one record of the rest of the file.
-    """
-    whole_file, odd_lines = Window.partitionBy("file_path"), F.sum("odd_lines")
-    unclosed = F.assert_true(F.col("odd_in_file") % 2 == 0, F.concat(F.lit("a quote is never closed in "), "file_path"))
-    return (
-        lines.groupBy(*_SPLIT)
-        .agg(F.sum("odd").alias("odd_lines"))
-        .withColumn("odd_before", odd_lines.over(whole_file.orderBy("file_block_start")) - F.col("odd_lines"))
-        .withColumn("odd_in_file", odd_lines.over(whole_file))
-        .where(unclosed.isNull() & F.expr("file_block_start = 0 or odd_lines > 0 or odd_before % 2 = 1"))
-        .select(*_SPLIT, "odd_before")
-    )
+def _lines_in_file_order(spark: SparkSession, folder: str, line_end: str) -> DataFrame:
+    """A session of its own keeps the scan from splitting files. Should one be split after all, the job fails."""
+    unsplit = spark.newSession()
+    for key, value in _WHOLE_FILES.items():
+        unsplit.conf.set(key, value)
+    is_whole = F.col("_metadata.file_block_start") == 0
+    path = F.when(is_whole, F.col("_metadata.file_path")).otherwise(F.raise_error("a CSV file must not be split"))
+    lines = unsplit.read.text(glob_literal(folder), lineSep=line_end)
+    return lines.select(path.alias("file_path"), F.col("value").cast("binary"))
+
+
+def _line_joiner(line_end: bytes, most_lines: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The per-task step, as a closure so that executors need not have this package installed."""
+    opens = re.compile(rf'(?:{_FIELD},)*+"{_INSIDE}'.encode()).fullmatch
+    stays_open = re.compile(rf'{_INSIDE}(?:",(?:{_FIELD},)*+"{_INSIDE})?'.encode()).fullmatch
+    closes = re.compile(rf'{_INSIDE}"(?:,{_FIELD})*+'.encode()).fullmatch
+
+    def records(lines: Iterator[bytes]) -> Iterator[bytes]:
+        ahead: deque[bytes] = deque()
+
+        def take() -> bytes | None:
+            return ahead.popleft() if ahead else next(lines, None)
+
+        for line in iter(take, None):
+            parts = [line]
+            if b'"' in line and opens(line):
+                for following in iter(take, None):
+                    parts.append(following)
+                    if len(parts) >= most_lines or not stays_open(following):
+                        break
+                if not closes(parts[-1]):
+                    ahead.extendleft(reversed(parts[1:]))
+                    parts = [line]
+            yield line_end.join(parts)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, lines in groupby(rows, key=lambda row: row[0]):
+            texts, is_header = filter(None, records(line for _, line in lines)), True
+            while chunk := list(islice(texts, 1 if is_header else _RECORDS_PER_BATCH)):
+                about = {"file_path": pa.repeat(path, len(chunk)), "is_header": pa.repeat(is_header, len(chunk))}
+                yield pa.record_batch({**about, "text": pa.array(chunk, pa.binary())})
+                is_header = False
+
+    return join
 
 
 def _header_error(header: Column, names: Sequence[str]) -> Column:
     """Fails the job unless a header names the columns in order, and is null otherwise."""
-    conforms = F.lower(F.replace(header, F.lit('"'))) == ",".join(names).lower()
+    conforms = F.lower(F.translate(header, '"\ufeff', "")) == ",".join(names).lower()
     return F.assert_true(conforms, F.concat(F.lit("CSV header does not conform to the schema: "), "file_path"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.documents import Json
@@ -12,8 +12,11 @@ from tallyard.operators.parsing import with_json
 from tallyard.operators.unions import union_all
 from tallyard.sources.files import stream_files
 
-# A variant holds at most 128 MiB, and can be several times larger than its JSON text.
-_MAY_OUTGROW_VARIANT = 16 * 1024**2
+# Line files in a folder of this name are read whole, like ``.json`` files.
+ARRAY_FOLDER = "layout=array"
+
+_WRAPPED = "documents array<variant>, end_of_file int, fault string"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,23 +24,21 @@ def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     Files ending in ``.txt``, ``.jsonl`` or ``.ndjson`` hold one document per line and are split
     across tasks, so they can be of any size. A ``.json`` file is read whole, since it may hold one
-    array over many lines; if it is not one JSON value, it is taken line by line too. Whatever is
-    no JSON object is passed over, so a bad line or file never stops a load.
+    array over many lines; unless it is exactly one JSON value, it is taken line by line too. That
+    rule is the same at every size. Whatever is no JSON object is passed over, so a bad line or file
+    never stops a load.
 
     Where a stream writes the folder, line files count once that stream has committed them, and
     files from elsewhere must end in ``.json``.
     """
     stream_text = partial(stream_files, spark, folder, "text", "value string")
-    lines = stream_text(pathGlobFilter="*.{txt,jsonl,ndjson}")
-    files = stream_text(unlogged=True, pathGlobFilter="*.json", wholetext="true")
-    whole, text = F.col("whole"), F.col("value")
-    is_large_array = (F.octet_length(text) > _MAY_OUTGROW_VARIANT) & text.rlike(r"\A\s*+\[")
-    documents = F.when(whole.isNotNull(), F.coalesce(Json(whole).elements(), F.array(whole))).when(
-        is_large_array, F.from_json(text, "array<variant>", {"allowSingleQuotes": "false"})
-    )
+    holds_array = F.col("_metadata.file_path").contains(f"/{ARRAY_FOLDER}/")
+    lines = stream_text(pathGlobFilter="*.{txt,jsonl,ndjson}").where(~holds_array)
+    files = stream_text(unlogged=True, pathGlobFilter="*.{json,txt,jsonl,ndjson}", wholetext="true")
+    text = F.col("value")
     pieces = (
-        with_json(files, "value", "whole")
-        .withColumn("parsed", documents)
+        files.where(holds_array | F.col("_metadata.file_name").endswith(".json"))
+        .withColumn("parsed", F.explode(F.array(_only_value(text))))
         .select("parsed", F.when(F.isnull("parsed"), F.split(text, "\n")).alias("value"))
         .withColumn("parsed", F.explode_outer("parsed"))
         .withColumn("value", F.explode_outer("value"))
@@ -47,3 +48,20 @@ def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.coalesce("parsed", "line").alias("raw_data"))
         .where(Json("raw_data").is_object())
     )
+
+
+def _only_value(text: Column) -> Column:
+    """The elements of a text that is one array, or its one other value; null if anything follows.
+
+    Each element is a variant of its own, as an array can outgrow one. Spark's parser ignores what
+    follows a value, so the text is wrapped in an object whose last member proves that nothing does.
+    """
+    is_array = text.rlike(r"\A\s*+\[")
+    listed = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.from_json(F.concat(F.lit('{"documents":'), listed, F.lit(',"end_of_file":0}')), _WRAPPED, _STRICT)
+
+    def if_complete(parsed: Column) -> Column:
+        complete = parsed["fault"].isNull() & parsed["end_of_file"].isNotNull()
+        return F.when(complete & (is_array | (F.size(parsed["documents"]) == 1)), parsed["documents"])
+
+    return F.transform(F.array(wrapped), if_complete)[0]
