@@ -13,15 +13,10 @@ def _column(value: Column | str) -> Column:
 
 
 def money(amount: Column | str) -> Column:
-    """An amount as a decimal with two places, which adds up without drift; null if it is absurdly large."""
+    """An amount as a decimal with two places, which adds up without drift; null from 10²⁶ on."""
     return _column(amount).try_cast(MONEY)
 
 
-def cents(amount: Column | str) -> Column:
-    """A floating-point amount as a whole number of cents; null if it is absurdly large."""
-    return F.rint(_column(amount) * 100).try_cast("bigint")
-
-
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Sum of a value, optionally over some rows only; 0 if there is nothing to add."""
     summand = _column(value) if where is None else F.when(where, _column(value))

@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.times import DAY, MICROS
+from tallyard.functions.times import DAY, MICROS, time_slice
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[datetime.date]:
@@ -15,6 +15,26 @@ def distinct_dates(rows: DataFrame, column: str) -> list[datetime.date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def rows_per_date(rows: DataFrame, date: Column | str) -> dict[datetime.date, int]:
+    """How many rows each date has, oldest first."""
+    return dict(sorted(rows.groupBy(date).count().collect()))
+
+
+def start_of_last_windows(rows: DataFrame, time: str, seconds: int, count: int) -> Column:
+    """The midnight from which the UTC days span ``count`` windows, as a constant that a scan can use.
+
+    A day spans the windows from its first row to its last. Only the time column is read.
+    """
+    window = time_slice(time, seconds)
+    days = rows.where(F.col(time).isNotNull()).groupBy(time_slice(time, DAY)).agg(F.max(window) - F.min(window) + 1)
+    first_day = 0
+    for first_day, windows in sorted(days.collect(), reverse=True):
+        count -= windows
+        if count <= 0:
+            break
+    return F.timestamp_seconds(F.lit(first_day * DAY))
+
+
 def cut_before_end(rows: DataFrame, time: str, days: int, whole_days: bool = False) -> Column:
     """The instant ``days`` before the latest time of the rows, as a constant.
 

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import total
 from tallyard.functions.rows import one_row_each
-from tallyard.functions.times import utc_date, window_start
-from tallyard.operators.joins import lookup
+from tallyard.functions.times import utc_date
 from tallyard.operators.ranking import top_rows
-from tallyard.sources.storage import stash
 
 
 def count_items(
@@ -44,6 +42,13 @@ def count_items(
     )
 
 
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """Add up the results of ``count_items`` over several batches, as if those had been one."""
+    keys = ["window_start", "section", "item"]
+    figures = [(F.min if name == "first_seen" else F.sum)(name).alias(name) for name in counts.drop(*keys).columns]
+    return counts.groupBy(*keys).agg(*figures)
+
+
 def rank_items(counts: DataFrame, score: Column | str = "events", keep: Mapping[str, int] | None = None) -> DataFrame:
     """Number each section's items in ``ranking``: highest score, then first seen, then name.
 
@@ -86,24 +91,3 @@ def fill_idle_windows(summary: DataFrame, seconds: int, idle_values: Mapping[str
         .withColumn("_second", F.explode(covered))
         .select(F.timestamp_seconds("_second").alias("window_start"), *values)
     )
-
-
-def in_short_windows(rows: DataFrame, time: str, seconds: int, counted: DataFrame) -> DataFrame:
-    """All rows of the windows that hold more rows than the ``events`` that ``counted`` has for them.
-
-    Finding those windows reads only the time column. Their span then reaches the scan as a
-    constant, so the files of other times are not read through.
-    """
-    start = window_start(time, seconds)
-    short = stash(
-        counted.select("window_start", F.negative("events").alias("surplus"))
-        .union(rows.select(start, F.lit(1)))
-        .groupBy(F.col("window_start").alias("_window"))
-        .agg(F.sum("surplus").alias("surplus"))
-        .where("surplus > 0")
-    )
-    first, last = short.agg(F.unix_seconds(F.min("_window")), F.unix_seconds(F.max("_window"))).first()
-    if first is None:
-        return rows.limit(0)
-    in_span = F.col(time).between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last + seconds)))
-    return lookup(rows.where(in_span).withColumn("_window", start), short, ["_window"], "semi").drop("_window")

@@ -13,7 +13,7 @@ from tallyard.operators.ranking import newest
 from tallyard.shop.events import has_status
 from tallyard.sources.log import Topic
 from tallyard.streaming.memory import remember
-from tallyard.streaming.replays import first_sightings
+from tallyard.streaming.replays import start_first_sightings
 from tallyard.streaming.schedule import Schedule
 
 _FINDING_SCHEMA = "event_id string, user_id string, event_time timestamp, failures bigint, run_start timestamp"
@@ -61,9 +61,8 @@ class CardTestingDetector:
     def start(self, payments: DataFrame, schedule: Schedule, forget_after: str | None = None) -> StreamingQuery:
         """Start watching a stream of payment events, which may repeat and come in any order."""
         failed = payments.where(has_status("failed") & all_filled("user_id", "event_time"))
-        failures = first_sightings(failed.select("event_id", "user_id", "event_time"), forget_after)
-        checkpoint = f"{self.folder}/checkpoint"
-        return schedule.start(failures, self._detect, checkpoint, usual_interval=0, output_mode="update")
+        failures = failed.select("event_id", "user_id", "event_time")
+        return start_first_sightings(failures, self._detect, self.folder, "card_testing", schedule, forget_after, 0)
 
     def read(self) -> DataFrame:
         """The latest finding for each failure. Runs only grow, so that is the longest."""

@@ -1,13 +1,13 @@
 """The three live jobs: analytics, fraud and inventory.
 
-Each job is two streaming queries. One counts records in windows of their arrival time and reports
-every window. The other holds no state, and passes on dead letters and alerts at once.
+Each job is one stream without state. It parses a micro-batch once, publishes its dead letters and
+alerts, and restates the reports of the windows in which its records arrived.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.numbers import total
-from tallyard.functions.times import window_start
-from tallyard.operators.parsing import where_parsed
-from tallyard.operators.windows import in_short_windows
+from tallyard.operators.joins import lookup
 from tallyard.session import run_together
 from tallyard.shop import reports
 from tallyard.shop.events import EVENT_COLUMNS, WINDOW_SECONDS
@@ -34,40 +32,47 @@ from tallyard.shop.intake import (
     dead_letters,
     decode_for,
 )
-from tallyard.sources.log import Log, Start, Topic
-from tallyard.sources.tables import evenly_sized
-from tallyard.streaming.schedule import ONCE, Schedule
+from tallyard.sources.log import LOG_SCHEMA, STREAM, Log, Topic
+from tallyard.sources.tables import Table, evenly_sized
+from tallyard.streaming.schedule import ONCE, Schedule, checkpoint_of
 from tallyard.streaming.windows import WindowReports
 
+# Records reach a job from its stream, or as mended dead letters.
+REPLAY = "replay"
+LETTER_SOURCE = ("source_topic", "source_partition", "source_offset")
+
+_Output = Callable[[DataFrame, int, str], None]
+
 
 @dataclass(frozen=True)
 class ConsumerSettings:
     """Settings shared by the live jobs.
 
     Windows follow arrival time, so a late event counts in the window in which it arrived.
-    ``lateness`` only has to cover how far the reading of one partition may trail the others;
-    a window that still misses records is counted again when the job stops.
     ``from_beginning`` makes every job take the whole log, even one that usually joins at its end.
     """
 
     window_seconds: int = WINDOW_SECONDS
-    lateness: str = "1 minute"
     limits: FraudLimits = USUAL_LIMITS
     from_beginning: bool = True
 
 
 class Consumer(ABC):
-    """One live job, with its outputs and its own positions in the log under ``root/JOB``."""
+    """One live job, with its outputs under ``root/NAME`` and its own position in the log."""
 
+    name: str
     intake: Intake
     report_schema: str
+    usual_interval: float | None = None
 
     def __init__(self, spark: SparkSession, root: str, settings: ConsumerSettings = ConsumerSettings()):
         self.spark = spark
         self.settings = settings
-        self.folder = f"{root}/{self.intake.job}"
-        self.reports = WindowReports(spark, f"{self.folder}/reports", self.report_schema, self.report)
+        self.folder = f"{root}/{self.name}"
+        self.reports = WindowReports(spark, self.folder, self.report_schema, self.report, [STREAM, REPLAY])
         self.dead_letter_topic = Topic(spark, self.folder, "dead_letters")
+        self.recovered = Table(spark, f"{self.folder}/recovered", LOG_SCHEMA)
+        self._checkpoint = checkpoint_of(root, self.name)
 
     @abstractmethod
     def count(self, events: DataFrame) -> DataFrame:
@@ -81,64 +86,51 @@ class Consumer(ABC):
     def is_record_total(self) -> Column:
         """Selects the report rows that between them count each accepted record once."""
 
-    def start_reports(self, log: Log, schedule: Schedule) -> StreamingQuery:
-        """Start the query that reports windows."""
-        events = self.intake.accepted(self._records(log)).withWatermark("arrived_at", self.settings.lateness)
-        return self.reports.start(self.count(events), schedule, self.settings.window_seconds)
+    def start(self, log: Log, schedule: Schedule) -> StreamingQuery:
+        """Start the job. Unless it is urgent, it takes a micro-batch once per window."""
+        first = "earliest" if self.settings.from_beginning else self.intake.start
+        decoded = self.decode(log.stream(self.intake.topics, first, f"{self.folder}/first_position"))
+        interval = self.settings.window_seconds if self.usual_interval is None else self.usual_interval
+        return schedule.start(decoded, self.process, self._checkpoint, interval)
 
-    def start_notices(self, log: Log, schedule: Schedule) -> StreamingQuery:
-        """Start the query that passes on the records that need attention."""
-        noteworthy = where_parsed(decode_for(self._records(log), [self.intake]), self._needs_attention())
-        checkpoint = f"{self.folder}/notices_checkpoint"
-        return schedule.start(evenly_sized(noteworthy), self._publish, checkpoint, usual_interval=0)
+    def decode(self, records: DataFrame) -> DataFrame:
+        """Log records with the job's fields and whether it has ``refused`` them. Only those keep their value."""
+        judged = decode_for(records, [self.intake]).withColumn("refused", self.intake.error().isNotNull())
+        return judged.drop("msg_key").withColumn("msg_value", F.when(F.col("refused"), F.col("msg_value")))
 
-    def recount(self, records: DataFrame) -> DataFrame:
-        """The job's reports over stored log records, in one batch and in whatever order they landed."""
-        return self.report(self.count(self.intake.accepted(records)))
-
-    def wrap_up(self, log: Log) -> None:
-        """After a stop, report the open windows and restate those that closed too early."""
-        self.reports.report_open_windows()
-        self.reports.settle(partial(self._recount_short_windows, log))
+    def process(self, decoded: DataFrame, batch_id: int, origin: str = STREAM) -> None:
+        """Write everything that follows from a batch of decoded records. Repeating it changes nothing."""
+        run_together(self.spark, *[partial(output, decoded, batch_id, origin) for output in self._outputs()])
 
     def dead_letters(self) -> DataFrame:
-        """The dead letters written so far."""
-        return self.dead_letter_topic.values(DEAD_LETTER_SCHEMA)
+        """The dead letters written so far, without those whose records have been recovered since."""
+        recovered = self.recovered.read().select("topic", "partition_no", "msg_offset").toDF(*LETTER_SOURCE)
+        return lookup(self.dead_letter_topic.values(DEAD_LETTER_SCHEMA), recovered, LETTER_SOURCE, "left_anti")
 
     def health(self) -> DataFrame:
-        """One row with the records reported and the dead letters written; healthy means none."""
+        """One row with the records reported and the dead letters that remain; healthy means none."""
         reported = self.reports.read().where(self.is_record_total()).select("events", F.lit(0).alias("errors"))
         return (
-            reported.union(self.dead_letter_topic.table.read().select(F.lit(0), F.lit(1)))
+            reported.union(self.dead_letters().select(F.lit(0), F.lit(1)))
             .agg(total("events").alias("processed"), total("errors").alias("errors"))
             .select(F.lit(self.intake.job).alias("job"), "*", (F.col("errors") == 0).alias("healthy"))
         )
 
-    def _records(self, log: Log) -> DataFrame:
-        return log.stream(*self._subscription())
-
-    def _subscription(self) -> tuple[list[str], Start, str]:
-        start = "earliest" if self.settings.from_beginning else self.intake.start
-        return self.intake.topics, start, f"{self.folder}/first_position"
+    def _outputs(self) -> list[_Output]:
+        return [self._report_windows, self._publish_dead_letters]
 
-    def _recount_short_windows(self, log: Log, watermark: Column) -> DataFrame:
-        """Every record is either reported or a dead letter, so counting finds the gaps without any parsing."""
-        seconds = self.settings.window_seconds
-        closed = log.read(*self._subscription()).where(F.col("arrived_at") < window_start(watermark, seconds))
-        reported = self.reports.read().where(self.is_record_total()).select("window_start", "events")
-        refused = self.dead_letter_topic.table.read().select(window_start("arrived_at", seconds), F.lit(1))
-        return self.recount(in_short_windows(closed, "arrived_at", seconds, reported.union(refused)))
+    def _report_windows(self, decoded: DataFrame, batch_id: int, origin: str) -> None:
+        self.reports.add(self.count(decoded.where(~F.col("refused"))), batch_id, origin)
 
-    def _needs_attention(self) -> Column:
-        return self.intake.error().isNotNull()
-
-    def _publish(self, decoded: DataFrame, batch_id: int) -> None:
-        self.dead_letter_topic.publish(dead_letters(decoded, [self.intake]), "source_topic", "failed_at", batch_id)
+    def _publish_dead_letters(self, decoded: DataFrame, batch_id: int, origin: str) -> None:
+        letters = dead_letters(evenly_sized(decoded.where("refused")), [self.intake])
+        self.dead_letter_topic.publish(letters, "source_topic", "failed_at", batch_id, origin)
 
 
 class AnalyticsConsumer(Consumer):
     """Reports traffic, the leading products, categories and countries, order statuses and revenue."""
 
+    name = "analytics"
     intake = ANALYTICS
     report_schema = reports.ANALYTICS_REPORT_SCHEMA
 
@@ -155,6 +147,7 @@ class AnalyticsConsumer(Consumer):
 class InventoryConsumer(Consumer):
     """Reports stock movement, fulfillment, the leading products and warehouse activity."""
 
+    name = "inventory"
     intake = INVENTORY
     report_schema = reports.INVENTORY_REPORT_SCHEMA
 
@@ -171,8 +164,10 @@ class InventoryConsumer(Consumer):
 class FraudConsumer(Consumer):
     """Publishes an alert for each suspect payment, keyed by user, and reports payment activity."""
 
+    name = "fraud"
     intake = FRAUD
     report_schema = reports.FRAUD_REPORT_SCHEMA
+    usual_interval = 0
 
     @property
     def alert_topic(self) -> Topic:
@@ -192,26 +187,34 @@ class FraudConsumer(Consumer):
     def is_record_total(self) -> Column:
         return (F.col("section") == "total") & F.col("item").isin("payments", "order_events")
 
-    def _needs_attention(self) -> Column:
-        return super()._needs_attention() | self.settings.limits.raises_alert()
+    def _outputs(self) -> list[_Output]:
+        return [self._publish_alerts, *super()._outputs()]
 
-    def _publish(self, decoded: DataFrame, batch_id: int) -> None:
-        alerts = fraud_alerts_on_arrival(decoded, self.settings.limits)
-        self.alert_topic.publish(alerts, "user_id", "raised_at", batch_id)
-        super()._publish(decoded, batch_id)
+    def _publish_alerts(self, decoded: DataFrame, batch_id: int, origin: str) -> None:
+        alerts = evenly_sized(fraud_alerts_on_arrival(decoded, self.settings.limits))
+        self.alert_topic.publish(alerts, "user_id", "raised_at", batch_id, origin)
 
 
 class PaymentWatcher(FraudConsumer):
-    """The fraud job on the payments topic alone, for when only its alerts are wanted."""
+    """The fraud job on the payments topic alone and without reports, for when only its alerts are wanted."""
 
+    name = "fraud_payments"
     intake = FRAUD_ALERTS
 
+    def _outputs(self) -> list[_Output]:
+        return [self._publish_alerts, self._publish_dead_letters]
+
+
+def all_consumers(
+    spark: SparkSession, root: str, settings: ConsumerSettings = ConsumerSettings()
+) -> tuple[AnalyticsConsumer, FraudConsumer, InventoryConsumer]:
+    """The three jobs under one root folder."""
+    return tuple(job(spark, root, settings) for job in (AnalyticsConsumer, FraudConsumer, InventoryConsumer))
+
 
 def run_consumers(log: Log, consumers: Sequence[Consumer], schedule: Schedule = ONCE) -> None:
-    """Run jobs side by side, and complete their reports when they stop."""
-    starts = [start for consumer in consumers for start in (consumer.start_reports, consumer.start_notices)]
-    schedule.run(*[partial(start, log) for start in starts])
-    run_together(consumers[0].spark, *[partial(consumer.wrap_up, log) for consumer in consumers])
+    """Run jobs side by side."""
+    schedule.run(*[partial(consumer.start, log) for consumer in consumers])
 
 
 def start_quarantine(log: Log, topic: Topic, checkpoint: str, schedule: Schedule) -> StreamingQuery:

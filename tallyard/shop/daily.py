@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.numbers import MONEY, money_total, total
 from tallyard.functions.rows import ddl
-from tallyard.functions.times import utc_date
+from tallyard.functions.times import HOUR, utc_date
 from tallyard.operators.calendar import distinct_dates
 from tallyard.operators.parsing import where_parsed
 from tallyard.shop.events import is_topic, readable_events
 from tallyard.shop.summaries import units
-from tallyard.sources.storage import stash
-from tallyard.sources.tables import KeyedTable
+from tallyard.sources.log import Log
+from tallyard.sources.tables import KeyedTable, Table
+from tallyard.streaming.schedule import Schedule, checkpoint_of
 
 _FIGURES = {
     "behaviors": "bigint",
@@ -49,23 +51,23 @@ class DailySummary:
     """The stored summary. The arrivals of one UTC day are one load.
 
     Beside its totals, a row keeps what each load gave it. A load that is applied again replaces
-    its own part, so repeating it changes nothing, and a day loaded too early can be completed.
+    its own part, so repeating it changes nothing, and it can be completed at any later time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, _SCHEMA, ["event_date"])
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root
+        self.table = KeyedTable(spark, f"{root}/daily_summary", _SCHEMA, ["event_date"])
+        self._parts = Table(spark, f"{root}/daily_loads", f"event_date date, load_date date, {ddl(_FIGURES)}")
 
-    def catch_up(self, records: DataFrame, look_back_days: int = 1) -> None:
-        """Apply the loads in order, from shortly before the last one applied. Only those days are read, once.
+    def start(self, log: Log, schedule: Schedule) -> StreamingQuery:
+        """Start taking each of the log's files once, however late it lands, and applying the loads it adds to."""
+        records = log.stream(["behavior", "orders"])
+        return schedule.start_uncached(records, self._take, checkpoint_of(self.root, "daily_summary"), HOUR)
 
-        Looking back picks up the files of a day that landed after the next day's had been loaded.
-        """
-        if applied := distinct_dates(self.table.read(), "last_load"):
-            first_day = applied[-1] - datetime.timedelta(days=look_back_days)
-            midnight = datetime.datetime.combine(first_day, datetime.time(), datetime.UTC)
-            records = records.where(F.col("arrived_at") >= midnight)
-        loads = stash(daily_loads(records))
-        for day in distinct_dates(loads, "load_date"):
+    def _take(self, records: DataFrame, batch_id: int) -> None:
+        self._parts.append(daily_loads(records), batch_id)
+        loads = self._parts.read().groupBy("event_date", "load_date").agg(*_sums())
+        for day in distinct_dates(self._parts.read_batch(batch_id), "load_date"):
             self.apply(loads.where(F.col("load_date") == day), day)
 
     def apply(self, load: DataFrame, day: datetime.date) -> None:
@@ -79,7 +81,7 @@ class DailySummary:
             other_loads.unionByName(load)
             .groupBy("event_date")
             .agg(
-                *[F.sum(name).cast(sql_type).alias(name) for name, sql_type in _FIGURES.items()],
+                *_sums(),
                 F.max("load_date").alias("last_load"),
                 F.sort_array(F.collect_list(F.struct("load_date", *_FIGURES))).alias("loads"),
             )
@@ -89,3 +91,7 @@ class DailySummary:
     def read(self) -> DataFrame:
         """The summary as it stands."""
         return self.table.read().drop("loads").withColumn("gross_revenue", F.col("gross_revenue").cast("double"))
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).cast(sql_type).alias(name) for name, sql_type in _FIGURES.items()]

@@ -16,6 +16,7 @@ from tallyard.session import run_together
 from tallyard.shop.fraud import ALERT_SCHEMA
 from tallyard.shop.summaries import NO_LEADER, STATUS_COUNTS
 from tallyard.sources.csv_files import CSV_OPTIONS
+from tallyard.sources.storage import concatenate, list_paths
 from tallyard.sources.tables import Table
 
 _STATUS_COLUMNS = "orders_placed bigint, orders_delivered bigint, orders_cancelled bigint"
@@ -40,8 +41,19 @@ def summary_csv(spark: SparkSession, folder: str, name: str) -> Table:
 
 
 def write_summaries(spark: SparkSession, folder: str, summaries: Mapping[str, DataFrame]) -> None:
-    """Overwrite the CSV copies. A reader sees the old copy until the new one is complete."""
-    run_together(spark, *[partial(summary_csv(spark, folder, name).replace, rows) for name, rows in summaries.items()])
+    """Replace the CSV copies, and overwrite ``folder/NAME.csv`` with each for programs that want one fixed file.
+
+    A reader of ``summary_csv`` sees the old copy until the new one is complete. The parts are written
+    in parallel, and only strung together for the fixed file.
+    """
+
+    def write(name: str, rows: DataFrame) -> None:
+        copy = summary_csv(spark, folder, name)
+        copy.replace(rows)
+        header = (",".join(rows.columns) + "\n").encode()
+        concatenate(spark, list_paths(spark, copy.folders()[0], "*.csv"), f"{folder}/{name}.csv", header)
+
+    run_together(spark, *[partial(write, name, rows) for name, rows in summaries.items()])
 
 
 def headline_figures(

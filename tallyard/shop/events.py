@@ -14,9 +14,10 @@ from tallyard.operators.parsing import with_fields
 from tallyard.operators.unions import union_all
 from tallyard.session import run_together
 from tallyard.sources.datasets import COLUMNS
-from tallyard.sources.log import Log, Topic
+from tallyard.sources.log import FileLog, Log, Topic
+from tallyard.sources.storage import make_folder
 from tallyard.sources.tables import Table
-from tallyard.streaming.schedule import Schedule
+from tallyard.streaming.schedule import Schedule, Starter, checkpoint_of
 
 WINDOW_SECONDS = 10
 
@@ -82,7 +83,7 @@ class EventTables:
     def start(self, log: Log, schedule: Schedule) -> StreamingQuery:
         """Start decoding the log into the tables, parsing each record once."""
         events = readable_events(log.stream(list(self.tables)))
-        return schedule.start(events, self._append, f"{self.root}/checkpoint")
+        return schedule.start(events, self._append, checkpoint_of(self.root, "decode"))
 
     def read(self) -> DataFrame:
         """All three tables as one, with null for the columns that a topic does not have."""
@@ -97,15 +98,34 @@ class EventTables:
         run_together(self.spark, *[partial(append, topic) for topic in self.tables])
 
 
-def publish_events(spark: SparkSession, events: Mapping[str, DataFrame], log_folder: str) -> DataFrame:
-    """Publish event tables to their topics in event-time order, and return the new records."""
+class EventTopics:
+    """The three event topics under ``root/log``. A record arrives at its event's time, or now if that has none."""
 
-    def publish(topic: str) -> DataFrame:
-        key, partitions = TOPIC_LAYOUT[topic]
-        rows = events[topic].toDF(*map(_wire_name, events[topic].columns))
-        return Topic(spark, log_folder, topic, partitions).publish_in_order(rows, key, ["timestamp", "event_id"])
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.topics = {name: Topic(spark, f"{root}/log", name, parts) for name, (_, parts) in TOPIC_LAYOUT.items()}
+
+    def starts(self, events: Mapping[str, DataFrame]) -> list[Starter]:
+        """The queries that publish a stream of events to each topic, every batch in event-time order."""
+        return [partial(self._start, name, rows) for name, rows in events.items()]
+
+    def log(self) -> FileLog:
+        """The topics as one log, which can be followed even before its first record."""
+        make_folder(self.spark, f"{self.root}/log")
+        return FileLog(self.spark, f"{self.root}/log")
+
+    def records(self) -> DataFrame:
+        """All records published so far."""
+        return union_all(topic.table.read() for topic in self.topics.values())
+
+    def _start(self, name: str, events: DataFrame, schedule: Schedule) -> StreamingQuery:
+        def publish(rows: DataFrame, batch_id: int) -> None:
+            key, arrival = TOPIC_LAYOUT[name][0], F.coalesce("timestamp", F.current_timestamp())
+            self.topics[name].publish_in_order(rows, key, arrival, ["timestamp", "event_id"], batch_id)
 
-    return union_all(run_together(spark, *[partial(publish, topic) for topic in events]))
+        on_the_wire = events.toDF(*map(_wire_name, events.columns))
+        return schedule.start_uncached(on_the_wire, publish, checkpoint_of(self.root, f"publish_{name}"), 0)
 
 
 def _wire_name(column: str) -> str:

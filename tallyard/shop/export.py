@@ -7,13 +7,15 @@ batches gets a row from each, and readers add them up. No record is ever too lat
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.functions.numbers import money_total, total
+from tallyard.functions.numbers import money, money_total, total
 from tallyard.operators.parsing import where_parsed, with_fields
 from tallyard.operators.windows import fill_idle_windows
 from tallyard.session import run_together
@@ -22,10 +24,12 @@ from tallyard.shop.fraud import CHECKED_FIELDS, USUAL_LIMITS, FraudLimits, fraud
 from tallyard.shop.summaries import order_totals, traffic_and_sales
 from tallyard.sources.log import Log
 from tallyard.sources.tables import Table, evenly_sized
-from tallyard.streaming.schedule import Schedule
+from tallyard.streaming.schedule import Schedule, checkpoint_of
 
 LOAD_SECONDS = 60
+FRAUD_SCHEMA = "TIMESTAMP timestamp, ALERT_ID string, RULE string, USER_ID string, AMOUNT double"
 
+_LOG = logging.getLogger(__name__)
 _FIELDS = {"orders": ("order_total", "quantity"), "payments": ("status", *CHECKED_FIELDS)}
 _ALERT_FIELDS = {
     "raised_at": "timestamp",
@@ -66,18 +70,24 @@ class Export:
             "TIMESTAMP timestamp, BEHAVIOR_EVENTS bigint, ORDER_EVENTS bigint, TOTAL_REVENUE double",
         )
         self.inventory = Table(spark, f"{root}/INVENTORY_SUMMARY", "TIMESTAMP timestamp, ORDERS bigint, UNITS bigint")
-        self.fraud = Table(
-            spark,
-            f"{root}/FRAUD_ALERTS",
-            "TIMESTAMP timestamp, ALERT_ID string, RULE string, USER_ID string, AMOUNT double",
-        )
+        self.fraud = Table(spark, f"{root}/FRAUD_ALERTS", FRAUD_SCHEMA)
 
-    def start(self, log: Log, schedule: Schedule, limits: FraudLimits = USUAL_LIMITS) -> StreamingQuery:
-        """Start filling all three tables from the raw log, applying the fraud job's rules to it."""
+    def start(
+        self,
+        log: Log,
+        schedule: Schedule,
+        limits: FraudLimits = USUAL_LIMITS,
+        topics: Sequence[str] = tuple(EVENT_COLUMNS),
+    ) -> StreamingQuery:
+        """Start filling the tables from the raw log, applying the fraud job's rules to its payments."""
 
         def load(events: DataFrame, batch_id: int) -> None:
             behavior, orders, payments = (events.where(is_topic(topic)) for topic in EVENT_COLUMNS)
-            present = {row.topic for row in events.select("topic").distinct().collect()}
+            is_absurd = F.col("order_total").isNotNull() & money("order_total").isNull()
+            absurd = dict(events.groupBy("topic").agg(F.count_if(is_absurd)).collect())
+            if count := absurd.get("orders"):
+                _LOG.warning("batch %d: %d order totals are too large to be money, and count as 0", batch_id, count)
+            present = absurd.keys()
             loads = {}
             if present & {"behavior", "orders"}:
                 loads[self.analytics] = analytics_rows(behavior, orders, "arrived_at", self.seconds)
@@ -87,19 +97,20 @@ class Export:
                 loads[self.fraud] = evenly_sized(fraud_rows(fraud_alerts_on_arrival(payments, limits)))
             run_together(self.spark, *[partial(table.append, rows, batch_id) for table, rows in loads.items()])
 
-        events = readable_events(log.stream(list(EVENT_COLUMNS)), _FIELDS)
+        events = readable_events(log.stream(topics), _FIELDS)
         relevant = where_parsed(events, ~is_topic("payments") | limits.raises_alert())
-        return schedule.start(relevant, load, f"{self.root}/export_checkpoint", LOAD_SECONDS)
+        return schedule.start(relevant, load, checkpoint_of(self.root, "export"), LOAD_SECONDS)
 
     def start_from_alerts(self, alert_log: Log, schedule: Schedule) -> StreamingQuery:
-        """Start filling only the fraud table, from published alerts. Use this or ``start``, not both."""
+        """Start filling only the fraud table, from published alerts. Then leave the payments out of ``start``."""
         wanted = {name: (name, sql_type) for name, sql_type in _ALERT_FIELDS.items()}
         alerts = (
             with_fields(alert_log.stream(["alerts"]), "msg_value", wanted)
             .where("readable")
             .withColumn("raised_at", F.coalesce("raised_at", "arrived_at"))
         )
-        return schedule.start(fraud_rows(alerts), self.fraud.append, f"{self.root}/export_checkpoint", LOAD_SECONDS)
+        checkpoint = checkpoint_of(self.root, "alert_export")
+        return schedule.start(fraud_rows(alerts), self.fraud.append, checkpoint, LOAD_SECONDS)
 
     def windows(self) -> DataFrame:
         """Both summary tables as one row per window, with zeros for a day's idle windows."""

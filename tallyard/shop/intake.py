@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.numbers import money
 from tallyard.functions.rows import first_label, one_row_each
 from tallyard.operators.parsing import where_parsed
 from tallyard.shop.events import decode_records, has_status, is_topic
@@ -30,9 +31,13 @@ class Need:
     statuses: Sequence[str] = ()
 
     def unmet(self) -> list[Column]:
-        """For each field, its name if a decoded record lacks it and otherwise null."""
+        """For each field, its name if a decoded record lacks it and otherwise null.
+
+        An order total that is too large to be money counts as lacking.
+        """
         applies = is_topic(self.topic) & has_status(*self.statuses) if self.statuses else is_topic(self.topic)
-        return [F.when(applies & F.col(name).isNull(), name) for name in self.fields]
+        values = {name: money(name) if name == "order_total" else F.col(name) for name in self.fields}
+        return [F.when(applies & value.isNull(), name) for name, value in values.items()]
 
 
 @dataclass(frozen=True)
@@ -72,7 +77,7 @@ INVENTORY = Intake("inventory", (Need("orders", STOCK_FIELDS),))
 # An alert about a payment from before the job existed is of no use, so fraud joins at the end.
 _PAYMENT_NEEDS = (Need("payments", ("status",)), Need("payments", CHECKED_FIELDS, CHECKED_STATUSES))
 FRAUD = Intake("fraud", (*_PAYMENT_NEEDS, Need("orders", ("status",))), start="latest")
-FRAUD_ALERTS = Intake("fraud_alerts", _PAYMENT_NEEDS, start="latest")
+FRAUD_ALERTS = Intake("fraud", _PAYMENT_NEEDS, start="latest")
 
 INTAKES = (ANALYTICS, FRAUD, INVENTORY)
 

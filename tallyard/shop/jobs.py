@@ -9,43 +9,51 @@ do so for good, unless ``forget_after`` names a span such as ``30 days``.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.unions import union_all
+from tallyard.plans.shop_flow import ShopFlow
 from tallyard.plans.shop_warehouse import build_shop_warehouse, shop_tests
 from tallyard.plans.warehouse import Warehouse
-from tallyard.shop import consumers, dashboard, events, failure_model, fraud, intake, queries, segments
+from tallyard.session import run_together
+from tallyard.shop import consumers, dashboard, events, failure_model, fraud, intake, queries, replay, segments
 from tallyard.shop.card_testing import CardTestingDetector
 from tallyard.shop.consumers import AnalyticsConsumer, ConsumerSettings, FraudConsumer, InventoryConsumer
 from tallyard.shop.daily import DailySummary
 from tallyard.shop.export import Export
 from tallyard.shop.marts import stg_fraud
 from tallyard.shop.matching import PaymentMatcher
+from tallyard.shop.monitor import Monitor
 from tallyard.shop.orders import OrderStates
 from tallyard.shop.recommendations import Recommender, split_browsing
+from tallyard.shop.unique_alerts import UniqueAlerts
 from tallyard.shop.visits import GAP_SECONDS, VisitTracker
-from tallyard.sources.datasets import read_table, stream_table
-from tallyard.sources.log import LOG_SCHEMA, Topic, open_log
+from tallyard.sources.datasets import read_table, stream_table, table_path
+from tallyard.sources.log import LOG_SCHEMA, FileLog, Topic, open_log
 from tallyard.sources.models import ModelStore
 from tallyard.sources.storage import scratch_folder
 from tallyard.sources.tables import Table
+from tallyard.streaming.relay import Relay
 from tallyard.streaming.replays import start_first_deliveries
-from tallyard.streaming.schedule import ONCE, Schedule
+from tallyard.streaming.schedule import ONCE, Schedule, checkpoint_of
 
 log = logging.getLogger(__name__)
 
 USUAL_SETTINGS = ConsumerSettings()
 
 
-def publish_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the three event tables as keyed JSON records, so that related events stay together."""
+def publish_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE
+) -> DataFrame:
+    """Publish each file of the three event tables once, as keyed JSON records that keep related events together."""
     out_dir = out_dir or scratch_folder(spark, "publish-events")
-    tables = {"behavior": "behavior_events", "orders": "order_events", "payments": "payment_events"}
-    topics = {topic: read_table(spark, data_dir, name) for topic, name in tables.items()}
-    records = events.publish_events(spark, topics, f"{out_dir}/log")
+    topics = events.EventTopics(spark, out_dir)
+    schedule.run(*topics.starts(_stream_events(spark, data_dir)))
+    records = topics.records()
     written = Table(spark, f"{out_dir}/records_written").replace(records.groupBy("topic", "partition_no").count())
     for row in sorted(written.collect()):
         log.info("published to %s, partition %d: %d records", *row)
@@ -78,7 +86,7 @@ def dedup_replays(
     out_dir = out_dir or scratch_folder(spark, "dedup-replays")
     output = Table(spark, f"{out_dir}/first_deliveries", LOG_SCHEMA)
     records = open_log(spark, data_dir, "shop_log", schedule, brokers).stream()
-    schedule.run(partial(start_first_deliveries, records, "event_id", output, f"{out_dir}/checkpoint"))
+    schedule.run(partial(start_first_deliveries, records, "event_id", output, checkpoint_of(out_dir, "dedup")))
     passed = events.decode_records(output.read(), events.of_every_topic("event_id"))
     return passed.select("topic", "partition_no", "msg_offset", "arrived_at", "event_id")
 
@@ -135,7 +143,7 @@ def fraud_alert_stream(
 ) -> DataFrame:
     """Test each payment against the amount rules as it arrives, and publish an alert without delay."""
     job = consumers.PaymentWatcher(spark, out_dir or scratch_folder(spark, "consumers"), settings)
-    schedule.run(partial(job.start_notices, open_log(spark, data_dir, "shop_log", schedule, brokers)))
+    schedule.run(partial(job.start, open_log(spark, data_dir, "shop_log", schedule, brokers)))
     return job.alerts()
 
 
@@ -148,12 +156,87 @@ def run_consumers(
     brokers: str | None = None,
 ) -> DataFrame:
     """Run the analytics, fraud and inventory jobs together, stop them cleanly and give their health."""
-    out_dir = out_dir or scratch_folder(spark, "consumers")
-    jobs = [job(spark, out_dir, settings) for job in (AnalyticsConsumer, FraudConsumer, InventoryConsumer)]
+    jobs = consumers.all_consumers(spark, out_dir or scratch_folder(spark, "consumers"), settings)
     consumers.run_consumers(open_log(spark, data_dir, "shop_log", schedule, brokers), jobs, schedule)
     return union_all(job.health() for job in jobs)
 
 
+def monitor_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    window_seconds: int = events.WINDOW_SECONDS,
+    brokers: str | None = None,
+) -> DataFrame:
+    """Run the three jobs, and report each one's throughput, errors and health in every window, idle ones too."""
+    out_dir = out_dir or scratch_folder(spark, "consumers")
+    source, monitor = open_log(spark, data_dir, "shop_log", schedule, brokers), Monitor(spark, out_dir, window_seconds)
+    jobs = consumers.all_consumers(spark, out_dir, ConsumerSettings(window_seconds))
+    schedule.run(*monitor.starts(source, schedule), *[partial(job.start, source) for job in jobs])
+    return monitor.windows.read()
+
+
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ConsumerSettings = USUAL_SETTINGS
+) -> DataFrame:
+    """Bring the three jobs up to date, send mended dead letters back through them, and restate their reports."""
+    jobs = consumers.all_consumers(spark, out_dir or scratch_folder(spark, "consumers"), settings)
+    consumers.run_consumers(open_log(spark, data_dir, "shop_log", ONCE), jobs)
+    run_together(spark, *[partial(replay.replay, job, read_table(spark, data_dir, "shop_mends")) for job in jobs])
+    return replay.recovery_report(jobs)
+
+
+def unique_alerts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    settings: ConsumerSettings = USUAL_SETTINGS,
+    brokers: str | None = None,
+) -> DataFrame:
+    """Raise fraud alerts, export only the first of each payment, and test the exported ids."""
+    out_dir = out_dir or scratch_folder(spark, "consumers")
+    watcher = consumers.PaymentWatcher(spark, out_dir, settings)
+    unique = UniqueAlerts(spark, f"{out_dir}/unique_alerts")
+    schedule.run_stages(
+        [partial(watcher.start, open_log(spark, data_dir, "shop_log", schedule, brokers))],
+        [partial(unique.start, watcher.alert_topic.as_log())],
+    )
+    Warehouse(spark, unique.root).test(unique.violations())
+    return unique.kept.read()
+
+
+def topic_relay(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    topics: Sequence[str] = (),
+    destination: str | None = None,
+    from_log_folder: bool = False,
+) -> DataFrame:
+    """Send stored topics on, unchanged, to the folder or the ``kafka://BROKERS`` that ``destination`` names.
+
+    With ``from_log_folder``, the data folder is itself a log, such as a job's ``alerts`` or ``dead_letters``.
+    Gives the records that a folder has received, or the number per partition that went to Kafka.
+    """
+    out_dir = out_dir or scratch_folder(spark, "relay")
+    source = FileLog(spark, data_dir if from_log_folder else table_path(data_dir, "shop_log"))
+    relay = Relay(spark, out_dir, destination or f"{out_dir}/relayed")
+    schedule.run(partial(relay.start, source, topics))
+    for row in sorted(relay.sent().collect()):
+        log.info("sent from %s, partition %d: %d records", *row)
+    return relay.receipts() if relay.mirror else relay.sent()
+
+
+def end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE) -> DataFrame:
+    """Run every stage from stored events to the mart and the dashboard files, and reconcile the stages by day."""
+    flow = ShopFlow(spark, out_dir or scratch_folder(spark, "shop-flow"))
+    flow.run(_stream_events(spark, data_dir), schedule)
+    return flow.reconciliation()
+
+
 def dead_letters(
     spark: SparkSession,
     data_dir: str,
@@ -165,7 +248,7 @@ def dead_letters(
     out_dir = out_dir or scratch_folder(spark, "dead-letters")
     topic = Topic(spark, out_dir, "dead_letters")
     source = open_log(spark, data_dir, "shop_log", schedule, brokers)
-    schedule.run(partial(consumers.start_quarantine, source, topic, f"{out_dir}/checkpoint"))
+    schedule.run(partial(consumers.start_quarantine, source, topic, checkpoint_of(out_dir, "dead_letters")))
     return topic.values(intake.DEAD_LETTER_SCHEMA)
 
 
@@ -187,10 +270,10 @@ def fraud_export(
 ) -> DataFrame:
     """Publish the alerts of stored payment events, and carry them from that topic into the warehouse."""
     out_dir = out_dir or scratch_folder(spark, "fraud-export")
-    topic, export = Topic(spark, out_dir, "alerts"), Export(spark, out_dir)
+    topic, export = Topic(spark, out_dir, "alerts"), Export(spark, f"{out_dir}/alert_export")
     alerts = fraud.fraud_alerts(stream_table(spark, data_dir, "payment_events"))
     schedule.run_stages(
-        [partial(topic.start, alerts, "user_id", "raised_at", f"{out_dir}/alerts_checkpoint")],
+        [partial(topic.start, alerts, "user_id", "raised_at", checkpoint_of(out_dir, "alerts"))],
         [partial(export.start_from_alerts, topic.as_log())],
     )
     staged = stg_fraud(export.fraud.read())
@@ -223,11 +306,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def daily_summary_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, look_back_days: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schedule: Schedule = ONCE,
+    brokers: str | None = None,
 ) -> DataFrame:
     """Load each day of arrivals into the daily summary, restating the days it has news of."""
-    summary = DailySummary(spark, f"{out_dir or scratch_folder(spark, 'daily-summary')}/daily_summary")
-    summary.catch_up(read_table(spark, data_dir, "shop_log", to_parse=True), look_back_days)
+    summary = DailySummary(spark, out_dir or scratch_folder(spark, "daily-summary"))
+    schedule.run(partial(summary.start, open_log(spark, data_dir, "shop_log", schedule, brokers)))
     return summary.read()
 
 
@@ -318,6 +405,11 @@ def user_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return segmented.select("user_id", "events", "segment")
 
 
+def _stream_events(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    tables = {"behavior": "behavior_events", "orders": "order_events", "payments": "payment_events"}
+    return {topic: stream_table(spark, data_dir, name) for topic, name in tables.items()}
+
+
 def _refresh_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None, database: str | None = None
 ) -> dict[str, DataFrame]:

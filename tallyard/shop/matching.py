@@ -13,7 +13,7 @@ from tallyard.operators.joins import lookup
 from tallyard.shop.events import has_status
 from tallyard.sources.tables import KeyedTable
 from tallyard.streaming.memory import remember
-from tallyard.streaming.replays import first_sightings
+from tallyard.streaming.replays import start_first_sightings
 from tallyard.streaming.schedule import Schedule
 
 _PAIR_SCHEMA = (
@@ -81,11 +81,11 @@ class PaymentMatcher:
         self, payments: DataFrame, orders: DataFrame, schedule: Schedule, forget_after: str | None = None
     ) -> StreamingQuery:
         """Start matching streams of payment and order events, which may repeat and come in any order."""
-        events = first_sightings(matchable_events(payments, orders), forget_after)
-        return schedule.start(events, self._match, f"{self.folder}/checkpoint", output_mode="update")
+        events = matchable_events(payments, orders)
+        return start_first_sightings(events, self._match, self.folder, "pairs", schedule, forget_after)
 
     def _match(self, events: DataFrame, batch_id: int) -> None:
-        fresh, earlier = remember(self.spark, f"{self.folder}/events", events, batch_id, "order_id", self.within)
+        fresh, earlier = remember(self.spark, f"{self.folder}/pair_events", events, batch_id, "order_id", self.within)
         of_new_payments = pair_payments(fresh, fresh.unionByName(earlier), self.within)
         of_old_payments = pair_payments(earlier, fresh, self.within, "inner")
         no_longer_alone = of_old_payments.withColumn("order_event_id", F.lit(None).cast("string"))

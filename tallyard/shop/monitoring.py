@@ -8,33 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.functions.numbers import total
 from tallyard.functions.times import HOUR, MICROS, MINUTE, micros_between, time_between, window_start
 from tallyard.shop.events import decode_records, of_every_topic
 from tallyard.sources.log import Log, Start
 from tallyard.sources.tables import Table
-from tallyard.streaming.schedule import Schedule
+from tallyard.streaming.schedule import Schedule, checkpoint_of
 
 
 def topic_stats(records: DataFrame) -> DataFrame:
     """Volume, share and rate of each partition, each topic and the whole log."""
-    partitions = records.groupBy("topic", "partition_no").agg(
-        F.count("*").alias("records"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
+    scope = F.lit(["partition", "topic", None, "all"])[F.grouping_id()]
+    rate = F.zeroifnull(F.try_divide(F.count("*"), time_between(F.min("arrived_at"), F.max("arrived_at"))))
+    levels = records.rollup("topic", "partition_no").agg(
+        scope.alias("scope"), F.count("*").alias("records"), rate.alias("rate")
     )
-    merged = [total("records").alias("records"), F.min("first").alias("first"), F.max("last").alias("last")]
-    whole = partitions.agg(*merged)
-    return (
-        partitions.withColumn("scope", F.lit("partition"))
-        .unionByName(partitions.groupBy("topic").agg(*merged).withColumn("scope", F.lit("topic")), True)
-        .unionByName(whole.withColumn("scope", F.lit("all")), True)
-        .select(
-            "scope",
-            "topic",
-            "partition_no",
-            "records",
-            F.try_divide(F.col("records") * 100, records.agg(F.count("*")).scalar()).alias("share_pct"),
-            F.zeroifnull(F.try_divide("records", time_between("first", "last"))).alias("records_per_second"),
-        )
+    # There is a row per partition of the log, so they are few enough to meet their grand total in one place.
+    gathered = levels.agg(F.max("records").alias("everything"), F.collect_list(F.struct("*")).alias("levels"))
+    return gathered.select("everything", F.inline_outer("levels")).select(
+        F.coalesce("scope", F.lit("all")).alias("scope"),
+        "topic",
+        "partition_no",
+        F.zeroifnull("records").alias("records"),
+        (F.col("records") * 100 / F.col("everything")).alias("share_pct"),
+        F.zeroifnull("rate").alias("records_per_second"),
     )
 
 
@@ -82,7 +78,8 @@ class ReadAudit:
             self._reads.append(stretches, batch_id)
 
         records = log.stream(self.topics, self.first, f"{self.folder}/first_position")
-        return schedule.start(records.select("topic", "partition_no", "msg_offset"), note, f"{self.folder}/checkpoint")
+        places = records.select("topic", "partition_no", "msg_offset")
+        return schedule.start_uncached(places, note, checkpoint_of(self.folder, "audit"))
 
     def read(self) -> DataFrame:
         """The number of records and the range of offsets read per run and partition."""

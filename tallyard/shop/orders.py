@@ -16,7 +16,7 @@ from tallyard.operators.timeline import Timeline
 from tallyard.shop.events import has_status
 from tallyard.sources.storage import stash
 from tallyard.sources.tables import KeyedTable
-from tallyard.streaming.replays import first_sightings
+from tallyard.streaming.replays import start_first_sightings
 from tallyard.streaming.schedule import Schedule
 
 # The statuses that may come directly before each status. An order starts with "placed".
@@ -120,8 +120,8 @@ class OrderStates:
     def start(self, orders: DataFrame, schedule: Schedule, forget_after: str | None = None) -> StreamingQuery:
         """Start upserting a stream of order events, which may repeat and come in any order."""
         usable = orders.where(all_filled("order_id", "event_time", "status"))
-        events = first_sightings(usable.select("event_id", "order_id", "event_time", *_STATE_FIELDS), forget_after)
-        return schedule.start(events, self._upsert, f"{self.folder}/checkpoint", output_mode="update")
+        events = usable.select("event_id", "order_id", "event_time", *_STATE_FIELDS)
+        return start_first_sightings(events, self._upsert, self.folder, "order_states", schedule, forget_after)
 
     def read(self) -> DataFrame:
         """Each order's latest event, with the time of its first and the number of its events."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.operators.calendar import start_of_last_windows
+from tallyard.operators.unions import union_all
 from tallyard.shop import (
     audience,
     dashboard,
@@ -106,7 +108,9 @@ def metric_series(spark: SparkSession, data_dir: str, window_seconds: int = WIND
 
 def latest_windows(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Show the newest windows of the staged analytics summary, to see that data is flowing."""
-    exported = export.analytics_rows(_behavior(spark, data_dir), _orders(spark, data_dir), "event_time")
+    tables = [_behavior(spark, data_dir), _orders(spark, data_dir)]
+    start = start_of_last_windows(union_all(tables), "event_time", WINDOW_SECONDS, count)
+    exported = export.analytics_rows(*[rows.where(rows["event_time"] >= start) for rows in tables], "event_time")
     return marts.latest_windows(marts.stg_analytics(exported), count)
 
 
@@ -120,12 +124,12 @@ def most_often_top(spark: SparkSession, data_dir: str, count: int = 10, with_idl
 
 def order_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the placed, delivered and cancelled order events, and give the share of each."""
-    return dashboard.order_status_share(summaries.order_totals(_orders(spark, data_dir)))
+    return dashboard.order_status_share(_orders(spark, data_dir).agg(*summaries.status_totals()))
 
 
 def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the units ordered, delivered and cancelled, to compare with the warehouses' own counts."""
-    return dashboard.inventory_reconciliation(summaries.order_totals(_orders(spark, data_dir)))
+    return dashboard.inventory_reconciliation(_orders(spark, data_dir).agg(*summaries.status_totals()))
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str, limits: fraud.FraudLimits = fraud.USUAL_LIMITS) -> DataFrame:

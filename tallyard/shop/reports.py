@@ -1,7 +1,7 @@
 """Per-window reports on traffic, payments and stock.
 
-Each live report has two halves. The ``*_counts`` half is a plain windowed aggregation that runs on
-a stream or a batch. The ``*_report`` half ranks and derives figures from finished counts.
+Each live report has two halves. The ``*_counts`` half is a plain windowed aggregation, whose
+results add up across batches. The ``*_report`` half ranks and derives figures from a window's totals.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.numbers import cents, rounded_ratio
+from tallyard.functions.numbers import money, rounded_ratio
 from tallyard.functions.rows import all_filled, one_row_each
 from tallyard.operators.windows import count_items, leading_item, rank_items
 from tallyard.shop.events import WINDOW_SECONDS, has_status, is_topic
@@ -58,12 +58,12 @@ def analytics_counts(events: DataFrame, time: str, seconds: int = WINDOW_SECONDS
         "status": F.when(is_topic("orders"), F.col("status")),
         **{topic: F.when(is_topic(topic), "all") for topic in ("behavior", "orders")},
     }
-    return count_items(events, time, seconds, sections, {"revenue_cents": cents("order_total")})
+    return count_items(events, time, seconds, sections, {"revenue": money("order_total")})
 
 
 def analytics_report(counts: DataFrame) -> DataFrame:
     """Traffic, the leading products, categories and countries, order statuses and revenue."""
-    revenue = F.when(F.col("section") == "orders", F.col("revenue_cents") / 100)
+    revenue = F.when(F.col("section") == "orders", F.col("revenue").cast("double"))
     return rank_items(counts, keep=BEHAVIOR_LEADERS).select(
         "window_start",
         "section",

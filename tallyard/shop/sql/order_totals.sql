@@ -8,6 +8,6 @@ SELECT window_start, count(*) AS order_events, sum(units)::BIGINT AS units,
        count(*) FILTER (status = 'cancelled') AS orders_cancelled,
        coalesce(sum(order_total::DECIMAL(28, 2)), 0)::DOUBLE AS total_revenue,
        round(round(total_revenue * 100) / order_events) / 100 AS avg_order_value,
-       if(units_ordered > 0, round(1000 * units_delivered / units_ordered) / 10, 0) AS fulfillment_rate
+       if(units_ordered > 0, round(1000 * units_delivered / units_ordered) / 10, NULL) AS fulfillment_rate
 FROM timed_orders
 GROUP BY window_start

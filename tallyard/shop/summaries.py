@@ -33,11 +33,19 @@ def units() -> Column:
     return F.coalesce("quantity", F.lit(1))
 
 
+def status_totals() -> list[Column]:
+    """Aggregates over order events: the units and the events that were placed, delivered and cancelled."""
+    return [
+        *[total(units(), has_status(status)).alias(name) for name, status in UNIT_STATUSES.items()],
+        *[F.count_if(has_status(status)).alias(name) for name, status in STATUS_COUNTS.items()],
+    ]
+
+
 def order_totals(orders: DataFrame, time: str = "event_time", seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Events, revenue and units of each window with an order event.
 
-    Revenue covers every status, cancellations and returns included. Callers select what they
-    need, and Spark then computes nothing else.
+    Revenue covers every status, cancellations and returns included. The fulfillment rate is null
+    unless something was ordered. Callers select what they need, and Spark then computes nothing else.
     """
     return (
         orders.where(all_filled(time))
@@ -46,14 +54,13 @@ def order_totals(orders: DataFrame, time: str = "event_time", seconds: int = WIN
             F.count("*").alias("order_events"),
             money_total("order_total").alias("revenue"),
             total(units()).alias("units"),
-            *[total(units(), has_status(status)).alias(name) for name, status in UNIT_STATUSES.items()],
-            *[F.count_if(has_status(status)).alias(name) for name, status in STATUS_COUNTS.items()],
+            *status_totals(),
         )
         .withColumns(
             {
                 "total_revenue": F.col("revenue").cast("double"),
                 "avg_order_value": rounded_ratio("revenue", "order_events", 2),
-                "fulfillment_rate": F.zeroifnull(fulfillment_rate()),
+                "fulfillment_rate": fulfillment_rate(),
             }
         )
         .drop("revenue")
@@ -115,6 +122,7 @@ def inventory_summary(
         order_totals(orders, seconds=seconds)
         .join(leaders, "window_start")
         .select("window_start", "order_events", *UNIT_STATUSES, "fulfillment_rate", *contests, *STATUS_COUNTS)
+        .fillna(0, "fulfillment_rate")
     )
     return fill_idle_windows(active, seconds, dict.fromkeys(contests, NO_LEADER))
 

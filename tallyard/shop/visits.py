@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.functions.rows import all_filled
 from tallyard.functions.times import MINUTE, shifted, time_between, time_slice
 from tallyard.sources.tables import KeyedTable
-from tallyard.streaming.replays import first_sightings
+from tallyard.streaming.replays import start_first_sightings
 from tallyard.streaming.schedule import Schedule
 
 GAP_SECONDS = 30 * MINUTE
@@ -54,8 +54,8 @@ class VisitTracker:
     def start(self, behavior: DataFrame, schedule: Schedule, forget_after: str | None = None) -> StreamingQuery:
         """Start tracking a stream of behavior events, which may repeat and come in any order."""
         usable = behavior.where(all_filled("user_id", "event_time"))
-        events = first_sightings(usable.select("event_id", "user_id", "event_time", "action"), forget_after)
-        return schedule.start(events, self._upsert, f"{self.folder}/checkpoint", output_mode="update")
+        events = usable.select("event_id", "user_id", "event_time", "action")
+        return start_first_sightings(events, self._upsert, self.folder, "visits", schedule, forget_after)
 
     def read(self) -> DataFrame:
         """All visits with their duration."""

@@ -58,6 +58,14 @@ COLUMNS: dict[str, dict[str, str]] = {
         "status": "string",
         "account_age_days": "int",
     },
+    "shop_mends": {
+        "mend_id": "bigint",
+        "mended_at": "timestamp",
+        "source_topic": "string",
+        "source_partition": "int",
+        "source_offset": "bigint",
+        "msg_value": "binary",
+    },
     "market_orders": {
         "order_id": "string",
         "customer_id": "string",

@@ -27,6 +27,11 @@ LOG_ORDER = ("arrived_at", "partition_no", "msg_offset")
 
 Start = Literal["earliest", "latest"]
 
+# The usual publisher of a topic: the stream job that owns it.
+STREAM = "stream"
+# Far more tasks than Spark can run in one stage.
+_MOST_TASKS = 2**24
+
 
 class Log(Protocol):
     """Anything whose topics can be read as log records."""
@@ -149,15 +154,12 @@ def to_kafka_rows(records: DataFrame) -> DataFrame:
     return chosen.toDF("topic", "partition", "key", "value")
 
 
-def start_kafka_relay(log: Log, brokers: str, checkpoint: str, schedule: Schedule) -> StreamingQuery:
-    """Start copying a log, such as a published topic, to the equally named topics on Kafka."""
-    writer = schedule.writer(to_kafka_rows(log.stream()), checkpoint, usual_interval=0)
-    return writer.format("kafka").option("kafka.bootstrap.servers", brokers).start()
-
-
 class Topic:
     """An output that holds rows as keyed JSON records, in a folder that ``FileLog`` can read.
 
+    Offsets rise from one publication to the next, with gaps. Several publishers may take turns;
+    each numbers its own batches, and a batch that it repeats is not published again.
+
     ``values`` gives every record exactly once. A stream that follows the folder may see some twice,
     as a Kafka consumer may, if the publisher died in the middle of committing them.
     """
@@ -168,12 +170,11 @@ class Topic:
         # Merging would show the records a second time to the streams that follow this folder.
         self.table = Table(spark, f"{root}/{name}", LOG_SCHEMA, merge=None)
 
-    def publish(self, rows: DataFrame, key: str, time: str, batch_id: int | None = None) -> None:
-        """Publish each row as a record stamped with its ``time`` column, once per batch number.
-
-        These records are ordered by that time alone and have no offsets.
-        """
-        self.table.append(self._records(rows, key, F.col(time), F.lit(None)), batch_id)
+    def publish(self, rows: DataFrame, key: str, time: str, batch_id: int, publisher: str = STREAM) -> None:
+        """Publish each row as a record stamped with its ``time`` column, without moving any row."""
+        row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        place = row_in_task * _MOST_TASKS + F.spark_partition_id()
+        self._append(self._records(rows, key, F.col(time), place), batch_id, publisher)
 
     def start(self, rows: DataFrame, key: str, time: str, checkpoint: str, schedule: Schedule) -> StreamingQuery:
         """Start publishing a stream of rows as soon as they come."""
@@ -181,18 +182,16 @@ class Topic:
         def publish(batch: DataFrame, batch_id: int) -> None:
             self.publish(evenly_sized(batch), key, time, batch_id)
 
-        return schedule.start(rows, publish, checkpoint, usual_interval=0)
+        return schedule.start_uncached(rows, publish, checkpoint, usual_interval=0)
 
-    def publish_in_order(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-        """Publish rows with offsets that rise in the given order, and return the new records.
+    def publish_in_order(self, rows: DataFrame, key: str, time: Column, order: Sequence[str], batch_id: int) -> None:
+        """Publish rows with offsets that rise in the given order.
 
         A range sort spreads a hot key over many tasks, where one task per partition would not.
-        The input split breaks ties, so even identical rows spread. Offsets have gaps.
+        The input split breaks ties, so even identical rows spread.
         """
         ordered = rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split")
-        offset = F.monotonically_increasing_id() + self._next_offset()
-        self.table.append(self._records(ordered, key, F.current_timestamp(), offset))
-        return self.table.read_batch(self.table.next_batch() - 1)
+        self._append(self._records(ordered, key, time, F.monotonically_increasing_id()), batch_id, STREAM)
 
     def as_log(self) -> FileLog:
         """The topic as a log that other jobs can follow, even before its first record."""
@@ -201,15 +200,22 @@ class Topic:
 
     def values(self, schema: str) -> DataFrame:
         """The published rows, decoded again."""
-        decoded = F.from_json(F.col("msg_value").cast("string"), schema)
-        return self.table.read().select(F.inline(F.array(decoded)))
+        return decode_values(self.table.read(), schema)
+
+    def _append(self, records: DataFrame, batch_id: int, publisher: str) -> None:
+        """Each write is tagged with its publisher, that publisher's batch number and its first offset."""
+        tags = (write.tag.split(".") for write in self.table.writes())
+        if batch_id > next((int(number) for name, number, _ in tags if name == publisher), -1):
+            first = self._next_offset()
+            placed = records.withColumn("msg_offset", F.col("msg_offset") + first)
+            self.table.append(placed, tag=f"{publisher}.{batch_id}.{first}")
 
     def _next_offset(self) -> int:
-        for batch_id in reversed(range(self.table.next_batch())):
-            last = self.table.read_batch(batch_id).agg(F.max("msg_offset")).first()[0]
-            if last is not None:
-                return last + 1
-        return 0
+        latest = next(self.table.writes(), None)
+        if latest is None:
+            return 0
+        highest = self.table.read_batch(latest.last).agg(F.max("msg_offset")).first()[0]
+        return int(latest.tag.rpartition(".")[2]) if highest is None else highest + 1
 
     def _records(self, rows: DataFrame, key: str, time: Column, offset: Column) -> DataFrame:
         key_text = F.col(key).cast("string")
@@ -217,8 +223,13 @@ class Topic:
         return rows.select(
             F.lit(self.name).alias("topic"),
             F.pmod(spread, F.lit(self.partitions)).cast("int").alias("partition_no"),
-            offset.cast("bigint").alias("msg_offset"),
+            offset.alias("msg_offset"),
             time.alias("arrived_at"),
             key_text.cast("binary").alias("msg_key"),
             json_object(*rows.columns).cast("binary").alias("msg_value"),
         )
+
+
+def decode_values(records: DataFrame, schema: str) -> DataFrame:
+    """The rows that a ``Topic`` was given, from a batch or a stream of its records."""
+    return records.select(F.inline(F.array(F.from_json(F.col("msg_value").cast("string"), schema))))

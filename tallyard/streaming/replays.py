@@ -2,39 +2,59 @@
 
 Spark's ``dropDuplicates`` keeps an arbitrary row of a micro-batch and sends every copy to the one
 task that owns its key. These operators are aggregations instead, which combine copies before the
-shuffle and can choose among them. Run them in ``update`` output mode.
+shuffle and can choose among them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyard.operators.joins import lookup
 from tallyard.operators.parsing import with_fields
 from tallyard.sources.datasets import LOG_COLUMNS
 from tallyard.sources.log import LOG_ORDER
-from tallyard.sources.tables import Table
-from tallyard.streaming.schedule import Schedule
+from tallyard.sources.tables import Table, evenly_sized
+from tallyard.streaming.schedule import Schedule, checkpoint_of
 
 
-def first_sightings(events: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Pass each distinct row once, in the first micro-batch that holds it.
+def start_first_sightings(
+    events: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    root: str,
+    job: str,
+    schedule: Schedule,
+    forget_after: str | None = None,
+    usual_interval: float = 10,
+) -> StreamingQuery:
+    """Hand each distinct row to ``handle`` once, in the first micro-batch that holds it.
 
     Rows are remembered for good, so copies and originals may come arbitrarily late. To bound the
-    state, give ``forget_after`` (such as ``"30 days"``): rows whose ``event_time`` is that far
-    behind the newest are then forgotten, and ignored if they come.
+    state, give ``forget_after`` (such as ``"30 days"``). A row whose ``event_time`` is that far behind
+    the newest can then no longer be told from a copy, and goes to the table ``root/JOB_too_late``.
     """
-    if forget_after:
-        events = events.withWatermark("event_time", forget_after)
+    checkpoint = checkpoint_of(root, job)
+    timed = events.withWatermark("event_time", forget_after) if forget_after else events
     # On a stream, the current time is that of the micro-batch and is the same again on a retry.
-    return (
-        events.withColumn("_batch_time", F.current_timestamp())
+    sightings = (
+        timed.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*events.columns)
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
     )
+    if not forget_after:
+        return schedule.start(sightings.where("_is_new").drop("_is_new"), handle, checkpoint, usual_interval, "update")
+    too_late = Table(events.sparkSession, f"{root}/{job}_too_late", events.schema)
+
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        offered, sighted = (batch.where(test("_is_new")).drop("_is_new") for test in (F.isnull, F.isnotnull))
+        too_late.append(evenly_sized(lookup(offered, sighted, events.columns, "left_anti", nulls_match=True)), batch_id)
+        handle(batch.where("_is_new").drop("_is_new"), batch_id)
+
+    both = sightings.unionByName(events, allowMissingColumns=True)
+    return schedule.start(both, sort_out, checkpoint, usual_interval, "update")
 
 
 def start_first_deliveries(

@@ -1,120 +1,71 @@
-"""Window reports that are written when a window closes, and provisionally when the job stops."""
+"""Window reports that are kept current from partial counts, so that no record is ever too late."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.functions.rows import ddl
 from tallyard.operators.joins import lookup
-from tallyard.session import cached
-from tallyard.sources.storage import glob_literal, has_match, list_paths, make_folder
+from tallyard.operators.unions import union_all
+from tallyard.operators.windows import merge_counts
 from tallyard.sources.tables import Table
-from tallyard.streaming.schedule import Schedule
-
-log = logging.getLogger(__name__)
-
-_LATE_WARNING = "batch %d had records for closed windows, which count only once the job stops; allow more lateness"
 
 
 class WindowReports:
-    """The stored reports of one windowed stream.
-
-    The counters of open windows live in Spark's state store. When the watermark closes a window,
-    ``finish`` turns its counters into report rows, which are appended once.
+    """The stored reports of one job, and the counts behind them.
 
-    Spark does not emit the windows that are still open when a query stops, and forcing them shut
-    would make the next run drop their remaining records. They are instead read from the
-    checkpoint and stored apart, until the next run closes them properly.
-
-    Spark also ignores the records of a window that has closed. ``settle`` has such windows counted
-    again from their source, and those reports take the place of the stream's.
+    Each batch's counts are stored once. The windows that it touches are then added up from all
+    their counts, and ``finish`` turns them into reports that take the place of the earlier ones.
+    So a window is reported with its first record, and corrected whenever another one turns up.
+    Each of the ``origins`` numbers its own batches, and only one of them may be running at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, finish: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        finish: Callable[[DataFrame], DataFrame],
+        origins: Sequence[str],
+    ):
         self._spark = spark
+        self._folders = {origin: f"{folder}/counts/{origin}" for origin in origins}
         self._finish = finish
-        self._checkpoint = f"{folder}/checkpoint"
-        self._settled = f"{folder}/settled"
-        self._closed = Table(spark, f"{folder}/closed", schema)
-        self._open = Table(spark, f"{folder}/open", schema)
-        self._restated = Table(spark, f"{folder}/restated", schema)
-        self._figures = ""
-        self._query: StreamingQuery | None = None
-        self._checked_batch = -1
-        self._in_doubt = False
-
-    def start(self, counters: DataFrame, schedule: Schedule, usual_interval: float) -> StreamingQuery:
-        """Start reporting the windows of a watermarked ``count_items`` stream as they close."""
-
-        def report(closed: DataFrame, batch_id: int) -> None:
-            self._closed.append(self._finish(closed), batch_id)
-            self._note_late_records()
-
-        self._checked_batch = last = self._last_batch()
-        # A run that ended before it was settled may have ignored records without anybody noticing.
-        self._in_doubt = last >= 0 and not has_match(self._spark, self._settled, str(last))
-        self._figures = f"struct<{ddl(dict(counters.drop('window_start', 'section', 'item').dtypes))}>"
-        self._query = schedule.start(counters, report, self._checkpoint, usual_interval)
-        return self._query
-
-    def report_open_windows(self) -> None:
-        """Store the reports of the windows that were open when the query stopped."""
-        if self._query is None or self._last_batch() < 0:
-            return
-        # The state has one running figure per aggregate, in order. The cast gives them their names.
-        figures = F.col("value").cast(self._figures).alias("figures")
-        state = self._spark.read.format("statestore").load(self._checkpoint).select("key.*", figures)
-        counters = state.select(F.col("window.start").alias("window_start"), "section", "item", "figures.*")
-        self._open.replace(self._finish(counters.fillna(0)))
-
-    def settle(self, recount_before: Callable[[Column], DataFrame]) -> None:
-        """After a stop, restate the closed windows that lack records, if there can be any.
-
-        ``recount_before`` is given the watermark, and returns whole reports for the incomplete windows
-        that end by then. The stream is done with those, so it never contradicts them later.
-        """
-        self._note_late_records()
-        if self._in_doubt:
-            with cached(recount_before(self._watermark())) as recounted:
-                self._restated.replace(_overlaid(self._restated.read(), recounted))
-            self._in_doubt = False
-        make_folder(self._spark, f"{self._settled}/{self._last_batch()}")
+        self.editions = Table(spark, f"{folder}/reports", f"{schema}, edition bigint", merge=_latest_editions)
+
+    def add(self, counts: DataFrame, batch_id: int, origin: str) -> None:
+        """Take in one batch of ``count_items``. Repeating it changes no report."""
+        tables = {
+            name: Table(self._spark, folder, counts.schema, merge=_compacted) for name, folder in self._folders.items()
+        }
+        own = tables.pop(origin)
+        own.append(counts, batch_id)
+        totals = own.read_batch(batch_id)
+        if own.folders(before=batch_id) or any(table.folders() for table in tables.values()):
+            earlier = union_all([own.read(before=batch_id), *(table.read() for table in tables.values())])
+            totals = merge_counts(totals.unionByName(_in_windows_of(earlier, totals)))
+        edition = self.editions.next_batch()
+        self.editions.append(self._finish(totals).withColumn("edition", F.lit(edition).cast("bigint")), edition)
 
     def read(self) -> DataFrame:
-        """Every window's report: as restated, else as closed, else as it stood at the last stop."""
-        closed = self._closed.read()
-        last_closed = closed.agg(F.max("window_start")).scalar()
-        is_later = F.coalesce(F.col("window_start") > last_closed, F.lit(True))
-        return _overlaid(closed.unionByName(self._open.read().where(is_later)), self._restated.read())
-
-    def _last_batch(self) -> int:
-        commits = list_paths(self._spark, self._checkpoint, "commits/[0-9]*")
-        names = [path.rpartition("/")[2] for path in commits]
-        return max((int(name) for name in names if name.isdigit()), default=-1)
-
-    def _watermark(self) -> Column:
-        """That of the last finished batch. A run that finds no new data does not report it in its progress."""
-        offsets = f"{glob_literal(self._checkpoint)}/offsets/{self._last_batch()}"
-        entry = self._spark.read.schema("batchWatermarkMs bigint").json(offsets).dropna().first()
-        return F.timestamp_millis(F.lit(entry.batchWatermarkMs))
-
-    def _note_late_records(self) -> None:
-        """Spark keeps the progress of recent batches only, so one that went unseen is in doubt too."""
-        for progress in self._query.recentProgress if self._query else []:
-            if progress.batchId <= self._checked_batch or "addBatch" not in progress.durationMs:
-                continue
-            is_late = any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            if is_late:
-                log.warning(_LATE_WARNING, progress.batchId)
-            self._in_doubt |= is_late or progress.batchId > self._checked_batch + 1
-            self._checked_batch = progress.batchId
-
-
-def _overlaid(reports: DataFrame, newer: DataFrame) -> DataFrame:
-    """The newer reports, and the others for the windows that those do not cover."""
-    return lookup(reports, newer.select("window_start").distinct(), ["window_start"], "left_anti").unionByName(newer)
+        """Every window's current report. It can be read while the job runs."""
+        reports = self.editions.read()
+        return (_latest_editions(reports) if len(self.editions.folders()) > 1 else reports).drop("edition")
+
+
+def _in_windows_of(counts: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The span of the fresh windows reaches the scan, so the files of other times are not read through."""
+    first, last = (fresh.agg(bound("window_start")).scalar() for bound in (F.min, F.max))
+    nearby = counts.where(F.col("window_start").between(first, last))
+    return lookup(nearby, fresh.select("window_start").distinct(), ["window_start"], "semi")
+
+
+def _compacted(counts: DataFrame) -> DataFrame:
+    return merge_counts(counts).orderBy("window_start", "section", "item")
+
+
+def _latest_editions(reports: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("window_start").orderBy(F.desc("edition")))
+    return reports.withColumn("_age", age).where("_age = 1").drop("_age")

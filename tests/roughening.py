@@ -20,8 +20,8 @@ from tests.building import DataFolder
 
 # Columns that locate a row, and columns that are never null.
 _CSV_POSITION = ("file_name", "record_no", "dataset")
-_UNTOUCHED = {"event_id", "topic", "partition_no", "msg_offset", "poll_id", "endpoint", *_CSV_POSITION}
-_ALWAYS_FILLED = {"arrived_at", "load_date", "extract_date", "fetched_at", "competition_code", "season_year"}
+_UNTOUCHED = {"event_id", "topic", "partition_no", "msg_offset", "poll_id", "endpoint", "mend_id", *_CSV_POSITION}
+_ALWAYS_FILLED = set("arrived_at mended_at load_date extract_date fetched_at competition_code season_year".split())
 _ODD_JSON = [None, "", " ", "7", 7, 0, -3, 2.5, 2.0, True, [], {}, "né 😀"]
 _ODD_CSV = ["", " ", "0", "-3", "2.5", "n/a", "2024-02-30", "2024-03-01", 'a,"b"\\', "x\r\ny\r", "#né 😀"]
 _NUDGES = [datetime.timedelta(seconds=seconds) for seconds in (0, 0, 0.000001, 3, 10, 1800, 3600)]

@@ -36,17 +36,27 @@ def test_json_is_parsed_once(plan_of, report):
     assert plan.count("parseJson") == 1 and plan.count("from_json") <= 1
 
 
-@pytest.mark.parametrize("report", [shop.top_behavior, shop.top_units, shop.analytics_backfill, shop.metric_series])
+@pytest.mark.parametrize(
+    "report", [shop.top_behavior, shop.top_units, shop.analytics_backfill, shop.metric_series, shop.topic_stats]
+)
 def test_no_table_is_scanned_twice(plan_of, report):
     scanned = re.findall(r"FileScan .*/(\w+)\.parquet", plan_of(report))
     assert scanned and len(scanned) == len(set(scanned))
 
 
+@pytest.mark.parametrize(
+    "report, exchanges", [(shop.topic_stats, 2), (shop.order_status_share, 1), (shop.inventory_reconciliation, 1)]
+)
+def test_totals_take_no_more_shuffles_than_they_need(plan_of, report, exchanges):
+    assert plan_of(report).count("Exchange") == exchanges
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(topic,STANDINGS)" in plan_of(league.dim_teams)
     assert "EqualTo(season_year,2024)" in plan_of(league.filter_matches)
     assert "EqualTo(dataset,order_reviews)" in plan_of(market.review_load)
     assert "msg_value" not in plan_of(shop.topic_stats)
+    assert plan_of(shop.latest_windows).count("GreaterThanOrEqual(event_time,20") == 2
 
 
 @pytest.mark.parametrize("report", [shop.recent_alerts, shop.top_behavior, league.standings_mart])

@@ -1,14 +1,18 @@
 """The shop's stream jobs on hand-made logs. The corrupted records here are made up for the tests."""
 
+import csv
 import datetime
 import json
 import threading
+import time
 from collections import defaultdict
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyard.shop import jobs, queries
 from tallyard.shop.consumers import AnalyticsConsumer, ConsumerSettings, FraudConsumer, PaymentWatcher
@@ -16,12 +20,16 @@ from tallyard.shop.daily import DailySummary
 from tallyard.shop.export import Export
 from tallyard.shop.fraud import FraudLimits
 from tallyard.shop.intake import FRAUD, INVENTORY
+from tallyard.shop.monitor import Monitor
 from tallyard.shop.monitoring import ReadAudit
-from tallyard.sources.datasets import COLUMNS, read_table
+from tallyard.shop.replay import replay
+from tallyard.shop.unique_alerts import UniqueAlerts
+from tallyard.sources.datasets import COLUMNS, read_table, table_path
 from tallyard.sources.files import BATCH_BYTES_SETTING
-from tallyard.sources.log import KafkaLog, Topic, from_kafka_rows, open_log, to_kafka_rows
+from tallyard.sources.log import FileLog, KafkaLog, Topic, from_kafka_rows, open_log, to_kafka_rows
 from tallyard.sources.tables import Table
 from tallyard.specs import spec
+from tallyard.streaming.replays import start_first_deliveries
 from tallyard.streaming.schedule import ONCE, Schedule
 from tests.building import DAY, at, behavior, forget_last_commits, order, payment, record
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -42,7 +50,7 @@ def test_a_window_open_at_a_stop_is_reported_and_then_completed(spark, data, out
     assert rows_of(job.dead_letters(), "failed_at", "original_message") == [(at(2), "{")]
 
 
-def test_records_for_closed_windows_are_warned_of_and_restated(spark, data, out, caplog):
+def test_late_records_restate_just_their_own_windows(spark, data, out):
     landings = [
         [("orders", 1, order()), ("orders", 2, b"{"), ("orders", 15, order()), ("orders", 600, order())],
         [("orders", 3, order(order_total=0.1)), ("behavior", 539.999999, behavior()), ("orders", 540, order())],
@@ -51,14 +59,47 @@ def test_records_for_closed_windows_are_warned_of_and_restated(spark, data, out,
     for landing in landings:
         data.land("shop_log", [record(*entry) for entry in landing])
         assert_matches_sql(jobs.analytics_stream(spark, data.path, out), spec("shop", "analytics_report"), data.path)
-    assert "allow more lateness" in caplog.text
 
     job = AnalyticsConsumer(spark, out)
     assert rows_of(job.health()) == [("analytics", 9, 2, False)]
-    restated = Table(spark, f"{job.folder}/reports/restated").read()
-    assert set(rows_of(restated, "window_start")) == {(at(0),), (at(530),)}
-    recounted = job.recount(read_table(spark, data.path, "shop_log"))
-    assert_matches_sql(recounted, spec("shop", "analytics_report"), data.path)
+    assert set(rows_of(job.reports.editions.read_batch(1), "window_start")) == {(at(0),), (at(530),), (at(540),)}
+
+
+def test_reports_survive_the_merging_of_many_small_batches(spark, data, out, configure, monkeypatch):
+    configure({BATCH_BYTES_SETTING: "1"})
+    monkeypatch.setattr(Table, "most_folders", 3)
+    for n, product in enumerate("abcdefgg"):
+        data.land("shop_log", [record("behavior", n, behavior(product_id=product)), record("orders", 10 * n, order())])
+    assert_matches_sql(jobs.analytics_stream(spark, data.path, out), spec("shop", "analytics_report"), data.path)
+
+
+def test_reports_and_the_monitor_are_right_while_the_jobs_run(spark, data, out):
+    def eventually(read, expected):
+        deadline = time.monotonic() + 120
+        while (found := sorted(rows_of(read()))) != expected and time.monotonic() < deadline:
+            time.sleep(0.5)
+        assert found == expected
+
+    def orders():
+        return job.reports.read().where("section = 'orders'").select("window_start", "events")
+
+    data.land("shop_log", [record("orders", 1, order()), record("orders", 3600, order())])
+    log, live = FileLog(spark, table_path(data.path, "shop_log")), Schedule(live=True, every=1)
+    job, monitor = AnalyticsConsumer(spark, out), Monitor(spark, out)
+    running = [job.start(log, live), *(start(live) for start in monitor.starts(log, live))]
+    try:
+        eventually(orders, [(at(0), 1), (at(3600), 1)])
+        data.land("shop_log", [record("orders", 2, order()), record("orders", 11, b"{")])
+        eventually(orders, [(at(0), 2), (at(3600), 1)])
+        chosen = (F.col("job") == "analytics") & F.col("window_start").isin(at(0), at(20), at(3600))
+        expected = [(at(0), 2, 0, 2, 0, True), (at(20), 0, 0, 2, 1, False), (at(3600), 1, 0, 3, 1, False)]
+        eventually(lambda: monitor.read().where(chosen).drop("job"), expected)
+        is_pulse = (F.col("window_start") > at(3600)) & (F.col("total_errors") == 1)
+        expected = [(name, 0, 3) for name in ("analytics", "fraud", "inventory")]
+        eventually(lambda: monitor.read().where(is_pulse)["job", "processed", "total_processed"].distinct(), expected)
+    finally:
+        for query in running:
+            query.stop()
 
 
 def test_late_records_of_a_crashed_run_count_but_those_from_before_the_job_do_not(spark, data, out):
@@ -66,15 +107,77 @@ def test_late_records_of_a_crashed_run_count_but_those_from_before_the_job_do_no
     for seconds, partition in [(1, 0), (600, 0), (2, 1)]:
         data.land("shop_log", [record("payments", seconds, payment(), partition_no=partition)])
         log = open_log(spark, data.path, "shop_log", ONCE)
-        ONCE.run(partial(FraudConsumer(spark, out, settings).start_reports, log))
+        ONCE.run(partial(FraudConsumer(spark, out, settings).start, log))
+    forget_last_commits(out)
 
     report = jobs.fraud_report_stream(spark, data.path, out, settings=settings)
     assert_same_rows(rows_of(report.where("item = 'payments'"), "window_start", "events"), [(at(0), 1), (at(600), 1)])
 
 
-def test_an_absurd_amount_does_not_stop_a_job(spark, data):
+def test_an_absurd_amount_is_reported_and_does_not_stop_a_job(spark, data, out, caplog):
     data.land("shop_log", [record("orders", 1, order(order_total=1e300)), record("orders", 2, order())])
     assert rows_of(jobs.export_stream(spark, data.path), "order_events", "total_revenue") == [(2, 10.0)]
+    assert "too large to be money" in caplog.text
+    jobs.analytics_stream(spark, data.path, out)
+    assert rows_of(AnalyticsConsumer(spark, out).health()) == [("analytics", 1, 1, False)]
+
+
+def test_jobs_in_one_folder_agree_on_huge_orders_and_keep_their_own_positions(spark, data, out):
+    data.land("shop_log", [*(record("orders", n, order(order_total=5e16)) for n in (1, 2)), record("orders", 3, b"")])
+    report = jobs.analytics_stream(spark, data.path, out).where("section = 'orders'")
+    for result in (report, jobs.export_stream(spark, data.path, out)):
+        assert rows_of(result, "total_revenue") == [(1e17,)]
+    assert rows_of(jobs.daily_summary_upsert(spark, data.path, out), "gross_revenue") == [(1e17,)]
+    counts = [job(spark, data.path, out).count() for job in (jobs.decode_events, jobs.dead_letters, jobs.dedup_replays)]
+    assert counts == [2, 3, 2]
+
+
+def test_a_replay_that_was_cut_short_alerts_and_counts_once(spark, data, out, monkeypatch):
+    def mend(number, offset, value):
+        source = {"source_topic": "payments", "source_partition": 0, "source_offset": offset}
+        return {"mend_id": number, "mended_at": at(99), **source, "msg_value": record("", 0, value)["msg_value"]}
+
+    broken = [record("payments", n, b"{", msg_offset=n) for n in (1, 2)]
+    data.land("shop_log", [*broken, record("payments", 3, payment(amount=1e6), msg_offset=3)])
+    mends = [mend(1, 1, b"{}"), mend(2, 1, payment(amount=2e6)), mend(3, 1, payment()), mend(4, 3, payment())]
+    data.land("shop_mends", mends)
+    jobs.fraud_report_stream(spark, data.path, out)
+    job = FraudConsumer(spark, out)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(FraudConsumer, "_report_windows", Mock(side_effect=OSError("stopped")))
+        replay(job, read_table(spark, data.path, "shop_mends"))
+    data.land("shop_log", [record("payments", 4, payment(amount=3e6), msg_offset=4)])
+    assert rows_of(jobs.dead_letter_replay(spark, data.path, out)) == [("fraud", at(0), 2, 1, 1, 0.0, 0, 3)]
+    assert sorted(rows_of(job.alerts(), "raised_at", "amount")) == [(at(1), 2e6), (at(3), 1e6), (at(4), 3e6)]
+    assert sorted(rows_of(job.alert_topic.table.read(), "msg_offset")) == [(0,), (1,), (2,)]
+    assert rows_of(job.dead_letters(), "source_offset") == [(2,)]
+
+
+def test_published_alerts_can_be_deduplicated_and_relayed(spark, data, out):
+    for seconds, payment_id in [(50, "p1"), (60, "p2"), (5, "p1")]:
+        data.land("shop_log", [record("payments", seconds, payment(payment_id=payment_id, amount=1e6))])
+        if seconds != 50:
+            kept = jobs.unique_alerts_stream(spark, data.path, out)
+    assert sorted(rows_of(kept, "raised_at", "repeats")) == [(at(5), 1), (at(60), 0)]
+    unique = UniqueAlerts(spark, f"{out}/unique_alerts")
+    assert sorted(rows_of(unique.exported.read(), "TIMESTAMP")) == [(at(5),), (at(60),)]
+    assert rows_of(Table(spark, f"{unique.root}/test_results").read(), "passed") == [(True,)] * 2
+
+    topic, firsts = PaymentWatcher(spark, out).alert_topic, Table(spark, f"{out}/firsts")
+    ONCE.run(partial(start_first_deliveries, topic.as_log().stream(), "alert_id", firsts, f"{out}/first_positions"))
+    assert firsts.read().count() == 2
+    assert jobs.topic_relay(spark, topic.table.path, out, from_log_folder=True).count() == 3
+
+
+def test_the_newest_dashboard_copy_is_at_a_fixed_path(spark, data, out):
+    for name in ("behavior_events", "payment_events"):
+        data.land(name, [])
+    for day in (0, 1):
+        data.land("order_events", [order(day * DAY, order_total=day + 0.5)])
+        jobs.dashboard_refresh(spark, data.path, out)
+    with open(f"{out}/analytics_summary.csv", newline="") as copy:
+        assert sorted(row["total_revenue"] for row in csv.DictReader(copy)) == ["0.5", "1.5"]
+    assert Path(out, "fraud_alerts.csv").read_text().count("\n") == 1
 
 
 def test_dead_letters_say_which_job_failed_and_why(spark, data, out):
@@ -153,14 +256,15 @@ def test_published_events_decode_to_their_rows_in_time_order(spark, data, out):
     }
     for name, rows in tables.items():
         data.land(name, rows)
-    published = jobs.publish_events(spark, data.path, out)
+    for _ in range(2):
+        published = jobs.publish_events(spark, data.path, out)
     partitions = defaultdict(set)
     expected = {row["event_id"]: dict.fromkeys(COLUMNS[name]) | row for name, rows in tables.items() for row in rows}
     for _, event_id, key, partition, value in rows_of(published):
         fields = json.loads(value)
-        time = fields.pop("timestamp")
-        assert time is None or time.endswith("Z")
-        assert fields | {"event_time": time and datetime.datetime.fromisoformat(time)} == expected[event_id]
+        stamp = fields.pop("timestamp")
+        assert stamp is None or stamp.endswith("Z")
+        assert fields | {"event_time": stamp and datetime.datetime.fromisoformat(stamp)} == expected[event_id]
         partitions[key].add(partition)
     assert published.count() == sum(map(len, tables.values()))
     assert all(len(found) == 1 for found in partitions.values())
@@ -171,8 +275,8 @@ def test_published_events_decode_to_their_rows_in_time_order(spark, data, out):
 
 def test_offsets_keep_rising_from_one_publication_to_the_next(spark, out):
     topic = Topic(spark, out, "numbers", partitions=2)
-    for first, last in [(0, 5), (5, 5), (5, 9)]:
-        topic.publish_in_order(spark.range(first, last), "id", ["id"])
+    for batch_id, first, last in [(0, 0, 5), (1, 5, 5), (2, 5, 9), (2, 5, 9)]:
+        topic.publish_in_order(spark.range(first, last), "id", F.current_timestamp(), ["id"], batch_id)
     records = sorted(rows_of(topic.table.read(), "msg_offset", "msg_key"))
     assert [int(key) for _, key in records] == list(range(9))
     assert len(dict(records)) == 9
@@ -181,7 +285,7 @@ def test_offsets_keep_rising_from_one_publication_to_the_next(spark, out):
 def test_the_export_uses_defaults_and_writes_nothing_for_nothing(spark, data, out):
     data.land("shop_log", [record("orders", 1, b"not json")])
     assert jobs.export_stream(spark, data.path, out).isEmpty()
-    assert [folder.name for folder in Path(out).iterdir()] == ["export_checkpoint"]
+    assert [folder.name for folder in Path(out).iterdir()] == ["checkpoints"]
     for seconds in (2, 3):
         data.land("shop_log", [record("orders", seconds, b"{}")])
         windows = jobs.export_stream(spark, data.path, out)
@@ -217,12 +321,12 @@ def test_a_load_restates_only_the_days_it_touches_and_can_be_repeated(spark, dat
     for _ in range(2):
         summary = jobs.daily_summary_upsert(spark, data.path, out)
         assert_same_rows(rows_of(summary), [(first, 1, 1, 10.0, 1, 1, third), (second, 0, 1, 10.0, 1, 0, second)])
-    changes = DailySummary(spark, f"{out}/daily_summary").table.changes
+    changes = DailySummary(spark, out).table.changes
     assert rows_of(changes.read_batch(changes.next_batch() - 1), "event_date") == [(first,)]
 
 
-def test_a_file_that_lands_after_midnight_still_reaches_its_load(spark, data, out):
-    for seconds in (DAY + 1, DAY - 1):
+def test_a_file_that_lands_weeks_late_still_reaches_its_load(spark, data, out):
+    for seconds in (30 * DAY, DAY - 1):
         data.land("shop_log", [record("orders", seconds, order(5))])
         summary = jobs.daily_summary_upsert(spark, data.path, out)
     assert rows_of(summary, "order_events", "late_events") == [(2, 1)]
@@ -267,6 +371,7 @@ def test_memory_of_events_can_be_bounded(spark, data, out):
     data.land("order_events", [order(0), order(9 * DAY, status="packed")])
     states = jobs.order_state_upsert(spark, data.path, out, forget_after="2 days")
     assert rows_of(states, "status", "first_seen", "events") == [("shipped", at(9 * DAY), 2)]
+    assert rows_of(Table(spark, f"{out}/order_states_too_late").read(), "event_time") == [(at(0),)]
 
 
 def test_live_jobs_take_what_lands_while_they_run(spark, data, out):
