@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,61 +12,75 @@ from tallyard.functions.rows import all_filled
 from tallyard.functions.text import surrogate_key
 from tallyard.functions.times import utc_date
 from tallyard.market.staging import latest_extract, one_row_per
-from tallyard.operators.calendar import distinct_dates
-from tallyard.operators.history import version_changes
+from tallyard.operators.calendar import rows_per_date
+from tallyard.operators.history import next_versions
 from tallyard.operators.joins import lookup
-from tallyard.sources.tables import KeyedTable, Table
+from tallyard.session import cached, run_together
+from tallyard.sources.ledger import LateLoadError, Ledger
+from tallyard.sources.storage import stash
+from tallyard.sources.tables import Table
 
 CUSTOMER_KEY = ("customer_id", "customer_unique_id")
 
 _KEY_SCHEMA = "customer_id string, customer_unique_id string"
+_VERSION_SCHEMA = f"row_key string, {_KEY_SCHEMA}, customer_city string, valid_from date, valid_to date"
 
 
 class CustomerHistory:
-    """A stored type-2 history of each customer's city, and a report of each extract's bad keys."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.versions = KeyedTable(
-            spark,
-            f"{root}/customer_history",
-            f"row_key string, {_KEY_SCHEMA}, customer_city string, valid_from date, valid_to date",
-            [*CUSTOMER_KEY, "valid_from"],
-        )
+    """A stored type-2 history of each customer's city, and a report of each extract's bad keys.
+
+    Closed versions are only ever appended, and a merge reads just the open ones, so its cost follows
+    the extract and not the length of the history. ``afresh`` starts an empty history beside the old.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, afresh: bool = False):
+        self.spark = spark
+        self.ledger = Ledger(spark, f"{root}/customer_history/extracts", afresh)
+        folder = f"{root}/customer_history/{self.ledger.generation}"
+        self.open, self.closed = (Table(spark, f"{folder}/{name}", _VERSION_SCHEMA) for name in ("open", "closed"))
         self.key_problems = Table(
-            spark,
-            f"{root}/customer_key_problems",
-            f"extract_date date, problem string, {_KEY_SCHEMA}, row_count bigint",
+            spark, f"{folder}/key_problems", f"extract_date date, problem string, {_KEY_SCHEMA}, row_count bigint"
         )
 
     def catch_up(self, customers: DataFrame) -> None:
-        """Merge the extracts that are newer than the last one merged, oldest first, one at a time."""
-        first_due = self.versions.changes.next_batch()
-        for day in distinct_dates(customers, "extract_date"):
-            if day.toordinal() >= first_due:
-                self.merge(customers.where(F.col("extract_date") == day), day)
+        """Merge the extracts not merged yet, oldest first. One that has landed late is refused with an error."""
+        for day in self.ledger.due(rows_per_date(customers, "extract_date")):
+            self.merge(customers.where(F.col("extract_date") == day), day)
 
     def merge(self, extract: DataFrame, as_of: datetime.date) -> None:
-        """Merge one full extract. Only the versions that it closes or opens are written.
+        """Merge one full extract.
 
         Rows with an incomplete key are set aside, and a repeated key counts once, with its smallest
         city. Merging a date again changes nothing; one older than the last is refused.
         """
         day, batch_id = F.lit(as_of), as_of.toordinal()
+        if self.open.has_batch(batch_id):
+            return
+        if batch_id < self.open.next_batch():
+            raise LateLoadError(f"the extract of {as_of} comes before one that has been merged")
         complete = all_filled(*CUSTOMER_KEY)
-        keyed = extract.groupBy(*CUSTOMER_KEY).agg(
-            F.min("customer_city").alias("customer_city"), F.count("*").alias("row_count")
-        )
+        smallest_city = F.min("customer_city").alias("customer_city")
+        keyed = stash(extract.groupBy(*CUSTOMER_KEY).agg(smallest_city, F.count("*").alias("row_count")))
         problems = keyed.where(~complete | (F.col("row_count") > 1)).select(
             day.alias("extract_date"),
             F.when(complete, "repeated_key").otherwise("null_key").alias("problem"),
             *CUSTOMER_KEY,
             "row_count",
         )
-        history = self.versions.read(before=batch_id)
-        changes = version_changes(history, keyed.where(complete), CUSTOMER_KEY, ["customer_city"], day)
-        # The history goes last, because its batch number is what marks the extract as done.
-        self.key_problems.append(problems, batch_id)
-        self.versions.upsert(changes.withColumn("row_key", surrogate_key(*CUSTOMER_KEY)), batch_id)
+        merged = next_versions(self.open.read(), keyed.where(complete), CUSTOMER_KEY, ["customer_city"], day)
+        with cached(merged.select(surrogate_key(*CUSTOMER_KEY).alias("row_key"), "*")) as versions:
+            run_together(
+                self.spark,
+                partial(self.key_problems.append, problems, batch_id),
+                partial(self.closed.append, versions.where(F.col("valid_to").isNotNull()), batch_id),
+            )
+            # The open versions go last, because their batch number is what marks the extract as merged.
+            self.open.replace(versions.where(F.col("valid_to").isNull()), batch_id)
+
+    def read(self) -> DataFrame:
+        """All versions as of the last extract that was merged in full."""
+        merged = self.open.next_batch()
+        return self.closed.read(before=merged).unionByName(self.open.read(before=merged))
 
 
 def city_at_purchase(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -17,9 +17,11 @@ from tallyard.market.customers import CustomerHistory
 from tallyard.market.exports import read_exports
 from tallyard.market.raw_load import RawTables
 from tallyard.market.staging import DATASETS, ITEM_KEY, first_loaded
-from tallyard.operators.calendar import distinct_dates
+from tallyard.operators.calendar import rows_per_date
+from tallyard.plans.market_flow import MarketFlow
 from tallyard.plans.market_warehouse import MARKET_MODELS, model_sizes
 from tallyard.plans.warehouse import Warehouse, append_unseen
+from tallyard.sources.ledger import Ledger
 from tallyard.sources.models import ModelStore
 from tallyard.sources.storage import scratch_folder
 
@@ -51,29 +53,41 @@ def warehouse_build(
     return model_sizes(_warehouse(spark, out_dir, database).build(MARKET_MODELS, sources, select, full_refresh))
 
 
+def end_to_end(spark: SparkSession, deliveries_dir: str, out_dir: str | None = None, crlf: bool = False) -> DataFrame:
+    """Load, build, merge and test each new delivery ``yyyy-MM-dd/DATASET/*.csv``, and give the log of all runs."""
+    flow = MarketFlow(spark, out_dir or scratch_folder(spark, "market-flow"))
+    flow.catch_up(deliveries_dir, "\r\n" if crlf else "\n")
+    return flow.runs.read().orderBy("run_date")
+
+
 def order_items_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: str | None = None, full_refresh: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, full_refresh: bool = False
 ) -> DataFrame:
-    """Run each load of order lines in turn, appending to the fact only the keys it has not seen.
+    """Run each load of order lines not run before, appending to the fact only the keys it has not seen.
 
-    ``since`` (``yyyy-MM-dd``) passes over earlier loads, which a scheduled run has no need to repeat.
-    With ``full_refresh``, the fact starts again from the very first load.
+    A load that lands or grows after a later one has run is refused with an error. With
+    ``full_refresh``, the fact starts again from the very first load.
     """
-    (items,) = read_exports(spark, data_dir, "order_items")
-    if since and not full_refresh:
-        items = items.where(F.col("load_date") >= datetime.date.fromisoformat(since))
-    fact = _warehouse(spark, out_dir).table("fct_order_items", models.fct_order_items(items).schema)
-    for run, day in enumerate(distinct_dates(items, "load_date")):
+    (items,), warehouse = read_exports(spark, data_dir, "order_items"), _warehouse(spark, out_dir)
+    fact = warehouse.table("fct_order_items", models.fct_order_items(items).schema)
+    ledger = Ledger(spark, f"{warehouse.root}/fct_order_items_loads", afresh=full_refresh)
+    for day in ledger.due(rows_per_date(items, "load_date")):
         load = models.fct_order_items(items.where(F.col("load_date") == day))
-        append_unseen(fact, load, ITEM_KEY, full_refresh and run == 0)
+        append_unseen(fact, load, ITEM_KEY, full_refresh=ledger.generation > 0 and not ledger.finished())
     return fact.read()
 
 
-def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge each new customer extract into the history of who lived in which city, and when."""
-    history = CustomerHistory(spark, _warehouse(spark, out_dir).root)
+def customer_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, full_refresh: bool = False
+) -> DataFrame:
+    """Merge each new customer extract into the history of who lived in which city, and when.
+
+    An extract that lands or grows after a later one was merged is refused with an error. With
+    ``full_refresh``, the history starts again from the very first extract.
+    """
+    history = CustomerHistory(spark, _warehouse(spark, out_dir).root, afresh=full_refresh)
     history.catch_up(*read_exports(spark, data_dir, "customers"))
-    return history.versions.read()
+    return history.read()
 
 
 def delivery_status_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -25,15 +25,17 @@ class RawTables:
             name: Table(spark, f"{root}/rejected_{name}", "file_name string, record_text string") for name in DATASETS
         }
 
-    def load(self, exports: str, line_end: str = "\n") -> None:
-        """Replace the tables of every dataset that has a folder of headed CSV files under ``exports``.
+    def load(self, exports: str, line_end: str = "\n", batch_id: int | None = None) -> list[str]:
+        """Load every dataset that has a folder of headed CSV files under ``exports``, and name those.
 
+        The records replace a table's, or with a batch number are added to them once.
         Nothing is cleaned: repeats stay and text is not trimmed. A record with the wrong number of
         fields is set aside with its text, and a field that does not parse is loaded as null.
         """
         present = [name for name in DATASETS if has_match(self.spark, exports, name)]
-        loads = [partial(self._load_dataset, name, f"{exports}/{name}", line_end) for name in present]
+        loads = [partial(self._load_dataset, name, f"{exports}/{name}", line_end, batch_id) for name in present]
         run_together(self.spark, *loads)
+        return present
 
     def read(self) -> dict[str, DataFrame]:
         """The raw tables by dataset, as the warehouse build takes them."""
@@ -57,9 +59,10 @@ class RawTables:
             )
         )
 
-    def _load_dataset(self, name: str, folder: str, line_end: str) -> None:
+    def _load_dataset(self, name: str, folder: str, line_end: str, batch_id: int | None) -> None:
         records = read_csv_records(self.spark, folder, DATASETS[name], line_end, name in TYPED_DATASETS)
-        text = F.col("broken_text")
+        text, store = F.col("broken_text"), Table.replace if batch_id is None else Table.append
         with cached(records):
-            self.rejected[name].replace(records.where(text.isNotNull()).select("file_name", text.alias("record_text")))
-            self.loaded[name].replace(records.where(text.isNull()).select(*DATASETS[name]))
+            broken = records.where(text.isNotNull()).select("file_name", text.alias("record_text"))
+            store(self.rejected[name], broken, batch_id)
+            store(self.loaded[name], records.where(text.isNull()).select(*DATASETS[name]), batch_id)

@@ -8,26 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def version_changes(
-    history: DataFrame, snapshot: DataFrame, keys: Sequence[str], tracked: Sequence[str], as_of: Column
+def next_versions(
+    current: DataFrame, snapshot: DataFrame, keys: Sequence[str], tracked: Sequence[str], as_of: Column
 ) -> DataFrame:
-    """The versions that a full snapshot closes or opens, to be upserted by key and ``valid_from``.
+    """What a full snapshot makes of the open versions: those it closes, those it keeps and those it opens.
 
     A new key opens a version, a vanished key closes one, and a change in the tracked columns does
     both. A version is valid from ``valid_from`` until just before ``valid_to``, which is null
     while it is open. The snapshot must have one row per key and no null keys.
     """
     values = F.struct(*tracked)
-    current = history.where(F.col("valid_to").isNull()).select(*keys, "valid_from", values.alias("_old"))
-    compared = current.join(snapshot.select(*keys, values.alias("_new")), list(keys), "full")
+    stored = current.select(*keys, "valid_from", values.alias("_old"))
+    compared = stored.join(snapshot.select(*keys, values.alias("_new")), list(keys), "full")
 
-    def version(side: str, valid_from: Column, valid_to: Column) -> Column:
-        return F.struct(F.col(side).alias("_values"), valid_from.alias("valid_from"), valid_to.alias("valid_to"))
+    def version(held: Column, valid_from: Column, valid_to: Column) -> Column:
+        return F.struct(held.alias("_values"), valid_from.alias("valid_from"), valid_to.alias("valid_to"))
 
-    closed, opened = version("_old", F.col("valid_from"), as_of), version("_new", as_of, F.lit(None))
+    changed = ~F.col("_old").eqNullSafe(F.col("_new"))
+    earlier = version(F.col("_old"), F.col("valid_from"), F.when(changed, as_of))
+    opened = version(F.when(changed, F.col("_new")), as_of, F.lit(None))
     return (
-        compared.where(~F.col("_old").eqNullSafe(F.col("_new")))
-        .select(*keys, F.inline(F.array(closed, opened)))
+        compared.select(*keys, F.inline(F.array(earlier, opened)))
         .where(F.col("_values").isNotNull())
         .select(*keys, "_values.*", "valid_from", "valid_to")
     )

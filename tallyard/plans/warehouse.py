@@ -67,7 +67,7 @@ class Warehouse:
         if database:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
+    def table(self, name: str, schema: StructType | str | None = None) -> Table:
         """The stored table of that name, whether or not it exists yet."""
         return Table(self.spark, f"{self.root}/{name}", schema)
 

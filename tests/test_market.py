@@ -5,6 +5,7 @@ import hashlib
 import random
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,7 +13,9 @@ from tallyard.market import jobs, queries
 from tallyard.market.customers import CustomerHistory
 from tallyard.market.raw_load import RawTables
 from tallyard.market.staging import DATASETS
-from tallyard.sources.csv_files import LARGE_FILE_SETTING, read_csv_records
+from tallyard.plans.market_flow import MarketFlow
+from tallyard.sources.csv_files import read_csv_records
+from tallyard.sources.ledger import LateLoadError
 from tallyard.specs import spec
 from tests.building import frame
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -20,11 +23,11 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 QUARTERS = [datetime.date(2024, month, 1) for month in (1, 4, 7, 10)]
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def either_csv_reader(request, configure):
-    """Runs a test a second time with every file counting as large, and cut into splits of a few lines."""
-    if request.param == "split files":
-        configure({LARGE_FILE_SETTING: "0", "spark.sql.files.maxPartitionBytes": "97"})
+@pytest.fixture(params=["small files", "large files"])
+def either_file_size(request, configure):
+    """Runs a test a second time with every file larger than what the session gives to one task."""
+    if request.param == "large files":
+        configure({"spark.sql.files.maxPartitionBytes": "97"})
 
 
 def write_export(root, dataset, *records, header=None, line_end="\n"):
@@ -34,7 +37,7 @@ def write_export(root, dataset, *records, header=None, line_end="\n"):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_raw_load_keeps_text_and_sets_broken_records_aside(spark, data, out, line_end, either_csv_reader):
+def test_raw_load_keeps_text_and_sets_broken_records_aside(spark, data, out, line_end, either_file_size):
     sellers = ['s1,00123," a,""b""\r\n\\ ",', "s2,1", "s3,1,x,y,z"]
     write_export(data.root, "sellers", *sellers, line_end=line_end)
     write_export(data.root, "order_payments", "o1,n/a,card,2,1.50", "o1,n/a,card,2,1.50", line_end=line_end)
@@ -49,7 +52,7 @@ def test_raw_load_keeps_text_and_sets_broken_records_aside(spark, data, out, lin
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_survive_wherever_a_split_ends(spark, tmp_path, line_end, either_csv_reader):
+def test_records_survive_wherever_a_split_ends(spark, tmp_path, line_end, either_file_size):
     generator = random.Random(3)
     awkward = ["".join(generator.choices(['"', ",", "\n", "\r\n", "é", "x"], k=8)) for _ in range(20)]
     files = {"a.csv": [*awkward, "long\r\n\r\nid,note" * 20, *["plain"] * 30], "b.csv": awkward[:3]}
@@ -62,17 +65,27 @@ def test_records_survive_wherever_a_split_ends(spark, tmp_path, line_end, either
     assert_same_rows(rows_of(loaded), expected)
 
 
-def test_raw_load_refuses_columns_in_another_order(spark, data, out, either_csv_reader):
+def test_raw_load_refuses_columns_in_another_order(spark, data, out, either_file_size):
     write_export(data.root, "delivery_dates", "2024-01-01,o1", header="delivery_date,order_id")
     with pytest.raises(Exception, match="header does not conform"):
         jobs.raw_load(spark, data.path, out)
 
 
-def test_a_large_file_with_an_unclosed_quote_is_refused(spark, data, out, configure):
-    configure({LARGE_FILE_SETTING: "0"})
-    write_export(data.root, "categories", 'casa,"home', "jardim,garden")
-    with pytest.raises(Exception, match="a quote is never closed"):
-        jobs.raw_load(spark, data.path, out)
+def test_a_bad_quote_costs_one_record(spark, data, out, either_file_size):
+    sound = {'a,5" nails': '5" nails', 'b,"two\nlines"': "two\nlines", 'c,7" nails': '7" nails', 'd,"x"': "x"}
+    broken = ['e,"never closed', 'f,"closed"early', 'g,"', 'h,"still open at the end']
+    write_export(data.root, "categories", *[text for pair in zip(sound, broken) for text in pair], "i,last")
+    assert rows_of(jobs.raw_load(spark, data.path, out), "loaded_rows", "rejected_rows") == [(5, 4)]
+    raw = RawTables(spark, out)
+    assert rows_of(raw.loaded["categories"].read()) == [*zip("abcdi", [*sound.values(), "last"])]
+    assert rows_of(raw.rejected["categories"].read(), "record_text") == [(text,) for text in broken]
+
+
+def test_a_quote_that_stays_open_too_long_breaks_only_its_own_line(spark, tmp_path):
+    lines = ["\ufeffid,note", '0,"open', *(f"{n},x" for n in range(1, 20_000)), 'y"']
+    (tmp_path / "a.csv").write_bytes("\n".join(lines).encode())
+    loaded = read_csv_records(spark, str(tmp_path), {"id": "int", "note": "string"}, most_lines=15_000)
+    assert rows_of(loaded.where("broken_text is null"), "id") == [(n,) for n in range(1, 20_000)]
 
 
 def test_the_mart_can_be_built_alone_from_a_raw_load(spark, data, tmp_path, out):
@@ -87,15 +100,55 @@ def test_the_mart_can_be_built_alone_from_a_raw_load(spark, data, tmp_path, out)
     assert statuses == {"o1": "KNOWN", "o2": "UNKNOWN", None: "UNKNOWN"}
 
 
-def test_loads_can_be_resumed_from_a_date_or_rebuilt(spark, data, out):
-    lines = [("o1", 1, QUARTERS[0]), ("o1", 2, QUARTERS[1]), ("o2", 3, QUARTERS[1])]
-    data.land("market_order_items", [{"order_id": o, "price": Decimal(p), "load_date": day} for o, p, day in lines])
-    later_only = jobs.order_items_incremental(spark, data.path, out, since="2024-04-01")
-    assert_same_rows(rows_of(later_only, "order_id", "price"), [("o1", 2), ("o2", 3)])
+def test_finished_loads_are_not_repeated_and_a_late_one_is_refused(spark, data, out):
+    def land(*lines):
+        data.land("market_order_items", [{"order_id": o, "price": Decimal(p), "load_date": day} for o, p, day in lines])
+
+    land(("o1", 2, QUARTERS[1]), ("o2", 3, QUARTERS[1]))
+    first, again = (jobs.order_items_incremental(spark, data.path, out) for _ in range(2))
+    assert first.inputFiles() == again.inputFiles()
+    land(("o1", 1, QUARTERS[0]))
+    with pytest.raises(LateLoadError, match="2024-01-01"):
+        jobs.order_items_incremental(spark, data.path, out)
     rebuilt = jobs.order_items_incremental(spark, data.path, out, full_refresh=True)
     assert_same_rows(rows_of(rebuilt, "order_id", "price"), [("o1", 1), ("o2", 3)])
 
 
+def test_a_late_or_grown_extract_is_refused_until_the_history_is_rebuilt(spark, data, out):
+    def land(name, city, day):
+        person = {"customer_id": name, "customer_unique_id": "p", "customer_city": city, "extract_date": day}
+        data.land("market_customers", [person])
+
+    land("ann", "Oak", QUARTERS[0])
+    land("ann", "Oak", QUARTERS[2])
+    assert jobs.customer_history(spark, data.path, out).count() == 1
+    land("ann", "Yew", QUARTERS[1])
+    land("bob", "Elm", QUARTERS[2])
+    with pytest.raises(LateLoadError, match="2024-04-01, 2024-07-01"):
+        jobs.customer_history(spark, data.path, out)
+    assert jobs.customer_history(spark, data.path, out, full_refresh=True).count() == 4
+
+
+def test_the_flow_finishes_a_stopped_delivery_and_refuses_a_late_one(spark, data, out, monkeypatch):
+    january, april = (data.root / day.isoformat() for day in QUARTERS[:2])
+    write_export(january, "order_items", "o1,1,p,s,,5.00,1.00,2024-01-01", "broken")
+    write_export(january, "delivery_dates", "o2,2024-02-01")
+    write_export(january, "orders", "o1,c1,,,,,,", "o2,c2,,,,,,")
+    write_export(january, "customers", "c1,p1,,Oak,,2024-01-01", "c2,p2,,Oak,,2024-01-01")
+    write_export(april, "order_items", "o1,1,p,s,,9.00,1.00,2024-04-01", "o2,1,p,s,,2.50,1.00,2024-04-01")
+    write_export(april, "customers", "c1,p1,,Yew,,2024-04-01")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(MarketFlow, "_test", Mock(side_effect=OSError("stopped")))
+        jobs.end_to_end(spark, data.path, out)
+    expected = [(QUARTERS[0], 1, Decimal("5.00"), 0, 2, 2, 0), (QUARTERS[1], 2, Decimal("7.50"), 1, 1, 1, 2)]
+    assert rows_of(jobs.end_to_end(spark, data.path, out)) == expected
+    results = MarketFlow(spark, out).warehouse.table("test_results").read()
+    assert dict(rows_of(results, "check_name", "failures")) == {"keys": 1, "relationships": 3}
+    write_export(data.root / "2024-02-01", "categories", "casa,home")
+    with pytest.raises(LateLoadError, match="2024-02-01"):
+        jobs.end_to_end(spark, data.path, out)
+
+
 def test_history_follows_moves_absences_and_null_cities(spark, out):
     def extract(*people):
         rows = [{"customer_id": name, "customer_unique_id": "p", "customer_city": city} for name, city in people]
@@ -119,7 +172,7 @@ def test_history_follows_moves_absences_and_null_cities(spark, out):
         ("leaves", "Oak", january, april),
         ("leaves", "Oak", july, None),
     ]
-    versions = history.versions.read()
+    versions = history.read()
     assert_same_rows(rows_of(versions, "customer_id", "customer_city", "valid_from", "valid_to"), expected)
     assert (hashlib.md5(b"stays-p").hexdigest(),) in rows_of(versions, "row_key")
     problems = [(january, "null_key", None, "p", 1), (april, "repeated_key", "stays", "p", 2)]
