@@ -18,7 +18,7 @@ from tallyard.sources.json_files import stream_documents
 from tallyard.sources.log import LOG_SCHEMA, Log
 from tallyard.sources.storage import has_match, make_folder
 from tallyard.sources.tables import Table, evenly_sized
-from tallyard.streaming.schedule import Schedule, Starter
+from tallyard.streaming.schedule import Schedule, Starter, checkpoint_of
 
 KINDS = ("matches", "standings")
 FLUSH_SECONDS = 30
@@ -27,7 +27,7 @@ _DATE_PARTS = ("year", "month", "day")
 
 # Splitting variants into typed Parquet columns would turn a member's integers into decimals
 # throughout any file in which one document has a fraction there.
-_STORED_WHOLE = {"spark.sql.variant.inferShreddingSchema": "false"}
+STORED_WHOLE = {"spark.sql.variant.inferShreddingSchema": "false"}
 
 
 def record_kind() -> Column:
@@ -76,14 +76,15 @@ class Archive:
             .select(line.alias("value"), *_date_parts(utc_date("arrived_at")))
             .hint("rebalance", *_DATE_PARTS)
         )
-        writer = schedule.writer(documents, f"{self.root}/checkpoints/{kind}", FLUSH_SECONDS)
+        writer = schedule.writer(documents, checkpoint_of(self.root, f"archive_{kind}"), FLUSH_SECONDS)
         # Every date needs a file of its own, so merging small partitions would only write them in turn.
         with setting(self.spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
             return writer.partitionBy(*_DATE_PARTS).format("text").start(f"{self.root}/raw/{kind}")
 
     def _start_skipped(self, records: DataFrame, schedule: Schedule) -> StreamingQuery:
         malformed = evenly_sized(records.where(F.col("document").isNull()).drop("document"))
-        return schedule.start(malformed, self.skipped.append, f"{self.root}/checkpoints/skipped", FLUSH_SECONDS)
+        checkpoint = checkpoint_of(self.root, "archive_skipped")
+        return schedule.start_uncached(malformed, self.skipped.append, checkpoint, FLUSH_SECONDS)
 
 
 class RawDocuments:
@@ -93,7 +94,7 @@ class RawDocuments:
         self.spark = spark
         self.root = root
         self.tables = {
-            kind: Table(spark, f"{root}/raw_{kind}", "raw_data variant", options=_STORED_WHOLE) for kind in KINDS
+            kind: Table(spark, f"{root}/raw_{kind}", "raw_data variant", options=STORED_WHOLE) for kind in KINDS
         }
 
     def starts(self, archive_root: str) -> list[Starter]:
@@ -125,9 +126,8 @@ class RawDocuments:
     def _start_kind(self, folder: str, kind: str, schedule: Schedule) -> StreamingQuery:
         make_folder(self.spark, folder)
         documents = evenly_sized(stream_documents(self.spark, folder))
-        checkpoint = f"{self.root}/load_checkpoints/{kind}"
-        # The documents feed a single table, so they go straight there without being cached.
-        return schedule.writer(documents, checkpoint, FLUSH_SECONDS).foreachBatch(self.tables[kind].append).start()
+        checkpoint = checkpoint_of(self.root, f"load_{kind}")
+        return schedule.start_uncached(documents, self.tables[kind].append, checkpoint, FLUSH_SECONDS)
 
 
 def _date_parts(day: Column) -> list[Column]:

@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.functions.text import fingerprint
 from tallyard.league.cleaning import FIGURES, clean_matches, clean_standings
 from tallyard.operators.changes import ChangeRule
+from tallyard.operators.unions import union_all
 from tallyard.session import run_together
 from tallyard.sources.log import FileLog, Topic
 from tallyard.sources.storage import make_folder
 from tallyard.sources.tables import Table, evenly_sized
 from tallyard.streaming.changes import forward_changes
-from tallyard.streaming.schedule import Schedule
+from tallyard.streaming.schedule import Schedule, checkpoint_of
 
 POLL_SECONDS = 60
 
@@ -61,13 +62,13 @@ class Ingest:
                 partial(self.rejected_matches.append, _rejects(cleaned, "id"), batch_id),
             )
 
-        return schedule.start(clean_matches(polls), publish, f"{self.root}/matches_checkpoint", POLL_SECONDS)
+        return schedule.start(clean_matches(polls), publish, checkpoint_of(self.root, "match_ingest"), POLL_SECONDS)
 
     def start_standings(self, polls: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start publishing each valid table that differs from the competition's previous one.
 
         Tables are compared by fingerprint, so only the changed ones are ever moved whole. A poll
-        that lands after a newer one of its competition has been handled is out of date, and skipped.
+        that lands after a newer one of its competition has been handled is out of date, and rejected.
         """
 
         def publish(cleaned: DataFrame, batch_id: int) -> None:
@@ -75,14 +76,15 @@ class Ingest:
                 snapshots = _valid(cleaned).join(changes.select("poll_id"), "poll_id", "semi")
                 self.standings.publish(snapshots, "competition_code", "ingestion_timestamp", batch_id)
 
+            def reject(stale: DataFrame) -> None:
+                late = stale.withColumn("problem", F.lit("it landed after a newer poll of its competition"))
+                self.rejected_standings.append(_rejects(union_all([cleaned, late])), batch_id)
+
             states = _valid(cleaned).withColumn("fingerprint", fingerprint("table")).select(*TABLE_CHANGE.state_columns)
-            run_together(
-                self.spark,
-                partial(forward_changes, states, batch_id, TABLE_CHANGE, f"{self.root}/last_tables", publish_changed),
-                partial(self.rejected_standings.append, _rejects(cleaned), batch_id),
-            )
+            forward_changes(states, batch_id, TABLE_CHANGE, f"{self.root}/last_tables", publish_changed, reject)
 
-        return schedule.start(clean_standings(polls), publish, f"{self.root}/standings_checkpoint", POLL_SECONDS)
+        checkpoint = checkpoint_of(self.root, "standings_ingest")
+        return schedule.start(clean_standings(polls), publish, checkpoint, POLL_SECONDS)
 
     def published_matches(self) -> DataFrame:
         """The match records published so far."""

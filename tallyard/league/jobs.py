@@ -7,6 +7,7 @@ log take it from the data folder, or from Kafka if ``brokers`` is given.
 
 from __future__ import annotations
 
+import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,11 @@ from tallyard.league.ingest import Ingest
 from tallyard.league.inputs import read_log, read_match_documents, read_snapshots, stream_polls
 from tallyard.league.live import CurrentMatches, MatchChanges
 from tallyard.league.marts import season_totals
+from tallyard.plans.league_refresh import LeagueRefresh
 from tallyard.plans.league_warehouse import build_league_warehouse, run_league_flow
 from tallyard.plans.warehouse import Warehouse
 from tallyard.session import cached
+from tallyard.sources.datasets import read_table
 from tallyard.sources.log import open_log
 from tallyard.sources.models import ModelStore
 from tallyard.sources.storage import scratch_folder
@@ -72,12 +75,25 @@ def warehouse_build(
 ) -> DataFrame:
     """Build and test the star schema and marts from the log, and give each team's home record."""
     warehouse = Warehouse(spark, out_dir or scratch_folder(spark, "league-warehouse"), database)
-    # Two models and a test read the snapshots, and would otherwise each parse them anew.
-    with cached(read_snapshots(spark, data_dir)) as snapshots:
-        built = build_league_warehouse(warehouse, read_match_documents(spark, data_dir), snapshots)
+    # Several models and tests read the documents, and would otherwise each parse them anew.
+    with cached(read_match_documents(spark, data_dir)) as matches, cached(read_snapshots(spark, data_dir)) as snapshots:
+        built = build_league_warehouse(warehouse, matches, snapshots)
     return built["mart_team_performance"].orderBy(F.desc("avg_goals_per_game"), "team")
 
 
+def scheduled_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, until: str | None = None
+) -> DataFrame:
+    """Update the warehouse from each new quarter of the log, and give what every run changed.
+
+    ``until`` (``yyyy-MM-dd``, usually today) leaves a quarter that has not ended by then for a later call.
+    """
+    refresh = LeagueRefresh(spark, f"{out_dir or scratch_folder(spark, 'league-refresh')}/scheduled")
+    last_run = datetime.date.fromisoformat(until) if until else datetime.date.max
+    refresh.catch_up(read_table(spark, data_dir, "league_log"), last_run)
+    return refresh.runs.read().orderBy("run_date")
+
+
 def end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: Schedule = ONCE) -> DataFrame:
     """Run every stage from landed responses to the marts, and total each season from the match fact."""
     polls = stream_polls(spark, data_dir, schedule)

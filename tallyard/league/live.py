@@ -13,9 +13,9 @@ from tallyard.league.staging import MATCH_TOPIC, current_matches, logged_matches
 from tallyard.operators.changes import ChangeRule
 from tallyard.operators.parsing import where_parsed
 from tallyard.sources.log import LOG_ORDER, Log, Topic
-from tallyard.sources.tables import KeyedTable
+from tallyard.sources.tables import KeyedTable, Table, evenly_sized
 from tallyard.streaming.changes import forward_changes
-from tallyard.streaming.schedule import Schedule
+from tallyard.streaming.schedule import Schedule, checkpoint_of
 
 MATCH_CHANGE = ChangeRule(
     keys=["match_id"], order=LOG_ORDER, tracked=["status", "home_score", "away_score"], version=["ingested_at"]
@@ -37,7 +37,7 @@ class CurrentMatches:
 
     def start(self, log: Log, schedule: Schedule) -> StreamingQuery:
         """Start upserting the log's match records."""
-        return schedule.start(_match_records(log), self._upsert, f"{self.folder}/checkpoint")
+        return schedule.start(_match_records(log), self._upsert, checkpoint_of(self.folder, "current_matches"))
 
     def read(self) -> DataFrame:
         """The current row of each match."""
@@ -54,11 +54,12 @@ class MatchChanges:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.topic = Topic(spark, folder, "match_changes", partitions=3)
+        self.stale = Table(spark, f"{folder}/stale_matches", _RECORD_SCHEMA)
 
     def start(self, log: Log, schedule: Schedule) -> StreamingQuery:
-        """Start passing on changes. A record ingested before one already seen is stale, and ignored."""
+        """Start passing on changes. A record ingested before one already seen goes to the table ``stale``."""
         records = where_parsed(_match_records(log), all_filled("ingested_at") & (F.col("match_id") != 0))
-        return schedule.start(records, self._forward, f"{self.folder}/checkpoint", usual_interval=0)
+        return schedule.start(records, self._forward, checkpoint_of(self.folder, "match_changes"), usual_interval=0)
 
     def read(self) -> DataFrame:
         """The changes published so far, each with the position of its record in the log."""
@@ -67,7 +68,11 @@ class MatchChanges:
 
     def _forward(self, records: DataFrame, batch_id: int) -> None:
         publish = partial(self.topic.publish, key="match_id", time="arrived_at", batch_id=batch_id)
-        forward_changes(records, batch_id, MATCH_CHANGE, f"{self.folder}/last_states", publish)
+
+        def refuse(stale: DataFrame) -> None:
+            self.stale.append(evenly_sized(stale), batch_id)
+
+        forward_changes(records, batch_id, MATCH_CHANGE, f"{self.folder}/last_states", publish, refuse)
 
 
 def _match_records(log: Log) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.league import checks, cleaning, marts, polls, ratings, staging, teams
 from tallyard.league.inputs import read_log, read_polls, read_snapshots
+from tallyard.operators import profiles
 
 
 def filter_matches(
@@ -26,6 +27,14 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.source_freshness(read_polls(spark, data_dir))
 
 
+def path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every JSON path of the responses and the log with its types and frequency, to find schema drift early."""
+    responses = read_polls(spark, data_dir).selectExpr("'payloads'", "endpoint", "binary(payload)", "fetched_at")
+    records = read_log(spark, data_dir).selectExpr("'log'", "topic", "msg_value", "arrived_at")
+    texts = responses.union(records).toDF("source", "feed", "text", "time")
+    return profiles.path_profile(texts, ["source", "feed"], "text", "time")
+
+
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count why each feed's matches and tables fail validation, to show what is being lost."""
     return cleaning.reject_reasons(read_polls(spark, data_dir))

@@ -118,11 +118,16 @@ def current_standings(raw: DataFrame) -> DataFrame:
 
     The snapshot is chosen first, so that only it is flattened.
     """
+    return stg_standings(newest_snapshots(raw))
+
+
+def newest_snapshots(raw: DataFrame) -> DataFrame:
+    """The newest non-empty raw snapshot of each league and season."""
     keys = ["league_code", "season_year"]
     headed = raw.select("*", *DOCUMENT.fields(_SNAPSHOT_FIELDS))
     usable = where_parsed(headed, all_filled(*keys) & (DOCUMENT["table"].length() > 0))
     ties = LOG_ORDER if _has_log_order(raw) else [F.to_json("raw_data")]
-    return stg_standings(newest(usable, keys, ["ingested_at", *ties]).select(*raw.columns))
+    return newest(usable, keys, ["ingested_at", *ties]).select(*raw.columns)
 
 
 def _has_log_order(rows: DataFrame) -> bool:

@@ -19,7 +19,7 @@ class ChangeRule:
 
     Rows are taken in ``order``. A row is a change if its ``tracked`` columns differ from those of
     the row before, so A, A, B, A changes three times. If ``version`` columns are given, a row whose
-    version is lower than an earlier row's is stale and ignored.
+    version is lower than an earlier row's is stale, as is one that a later batch brings too late.
     """
 
     keys: Sequence[str]
@@ -33,7 +33,7 @@ class ChangeRule:
         return [*self.keys, *self.version, *self.order, *self.tracked]
 
     def mark(self, rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """The rows that are not stale, each with a ``changed`` flag.
+        """All rows, each with a ``changed`` flag that is null if the row is stale.
 
         ``known`` holds each key's last state from earlier batches. The last row that was not
         stale is also the greatest so far, so one running maximum answers both questions.
@@ -43,11 +43,8 @@ class ChangeRule:
             marked = lookup(marked, known.select(*self.keys, self._state().alias("_known")), self.keys)
             marked = marked.withColumn("_last", F.greatest("_last", "_known")).drop("_known")
         this, last = self._state(), F.col("_last")
-        return (
-            marked.where(last.isNull() | (this["age"] >= last["age"]))
-            .withColumn("changed", ~this["values"].eqNullSafe(last["values"]))
-            .drop("_last")
-        )
+        is_fresh = last.isNull() | (this["age"] >= last["age"])
+        return marked.withColumn("changed", F.when(is_fresh, ~this["values"].eqNullSafe(last["values"]))).drop("_last")
 
     def changes(self, rows: DataFrame) -> DataFrame:
         """Only the rows that are changes."""
@@ -55,7 +52,8 @@ class ChangeRule:
 
     def last_states(self, marked: DataFrame) -> DataFrame:
         """What to pass as ``known`` after these marked rows."""
-        return newest(marked.select(*self.state_columns), self.keys, [*self.version, *self.order])
+        fresh = marked.where(F.col("changed").isNotNull())
+        return newest(fresh.select(*self.state_columns), self.keys, [*self.version, *self.order])
 
     def _state(self) -> Column:
         age = F.struct(*self.version, *self.order)

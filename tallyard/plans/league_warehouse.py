@@ -31,14 +31,20 @@ def build_league_warehouse(
 ) -> dict[str, DataFrame]:
     """Build every model from raw documents and test them. The results come as ``test_results``."""
     built = warehouse.build(LEAGUE_MODELS, {"raw_matches": raw_matches, "raw_standings": raw_standings})
-    violations = {
-        "match_id_not_null": null_rows(built["fct_matches"], "match_id"),
-        "match_id_unique": repeated_keys(built["fct_matches"], "match_id"),
-        "games_add_up": games_not_adding_up(built["stg_standings"]),
-    }
+    violations = staging_tests(built["stg_matches"], built["stg_standings"])
+    violations["one_fact_per_match"] = repeated_keys(built["fct_matches"], "match_id")
     return {**built, "test_results": warehouse.test(violations)}
 
 
+def staging_tests(matches: DataFrame, standings: DataFrame) -> dict[str, DataFrame]:
+    """The violations among staged rows, that is, before the fact drops null ids and picks one row per id."""
+    return {
+        "match_id_not_null": null_rows(matches, "match_id"),
+        "match_id_unique": repeated_keys(matches, "match_id"),
+        "games_add_up": games_not_adding_up(standings),
+    }
+
+
 def run_league_flow(polls: DataFrame, root: str, schedule: Schedule = ONCE) -> dict[str, DataFrame]:
     """Take a stream of landed responses through the topics, the archive and the raw tables to the marts.
 

@@ -13,9 +13,14 @@ from tallyard.sources.tables import KeyedTable, evenly_sized
 
 
 def forward_changes(
-    batch: DataFrame, batch_id: int, rule: ChangeRule, state_folder: str, publish: Callable[[DataFrame], None]
+    batch: DataFrame,
+    batch_id: int,
+    rule: ChangeRule,
+    state_folder: str,
+    publish: Callable[[DataFrame], None],
+    refuse: Callable[[DataFrame], None],
 ) -> None:
-    """Publish the rows of a micro-batch that change their key, and remember each key's last state.
+    """Publish the rows of a micro-batch that change their key, refuse the stale, and remember each key's state.
 
     The states live in a stored table and not in a per-key Python function, which would have to
     gather and sort a hot key's rows in one task. A retried batch reads the states as they were
@@ -28,5 +33,6 @@ def forward_changes(
         run_together(
             spark,
             lambda: publish(evenly_sized(marked.where("changed").drop("changed"))),
+            lambda: refuse(marked.where("changed is null").drop("changed")),
             lambda: states.upsert(rule.last_states(marked), batch_id),
         )

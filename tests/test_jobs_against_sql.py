@@ -20,6 +20,11 @@ STREAM_JOBS = {
     shop.fraud_report_stream: ("fraud_report", "shop_log"),
     shop.inventory_stream: ("inventory_report", "shop_log"),
     shop.run_consumers: ("job_health", "shop_log"),
+    shop.monitor_stream: ("health_by_window", "shop_log"),
+    shop.dead_letter_replay: ("recovery_by_window", "shop_log", "shop_mends"),
+    shop.unique_alerts_stream: ("first_alerts", "shop_log"),
+    shop.topic_relay: ("record_digests", "shop_log"),
+    shop.end_to_end: ("stages_by_day", "behavior_events", "order_events", "payment_events"),
     shop.export_stream: ("exported_windows", "shop_log"),
     shop.business_health: ("business_health", "shop_log"),
     shop.quality_checks: ("test_results", "shop_log"),
@@ -39,6 +44,7 @@ STREAM_JOBS = {
 }
 BATCH_JOBS = {
     shop.dashboard_refresh: "headline_figures",
+    league.scheduled_refresh: "refresh_runs",
     market.warehouse_build: "model_sizes",
     market.order_items_incremental: "order_item_fact",
     market.customer_history: "customer_history",
@@ -47,8 +53,8 @@ BATCH_JOBS = {
 
 
 def in_arrival_order(table):
-    """Logs and polls come in their own order, and events in none at all."""
-    for order in (["arrived_at", "partition_no", "msg_offset"], ["fetched_at", "poll_id"]):
+    """Logs, polls and mends come in their own order, and events in none at all."""
+    for order in (["arrived_at", "partition_no", "msg_offset"], ["fetched_at", "poll_id"], ["mended_at", "mend_id"]):
         if order[0] in table.column_names:
             return table.sort_by([(column, "ascending") for column in order])
     return table.take(random.Random(1).sample(range(len(table)), len(table)))

@@ -3,14 +3,20 @@
 import hashlib
 import json
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from contextlib import suppress
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyard.league import cleaning, jobs, polls, queries
 from tallyard.league.ingest import Ingest
+from tallyard.league.live import MatchChanges
 from tallyard.league.ratings import colley_ratings
+from tallyard.plans.league_refresh import LeagueRefresh
+from tallyard.sources.tables import Table
 from tests.building import DAY, at, frame, poll, record
 from tests.comparing import assert_same_rows, rows_of
 
@@ -85,7 +91,8 @@ def test_a_table_is_published_when_its_cleaned_rows_change(spark, data, out):
         (at(22), 2024, "TOTAL", 3, 9, "Ash|Unknown Team|"),
     ]
     assert_same_rows(rows_of(published), expected)
-    assert rows_of(Ingest(spark, out).rejected_standings.read(), "problem") == [("a team row is incomplete",)]
+    rejected = dict(rows_of(Ingest(spark, out).rejected_standings.read(), "ingestion_timestamp", "problem"))
+    assert rejected == {at(11): "a team row is incomplete", at(1): "it landed after a newer poll of its competition"}
 
 
 def test_matches_can_be_chosen_by_competition_season_and_status(spark):
@@ -132,6 +139,78 @@ def test_an_array_too_large_for_one_variant_is_loaded_whole(spark, tmp_path, out
     assert rows_of(jobs.archive_load(spark, str(tmp_path), out), "documents", "match_ids") == [(130, 130)]
 
 
+@pytest.mark.parametrize("note_bytes", [1, 1024**2])
+def test_a_file_is_read_by_one_rule_at_every_size(spark, tmp_path, out, note_bytes):
+    def documents(code):
+        return [json.dumps({"id": n, "competition_code": code, "note": "x" * note_bytes}) for n in range(20)]
+
+    folder = tmp_path / "raw" / "matches"
+    (folder / "layout=array").mkdir(parents=True)
+    (folder / "text_after_an_array.json").write_text("\n".join(["[1]", *documents("after")]))
+    (folder / "layout=array" / "part.txt").write_text("[" + ",\n".join(documents("array")) + "]\n")
+    loaded = jobs.archive_load(spark, str(tmp_path), out)
+    assert dict(rows_of(loaded, "competition_code", "documents")) == {"after": 20, "array": 20}
+
+
+def test_null_and_repeated_match_ids_fail_their_data_tests(spark, data, out):
+    data.land("league_log", [record("matches", 0, {"id": number, "status": "FINISHED"}) for number in (1, 1, None)])
+    jobs.warehouse_build(spark, data.path, out)
+    failures = dict(rows_of(Table(spark, f"{out}/test_results").read(), "check_name", "failures"))
+    assert failures == {"match_id_not_null": 1, "match_id_unique": 1, "games_add_up": 0, "one_fact_per_match": 0}
+
+
+def test_scheduled_runs_log_what_they_change_and_survive_a_stop(spark, data, out, monkeypatch):
+    def told(day, number, status, goals, ingested=None):
+        scores = {"home_team": "Ash", "home_score": goals, "away_score": 0}
+        document = {"id": number, "status": status, "ingestion_timestamp": at(ingested or day), **scores}
+        return record("matches", day * DAY, document)
+
+    leader = {"team_id": 7, "team_name": "Ash", "position": 1}
+    table = {"competition_code": "PL", "season_year": 2025, "table": [leader]}
+    winter = [told(5, number, "FINISHED", 1) for number in (1, 2, 3)] + [record("STANDINGS", DAY, table)]
+    spring = [told(30, 1, "FINISHED", 4), told(30, 2, "POSTPONED", 0), told(30, 3, "FINISHED", 9, ingested=1)]
+    data.land("league_log", [*winter, *spring, told(30, 4, "FINISHED", 2), record("STANDINGS", 30 * DAY, table)])
+    assert jobs.scheduled_refresh(spark, data.path, out, until="2025-06-30").count() == 1
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(LeagueRefresh, "_fact_changes", Mock(side_effect=OSError("stopped")))
+        jobs.scheduled_refresh(spark, data.path, out)
+    runs = jobs.scheduled_refresh(spark, data.path, out).drop("run_date")
+    assert rows_of(runs) == [(4, 3, 0, 0, 3, 3, 1), (5, 1, 1, 1, 3, 7, 0)]
+    warehouse = LeagueRefresh(spark, f"{out}/scheduled").warehouse
+    assert rows_of(warehouse.table("mart_team_performance").read(), "team", "total_matches") == [("Ash", 3)]
+    assert rows_of(warehouse.table("mart_league_standings").read(), "league_status") == [("League Leader",)]
+
+
+def test_the_path_profile_counts_what_a_plain_walk_finds(spark, sample_data, data):
+    def walk(value, path="$"):
+        kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+        yield path, kinds.get(type(value), "number")
+        for name, member in value.items() if isinstance(value, dict) else ():
+            yield from walk(member, f"{path}.{name}")
+        for element in value if isinstance(value, list) else ():
+            yield from walk(element, f"{path}[]")
+
+    polled, logged = (pq.read_table(sample_data / "sf0.001" / f"league_{name}.parquet") for name in ("payloads", "log"))
+    odd = [{}, {"a.b": True, "a": {"b": "1"}, "": [[], [[{"é\n": None}]], 10**40, 1e300, {}]}]
+    records = [*logged.to_pylist(), *(record("other", n, document) for n, document in enumerate(odd))]
+    data.land("league_payloads", polled)
+    data.land("league_log", records)
+    texts = [("payloads", row["endpoint"], row["fetched_at"], row["payload"]) for row in polled.to_pylist()]
+    texts += [("log", row["topic"], row["arrived_at"], row["msg_value"]) for row in records]
+    seen = defaultdict(list)
+    for source, feed, time, text in texts:
+        with suppress(TypeError, ValueError):
+            document = json.loads(text)
+            for entry, count in Counter(walk(document) if isinstance(document, dict) else ()).items():
+                seen[source, feed, *entry].append((count, time))
+    expected = []
+    for key, found in seen.items():
+        counts, times = zip(*found)
+        share = len(found) / len(seen[*key[:2], "$", "object"])
+        expected.append((*key, sum(counts), len(found), share, min(times), max(times)))
+    assert_same_rows(rows_of(queries.path_profile(spark, data.path)), expected)
+
+
 def test_one_fraction_does_not_turn_the_stored_integers_into_decimals(spark, tmp_path, out):
     folder = tmp_path / "raw" / "matches"
     folder.mkdir(parents=True)
@@ -158,6 +237,7 @@ def test_a_stale_record_changes_nothing_after_a_restart(spark, data, tmp_path):
         current = jobs.match_upsert(spark, data.path, str(tmp_path / "current"))
     assert sorted(rows_of(changes, "ingested_at", "home_score")) == [(at(10), 0), (at(20), 1), (at(30), 0)]
     assert rows_of(current, "ingested_at", "home_score") == [(at(30), 0)]
+    assert sorted(rows_of(MatchChanges(spark, str(tmp_path / "changes")).stale.read(), "home_score")) == [(7,), (9,)]
 
 
 @pytest.mark.parametrize("most_teams_per_task", [3, 1000])
