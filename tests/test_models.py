@@ -4,7 +4,7 @@ import datetime
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -103,9 +103,22 @@ def test_models_cope_without_any_history(spark, data):
 
 
 def test_suggestions_hit_more_users_than_the_most_popular_products(spark, larger_sample, out):
-    shop.product_recommendations(spark, larger_sample, out)
+    browsing = read_table(spark, larger_sample, "behavior_events")
+    events = rows_of(browsing.select("user_id", "product_id", "event_time").dropna())
+    first_held_out = max(time for *_, time in events).date() - datetime.timedelta(days=2)
+    seen, later, suggested = defaultdict(set), defaultdict(set), defaultdict(set)
+    for user, product, time in events:
+        (seen if time.date() < first_held_out else later)[user].add(product)
+    for user, product in rows_of(shop.product_recommendations(spark, larger_sample, out), "user_id", "product_id"):
+        suggested[user].add(product)
+    audiences = Counter(product for products in seen.values() for product in products)
+    chart = sorted(audiences, key=lambda product: (-audiences[product], product))
+    judged = [user for user in seen if later[user] - seen[user]]
+    hits = statistics.mean(bool(later[user] & suggested[user]) for user in judged)
+    baseline = statistics.mean(bool(later[user] & {*[p for p in chart if p not in seen[user]][:10]}) for user in judged)
+    assert len(judged) > 500 and hits > 1.5 * baseline
     metrics = Table(spark, f"{out}/metrics").read().first()
-    assert metrics.users > 500 and metrics.hit_rate > 1.5 * metrics.baseline_hit_rate
+    assert (metrics.users, metrics.hit_rate, metrics.baseline_hit_rate) == pytest.approx((len(judged), hits, baseline))
 
 
 def test_suggestions_equal_scoring_every_product_for_every_user(spark):
