@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import bisect
 import html
+import itertools
+import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # A line is FURNITURE if the markup says it is not part of the article, and PROSE if it says it is.
@@ -33,6 +37,8 @@ _FURNITURE_NAMES = frozenset(
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
     promo related share sidebar social sponsor sponsored subscribe""".split()
 )
+# The part of a page's possible content that the headline's container must hold to be taken for the story.
+_STORY_SHARE = 1 / 3
 
 
 class Line(NamedTuple):
@@ -42,26 +48,36 @@ class Line(NamedTuple):
     role: int
 
 
-class _Context(NamedTuple):
+@dataclass(eq=False, slots=True)
+class _Element:
+    """An element with what it inherits, and the stretch of the page's tags that it spans."""
+
     tag: str = ""
+    parent: _Element | None = None
+    start: int = 0
     furniture: bool = False
-    # 1 inside the main element, and 2 inside an article.
-    depth: int = 0
     prose: bool = False
     link: bool = False
+    # 1 inside the main element, and 2 inside an article.
+    depth: int = 0
+    end: float = math.inf
+
+    def holds(self, other: _Element) -> bool:
+        return self.start <= other.start < self.end
 
 
 def text_lines(page: str) -> list[Line]:
     """A page's non-empty blocks in order, with character references decoded and white space collapsed.
 
     Scripts, styles and comments yield nothing, and a line break ends a block. If the page marks an
-    article, or else a main part, all that lies outside is furniture. So is a line of links outside one.
+    article, or else a main part, all that lies outside is furniture. So is a line of links outside one,
+    and whatever lies outside the element that holds both the headline and a good part of the text.
     """
     elements, blocks = _OpenElements(), [[]]
     parts = _MARKUP.split(page)
     for text, closing, tag, attributes in zip(parts[::5], [*parts[2::5], ""], [*parts[3::5], ""], [*parts[4::5], ""]):
         if text:
-            blocks[-1].append((html.unescape(text), elements.stack[-1]))
+            blocks[-1].append((_decoded(text), elements.current))
         if tag:
             tag = tag.lower()
             if tag in _BLOCK_TAGS and blocks[-1]:
@@ -72,15 +88,17 @@ def text_lines(page: str) -> list[Line]:
                 elements.open(tag, attributes)
 
     lines = [line for line in map(_joined, blocks) if line]
-    depth = max((context.depth for _, context in lines if not context.furniture), default=0)
-    return [Line(text, _role(context, depth)) for text, context in lines]
+    depth = max((element.depth for _, element in lines if not element.furniture), default=0)
+    story = _around_headline([line for line in lines if _role(line[1], depth) != FURNITURE])
+    return [Line(text, _role(element, depth) if story.holds(element) else FURNITURE) for text, element in lines]
 
 
 class _OpenElements:
     """The elements around the current place. Like a browser, it forgives missing and stray end tags."""
 
     def __init__(self) -> None:
-        self.stack = [_Context()]
+        self.current = _Element()
+        self.opened = 1
         self.counts: Counter[str] = Counter()
 
     def open(self, tag: str, attributes: str) -> None:
@@ -88,21 +106,34 @@ class _OpenElements:
             return
         if tag in _BLOCK_TAGS:
             self.close("p")
-        if tag == self.stack[-1].tag and tag in ("a", "dd", "dt", "li", "td", "th"):
+        if tag == self.current.tag and tag in ("a", "dd", "dt", "li", "td", "th"):
             self.close(tag)
-        outer = self.stack[-1]
-        # An article's own header holds its headline.
-        furniture = outer.furniture or (tag in _FURNITURE_TAGS and not (tag == "header" and outer.depth == 2))
-        if attributes and not furniture and tag not in ("html", "body", "main"):
-            furniture = _named_as_furniture(attributes)
+        outer = self.current
+        prose, link = outer.prose or tag in _PROSE_TAGS, outer.link or tag == "a"
         depth = max(outer.depth, {"main": 1, "article": 2}.get(tag, 0))
-        self.stack.append(_Context(tag, furniture, depth, outer.prose or tag in _PROSE_TAGS, outer.link or tag == "a"))
+        self.current = _Element(tag, outer, self.opened, _is_furniture(tag, attributes, outer), prose, link, depth)
+        self.opened += 1
         self.counts[tag] += 1
 
     def close(self, tag: str) -> None:
         remaining = max(self.counts[tag] - 1, 0)
         while self.counts[tag] > remaining:
-            self.counts[self.stack.pop().tag] -= 1
+            self.counts[self.current.tag] -= 1
+            self.current.end = self.opened
+            self.current = self.current.parent
+
+
+def _decoded(text: str) -> str:
+    """Python refuses numbers of thousands of digits, so numeric references are first cut to what matters."""
+    return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
+
+
+def _is_furniture(tag: str, attributes: str, outer: _Element) -> bool:
+    # Some sites wrap the whole page in a form, and an article's own header holds its headline.
+    if tag in ("html", "body", "main"):
+        return False
+    by_tag = tag in _FURNITURE_TAGS and not (tag == "header" and outer.depth == 2)
+    return outer.furniture or by_tag or bool(attributes and _named_as_furniture(attributes))
 
 
 def _named_as_furniture(attributes: str) -> bool:
@@ -114,17 +145,33 @@ def _named_as_furniture(attributes: str) -> bool:
     return hidden or not _FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", own))
 
 
-def _joined(block: list[tuple[str, _Context]]) -> tuple[str, _Context] | None:
-    """A block's text and context. Furniture within a line, such as a button, is left out of it."""
+def _joined(block: list[tuple[str, _Element]]) -> tuple[str, _Element] | None:
+    """A block's text, and the element of its first word outside a link. Inline furniture is left out of it."""
     content = [part for part in block if not part[1].furniture]
     for parts in (content, block):
-        if filled := [context for text, context in parts if text.strip()]:
-            text = " ".join("".join(text for text, _ in parts).split())
-            return text, next((context for context in filled if not context.link), filled[0])
+        if text := " ".join("".join(text for text, _ in parts).split()):
+            worded = [element for piece, element in parts if any(map(str.isalnum, piece))] or [parts[0][1]]
+            return text, next((element for element in worded if not element.link), worded[0])
     return None
 
 
-def _role(context: _Context, article_depth: int) -> int:
-    if context.furniture or context.depth < article_depth or (context.link and not context.depth):
+def _role(element: _Element, article_depth: int) -> int:
+    if element.furniture or element.depth < article_depth or (element.link and not element.depth):
         return FURNITURE
-    return PROSE if context.depth and context.prose else UNMARKED
+    return PROSE if element.depth and element.prose and not element.link else UNMARKED
+
+
+def _around_headline(lines: list[tuple[str, _Element]]) -> _Element:
+    """The article around the page's only headline, or else the smallest element with it and a share of the rest."""
+    headlines = [element for _, element in lines if element.tag == "h1"]
+    if len(headlines) != 1:
+        return _Element()
+    others = sorted((element.start, len(text)) for text, element in lines if element.tag != "h1")
+    before = [0, *itertools.accumulate(size for _, size in others)]
+    element = headlines[0].parent
+    while element.parent and element.tag != "article":
+        size = before[bisect.bisect(others, (element.end,))] - before[bisect.bisect(others, (element.start,))]
+        if element.depth < 2 and element.tag not in ("header", "section") and size >= _STORY_SHARE * before[-1]:
+            break
+        element = element.parent
+    return element

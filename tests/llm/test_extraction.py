@@ -48,6 +48,11 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<header>h</header>o<article><header><h1>t</h1></header><p><b>a<p>b<aside>s</aside></article>o", list("tab")),
         ("<main><div class=has-sidebar>a</div><div id=comments><article>c</article></div></main>o", ["a"]),
         ("<ul><li><a href=/>home</a><li>see <a href='/x'>this</a></ul></div></p>z<a href='cut", ["see this", "z"]),
+        ("<div><a>home</a> | <a>about</a></div><form><main><p>a</main></form>", ["a"]),
+        ("<article><h1>t</h1><p>a</article><article><p>a much longer teaser</article>", ["t", "a"]),
+        ("<div>ad</div><div><div><h1>t</h1>by</div><p>the story</div><div><p>a remark</div>", ["t", "by", "the story"]),
+        ("<main><section><h1>t</h1><p>first part</section><section><p>b</section></main>", ["t", "first part", "b"]),
+        ("<p>&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", ["\ufffd A"]),
     ],
 )
 def test_markup_alone(page, expected):
