@@ -1,4 +1,4 @@
-"""Joins whose hot keys adaptive execution is able to split."""
+"""Joins that move few rows, and whose hot keys adaptive execution is able to split."""
 
 from __future__ import annotations
 
@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from tallyard.functions.rows import all_filled
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int = 2**21) -> DataFrame:
+    """The rows whose keys ``others`` has, and a few more, found without shuffling ``rows``. Nulls match.
+
+    The keys of ``others`` set bits in a bitmap of so many 64-bit ``words``, which bounds what is broadcast.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.join(bitmap, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+
+
 def lookup(
     rows: DataFrame,
     other: DataFrame,

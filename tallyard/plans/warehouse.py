@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyard.operators.joins import lookup
+from tallyard.operators.joins import lookup, possibly_among
 from tallyard.operators.quality import count_failures
 from tallyard.session import run_together
 from tallyard.sources.tables import Table
@@ -46,10 +46,9 @@ def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], full_refre
     stored = Table(table.spark, table.path).read()
     if dict(stored.dtypes) != dict(rows.dtypes):
         raise ValueError(f"{table.path} has the columns {stored.dtypes}, but the new rows have {rows.dtypes}")
-    # The table dwarfs a load, so it is cut down to the load's keys before any row of the load is moved.
-    held, offered = (side.select(F.struct(*keys).alias("key")).distinct() for side in (stored, rows))
-    sent_again = held.join(offered, "key", "semi").select("key.*")
-    table.append(lookup(rows, sent_again, keys, "left_anti", nulls_match=True))
+    # The table dwarfs a load, so it is cut down to about the load's keys before any of its own is moved.
+    held = possibly_among(stored.select(*keys), rows, keys).distinct()
+    table.append(lookup(rows, held, keys, "left_anti", nulls_match=True))
     return table.read()
 
 

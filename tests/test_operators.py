@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyard.operators import quality
 from tallyard.operators.changes import ChangeRule
 from tallyard.operators.components import connected_components
-from tallyard.operators.joins import lookup
+from tallyard.operators.joins import lookup, possibly_among
 from tallyard.operators.quantiles import exact_quantile
 from tallyard.operators.repeats import repeat_rows
 from tallyard.operators.timeline import Timeline
@@ -79,6 +79,12 @@ def test_changes_skip_repeats_and_stale_rows(spark):
     assert_same_rows(rows_of(later, "step", "changed"), [(4, None), (6, True), (7, False)])
 
 
+def test_a_bitmap_passes_every_shared_key_and_few_others(spark):
+    rows, others = (spark.range(0, 20_000, step).select(F.nullifzero("id").alias("key")) for step in (1, 100))
+    passed = set(rows_of(possibly_among(rows, others, ["key"], words=64)))
+    assert set(rows_of(others)) <= passed and len(passed) < 2000
+
+
 def test_lookup_matches_nulls_only_on_request(spark):
     rows = spark.createDataFrame([("a",), (None,), ("b",)], "key string")
     other = spark.createDataFrame([("a", 1), (None, 2)], "key string, found int")
