@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
-import importlib
+import importlib.util
 import inspect
 import logging
 import signal
@@ -24,7 +24,8 @@ DOMAINS = ("shop", "market", "league")
 
 def commands(domain: str) -> dict[str, Callable[..., DataFrame]]:
     """A domain's jobs and reports by command name."""
-    modules = [importlib.import_module(f"tallyard.{domain}.{name}") for name in ("jobs", "queries")]
+    names = filter(importlib.util.find_spec, (f"tallyard.{domain}.jobs", f"tallyard.{domain}.queries"))
+    modules = [importlib.import_module(name) for name in names]
     return {
         name.replace("_", "-"): function
         for module in modules
@@ -33,11 +34,11 @@ def commands(domain: str) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
+def build_parser(offered: Sequence[str] = DOMAINS) -> argparse.ArgumentParser:
+    """The parser for the commands of some domains."""
     parser = argparse.ArgumentParser(prog="tallyard", description="Run a job or a report on Spark.")
     domains = parser.add_subparsers(dest="domain", required=True)
-    for domain in DOMAINS:
+    for domain in offered:
         summary = importlib.import_module(f"tallyard.{domain}").__doc__
         choices = domains.add_parser(domain, help=summary).add_subparsers(metavar="COMMAND", required=True)
         for name, function in commands(domain).items():
@@ -51,9 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Sequence[str] = DOMAINS) -> None:
     """Run one command, and save its result or show the first rows of it."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyard").setLevel(logging.INFO)
     spark = build_session(f"tallyard {options.domain} {options.function.__name__}")
