@@ -1,3 +1,3 @@
 """Batch and streaming analytics for shop events, marketplace extracts and league feeds."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
