@@ -1,7 +1,8 @@
 """The main text of web pages, by comparing each page with its nearest neighbour on the same site.
 
 Pages whose URL paths sort next to each other tend to come from one template. The lines that a page
-shares with such a neighbour, in the same order, are that template, and are deleted.
+shares with such a neighbour, in the same order, are that template, and are deleted. The nearer
+neighbour is the one with more folders of the path in common; if both are as near, both must agree.
 
 Markup settles what a comparison cannot. Adverts and reader comments differ from page to page, so
 lines that it marks as furniture go as well. Two articles may quote the same paragraph, so lines that
@@ -30,8 +31,8 @@ _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, and as ``text`` the remaining lines of its ``html``.
 
-    A neighbour that shares ``copy_share`` of a page's possible content is a copy of the article, so
-    the one on the other side is used. A page with no such neighbour, or with a null or hostless URL,
+    Two pages that share ``copy_share`` of each other's possible content are copies of one article, and
+    say nothing about the template. A page with no other neighbour, or with a null or hostless URL,
     is judged by its markup alone. Null html is empty and gives an empty text. Pages with the same URL
     are never compared, and the one with the smallest id stands for them all as a neighbour. Ids may be
     null or repeat. Other columns are ignored; no rows give no rows.
@@ -70,27 +71,32 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
 
     One sort over all hosts finds them, so the largest site is shared out like any other.
     """
-    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "outline.hashes"))["hashes"].alias("hashes")
-    ranked = numbered(outlines.groupBy("host", "path").agg(first), "host", "path")
+    size = F.aggregate("outline.sizes", F.lit(0), lambda total, line: total + line).alias("size")
+    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "outline.hashes", size)).alias("first")
+    paths = outlines.groupBy("host", "path").agg(first).select("host", "path", "first.hashes", "first.size")
+    ranked = numbered(paths, "host", "path")
     beside = F.explode(F.array(F.col("rank") - 1, F.col("rank") + 1)).alias("rank")
-    offers = ranked.select("host", beside, F.struct("path", "hashes").alias("page"))
+    offers = ranked.select("host", beside, F.struct("path", "hashes", "size").alias("page"))
     neighbours = offers.groupBy("host", "rank").agg(F.sort_array(F.collect_list("page")).alias("neighbours"))
     return ranked.join(neighbours, ["host", "rank"]).select("host", "path", "neighbours")
 
 
 def _template_flags(path: str, outline: dict, neighbours: list[dict], copy_share: float) -> list[bool]:
-    content = [size * (role != FURNITURE) for size, role in zip(outline["sizes"], outline["roles"])]
-    for neighbour in sorted(neighbours, key=lambda other: -len(os.path.commonprefix([path, other["path"]]))):
+    sizes, templates = outline["sizes"], {}
+    for neighbour in neighbours:
         shared = set(aligned(outline["hashes"], neighbour["hashes"]))
-        if sum(content[place] for place in shared) < copy_share * sum(content):
-            return [role == UNMARKED and place in shared for place, role in enumerate(outline["roles"])]
-    return []
+        if sum(sizes[place] for place in shared) < copy_share * max(sum(sizes), neighbour["size"]):
+            nearness = os.path.commonprefix([path, neighbour["path"]]).count("/")
+            templates[nearness] = shared & templates.get(nearness, shared)
+    template = templates[max(templates)] if templates else ()
+    return [role == UNMARKED and place in template for place, role in enumerate(outline["roles"])]
 
 
 def _outline(page: bytes) -> tuple[list[int], list[int], list[int]]:
+    """Each line's hash, the possible content that it holds, and its role."""
     lines = text_lines(page.decode(errors="replace"))
     hashes = [xxhash.xxh64_intdigest(line.text.encode()) >> 1 for line in lines]
-    return hashes, [len(line.text) for line in lines], [line.role for line in lines]
+    return hashes, [len(text) * (role != FURNITURE) for text, role in lines], [line.role for line in lines]
 
 
 def _possible_content(page: bytes) -> list[str | None]:

@@ -68,6 +68,7 @@ def test_templates_without_telling_markup_are_found_from_the_nearest_url(spark,
     for number in range(90):
         host, section = ("big", "big", f"small{number % 4}")[number % 3], ("news", "sport")[number // 45]
         article = [" ".join(prose(number * 10 + n, 25).split()) for n in range(3)] + ["Welcome"] * (number == 7)
+        article += ["A line that two neighbours happen to share."] * (number in (12, 13))
         pages.append((number, f"https://{host}.example/{section}/{number}#top", unmarked_page(section, *article)))
         expected.append((*pages[-1][:2], "\n".join(article)))
     assert_same_rows(extracted(spark, pages), expected)
