@@ -124,12 +124,12 @@ def most_often_top(spark: SparkSession, data_dir: str, count: int = 10, with_idl
 
 def order_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the placed, delivered and cancelled order events, and give the share of each."""
-    return dashboard.order_status_share(_orders(spark, data_dir).agg(*summaries.status_totals()))
+    return dashboard.order_status_share(summaries.grand_totals(_orders(spark, data_dir)))
 
 
 def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the units ordered, delivered and cancelled, to compare with the warehouses' own counts."""
-    return dashboard.inventory_reconciliation(_orders(spark, data_dir).agg(*summaries.status_totals()))
+    return dashboard.inventory_reconciliation(summaries.grand_totals(_orders(spark, data_dir)))
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str, limits: fraud.FraudLimits = fraud.USUAL_LIMITS) -> DataFrame:

@@ -41,6 +41,11 @@ def status_totals() -> list[Column]:
     ]
 
 
+def grand_totals(orders: DataFrame) -> DataFrame:
+    """One row of ``status_totals`` over the events that windows count, which are those with a time."""
+    return orders.where(all_filled("event_time")).agg(*status_totals())
+
+
 def order_totals(orders: DataFrame, time: str = "event_time", seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Events, revenue and units of each window with an order event.
 
