@@ -2,9 +2,10 @@
 
 In each pass, a vector's key is the string of the sides on which it lies of random hyperplanes.
 Close vectors share a long prefix, so they land near each other when the keys are sorted. Every
-vector is compared with a bounded window of its predecessors, and the verified pairs of all passes
-together make the groups. A window cannot see all links of a group that is larger than itself, so
-links are then counted exactly within each group, tile by tile, without listing them.
+key is compared with a bounded window of its neighbours, similar ones are verified on their vectors,
+and the verified pairs of all passes together make the groups. A window cannot see all links of a
+group that is larger than itself, so links are then counted exactly within each group, tile by
+tile, without listing them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,12 @@ class Projections:
         meets = (1 - math.acos(self.min_cosine) / math.pi) ** bits
         return self.passes or math.ceil(math.log(self.miss_rate) / math.log1p(-meets))
 
+    def key_distance(self) -> int:
+        """The number of differing bits that the keys of a linked pair exceed in only ``miss_rate`` of the passes."""
+        flips = math.acos(self.min_cosine) / math.pi
+        chances = [math.comb(_KEY_BITS, n) * flips**n * (1 - flips) ** (_KEY_BITS - n) for n in range(_KEY_BITS + 1)]
+        return int(np.searchsorted(np.cumsum(chances), 1 - self.miss_rate))
+
 
 def near_duplicate_vectors(embeddings: DataFrame, settings: Projections = Projections()) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable) and ``kept``.
@@ -98,7 +106,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _window_links(nodes: DataFrame, settings: Projections) -> DataFrame:
-    """Edges between node numbers that span the pairs verified in any pass. Only keys are sorted, not vectors."""
+    """Edges between node numbers that span the pairs verified in any pass. A vector moves only to be verified."""
     passes = settings.passes_for(nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0)
 
     def sort_keys(vectors: pa.Array) -> pa.Array:
@@ -116,18 +124,31 @@ def _window_links(nodes: DataFrame, settings: Projections) -> DataFrame:
     # A block is preceded by the last window of the block before it.
     own, ahead = (F.floor((F.col("rank") + reach) / settings.block_rows) for reach in (0, settings.window))
     blocks = F.transform(F.sequence(own, ahead), lambda block: F.xxhash64("pass", "space", block))
-    places = numbered(entries, "pass", "space", "key", "tie").select("number", "rank", F.explode(blocks).alias("block"))
-    placed = places.join(nodes.select("number", "embedding"), "number")
-    return map_groups(placed, "block", lambda table: _link_within_blocks(table, settings), "a bigint, b bigint", "rank")
-
-
-def _link_within_blocks(blocks: pa.Table, settings: Projections) -> Iterator[pa.RecordBatch]:
-    forest = Forest(len(blocks))
-    for start, stop in zip(*equal_runs(blocks["block"].to_numpy())):
-        a, b = np.nonzero(_close(blocks["embedding"][start:stop], settings.min_cosine))
-        in_window = (a < b) & (b - a <= settings.window)
-        forest.link(start + a[in_window], start + b[in_window])
-    yield pa.record_batch(forest.edges(blocks["number"].to_numpy()))
+    ranked = numbered(entries, "pass", "space", "key", "tie")
+    places = ranked.select(F.explode(blocks).alias("block"), "rank", "number", "key")
+    schema = "block bigint, rank bigint, number bigint"
+    candidates = map_groups(places, "block", partial(_with_similar_keys, settings), schema, "rank")
+    placed = candidates.join(nodes.select("number", "embedding"), "number")
+    return map_groups(placed, "block", partial(_verified_links, settings), "a bigint, b bigint", "rank")
+
+
+def _with_similar_keys(settings: Projections, places: pa.Table) -> Iterator[pa.RecordBatch]:
+    blocks, keys, reach = places["block"].to_numpy(), places["key"].to_numpy(), settings.key_distance()
+    wanted = np.zeros(len(places), bool)
+    for gap in range(1, settings.window + 1):
+        similar = (blocks[gap:] == blocks[:-gap]) & (np.bitwise_count(keys[gap:] ^ keys[:-gap]) <= reach)
+        wanted[gap:] |= similar
+        wanted[:-gap] |= similar
+    yield from places.drop_columns("key").filter(wanted).to_batches()
+
+
+def _verified_links(settings: Projections, candidates: pa.Table) -> Iterator[pa.RecordBatch]:
+    forest, ranks = Forest(len(candidates)), candidates["rank"].to_numpy()
+    for start, stop in zip(*equal_runs(candidates["block"].to_numpy())):
+        a, b = start + np.argwhere(_close(candidates["embedding"][start:stop], settings.min_cosine)).T
+        in_window = (a < b) & (ranks[b] - ranks[a] <= settings.window)
+        forest.link(a[in_window], b[in_window])
+    yield pa.record_batch(forest.edges(candidates["number"].to_numpy()))
 
 
 def _link_counts(members: DataFrame, settings: Projections) -> DataFrame:
