@@ -383,6 +383,20 @@ def test_live_jobs_take_what_lands_while_they_run(spark, data, out):
     assert_same_rows(rows_of(health), [("analytics", 2, 0, True), ("fraud", 2, 1, False), ("inventory", 2, 0, True)])
 
 
+def test_a_live_monitor_stops_cleanly_and_returns_only_the_windows_of_the_log(spark, data, out):
+    data.land("shop_log", [record("orders", 1, order()), record("elsewhere", 25, b"")])
+    rows = jobs.monitor_stream(spark, data.path, out, Schedule(live=True, every=5, duration=2))
+    fraud = rows.where("job = 'fraud'").select("window_start", "processed", "total_processed")
+    assert_same_rows(rows_of(fraud), [(at(0), 1, 1), (at(10), 0, 1), (at(20), 0, 1)])
+
+
+@pytest.mark.parametrize("job", [jobs.monitor_stream, jobs.dead_letter_replay, jobs.end_to_end])
+def test_chained_jobs_cope_with_empty_tables(spark, data, job):
+    for name in COLUMNS:
+        data.land(name, [])
+    assert job(spark, data.path).isEmpty()
+
+
 def test_a_failing_stream_stops_the_others(spark, data, out):
     data.land("shop_log", [record("orders", 1, order())])
     records = open_log(spark, data.path, "shop_log", ONCE).stream()
