@@ -101,14 +101,15 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
-    It is the one with the smallest id. Null ids come last, and a hash of the row breaks ties.
+    It is the one with the smallest id. Null ids come last, and a hash of the text breaks ties.
     """
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")
     chosen = _grouped(docs, settings).groupBy("component").agg(F.min(order).alias("first"))
-    keys = ["doc_id", "row_hash"]
-    rows = docs.select("doc_id", F.xxhash64("text").alias("row_hash"), F.struct("*").alias("row"))
-    kept = lookup(rows, chosen.select("first.doc_id", "first.row_hash"), keys, "left_semi", nulls_match=True)
-    return kept.groupBy(F.struct(*keys)).agg(F.first("row").alias("row")).select("row.*")
+    wanted = chosen.select(F.struct("first.doc_id", "first.row_hash").alias("key"))
+    key = F.struct("doc_id", F.xxhash64("text")).cast(wanted.schema["key"].dataType).alias("key")
+    kept = docs.select(key, F.struct("*").alias("row")).join(wanted, "key")
+    # Grouping by the join's own key drops repeats of a chosen row without a second shuffle.
+    return kept.groupBy("key").agg(F.first("row").alias("row")).select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

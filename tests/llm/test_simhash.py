@@ -10,7 +10,7 @@ import xxhash
 
 from tallyard.llm.simhash import SimHash, drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import documents, groups_of, odd_rows, prose
+from tests.llm.corpus import documents, groups_of, odd_rows, plan_of, prose
 
 
 def plain_fingerprint(text):
@@ -49,7 +49,7 @@ def test_groups_are_those_of_all_pairs(spark, rows):
     assert_same_rows(rows_of(near_duplicate_groups(documents(spark, rows))), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, rows):
+def test_exactly_one_row_of_each_group_stays_and_texts_move_once(spark, rows, many_partitions):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     fingerprints = {text: SimHash().fingerprint((text or "").encode()) for _, text in rows}
@@ -57,6 +57,7 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     for row in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         firsts.setdefault(min(groups[fingerprints[row[1]]]), row)
     assert kept.columns == docs.columns
+    assert "Exchange" not in plan_of(kept).partition("SortMergeJoin")[0]
     assert_same_rows(rows_of(kept, "doc_id", "text"), firsts.values())
 
 
