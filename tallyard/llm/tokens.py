@@ -24,6 +24,7 @@ from tallyard.llm.arrays import ranges
 # First bytes of characters that are never white space: ASCII letters and digits, and most UTF-8 lead bytes.
 _STARTS_A_WORD = np.array([bytes([b]).isalnum() or (b > 0xC2 and not 0xE1 <= b <= 0xE3) for b in range(256)])
 _WORDS_PER_CALL = 256
+_TEXTS_AT_ONCE = 512
 _ID = np.dtype("<u4")
 
 
@@ -48,7 +49,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
         encoder = None
         for batch in filter(len, batches):
             encoder = encoder or WordwiseEncoder(definition.value)
-            yield _cut(batch["doc_id"], *encoder.encode(batch["text"]), max_tokens, end_id)
+            for rows, ids, offsets in encoder.encode(batch["text"]):
+                yield _cut(batch["doc_id"][rows], ids, offsets, max_tokens, end_id)
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), text)
@@ -67,17 +69,17 @@ class WordwiseEncoder:
         sizes |= {number: len(token.content.encode()) for number, token in added.items()}
         self.token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the offsets at which each text's begin and the last one's end."""
-        data, text_offsets = _flattened(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_A_WORD[data[1:]]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        words = words.dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few texts at a time: their places, all their ids in one array, and each one's offset in it plus the end."""
+        parts = [slice(first, first + _TEXTS_AT_ONCE) for first in range(0, len(texts), _TEXTS_AT_ONCE)]
+        words, bounds = zip(*(_split_words(texts[part]) for part in parts))
+        numbered = pa.chunked_array(words).dictionary_encode()
+        codes = pa.chunked_array([chunk.indices for chunk in numbered.chunks], pa.int32())
+        table, done = self._encode_words(numbered.chunks[-1].dictionary if len(numbered) else words[0]), 0
+        for part, word_offsets in zip(parts, bounds):
+            ids = table.take(codes.slice(done, word_offsets[-1]).combine_chunks())
+            done += word_offsets[-1]
+            yield part, ids.values.to_numpy(), ids.offsets.to_numpy()[word_offsets]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = _flattened(words)
@@ -101,6 +103,17 @@ def _byte_level_definition(tokenizer_file: str) -> str:
     return json.dumps(definition | {"truncation": None, "padding": None})
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before every space that precedes a word, and how many words come before each text and the end."""
+    data, text_offsets = _flattened(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_A_WORD[data[1:]]
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words, np.searchsorted(cuts, text_offsets)
+
+
 def _flattened(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow array of strings, without a copy, and the strings' offsets in them."""
     wide = strings.cast(pa.large_binary())

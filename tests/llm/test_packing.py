@@ -28,10 +28,11 @@ def test_going_by_distinct_words_changes_no_id(plain_ids):
     generator, encoder = random.Random(1), WordwiseEncoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
     parts = [" ", " ", " ", "\n", "\t", " ", " ", "　", "\x85", "'s", "'", "ll", "the", "é", "語", "😀"]
     parts += ["12", "...", "<|endoftext|>", "\0"]
-    for count in (1, 2, 3000):
-        texts = ["".join(generator.choices(parts, k=generator.randrange(min(count, 14)))) for _ in range(count)]
-        ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
-        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(plain_ids, texts))
+    mixed = ["".join(generator.choices(parts, k=generator.randrange(14))) for _ in range(3000)]
+    for texts in ([""], ["", "a"], mixed, [*mixed[:9], *[""] * 1100, *mixed[:9]]):
+        encoded = encoder.encode(pa.array(["skipped", *texts])[1:])
+        found = [ids[a:b].tolist() for _, ids, offsets in encoded for a, b in zip(offsets, offsets[1:])]
+        assert found == list(map(plain_ids, texts))
 
 
 @settings(max_examples=200, deadline=None, database=None)
