@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.llm.expressions import uniform_draw
 from tallyard.llm.frames import per_text
 from tallyard.operators.joins import lookup
 from tallyard.operators.quantiles import exact_quantile
@@ -115,7 +116,10 @@ def rank_quality(docs: DataFrame, labels: DataFrame, training: Training = Traini
 def _examples(described: DataFrame, labels: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     labelled = lookup(described, votes.where(F.col("quality").isin(0, 1)), ["doc_id"], "inner")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "features").limit(most).toArrow()
+    # Thinning first keeps the features of all but about twice the sample out of the join and the sort.
+    draw = uniform_draw("doc_id")
+    thinned = labelled.where(draw * labelled.count() < 2 * most)
+    sample = thinned.orderBy(draw, "features").limit(most).toArrow()
     features = sample["features"].combine_chunks().flatten().to_numpy().astype(float)
     return features.reshape(-1, _FEATURES), sample["quality"].to_numpy() == 1
 
