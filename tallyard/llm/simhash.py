@@ -130,7 +130,9 @@ def fingerprint_links(fingerprints: DataFrame, settings: SimHash = SimHash()) ->
     rate = min(1.0, _SAMPLED_PER_PART / settings.part_rows)
     sampled = cells(points.where(uniform_draw("fingerprint", F.lit("sample")) < rate))
     sizes = sampled.groupBy("cell").agg(F.ceil(F.count("*") / (rate * settings.part_rows)).alias("parts"))
-    placed = lookup(cells(points), stash(sizes.where(F.col("parts") > 1)), ["cell"])
+    # A point becomes a row per grid, so a file's worth of points would be far too much for one task.
+    spread = points.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    placed = lookup(cells(spread), stash(sizes.where(F.col("parts") > 1)), ["cell"])
     tiles = tiled(placed, "cell", "fingerprint", F.coalesce("parts", F.lit(1))).select("tile", "fingerprint")
     return map_groups(tiles, "tile", lambda table: _link_within_tiles(table, settings), "a bigint, b bigint")
 
