@@ -6,7 +6,6 @@ the job starts afresh in shared scratch space.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession

@@ -9,7 +9,6 @@ from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard.operators.joins import lookup, possibly_among

@@ -3,7 +3,7 @@
 ``out_dir`` holds a job's outputs and checkpoints. Give the same folder again to carry on where the
 last run stopped; without one, the job starts afresh in shared scratch space. Jobs that read the
 log take it from the data folder, or from Kafka if ``brokers`` is given. Jobs that remember event ids
-do so for good, unless ``forget_after`` names a span such as ``30 days``.
+do so for good, unless ``forget_after`` names a span such as ``30 days``; older events are then set aside.
 """
 
 from __future__ import annotations
