@@ -1,8 +1,9 @@
 """Documents as pieces of token ids, by a byte-level BPE tokenizer.
 
 Most of a corpus is the same few words, and such a tokenizer never merges across the space before
-a word. So each distinct word of a batch is tokenized once, and the texts are put together from
-the results. The ids are exactly those of tokenizing each whole text, at a fraction of the cost.
+a word, nor a word with the punctuation after it. So each distinct word of a batch is tokenized once,
+and the texts are put together from the results. The ids are exactly those of tokenizing each whole
+text, at a fraction of the cost.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from tallyard.llm.arrays import ranges
 
 # First bytes of characters that are never white space: ASCII letters and digits, and most UTF-8 lead bytes.
 _STARTS_A_WORD = np.array([bytes([b]).isalnum() or (b > 0xC2 and not 0xE1 <= b <= 0xE3) for b in range(256)])
-_WORDS_PER_CALL = 256
+_IS_LETTER = np.array([bytes([b]).isalpha() for b in range(256)])
+_STOPS = ",.\n"
+_WORDS_PER_CALL = 64
 _TEXTS_AT_ONCE = 512
 _ID = np.dtype("<u4")
 
@@ -84,7 +87,7 @@ class WordwiseEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = _flattened(words)
         padded, starts = np.append(data, np.uint8(0)), offsets[:-1]
-        # Words are handed over in runs, but one that began a text may merge with what precedes it.
+        # Words are handed over in runs, but one without a leading space may merge with what precedes it.
         may_follow = (padded[starts] == ord(" ")) & _STARTS_A_WORD[padded[starts + 1]] & (np.diff(offsets) > 1)
         may_follow[::_WORDS_PER_CALL] = False
         runs = (data[a:b].tobytes().decode() for a, b in itertools.pairwise([*starts[~may_follow], len(data)]))
@@ -100,14 +103,18 @@ def _byte_level_definition(tokenizer_file: str) -> str:
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     if definition["normalizer"] or not plain:
         raise ValueError(f"{tokenizer_file} is not a byte-level BPE without a normalizer and a prefix space")
+    if any(set(token["content"]) & set(" " + _STOPS) or token["rstrip"] for token in definition["added_tokens"]):
+        raise ValueError(f"{tokenizer_file} has added tokens that reach across words")
     return json.dumps(definition | {"truncation": None, "padding": None})
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before every space that precedes a word, and how many words come before each text and the end."""
+    """The texts cut into words, each with its leading space, and how many come before each text and the end."""
     data, text_offsets = _flattened(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_A_WORD[data[1:]]
+    stops = 1 + np.flatnonzero(np.logical_or.reduce([data[1:] == ord(stop) for stop in _STOPS]))
+    is_cut[stops] = _IS_LETTER[data[stops - 1]]
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])

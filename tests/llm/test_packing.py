@@ -27,7 +27,7 @@ def plain_ids():
 def test_going_by_distinct_words_changes_no_id(plain_ids):
     generator, encoder = random.Random(1), WordwiseEncoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
     parts = [" ", " ", " ", "\n", "\t", " ", " ", "　", "\x85", "'s", "'", "ll", "the", "é", "語", "😀"]
-    parts += ["12", "...", "<|endoftext|>", "\0"]
+    parts += ["12", ",", ".", "...", "<|endoftext|>", "\0"]
     mixed = ["".join(generator.choices(parts, k=generator.randrange(14))) for _ in range(3000)]
     for texts in ([""], ["", "a"], mixed, [*mixed[:9], *[""] * 1100, *mixed[:9]]):
         encoded = encoder.encode(pa.array(["skipped", *texts])[1:])
