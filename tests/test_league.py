@@ -16,7 +16,9 @@ from tallyard.league.ingest import Ingest
 from tallyard.league.live import MatchChanges
 from tallyard.league.ratings import colley_ratings
 from tallyard.plans.league_refresh import LeagueRefresh
+from tallyard.sources.json_files import stream_documents
 from tallyard.sources.tables import Table
+from tallyard.streaming.schedule import ONCE
 from tests.building import DAY, at, frame, poll, record
 from tests.comparing import assert_same_rows, rows_of
 
@@ -152,6 +154,15 @@ def test_a_file_is_read_by_one_rule_at_every_size(spark, tmp_path, out, note_byt
     assert dict(rows_of(loaded, "competition_code", "documents")) == {"after": 20, "array": 20}
 
 
+def test_line_files_are_never_read_whole(spark, tmp_path, out):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "lines.jsonl").write_text("{}\n" * 5)
+    (tmp_path / "in" / "array.json").write_text("[{},\n{}]")
+    query = ONCE.writer(stream_documents(spark, str(tmp_path / "in")), out, 0).format("noop").start()
+    query.awaitTermination()
+    assert sorted(source.numInputRows for source in query.lastProgress.sources) == [1, 5]
+
+
 def test_null_and_repeated_match_ids_fail_their_data_tests(spark, data, out):
     data.land("league_log", [record("matches", 0, {"id": number, "status": "FINISHED"}) for number in (1, 1, None)])
     jobs.warehouse_build(spark, data.path, out)
