@@ -8,23 +8,43 @@ import numpy as np
 
 
 def aligned(own: Sequence[int], other: Sequence[int]) -> list[int]:
-    """The ascending places in ``own`` of one longest subsequence that ``other`` has too."""
-    common = set(own).intersection(other)
-    places = [place for place, item in enumerate(own) if item in common]
-    mine, theirs = [own[place] for place in places], [item for item in other if item in common]
-    if mine == theirs:
-        return places
-    return [places[index] for index in _hirschberg(np.array(mine), np.array(theirs), 0)]
+    """The ascending places in ``own`` of one longest subsequence that ``other`` has too.
+
+    It holds whatever the two begin and end with alike.
+    """
+    head, tail = _equal_ends(np.array(own), np.array(other))
+    middle, between = range(head, len(own) - tail), other[head : len(other) - tail]
+    common = {own[place] for place in middle}.intersection(between)
+    places = [place for place in middle if own[place] in common]
+    mine, theirs = [own[place] for place in places], [item for item in between if item in common]
+    if mine != theirs:
+        places = [places[index] for index in _hirschberg(np.array(mine), np.array(theirs), 0)]
+    return [*range(head), *places, *range(middle.stop, len(own))]
 
 
 def _hirschberg(own: np.ndarray, other: np.ndarray, offset: int) -> Iterator[int]:
-    if len(own) <= 1 or not len(other) or np.array_equal(own, other):
-        yield from offset + np.flatnonzero(np.isin(own, other))
-        return
-    half = len(own) // 2
-    cut = np.argmax(_lengths(own[:half], other) + _lengths(own[half:][::-1], other[::-1])[::-1])
-    yield from _hirschberg(own[:half], other[:cut], offset)
-    yield from _hirschberg(own[half:], other[cut:], offset + half)
+    """Equal beginnings and ends are matched outright, so only what lies between them costs quadratic time."""
+    head, tail = _equal_ends(own, other)
+    own, other, start = own[head : len(own) - tail], other[head : len(other) - tail], offset + head
+    yield from range(offset, start)
+    if len(own) <= 1 or not len(other):
+        yield from start + np.flatnonzero(np.isin(own, other))
+    else:
+        half = len(own) // 2
+        cut = np.argmax(_lengths(own[:half], other) + _lengths(own[half:][::-1], other[::-1])[::-1])
+        yield from _hirschberg(own[:half], other[:cut], start)
+        yield from _hirschberg(own[half:], other[cut:], start + half)
+    yield from range(start + len(own), start + len(own) + tail)
+
+
+def _equal_ends(own: np.ndarray, other: np.ndarray) -> tuple[int, int]:
+    """How many items the two begin with alike, and how many of the rest they end with alike."""
+
+    def equal_start(a: np.ndarray, b: np.ndarray) -> int:
+        return int(np.argmax(np.append(a[: len(b)] != b[: len(a)], True)))
+
+    head = equal_start(own, other)
+    return head, equal_start(own[head:][::-1], other[head:][::-1])
 
 
 def _lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:

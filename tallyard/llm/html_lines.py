@@ -72,9 +72,20 @@ def text_lines(page: str) -> list[Line]:
     Scripts, styles and comments yield nothing, and a line break ends a block. If the page marks an
     article, or else a main part, all that lies outside is furniture. So is a line of links outside one,
     and whatever lies outside the element that holds both the headline and a good part of the text.
+    An article with the page's only headline counts even inside a form or an element named like furniture.
     """
-    elements, blocks = _OpenElements(), [[]]
     parts = _MARKUP.split(page)
+    lines = _placed_lines(parts, set())
+    if wrappers := _story_wrappers(lines):
+        lines = _placed_lines(parts, wrappers)
+    depth = max((element.depth for _, element in lines if not element.furniture), default=0)
+    story = _around_headline([line for line in lines if _role(line[1], depth) != FURNITURE])
+    return [Line(text, _role(element, depth) if story.holds(element) else FURNITURE) for text, element in lines]
+
+
+def _placed_lines(parts: list[str], wrappers: set[int]) -> list[tuple[str, _Element]]:
+    """Each block's text and element. Elements that start at one of the ``wrappers`` are never furniture."""
+    elements, blocks = _OpenElements(wrappers), [[]]
     for text, closing, tag, attributes in zip(parts[::5], [*parts[2::5], ""], [*parts[3::5], ""], [*parts[4::5], ""]):
         if text:
             blocks[-1].append((_decoded(text), elements.current))
@@ -86,17 +97,28 @@ def text_lines(page: str) -> list[Line]:
                 elements.close(tag)
             else:
                 elements.open(tag, attributes)
+    return [line for line in map(_joined, blocks) if line]
 
-    lines = [line for line in map(_joined, blocks) if line]
-    depth = max((element.depth for _, element in lines if not element.furniture), default=0)
-    story = _around_headline([line for line in lines if _role(line[1], depth) != FURNITURE])
-    return [Line(text, _role(element, depth) if story.holds(element) else FURNITURE) for text, element in lines]
+
+def _story_wrappers(lines: list[tuple[str, _Element]]) -> set[int]:
+    """The starts of the elements around the only headline, if they hide an article longer than all that is left."""
+    headlines = [element for _, element in lines if element.tag == "h1"]
+    if len(headlines) != 1 or not (headlines[0].furniture and headlines[0].depth == 2):
+        return set()
+    around = [headlines[0]]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    outward = list(itertools.dropwhile(lambda element: element.tag != "article", around))
+    inside = sum(len(text) for text, element in lines if outward[0].holds(element))
+    left = sum(len(text) for text, element in lines if not element.furniture)
+    return {element.start for element in outward if element.furniture and inside > left}
 
 
 class _OpenElements:
     """The elements around the current place. Like a browser, it forgives missing and stray end tags."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: set[int]) -> None:
+        self.wrappers = wrappers
         self.current = _Element()
         self.opened = 1
         self.counts: Counter[str] = Counter()
@@ -111,7 +133,8 @@ class _OpenElements:
         outer = self.current
         prose, link = outer.prose or tag in _PROSE_TAGS, outer.link or tag == "a"
         depth = max(outer.depth, {"main": 1, "article": 2}.get(tag, 0))
-        self.current = _Element(tag, outer, self.opened, _is_furniture(tag, attributes, outer), prose, link, depth)
+        furniture = self.opened not in self.wrappers and _is_furniture(tag, attributes, outer)
+        self.current = _Element(tag, outer, self.opened, furniture, prose, link, depth)
         self.opened += 1
         self.counts[tag] += 1
 

@@ -39,6 +39,16 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     assert all(own[place] in remaining for place in places)
 
 
+def test_very_long_pages_that_differ_in_one_place_are_aligned_at_once():
+    own = list(range(500_000))
+    other = [*own[:1000], 1001, 1000, *own[1002:]]
+    assert set(own) - set(aligned(own, other)) in ({1000}, {1001})
+
+
+def test_a_story_line_that_equals_the_last_line_of_the_template_is_not_taken_for_it():
+    assert aligned([1, 7, 2, 8, 2], [1, 9, 2]) == [0, 4]
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
@@ -52,6 +62,10 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<article><h1>t</h1><p>a</article><article><p>a much longer teaser</article>", ["t", "a"]),
         ("<div>ad</div><div><div><h1>t</h1>by</div><p>the story</div><div><p>a remark</div>", ["t", "by", "the story"]),
         ("<main><section><h1>t</h1><p>first part</section><section><p>b</section></main>", ["t", "first part", "b"]),
+        ("<a>skip</a><form><nav>n</nav><article><h1>t</h1><p>story<div class=ad>x</div></article>f", ["t", "story"]),
+        ("<div class='page sidebar-left'><article class=comments-open><h1>t</h1><p>a</article>s</div>", ["t", "a"]),
+        ("<p>the whole story<div class=sidebar><article><h1>t</h1><p>teaser</article></div>", ["the whole story"]),
+        ("<div class=cookie><h1>Your choices</h1><p>We use cookies.</div>", []),
         ("<p>&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", ["\ufffd A"]),
     ],
 )
