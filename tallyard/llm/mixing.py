@@ -10,6 +10,7 @@ Everything here is built from Spark's own functions, and the cells stay distribu
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ _KEYWORD_BYTES = 7
 class Marginal:
     """The target shares of tokens for the values of one column.
 
-    ``weights`` states them, in any unit; a value that it leaves out, such as null, gets no tokens.
+    ``weights`` states them in any unit, with None for null; a value that it leaves out gets no tokens.
     Without it, each value's natural share is raised to ``exponent``: 1 keeps the shares and 0 makes
     them equal. Either way, targets are scaled to add up to 1 over the values that occur.
     """
@@ -37,12 +38,19 @@ class Marginal:
     weights: Mapping[object, float] | None = None
     exponent: float = 0.7
 
+    def __post_init__(self) -> None:
+        if not all(0 <= weight < math.inf for weight in (self.weights or {}).values()):
+            raise ValueError(f"the weights of {self.column} must be finite and not negative")
+
     def weight(self, value: Column, tokens: Column) -> Column:
         """The unscaled target of a value that has so many tokens."""
         if self.weights is None:
             return F.pow(tokens, self.exponent)
-        table = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(map(float, self.weights.values()))))
-        return F.coalesce(table[value], F.lit(0.0))
+        stated = {key: float(weight) for key, weight in self.weights.items()}
+        other = F.when(value.isNull(), stated.pop(None, 0.0)).otherwise(0.0)
+        if not stated:
+            return other
+        return F.coalesce(F.map_from_arrays(F.lit(list(stated)), F.lit(list(stated.values())))[value], other)
 
 
 FLATTENED = (Marginal("source"), Marginal("lang"), Marginal("topic"))

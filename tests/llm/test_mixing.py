@@ -57,6 +57,21 @@ def test_a_tiny_source_is_used_up_instead_of_shrinking_the_mix(spark):
     assert [rate for (rate,) in rows_of(mix(rows, [Marginal("source")]), "rate")] == [1, 1]
 
 
+@pytest.mark.parametrize(
+    "weights, rates", [({"en": 1, None: 3}, [0.25, 0.75]), ({None: 1}, [0, 1]), ({"en": 1}, [1, 0]), ({}, [0, 0])]
+)
+def test_null_takes_a_stated_weight_like_any_value(spark, weights, rates):
+    rows = spark.createDataFrame([(0, "web", "en", 0, 100), (1, "web", None, 0, 100)], SCHEMA)
+    mixed = mix(rows, [Marginal("lang", weights)], token_budget=100)
+    assert dict(rows_of(mixed, "doc_id", "rate")) == dict(enumerate(rates))
+
+
+@pytest.mark.parametrize("weight", [-1, np.nan, np.inf])
+def test_a_weight_that_is_no_share_is_refused(weight):
+    with pytest.raises(ValueError, match="weights of source"):
+        Marginal("source", {"web": 1, "books": weight})
+
+
 def test_contradictory_targets_are_reported(spark, caplog):
     rows = spark.createDataFrame([(1, "web", "en", 0, 5), (2, "books", "de", 0, 5)], SCHEMA)
     cells = rake(rows, [Marginal("source", {"web": 9, "books": 1}), Marginal("lang", exponent=0)], max_sweeps=2)
