@@ -28,9 +28,10 @@ _TERM = r"[\p{L}\p{N}\p{M}]+"
 class Disclosure:
     """When a term counts as giving an entity away.
 
-    The two co-occur where the term stands within ``window_words`` words of the entity. That must
-    happen in ``min_texts`` different texts, or any rare word would seem revealing. From a disclosed
-    share of ``generalise_at`` the term is replaced by its class, and from ``remove_at`` it is removed.
+    The two co-occur where the term stands within ``window_words`` words of the entity, whatever white
+    space parts them, with no other match of the entity's pattern in between. That must happen in
+    ``min_texts`` different texts, or any rare word would seem revealing. From a disclosed share of
+    ``generalise_at`` the term is replaced by its class, and from ``remove_at`` it is removed.
     """
 
     window_words: int = 10
@@ -151,9 +152,11 @@ def _identifiers(text: Column, describe: Callable[[str, Column], Column]) -> Col
 
 
 def _mentions(docs: DataFrame, window_words: int) -> DataFrame:
+    def words(stretch: Column, count: int) -> Column:
+        return F.substring_index(F.trim(F.regexp_replace(stretch, r"\s++", " ")), " ", count)
+
     def describe(kind: str, match: Column) -> Column:
-        before = F.substring_index(F.rtrim(match["before"]), " ", -window_words)
-        after = F.substring_index(F.ltrim(match["after"]), " ", window_words)
+        before, after = words(match["before"], -window_words), words(match["after"], window_words)
         entity = F.xxhash64(F.lit(kind), IDENTIFIERS[kind].canonical(match["value"]))
         return F.struct(entity.alias("entity"), _terms(F.concat_ws(" ", before, after)).alias("terms"))
 

@@ -82,6 +82,13 @@ def test_revealing_terms_are_removed_or_generalised_only_beside_their_entity(spa
     assert all(texts[doc_id] == text for doc_id, text in letters[8:])
 
 
+@pytest.mark.parametrize("gap", ["\n", "  \t "])
+def test_the_window_counts_words_whatever_white_space_parts_them(spark, gap):
+    lists = [f"{n} Before Left to qv@mail.example at Right After".replace(" ", gap) for n in range(3)]
+    shares = revealing_terms(documents(spark, enumerate([*lists, *["to at"] * 20])), Disclosure(window_words=2))
+    assert [set(dict(terms)) for (terms,) in rows_of(shares, "terms")] == [{"left", "right"}] * 3
+
+
 def test_odd_rows_overlaps_and_very_long_runs(spark):
     masked = {
         "😀 1.2.3.4@x.example, +1 (555) 010-0199 é4111-1111-1111-1111": "😀 [EMAIL], [PHONE] é[CARD]",
