@@ -97,8 +97,9 @@ def rank_quality(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     Only the text goes into a score, so equal texts tie, and ties on the line are good. A null text
     is scored as an empty one. Labels that are null, contradict each other or have no document are
-    unused; rows with a null id are scored but not learnt from. Without both a good and a bad example
-    nothing is preferred and every score is 0.5. Other columns are ignored; no rows give no rows.
+    unused; rows with a null id are scored but not learnt from. A repeated row is one example, so it
+    cannot crowd the others out of the sample. Without both a good and a bad example nothing is
+    preferred and every score is 0.5. Other columns are ignored; no rows give no rows.
     """
     described = stash(docs.select("doc_id", per_text(text_features, "array<float>").alias("features")))
     features, good = _examples(described, labels, training.max_labelled)
@@ -118,7 +119,7 @@ def _examples(described: DataFrame, labels: DataFrame, most: int) -> tuple[np.nd
     labelled = lookup(described, votes.where(F.col("quality").isin(0, 1)), ["doc_id"], "inner")
     # Thinning first keeps the features of all but about twice the sample out of the join and the sort.
     draw = uniform_draw("doc_id")
-    thinned = labelled.where(draw * labelled.count() < 2 * most)
+    thinned = labelled.where(draw * labelled.select("doc_id").distinct().count() < 2 * most).distinct()
     sample = thinned.orderBy(draw, "features").limit(most).toArrow()
     features = sample["features"].combine_chunks().flatten().to_numpy().astype(float)
     return features.reshape(-1, _FEATURES), sample["quality"].to_numpy() == 1

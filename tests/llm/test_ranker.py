@@ -40,6 +40,12 @@ def test_the_line_lies_at_the_given_quantile_of_all_documents(spark, first_third
     assert scores.where("score < 0.5").count() == 180
 
 
+def test_repeated_rows_do_not_crowd_others_out_of_the_sample(spark, first_third):
+    training = Training(max_labelled=40)
+    once, often = (rank_quality(documents(spark, ROWS[:100] * n), first_third, training)[0] for n in (1, 40))
+    assert any(once.weights) and often.weights == once.weights
+
+
 def test_without_a_preference_everything_ties_and_stays(spark):
     _, scores = rank_quality(documents(spark, ROWS[:9]), labels(spark, [(1, 1), (2, 1)]))
     assert set(rows_of(scores, "score")) == {(0.5,)}
