@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.expressions import bind, find_all, indices
 from tallyard.llm.frames import stash_and_release
-from tallyard.operators.joins import lookup
+from tallyard.operators.joins import lookup, possibly_among
 from tallyard.sources.storage import stash
 
 _TERM = r"[\p{L}\p{N}\p{M}]+"
@@ -115,12 +115,13 @@ def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> D
     recurring = entities.where(F.col("texts") >= disclosure.min_texts).drop("texts")
     of_recurring = lookup(mentions, recurring, ["entity"], "inner")
     nearby = stash(of_recurring.withColumn("term", F.explode("terms")).drop("terms"))
-    pairs = (
+    pairs = stash(
         nearby.groupBy("entity", "with_entity", "term")
         .agg(F.count_distinct("row_no").alias("with_both"), F.count_distinct("text_hash").alias("texts"))
         .where(F.col("texts") >= disclosure.min_texts)
     )
-    vocabulary = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
+    # These terms are counted over all documents, but the rest of the vocabulary stays out of the shuffle.
+    vocabulary = possibly_among(docs.select(F.explode(_terms(F.col("text"))).alias("term")), pairs, ["term"])
     counted = lookup(pairs, vocabulary.groupBy("term").agg(F.count("*").alias("with_term")), ["term"], "inner")
 
     # PMI(c; t) = IC(c) + log p(c | t)
