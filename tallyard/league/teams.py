@@ -10,6 +10,7 @@ from tallyard.operators.parsing import where_parsed
 from tallyard.operators.ranking import oldest
 from tallyard.operators.timeline import Timeline
 from tallyard.sources.log import LOG_ORDER
+from tallyard.sources.storage import stash
 
 # What a finished match must have in order to count for its teams.
 RESULT_COLUMNS = ("league_code", "season_year", "home_team", "away_team", "home_score", "away_score")
@@ -41,7 +42,7 @@ def team_form(matches: DataFrame, length: int = 5) -> DataFrame:
     team = ["league_code", "season_year", "team_name"]
     earlier = [f"result_{back}_back" for back in range(1, length)]
     season = (
-        Timeline.of(team_results(matches), team, ["match_date", "match_id", "side"])
+        Timeline.of(stash(team_results(matches)), team, ["match_date", "match_id", "side"])
         .with_running_sum(F.col("points"), "points_so_far")
         .with_previous("result", *earlier)
     )
@@ -61,8 +62,9 @@ def position_moves(standings: DataFrame) -> DataFrame:
     team = ["league_code", "season_year", "team_id"]
     usable = where_parsed(standings, all_filled(*team, "ingested_at", "position"))
     positions = oldest(usable, [*LOG_ORDER, "team_id"], ["row_no"])
+    order = ["ingested_at", *LOG_ORDER]
     moves = (
-        Timeline.of(positions, team, ["ingested_at", *LOG_ORDER])
+        Timeline.of(stash(positions.select(*team, *order, "position")), team, order)
         .with_previous("position", "from_position")
         .where("position != from_position")
         .with_running_sum(F.lit(1), "move_no")

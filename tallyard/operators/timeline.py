@@ -1,8 +1,9 @@
-"""Looking back along each key's rows without gathering a key in one task.
+"""Looking back along each key's rows without gathering a hot key in one task.
 
-A plain window function sorts all rows of a key in a single task. Here a range sort cuts the rows
-into slices of even size, so a hot key spans many slices, and each is processed on its own. Only the
-few rows at the edges of a key's slices meet in one task, to pass results from slice to slice.
+A plain window function sorts all rows of a key in a single task. That is best for ordinary keys,
+whose rows then move once however many steps follow. The rows of hot keys are set apart and cut by
+a range sort into slices of even size, each processed on its own. Only the few rows at the edges
+of a key's slices meet in one task, to pass results from slice to slice.
 """
 
 from __future__ import annotations
@@ -13,32 +14,86 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Keys are counted in hash buckets. With this many per partition, few ordinary keys share one with a hot key.
+_BUCKETS_PER_PARTITION = 16
+
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
     """Rows in a fixed order within each key. Start with ``of``, chain steps, and end with ``rows``."""
 
+    _ordinary: DataFrame
+    _hot: _Slices | None
+    _window: WindowSpec
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], task_rows: int = 100_000
+    ) -> Timeline:
+        """Count the rows, and set apart the keys with over ``task_rows`` and over an even share of a shuffle.
+
+        Which keys those are changes no result. ``rows`` is read again, so stash it first if it is costly.
+        """
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        most = max(task_rows, sum(sizes.values()) / partitions)
+        crowded = [number for number, size in sizes.items() if size > most]
+        window = Window.partitionBy(*keys).orderBy(*order)
+        if not crowded:
+            return cls(rows, None, window)
+        return cls(rows.where(~bucket.isin(crowded)), _Slices.of(rows.where(bucket.isin(crowded)), keys, order), window)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
+        return self._ordinary.unionByName(self._hot.rows) if self._hot else self._ordinary
+
+    def where(self, condition: Column | str) -> Timeline:
+        """Keep only some rows; later steps look back over those alone."""
+        return Timeline(self._ordinary.where(condition), self._hot and self._hot.where(condition), self._window)
+
+    def with_previous(self, value: str, *names: str) -> Timeline:
+        """Add the value one row back under the first name, two back under the second, and so on."""
+        lags = {name: F.lag(value, back).over(self._window) for back, name in enumerate(names, 1)}
+        return self._with(lags, self._hot and self._hot.with_previous(value, *names))
+
+    def with_running_sum(self, value: Column, name: str) -> Timeline:
+        """Add the sum of a non-null value over the key's rows up to and including each row."""
+        so_far = F.sum(value).over(self._window.rowsBetween(Window.unboundedPreceding, 0))
+        return self._with({name: so_far}, self._hot and self._hot.with_running_sum(value, name))
+
+    def with_earlier_max(self, value: Column, name: str) -> Timeline:
+        """Add the greatest value among the key's rows before each row; null for its first row."""
+        record = F.max(value).over(self._window.rowsBetween(Window.unboundedPreceding, -1))
+        return self._with({name: record}, self._hot and self._hot.with_earlier_max(value, name))
+
+    def _with(self, columns: dict[str, Column], hot: _Slices | None) -> Timeline:
+        return Timeline(self._ordinary.withColumns(columns), hot, self._window)
+
+
+@dataclass(frozen=True, eq=False)
+class _Slices:
+    """The steps of a ``Timeline`` for rows whose keys may each span many tasks."""
+
     _sliced: DataFrame
     _keys: Sequence[str]
     _order: Sequence[Column | str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Timeline:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> _Slices:
         """Slice rows by key and order. The input split breaks ties, so even identical rows spread."""
         ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*keys, *order, "_slice")
         return cls(ranged.withColumn("_slice", F.spark_partition_id()), keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        """The rows with the columns added so far."""
         return self._sliced.drop("_slice")
 
-    def where(self, condition: Column | str) -> Timeline:
-        """Keep only some rows; later steps look back over those alone."""
+    def where(self, condition: Column | str) -> _Slices:
         return replace(self, _sliced=self._sliced.where(condition))
 
-    def with_previous(self, value: str, *names: str) -> Timeline:
-        """Add the value one row back under the first name, two back under the second, and so on."""
+    def with_previous(self, value: str, *names: str) -> _Slices:
         depth = len(names)
         steps = dict(zip(names, range(1, depth + 1)))
         place = F.row_number().over(self._inside())
@@ -55,12 +110,10 @@ class Timeline:
         }
         return replace(self, _sliced=within.withColumns(across).drop("_place", "_edge"))
 
-    def with_running_sum(self, value: Column, name: str) -> Timeline:
-        """Add the sum of a non-null value over the key's rows up to and including each row."""
+    def with_running_sum(self, value: Column, name: str) -> _Slices:
         return self._with_earlier(value, name, F.sum, lambda far, near: F.zeroifnull(far) + F.zeroifnull(near) + value)
 
-    def with_earlier_max(self, value: Column, name: str) -> Timeline:
-        """Add the greatest value among the key's rows before each row; null for its first row."""
+    def with_earlier_max(self, value: Column, name: str) -> _Slices:
         return self._with_earlier(value, name, F.max, F.greatest)
 
     def _with_earlier(
@@ -69,7 +122,7 @@ class Timeline:
         name: str,
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
-    ) -> Timeline:
+    ) -> _Slices:
         """Combine the aggregate of a row's earlier slices with that of the earlier rows of its own.
 
         Each slice's first row takes the slice's total to the other first rows, and brings back

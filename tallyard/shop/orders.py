@@ -38,7 +38,7 @@ _STATE_SCHEMA = (
 
 def out_of_sequence(orders: DataFrame) -> DataFrame:
     """The order events whose status may not follow that of the order's previous event."""
-    events = (
+    events = stash(
         orders.where(all_filled("order_id", "event_time", "status"))
         .select("event_id", "order_id", "event_time", "status")
         .distinct()

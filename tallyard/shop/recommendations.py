@@ -97,7 +97,7 @@ class Recommender:
 
 def _charts(seen: DataFrame) -> DataFrame:
     """Each product's ``place`` by its number of users, overall and in its most usual category."""
-    products = (
+    products = stash(
         seen.groupBy("product_id", "category")
         .count()
         .groupBy("product_id")

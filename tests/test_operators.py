@@ -28,8 +28,8 @@ def skewed_rows(count):
     return [(key, step, generator.randint(-50, 50)) for step, key in enumerate(keys)]
 
 
-@pytest.mark.parametrize("count", [25, 600])
-def test_timeline_looks_back_across_slices(spark, count):
+@pytest.mark.parametrize("count, task_rows", [(25, 0), (600, 0), (600, 1000)])
+def test_timeline_looks_back_across_slices(spark, count, task_rows):
     rows, expected, past = skewed_rows(count), [], defaultdict(list)
     for key, step, value in rows:
         earlier = past[key]
@@ -37,14 +37,25 @@ def test_timeline_looks_back_across_slices(spark, count):
         expected.append((key, step, value, *last_three, sum(earlier) + value, max(earlier, default=None)))
         earlier.append(value)
     timeline = (
-        Timeline.of(spark.createDataFrame(rows[::-1], "key string, step int, value int"), ["key"], ["step"])
+        Timeline.of(spark.createDataFrame(rows[::-1], "key string, step int, value int"), ["key"], ["step"], task_rows)
         .with_previous("value", "one", "two", "three")
         .with_running_sum(F.col("value"), "total")
         .with_earlier_max(F.col("value"), "record")
     )
+    plan = timeline.rows._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan if task_rows < count else plan.count("Exchange") == 1
     assert_same_rows(rows_of(timeline.rows), expected)
 
 
+def test_a_filtered_timeline_numbers_hot_and_ordinary_keys_alike(spark):
+    rows = skewed_rows(200)
+    kept = [(key, step) for key, step, value in rows if value > 0]
+    expected = [(step, sum(other == key and later >= step for other, later in kept)) for key, step in kept]
+    timeline = Timeline.of(spark.createDataFrame(rows, "key string, step int, value int"), ["key"], [F.desc("step")], 0)
+    numbered = timeline.where("value > 0").with_running_sum(F.lit(1), "place")
+    assert_same_rows(rows_of(numbered.rows, "step", "place"), expected)
+
+
 @pytest.mark.parametrize("share", [Fraction(1, 2), Fraction(9, 10)])
 def test_exact_quantile(spark, share):
     rows, values = [*skewed_rows(300), ("single", 0, 4), ("pair", 0, -40), ("pair", 0, 40)], defaultdict(list)

@@ -6,8 +6,10 @@ import pytest
 
 from tallyard.cli import DOMAINS, commands
 from tallyard.league import queries as league
+from tallyard.league import teams
 from tallyard.market import queries as market
 from tallyard.shop import jobs as shop_jobs
+from tallyard.shop import orders
 from tallyard.shop import queries as shop
 from tallyard.sources.datasets import read_table, table_path
 from tallyard.specs import spec
@@ -18,7 +20,10 @@ REPORTS = [command for command in COMMANDS if command.__module__.endswith("queri
 
 
 @pytest.fixture
-def plan_of(spark, sample_data, configure):
+def plan_of(spark, sample_data, configure, monkeypatch):
+    # A stash would hide the steps before it from the plan.
+    for module in (teams, orders):
+        monkeypatch.setattr(module, "stash", lambda rows: rows)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
     return lambda report: report(spark, str(sample_data / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
 
@@ -51,6 +56,11 @@ def test_totals_take_no_more_shuffles_than_they_need(plan_of, report, exchanges)
     assert plan_of(report).count("Exchange") == exchanges
 
 
+@pytest.mark.parametrize("report", [league.team_form, league.position_moves, shop.order_sequence_check])
+def test_looking_back_takes_one_shuffle_after_that_which_removes_repeats(plan_of, report):
+    assert plan_of(report).count("Exchange") == 2
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(topic,STANDINGS)" in plan_of(league.dim_teams)
     assert "EqualTo(season_year,2024)" in plan_of(league.filter_matches)
@@ -69,7 +79,7 @@ def test_partitioned_inputs_are_pruned_and_give_the_same_results(spark, sample_d
     for name in ("league_log", "shop_log"):
         rows = read_table(spark, plain, name).selectExpr("*", "year(arrived_at) as year")
         rows.write.partitionBy("topic", "year").parquet(table_path(data.path, name))
-    teams = league.dim_teams(spark, data.path)
-    assert re.search(r"PartitionFilters: \[.*= STANDINGS", teams._jdf.queryExecution().executedPlan().toString())
-    assert_matches_sql(teams, spec("league", "dim_teams"), plain)
+    clubs = league.dim_teams(spark, data.path)
+    assert re.search(r"PartitionFilters: \[.*= STANDINGS", clubs._jdf.queryExecution().executedPlan().toString())
+    assert_matches_sql(clubs, spec("league", "dim_teams"), plain)
     assert_matches_sql(shop_jobs.export_stream(spark, data.path), spec("shop", "exported_windows"), plain)
