@@ -29,11 +29,12 @@ def matchable_events(payments: DataFrame, orders: DataFrame) -> DataFrame:
     return paid.union(placed).where(all_filled("order_id", "event_time"))
 
 
-def pair_payments(payment_side: DataFrame, order_side: DataFrame, within: int = HOUR, how: str = "left") -> DataFrame:
+def pair_payments(payment_side: DataFrame, order_side: DataFrame, within: int = HOUR) -> DataFrame:
     """Pair the payments among some matchable events with the orders among others, with each outcome.
 
     A pair shares its order id and lies at most ``within`` seconds apart. The join also uses slices
-    of time, so the events of a much-used order id are only compared with those close to them.
+    of time, so the events of a much-used order id are only compared with those close to them. It
+    is an inner join, so that Spark can split a crowded slice on either side.
     """
     reach = [time_slice(shifted("event_time", seconds), 2 * within) for seconds in (-within, within)]
     orders = order_side.where(~F.col("is_payment")).select(
@@ -48,13 +49,12 @@ def pair_payments(payment_side: DataFrame, order_side: DataFrame, within: int =
     is_close = F.abs(micros_between("placed_at", "event_time")) <= within * MICROS
     outcome = first_label(
         {
-            "no_order": F.col("order_event_id").isNull(),
             "other_payer": F.col("user_id") != F.col("buyer"),
             "amount_differs": money("amount") != money("order_total"),
         },
         otherwise="matched",
     )
-    return lookup(payments, orders, ["order_id", "slice"], how, condition=is_close).select(
+    return lookup(payments, orders, ["order_id", "slice"], "inner", condition=is_close).select(
         F.col("event_id").alias("payment_event_id"),
         "order_event_id",
         "order_id",
@@ -64,6 +64,34 @@ def pair_payments(payment_side: DataFrame, order_side: DataFrame, within: int =
     )
 
 
+def unpaired_payments(payment_side: DataFrame, order_side: DataFrame, within: int = HOUR) -> DataFrame:
+    """The payments that ``pair_payments`` pairs with nothing, in its columns.
+
+    Slices here are ``within`` seconds long, so if any order is in reach, then so is the first or last
+    of the payment's slice or of one beside it. A payment meets six times at most, however many orders there are.
+    """
+    own_slice = time_slice("event_time", within)
+    ends = F.array(F.min("event_time"), F.max("event_time")).alias("placed")
+    nearby = (
+        order_side.where(~F.col("is_payment"))
+        .groupBy("order_id", own_slice.alias("slice"))
+        .agg(ends)
+        .withColumn("slice", F.explode(F.sequence(F.col("slice") - 1, F.col("slice") + 1)))
+        .groupBy("order_id", "slice")
+        .agg(F.flatten(F.collect_list("placed")).alias("placed"))
+    )
+    payments = lookup(payment_side.where("is_payment").withColumn("slice", own_slice), nearby, ["order_id", "slice"])
+    has_order = F.exists("placed", lambda time: F.abs(micros_between(time, "event_time")) <= within * MICROS)
+    return payments.where(~has_order.eqNullSafe(True)).select(
+        F.col("event_id").alias("payment_event_id"),
+        F.lit(None).cast("string").alias("order_event_id"),
+        "order_id",
+        "amount",
+        F.lit(None).cast("double").alias("order_total"),
+        F.lit("no_order").alias("outcome"),
+    )
+
+
 class PaymentMatcher:
     """A stored table of payment and order pairs, kept up to date from two streams.
 
@@ -86,7 +114,8 @@ class PaymentMatcher:
 
     def _match(self, events: DataFrame, batch_id: int) -> None:
         fresh, earlier = remember(self.spark, f"{self.folder}/pair_events", events, batch_id, "order_id", self.within)
-        of_new_payments = pair_payments(fresh, fresh.unionByName(earlier), self.within)
-        of_old_payments = pair_payments(earlier, fresh, self.within, "inner")
+        known = fresh.unionByName(earlier)
+        of_new_payments = pair_payments(fresh, known, self.within).union(unpaired_payments(fresh, known, self.within))
+        of_old_payments = pair_payments(earlier, fresh, self.within)
         no_longer_alone = of_old_payments.withColumn("order_event_id", F.lit(None).cast("string"))
         self.pairs.upsert(of_new_payments.unionByName(of_old_payments), batch_id, remove=no_longer_alone)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyard.shop import audience, dashboard, fraud, payments, rings, summaries
+from tallyard.shop import audience, dashboard, fraud, matching, payments, rings, summaries
 from tallyard.sources.datasets import read_table
 from tallyard.specs import spec
 from tests.building import DAY, at, behavior, frame, order, payment
@@ -113,6 +113,22 @@ def test_audience_estimates_large_groups_closely_and_ignores_copies(spark):
     assert once[0][0] == pytest.approx(200_000, rel=0.04)
 
 
+def test_each_payment_has_its_pairs_or_else_is_listed_alone(spark):
+    generator = random.Random(3)
+    ids = generator.choices(["hot", *"abcdefgh"], [8, *[1] * 8], k=400)
+    events = [(f"e{n}", order_id, generator.randrange(600), n % 2 == 0) for n, order_id in enumerate(ids)]
+    expected = []
+    for event_id, order_id, second, _ in events[::2]:
+        near = [other for other, its_id, placed, _ in events[1::2] if its_id == order_id and abs(placed - second) <= 7]
+        expected += [(event_id, other, "matched") for other in near] or [(event_id, None, "no_order")]
+    table = spark.createDataFrame(
+        [(event_id, order_id, at(second), "u", 1.0, is_payment) for event_id, order_id, second, is_payment in events],
+        "event_id string, order_id string, event_time timestamp, user_id string, amount double, is_payment boolean",
+    )
+    found = matching.pair_payments(table, table, 7).unionByName(matching.unpaired_payments(table, table, 7))
+    assert_same_rows(rows_of(found, "payment_event_id", "order_event_id", "outcome"), expected)
+
+
 def test_heavy_hitters_among_many_rare_values(spark):
     users = ["guest"] * 20_000 + ["just_in"] * 300 + ["just_out"] * 239 + [f"u{n}" for n in range(39_461)]
     random.Random(7).shuffle(users)
