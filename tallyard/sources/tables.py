@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyard.operators.joins import possibly_among
 from tallyard.operators.ranking import newest
 from tallyard.sources.storage import glob_literal, has_match, list_paths
 
@@ -198,12 +199,15 @@ class KeyedTable:
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, now or as they were before a batch.
 
-        ``among`` holds values of some key columns. Rows with other values are left out first, so
-        that a small batch does not make the whole table go through a shuffle.
+        ``among`` holds values of some key columns. A bitmap of them thins the rows at the scan, so
+        that even a batch too large to broadcast does not make the whole table go through a shuffle.
         """
         rows = self.changes.read(before)
         if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "semi").select(*rows.columns)
+            # Equal values hash alike only if their types are equal too.
+            keys = among.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in among.columns))
+            likely = possibly_among(rows, keys, among.columns)
+            rows = likely.join(among.distinct(), among.columns, "semi").select(*rows.columns)
         if len(self.changes.folders(before)) > 1:
             rows = self._latest(rows)
         return rows.where("_present").drop("_batch", "_present")

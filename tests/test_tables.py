@@ -62,6 +62,15 @@ def test_replacing_keeps_running_readers_working(spark, tmp_path):
     assert table.superseded() == old_folders
 
 
+def test_chosen_keys_are_found_at_the_scan_whatever_their_type(spark, out, many_partitions):
+    table = KeyedTable(spark, out, "key bigint, value bigint", ["key"])
+    for factor in (1, 2):
+        table.upsert(spark.range(1000).selectExpr("id as key", f"id * {factor} as value"))
+    chosen = table.read(among=spark.createDataFrame([(3,), (3,), (None,), (5000,)], "key int"))
+    assert "BroadcastHashJoin" in chosen._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(chosen) == [(3, 6)]
+
+
 def test_many_upserts_are_merged_without_changing_the_rows(spark, out):
     table, expected = KeyedTable(spark, out, "key int, value int", ["key"]), {}
     table.changes.most_folders = 4
