@@ -21,15 +21,17 @@ def match_result() -> Column:
     return first_label({"HOME_WIN": home > away, "AWAY_WIN": home < away}, otherwise="DRAW")
 
 
-def dim_teams(standings: DataFrame, identified_only: bool = False) -> DataFrame:
+def dim_teams(standings: DataFrame, identified_only: bool = False, stamped: bool = False) -> DataFrame:
     """Each club under each of its names in each league. Its key there survives a change of name.
 
     Team rows without an id share one key per league, unless ``identified_only`` leaves them out.
+    ``stamped`` adds ``created_at``, the time at which the dimension was built.
     """
     if identified_only:
         standings = standings.where(F.col("team_id").isNotNull())
     teams = standings.select("team_id", "team_name", "league_code").distinct()
-    return teams.select(surrogate_key("team_id", "league_code").alias("team_pk"), "*")
+    keyed = teams.select(surrogate_key("team_id", "league_code").alias("team_pk"), "*")
+    return keyed.withColumn("created_at", F.current_timestamp()) if stamped else keyed
 
 
 def fct_matches(matches: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ def standings_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _team_rows(spark, data_dir).drop("arrived_at")
 
 
-def dim_teams(spark: SparkSession, data_dir: str, identified_only: bool = False) -> DataFrame:
+def dim_teams(spark: SparkSession, data_dir: str, identified_only: bool = False, stamped: bool = False) -> DataFrame:
     """Build the team dimension, with a key for each club in each league that never changes."""
-    return marts.dim_teams(_team_rows(spark, data_dir), identified_only)
+    return marts.dim_teams(_team_rows(spark, data_dir), identified_only, stamped)
 
 
 def standings_mart(spark: SparkSession, data_dir: str) -> DataFrame:

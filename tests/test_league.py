@@ -237,6 +237,13 @@ def test_a_renamed_club_keeps_its_key(spark, data):
     assert keys == [(hashlib.md5(b"7-PL").hexdigest(),)] * 2
 
 
+def test_a_stamped_dimension_has_one_build_time(spark, data):
+    clubs = [{"team_id": 7, "team_name": "Ash"}, {"team_id": 8, "team_name": "Elm"}]
+    data.land("league_log", [record("STANDINGS", 0, {"competition_code": "PL", "table": clubs})])
+    (first,), (second,) = rows_of(queries.dim_teams(spark, data.path, stamped=True), "created_at")
+    assert first is not None and first == second
+
+
 def test_a_stale_record_changes_nothing_after_a_restart(spark, data, tmp_path):
     def told(arrival, ingestion, goals):
         return record("matches", arrival, {"id": 1, "home_score": goals, "ingestion_timestamp": at(ingestion)})
