@@ -69,12 +69,14 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: Projections = Projec
     double precision. One that is null, empty or zero, or has a null or non-finite part, links with
     nothing. Equal vectors, repeated rows included, link with each other and enter the passes once. A
     null id is never kept and is nobody's ``component_id``. Other columns are ignored; no rows give no rows.
+
+    ``embeddings`` is read twice rather than copied. Equal vectors are recognised by 128 bits of hash.
     """
     vector = F.col("embedding").cast("array<double>")
     space = F.struct("label", F.size(vector).alias("dimensions"))
-    content = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
+    halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low"))
     comparable = F.col("label").isNotNull() & _has_direction(vector)
-    rows = stash(embeddings.select("vec_id", F.when(comparable, content).alias("node"), "label", "embedding"))
+    rows = embeddings.select("vec_id", F.when(comparable, F.struct(*halves)).alias("node"), "label", "embedding")
     nodes = stash(
         rows.where(F.col("node").isNotNull())
         .groupBy("node")
