@@ -28,13 +28,11 @@ _TERM = r"[\p{L}\p{N}\p{M}]+"
 class Disclosure:
     """When a term counts as giving an entity away.
 
-    The two co-occur where the term stands within ``window_words`` words of the entity, whatever white
-    space parts them, with no other match of the entity's pattern in between. That must happen in
+    The two co-occur in every text that holds both, however far apart. That must happen in
     ``min_texts`` different texts, or any rare word would seem revealing. From a disclosed share of
     ``generalise_at`` the term is replaced by its class, and from ``remove_at`` it is removed.
     """
 
-    window_words: int = 10
     min_texts: int = 3
     generalise_at: float = 0.9
     remove_at: float = 1.0
@@ -87,7 +85,7 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
 
     A span has ``start``, exclusive ``end`` (code points), ``kind`` and ``replacement``. They are ordered
     by start and then by kind: email, ip, card, phone, and ``term`` for a revealing word. Kinds may
-    overlap. A revealing word is marked throughout a text in which it accompanies its entity, so a
+    overlap. A revealing word is marked throughout every text that holds its entity, and a
     text without identifiers has no spans.
 
     A null text is empty. Ids may be null or repeat. Repeated rows count in the probabilities but
@@ -107,28 +105,43 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
 
 def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """For each ``key`` of a document that has any, ``terms``: a map from revealing term to disclosed share."""
-    mentions = stash(_mentions(docs, disclosure.window_words))
-    entities = mentions.groupBy("entity").agg(
-        F.count_distinct("row_no").alias("with_entity"), F.count_distinct("text_hash").alias("texts")
-    )
-    recurring = entities.where(F.col("texts") >= disclosure.min_texts).drop("texts")
-    of_recurring = lookup(mentions, recurring, ["entity"], "inner")
-    nearby = stash(of_recurring.withColumn("term", F.explode("terms")).drop("terms"))
-    pairs = stash(
-        nearby.groupBy("entity", "with_entity", "term")
-        .agg(F.count_distinct("row_no").alias("with_both"), F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= disclosure.min_texts)
-    )
+    """For each ``key`` of a document that has any, ``terms``: a map from revealing term to disclosed share.
+
+    A term that a text has only inside its identifiers counts there, but is not listed, as it goes with them.
+    """
+    total, holders = docs.count(), stash(_holders(docs))
+
+    def share(with_both: Column) -> Column:
+        # PMI(c; t) = IC(c) + log p(c | t)
+        return 1 + F.try_divide(F.log(with_both / F.col("with_term")), F.log(total / F.col("with_entity")))
+
+    counts = F.count("*").alias("with_entity"), F.count_distinct("text_hash").alias("texts")
+    recurs = F.col("texts") >= disclosure.min_texts
+    mentions = holders.select("row_no", "text_hash", F.explode("entities").alias("entity"))
+    # An entity that is in every document has no information to disclose.
+    entities = mentions.groupBy("entity").agg(*counts).where(recurs & (F.col("with_entity") < total))
+    recurring = stash(lookup(mentions, entities, ["entity"], "inner").select("row_no", "entity", "with_entity"))
+    commonest = recurring.groupBy("row_no").agg(F.max("with_entity").alias("with_entity"))
+    words = holders.join(commonest, "row_no").select("key", "row_no", "text_hash", "with_entity", F.inline("terms"))
+
     # These terms are counted over all documents, but the rest of the vocabulary stays out of the shuffle.
-    vocabulary = possibly_among(docs.select(F.explode(_terms(F.col("text"))).alias("term")), pairs, ["term"])
-    counted = lookup(pairs, vocabulary.groupBy("term").agg(F.count("*").alias("with_term")), ["term"], "inner")
-
-    # PMI(c; t) = IC(c) + log p(c | t)
-    information = F.log(docs.count() / F.col("with_entity"))
-    share = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)
-    risky = counted.select("entity", "term", share.alias("share")).where(F.col("share") >= disclosure.generalise_at)
-    worst = lookup(nearby, risky, ["entity", "term"], "inner").groupBy("key", "term").agg(F.max("share").alias("share"))
+    vocabulary = possibly_among(docs.select(F.explode(_terms(F.col("text"))).alias("term")), words, ["term"])
+    terms = vocabulary.groupBy("term").agg(F.count("*").alias("with_term"))
+    counted = lookup(words, terms.where(F.col("with_term") >= disclosure.min_texts), ["term"], "inner")
+
+    # A term that would fall short even if it were in all texts of an entity need not be paired with it. If that holds
+    # for a text's commonest entity, it holds for the others too.
+    within_reach = share(F.least("with_entity", "with_term")) >= disclosure.generalise_at
+    candidates = stash(counted.where(within_reach).drop("with_entity"))
+    together = lookup(candidates, recurring, ["row_no"], "inner", condition=within_reach)
+    risky = (
+        together.groupBy("entity", "with_entity", "term", "with_term")
+        .agg(share(F.count("*")).alias("share"), F.count_distinct("text_hash").alias("texts"))
+        .where(recurs & (F.col("share") >= disclosure.generalise_at))
+        .select("entity", "term", "share")
+    )
+    revealed = lookup(together.where("exposed"), risky, ["entity", "term"], "inner")
+    worst = revealed.groupBy("key", "term").agg(F.max("share").alias("share"))
     return worst.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "share"))).alias("terms"))
 
 
@@ -152,22 +165,33 @@ def _identifiers(text: Column, describe: Callable[[str, Column], Column]) -> Col
     return F.when(text.rlike("[0-9@]"), F.concat(*map(of_kind, IDENTIFIERS))).otherwise(F.array())
 
 
-def _mentions(docs: DataFrame, window_words: int) -> DataFrame:
-    def words(stretch: Column, count: int) -> Column:
-        return F.substring_index(F.trim(F.regexp_replace(stretch, r"\s++", " ")), " ", count)
+def _holders(docs: DataFrame) -> DataFrame:
+    """The distinct ``entities`` and ``terms`` of each row with identifiers. A term outside them is ``exposed``."""
+    text = F.col("text")
 
     def describe(kind: str, match: Column) -> Column:
-        before, after = words(match["before"], -window_words), words(match["after"], window_words)
         entity = F.xxhash64(F.lit(kind), IDENTIFIERS[kind].canonical(match["value"]))
-        return F.struct(entity.alias("entity"), _terms(F.concat_ws(" ", before, after)).alias("terms"))
+        blank = _span(kind, match, F.lit(" "))
+        return F.struct(entity.alias("entity"), match["value"].alias("value"), blank.alias("span"))
+
+    def flagged(terms: Column, exposed: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(exposed).alias("exposed")))
+
+    def summarise(found: Column) -> Column:
+        outside = _terms(bind(F.sort_array(found["span"]), lambda spans: _rewritten(text, spans)))
+        terms = bind(
+            F.array_except(_terms(F.array_join(found["value"], " ")), outside),
+            lambda inside: F.concat(
+                flagged(F.array_except(_terms(text), inside), True),
+                flagged(F.array_intersect(_terms(text), inside), False),
+            ),
+        )
+        summary = F.struct(F.array_distinct(found["entity"]).alias("entities"), terms.alias("terms"))
+        return F.when(F.size(found) > 0, F.array(summary))
 
-    found = docs.select(
-        _key(),
-        F.monotonically_increasing_id().alias("row_no"),
-        F.xxhash64("text").alias("text_hash"),
-        _identifiers(F.col("text"), describe).alias("mentions"),
-    )
-    return found.select("key", "row_no", "text_hash", F.inline("mentions"))
+    summaries = F.inline(bind(_identifiers(text, describe), summarise))
+    holders = docs.select(_key(), F.xxhash64("text").alias("text_hash"), summaries)
+    return holders.withColumn("row_no", F.monotonically_increasing_id())
 
 
 def _with_spans(docs: DataFrame, disclosure: Disclosure) -> DataFrame:

@@ -83,10 +83,23 @@ def test_revealing_terms_are_removed_or_generalised_only_beside_their_entity(spa
 
 
 @pytest.mark.parametrize("gap", ["\n", "  \t "])
-def test_the_window_counts_words_whatever_white_space_parts_them(spark, gap):
+def test_all_words_count_whatever_white_space_parts_them(spark, gap):
     lists = [f"{n} Before Left to qv@mail.example at Right After".replace(" ", gap) for n in range(3)]
-    shares = revealing_terms(documents(spark, enumerate([*lists, *["to at"] * 20])), Disclosure(window_words=2))
-    assert [set(dict(terms)) for (terms,) in rows_of(shares, "terms")] == [{"left", "right"}] * 3
+    shares = revealing_terms(documents(spark, enumerate([*lists, *["to at"] * 20])))
+    assert [set(dict(terms)) for (terms,) in rows_of(shares, "terms")] == [{"before", "left", "right", "after"}] * 3
+
+
+def test_a_name_is_removed_however_far_it_stands_from_its_entity(spark):
+    # The names, addresses and card number are made up for the test.
+    body = "and so on " * 20
+    forms = [("Quorvex", "qv@mail.example", "[EMAIL]", f"{{}} {n} {body * (n >= 3)}{{}}") for n in range(10)]
+    forms += [("Tavlin", "4111 1111 1111 1111", "[CARD]", f"{{}} {n} and 42 on {{}}") for n in range(3)]
+    forms += [("Zembla" * (n == 0), "zembla@mail.example", "[EMAIL]", f"{{}} {n} {body}{{}}") for n in range(3)]
+    plain = [f"{n % 10} and so on 42" for n in range(200)]
+    texts = [form.format(name, identifier) for name, identifier, _, form in forms]
+    masked = [form.format("", mask) for _, _, mask, form in forms]
+    cleaned = sanitise(documents(spark, enumerate(texts + plain)))
+    assert_same_rows(rows_of(cleaned, "doc_id", "text"), list(enumerate(masked + plain)))
 
 
 def test_odd_rows_overlaps_and_very_long_runs(spark):
