@@ -3,9 +3,10 @@
 In each pass, a vector's key is the string of the sides on which it lies of random hyperplanes.
 Close vectors share a long prefix, so they land near each other when the keys are sorted. Every
 key is compared with a bounded window of its neighbours, similar ones are verified on their vectors,
-and the verified pairs of all passes together make the groups. A window cannot see all links of a
-group that is larger than itself, so links are then counted exactly within each group, tile by
-tile, without listing them.
+and the verified pairs of all passes together make the groups. Where more vectors share a prefix than
+a window spans, all their pairs are compared, tile by tile, so a crowd costs time but no links. A
+window cannot see all links of a group that is larger than itself, so links are then counted exactly
+within each group, again in tiles, without listing them.
 """
 
 from __future__ import annotations
@@ -49,10 +50,13 @@ class Projections:
         if not (0 < self.window <= self.block_rows and 0 < self.min_cosine < 1):
             raise ValueError("0 < window <= block_rows and 0 < min_cosine < 1 must hold")
 
+    def prefix_bits(self, vectors: int) -> int:
+        """The number of leading bits that narrow so many evenly spread vectors down to half a window."""
+        return max(math.ceil(math.log2(2 * max(vectors, 1) / self.window)), 1)
+
     def passes_for(self, vectors: int) -> int:
-        """A pair meets if it agrees on the leading bits that narrow so many vectors down to half a window."""
-        bits = max(math.log2(2 * max(vectors, 1) / self.window), 1)
-        meets = (1 - math.acos(self.min_cosine) / math.pi) ** bits
+        """A pair meets if it agrees on the ``prefix_bits``, however many other vectors do so too."""
+        meets = (1 - math.acos(self.min_cosine) / math.pi) ** self.prefix_bits(vectors)
         return self.passes or math.ceil(math.log(self.miss_rate) / math.log1p(-meets))
 
     def key_distance(self) -> int:
@@ -88,7 +92,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: Projections = Projec
         )
         .withColumn("number", F.monotonically_increasing_id())
     )
-    groups = connected_components(_window_links(nodes, settings)).toDF("number", "component")
+    groups = connected_components(_links(nodes, settings)).toDF("number", "component")
     links = _link_counts(stash(nodes.join(groups, "number")), settings)
     outcomes = nodes.join(links, "number", "left").select(
         "node",
@@ -107,9 +111,10 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda part: part != 0)
 
 
-def _window_links(nodes: DataFrame, settings: Projections) -> DataFrame:
+def _links(nodes: DataFrame, settings: Projections) -> DataFrame:
     """Edges between node numbers that span the pairs verified in any pass. A vector moves only to be verified."""
-    passes = settings.passes_for(nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0)
+    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    passes = settings.passes_for(largest)
 
     def sort_keys(vectors: pa.Array) -> pa.Array:
         keys, lengths = np.empty((len(vectors), passes), np.int64), pc.list_value_length(vectors).to_numpy()
@@ -123,6 +128,30 @@ def _window_links(nodes: DataFrame, settings: Projections) -> DataFrame:
     keys = F.arrow_udf(sort_keys, "array<bigint>")("embedding").alias("keys")
     keyed = stash(nodes.select("space", F.xxhash64("node").alias("tie"), "number", keys))
     entries = keyed.select("space", "tie", "number", F.posexplode("keys").alias("pass", "key"))
+    vectors = nodes.select("number", "embedding")
+    in_crowds = _crowd_links(entries, vectors, settings.prefix_bits(largest), settings)
+    return _window_links(entries, vectors, settings).union(in_crowds)
+
+
+def _crowd_links(entries: DataFrame, vectors: DataFrame, bits: int, settings: Projections) -> DataFrame:
+    """Edges that span all links within each run of keys that share their leading ``bits`` and outgrow a window."""
+
+    def link_within_tiles(tiles: pa.Table) -> Iterator[pa.RecordBatch]:
+        numbers, places = np.unique(tiles["number"].to_numpy(), return_inverse=True)
+        forest = Forest(len(numbers))
+        for tile in map(slice, *equal_runs(tiles["tile"].to_numpy())):
+            a, b = np.nonzero(np.triu(_close(tiles["embedding"][tile], settings.min_cosine), 1))
+            forest.link(places[tile][a], places[tile][b])
+        yield pa.record_batch(forest.edges(numbers))
+
+    runs = entries.select(F.xxhash64("pass", "space", F.shiftright("key", _KEY_BITS - bits)).alias("run"), "number")
+    crowds = runs.groupBy("run").agg(F.count("*").alias("size")).where(F.col("size") > settings.window + 1)
+    members = lookup(runs, crowds, ["run"], "inner").join(vectors, "number")
+    tiles = tiled(members, "run", "number", F.ceil(F.col("size") / settings.block_rows))
+    return map_groups(tiles.select("tile", "number", "embedding"), "tile", link_within_tiles, "a bigint, b bigint")
+
+
+def _window_links(entries: DataFrame, vectors: DataFrame, settings: Projections) -> DataFrame:
     # A block is preceded by the last window of the block before it.
     own, ahead = (F.floor((F.col("rank") + reach) / settings.block_rows) for reach in (0, settings.window))
     blocks = F.transform(F.sequence(own, ahead), lambda block: F.xxhash64("pass", "space", block))
@@ -130,7 +159,7 @@ def _window_links(nodes: DataFrame, settings: Projections) -> DataFrame:
     places = ranked.select(F.explode(blocks).alias("block"), "rank", "number", "key")
     schema = "block bigint, rank bigint, number bigint"
     candidates = map_groups(places, "block", partial(_with_similar_keys, settings), schema, "rank")
-    placed = candidates.join(nodes.select("number", "embedding"), "number")
+    placed = candidates.join(vectors, "number")
     return map_groups(placed, "block", partial(_verified_links, settings), "a bigint, b bigint", "rank")
 
 

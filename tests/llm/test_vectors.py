@@ -31,6 +31,20 @@ def test_links_are_those_of_all_pairs_even_in_a_group_larger_than_a_block(spark,
     assert_same_rows(grouped(spark, rows, Projections(window=32, block_rows=64, miss_rate=1e-5)), expected)
 
 
+def test_pairs_are_found_in_a_crowd_just_under_the_limit(spark, many_partitions):
+    random = np.random.default_rng(5)
+    crowd = np.ones(128) + 0.18 * random.standard_normal((1500, 128))
+    vectors = np.concatenate((crowd, crowd + 0.18 * random.standard_normal(crowd.shape)))
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)]
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & ~np.eye(len(rows), dtype=bool)
+    groups = groups_of(range(len(rows)), np.argwhere(linked).tolist())
+    expected = [(n, int(linked[n].sum()), min(groups[n]), n == min(groups[n])) for n in range(len(rows))]
+    assert sum(n_links > 0 and kept for _, n_links, _, kept in expected) > 1000
+    assert_same_rows(grouped(spark, rows, Projections(window=8, block_rows=256, miss_rate=1e-5), "double"), expected)
+
+
 def test_odd_vectors_link_with_nothing_and_equal_ones_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     alone = [*((n, vector, 1) for n, vector in enumerate(unusable * 2)), (20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]
