@@ -3,6 +3,7 @@
 Pages whose URL paths sort next to each other tend to come from one template. The lines that a page
 shares with such a neighbour, in the same order, are that template, and are deleted. The nearer
 neighbour is the one with more folders of the path in common; if both are as near, both must agree.
+A run of copies at adjacent paths is passed over, so each of them meets the pages around the run.
 
 Markup settles what a comparison cannot. Adverts and reader comments differ from page to page, so
 lines that it marks as furniture go as well. Two articles may quote the same paragraph, so lines that
@@ -12,6 +13,7 @@ it marks as article prose stay.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 import pyarrow as pa
 import xxhash
@@ -61,31 +63,56 @@ def template_lines(keyed: DataFrame, copy_share: float) -> DataFrame:
         flags = [_template_flags(**pair, copy_share=copy_share) for pair in each_value(pairs)]
         return pa.array(flags, pa.list_(pa.bool_()))
 
-    paired = lookup(outlines.distinct(), _neighbours(outlines), ["host", "path"], "inner")
+    paired = lookup(outlines.distinct(), _neighbours(outlines, copy_share), ["host", "path"], "inner")
     flags = F.arrow_udf(compare, "array<boolean>")(F.struct("path", "outline", "neighbours")).alias("is_template")
     return stash(paired.select("page_id", "page_hash", flags)).where(F.array_contains("is_template", True))
 
 
-def _neighbours(outlines: DataFrame) -> DataFrame:
-    """For each host and path, the line hashes of the paths just before and after it.
+def _neighbours(outlines: DataFrame, copy_share: float) -> DataFrame:
+    """For each host and path, the line hashes of the paths just before and after its run of copies.
 
     One sort over all hosts finds them, so the largest site is shared out like any other.
     """
-    size = F.aggregate("outline.sizes", F.lit(0), lambda total, line: total + line).alias("size")
-    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "outline.hashes", size)).alias("first")
-    paths = outlines.groupBy("host", "path").agg(first).select("host", "path", "first.hashes", "first.size")
-    ranked = numbered(paths, "host", "path")
-    beside = F.explode(F.array(F.col("rank") - 1, F.col("rank") + 1)).alias("rank")
-    offers = ranked.select("host", beside, F.struct("path", "hashes", "size").alias("page"))
-    neighbours = offers.groupBy("host", "rank").agg(F.sort_array(F.collect_list("page")).alias("neighbours"))
-    return ranked.join(neighbours, ["host", "rank"]).select("host", "path", "neighbours")
+    size = F.aggregate("first.sizes", F.lit(0), lambda total, line: total + line).alias("size")
+    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "outline.hashes", "outline.sizes")).alias("first")
+    page = F.struct("path", "first.hashes", size).alias("page")
+    paths = outlines.groupBy("host", "path").agg(first).select("host", "path", "first.sizes", page)
+    ranked = numbered(paths, "host", "path").withColumnRenamed("rank", "place")
+    runs = _runs_of_copies(ranked, copy_share)
+    ends = runs.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    beside = ends.select(F.stack(F.lit(2), "first", F.col("run") - 1, "last", F.col("run") + 1).alias("place", "run"))
+    offers = ranked.join(beside, "place")
+    neighbours = offers.groupBy("host", "run").agg(F.sort_array(F.collect_list("page")).alias("neighbours"))
+    return lookup(runs, neighbours, ["host", "run"], "inner").select("host", "path", "neighbours")
+
+
+def _runs_of_copies(ranked: DataFrame, copy_share: float) -> DataFrame:
+    """The ``run`` of each path: a number that rises by one at each page which is no copy of the one before it."""
+
+    def are_copies(pairs: pa.Array) -> pa.Array:
+        def is_copy(hashes: list[int], sizes: list[int], before: dict | None) -> bool:
+            return bool(before) and _is_copy(sizes, aligned(hashes, before["hashes"]), before["size"], copy_share)
+
+        return pa.array([is_copy(**pair) for pair in each_value(pairs)], pa.bool_())
+
+    earlier = ranked.select("host", (F.col("place") + 1).alias("place"), F.col("page").alias("before"))
+    follows = F.arrow_udf(are_copies, "boolean")(F.struct("page.hashes", "sizes", "before")).alias("follows")
+    judged = stash(ranked.join(earlier, ["host", "place"], "left").select("host", "path", "place", follows))
+    # With the heads of the runs sorted first, a head's rank is its run, and a follower's counts the earlier followers.
+    followers = F.col("rank") - judged.where(~F.col("follows")).count() + 1
+    run = F.when(F.col("follows"), F.col("place") - followers).otherwise(F.col("rank"))
+    return numbered(judged, "follows", "place").select("host", "path", "place", run.alias("run"))
+
+
+def _is_copy(sizes: list[int], shared: Iterable[int], other_size: int, copy_share: float) -> bool:
+    return sum(sizes[place] for place in shared) >= copy_share * max(sum(sizes), other_size)
 
 
 def _template_flags(path: str, outline: dict, neighbours: list[dict], copy_share: float) -> list[bool]:
     sizes, templates = outline["sizes"], {}
     for neighbour in neighbours:
         shared = set(aligned(outline["hashes"], neighbour["hashes"]))
-        if sum(sizes[place] for place in shared) < copy_share * max(sum(sizes), neighbour["size"]):
+        if not _is_copy(sizes, shared, neighbour["size"], copy_share):
             nearness = os.path.commonprefix([path, neighbour["path"]]).count("/")
             templates[nearness] = shared & templates.get(nearness, shared)
     template = templates[max(templates)] if templates else ()

@@ -110,5 +110,16 @@ def test_copies_quotations_and_odd_rows(spark):
     assert_same_rows(extracted(spark, [case[:3] for case in cases]), [(*case[:2], case[3]) for case in cases])
 
 
+def test_runs_of_copies_and_of_short_articles_meet_the_nearest_different_page(spark):
+    first, story, last = (" ".join(prose(number, 200).split()) for number in range(3))
+    sites = {"copies": [first, *[story] * 5, last], "briefs": [first, *(f"Brief {n}." for n in range(5)), last]}
+    cases = [
+        (number, f"http://{host}.example/{number}", unmarked_page("things" * 30, article), article)
+        for host, articles in sites.items()
+        for number, article in enumerate(articles)
+    ]
+    assert_same_rows(extracted(spark, [case[:3] for case in cases]), [(*case[:2], case[3]) for case in cases])
+
+
 def test_no_rows(spark):
     assert extracted(spark, []) == []
