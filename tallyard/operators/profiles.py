@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import sys
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +27,12 @@ def path_profile(texts: DataFrame, groups: Sequence[str], text: str, time: str)
     the group's documents that have such a value at all.
     """
     documents = with_json(texts, text, "_document").where(Json("_document").is_object())
-    brackets = F.regexp_count(F.col(text).cast("string"), F.lit(r"[\[{]"))
-    values = _values_in(F.col("_document"), F.least(brackets, F.lit(_MOST_LEVELS)))
     profile = stash(
-        documents.select(*groups, time, F.inline(F.transform(F.array(F.sort_array(values)), _mark_firsts)[0]))
+        documents.select(*groups, time, F.inline(_value_counts(F.col(text))))
         .groupBy(*groups, "path", "json_type")
         .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if("is_first").alias("documents"),
+            F.sum("_count").alias("occurrences"),
+            F.count("*").alias("documents"),
             F.min(time).alias("first_seen"),
             F.max(time).alias("last_seen"),
         )
@@ -42,45 +44,40 @@ def path_profile(texts: DataFrame, groups: Sequence[str], text: str, time: str)
     )
 
 
-def _values_in(document: Column, levels: Column) -> Column:
-    """The path and type of every value in a variant of so many levels at most, found one level at a time."""
+def _value_counts(text: Column) -> Column:
+    """How many values a readable JSON text has of each path and type, found by visiting each value once.
 
-    def state(seen: Column, level: Column) -> Column:
-        return F.struct(seen.alias("seen"), level.alias("level"))
-
-    def descend(walk: Column, _: Column) -> Column:
-        def advance(opened: Column) -> Column:
-            return state(F.concat(walk["seen"], opened["entry"]), F.flatten(opened["children"]))
-
-        opened = F.transform(F.transform(walk["level"], _unpacked), _described)
-        return F.transform(F.array(opened), advance)[0]
-
-    nothing = F.array().cast("array<struct<path string, json_type string>>")
-    start = state(nothing, F.array(_node(F.lit("$"), document)))
-    return F.aggregate(F.sequence(F.lit(0), levels), start, descend)["seen"]
-
-
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
-
-
-def _unpacked(node: Column) -> Column:
-    value = Json(node["value"])
-    return node.withField("members", value.coerced("map<string, variant>")).withField("elements", value.elements())
-
-
-def _described(node: Column) -> Column:
-    path, members, elements = node["path"], node["members"], node["elements"]
-    scalars = F.create_map(*map(F.lit, ["STRING", "string", "BOOLEAN", "boolean", "VOID", "null"]))
-    scalar = F.coalesce(scalars[F.schema_of_variant(node["value"])], F.lit("number"))
-    kind = F.when(members.isNotNull(), "object").when(elements.isNotNull(), "array").otherwise(scalar)
-    children = F.coalesce(
-        F.transform(F.map_entries(members), lambda one: _node(F.concat(path, F.lit("."), one["key"]), one["value"])),
-        F.transform(elements, lambda one: _node(F.concat(path, F.lit("[]")), one)),
-        F.array(),
-    )
-    return F.struct(F.struct(path.alias("path"), kind.alias("json_type")).alias("entry"), children.alias("children"))
-
-
-def _mark_firsts(values: Column) -> Column:
-    return F.transform(values, lambda value, n: value.withField("is_first", ~value.eqNullSafe(F.get(values, n - 1))))
+    Column expressions cannot recurse, so this runs in Python, as a closure so that executors need not
+    have this package installed.
+    """
+    json_types = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+    entries = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string(), "_count": pa.int64()}))
+
+    def count(document: dict) -> list[tuple[bytes, str, int]]:
+        counts, pending = defaultdict(int), [(b"$", [document])]
+        while pending:
+            path, values = pending.pop()
+            members, elements = defaultdict(list), []
+            for value in values:
+                kind = type(value)
+                counts[path, kind] += 1
+                if kind is dict:
+                    for name, member in value.items():
+                        members[name].append(member)
+                elif kind is list:
+                    elements += value
+            for name, named in members.items():
+                # An escaped half of a surrogate pair has no UTF-8 form. It becomes "?", as in Spark's parser.
+                pending.append((path + b"." + name.encode("utf-8", "replace"), named))
+            if elements:
+                pending.append((path + b"[]", elements))
+        return [(path, json_types[kind], number) for (path, kind), number in counts.items()]
+
+    def count_each(texts: pa.Array) -> pa.Array:
+        # Python 3.11 counts the parser's nesting against the recursion limit.
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * _MOST_LEVELS))
+        parse = json.JSONDecoder(parse_int=float).raw_decode
+        return pa.array((count(parse(one.as_py().lstrip())[0]) for one in texts), entries, size=len(texts))
+
+    counted = F.arrow_udf(count_each, "array<struct<path string, json_type string, _count bigint>>")
+    return counted(text.cast("string"))

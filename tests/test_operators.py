@@ -1,9 +1,11 @@
 """The general operators against plain Python, on rows in which one key is hot."""
 
+import json
 import math
 import random
 from collections import defaultdict
 from fractions import Fraction
+from time import perf_counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tallyard.operators import quality
 from tallyard.operators.changes import ChangeRule
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import lookup, possibly_among
+from tallyard.operators.profiles import path_profile
 from tallyard.operators.quantiles import exact_quantile
 from tallyard.operators.repeats import repeat_rows
 from tallyard.operators.timeline import Timeline
@@ -145,3 +148,50 @@ def test_quality_checks_list_and_count_violations(spark):
 def test_rows_are_repeated_across_runs(spark):
     repeated = repeat_rows(spark.range(1, 10).selectExpr("id", "id as times"), "times", run_length=4)
     assert_same_rows(rows_of(repeated), [(number,) for number in range(1, 10) for _ in range(number)])
+
+
+def profile_of(spark, texts):
+    rows = spark.createDataFrame([(None, text, at(0)) for text in texts], "feed string, text binary, time timestamp")
+    profile = path_profile(rows, ["feed"], "text", "time")
+    return rows_of(profile, "path", "json_type", "occurrences", "documents", "document_share")
+
+
+def test_one_wide_document_is_profiled_about_as_fast_as_its_parts(spark):
+    def seconds(documents, items):
+        text = json.dumps({"items": [{"id": number} for number in range(items)]}).encode()
+        start = perf_counter()
+        found = profile_of(spark, [text] * documents)
+        elapsed = perf_counter() - start
+        counts = [("$", "object", 1), ("$.items", "array", 1)]
+        counts += [("$.items[]", "object", items), ("$.items[].id", "number", items)]
+        assert_same_rows(found, [(path, kind, count * documents, documents, 1.0) for path, kind, count in counts])
+        return elapsed
+
+    seconds(1, 1)  # Starts the workers and compiles the plan.
+    in_parts = seconds(10_000, 10)
+    assert seconds(1, 100_000) < 3 * in_parts + 3
+
+
+def test_the_path_profile_takes_every_readable_text_and_no_other(spark):
+    # The odd and broken texts are made up for the test.
+    readable = [
+        b' \r\n\t{"a": {"b": 1}, "a.b": 1e999, "c": [true], "c[]": false}\n',
+        rb'{"e": [{"\ud800": null}, {"\udfff": null}], "\ud83d\ude00": "7"}',
+        b'{"a.b": ' + b"9" * 900 + b"}",
+        b'{"deep": ' + b"[" * 998 + b"]" * 998 + b"}",
+    ]
+    broken = [None, b"", b"[{}]", b"7", b'{"a": 1', b'{"a": 1} {}', b'{"a": NaN}', b'{"a": 1, "a": 2}', b'{"\xff": 1}']
+    expected = [
+        ("$", "object", 4, 4, 1.0),
+        ("$.a", "object", 1, 1, 0.25),
+        ("$.a.b", "number", 3, 2, 0.5),
+        ("$.c", "array", 1, 1, 0.25),
+        ("$.c[]", "boolean", 2, 1, 0.25),
+        ("$.e", "array", 1, 1, 0.25),
+        ("$.e[]", "object", 2, 1, 0.25),
+        ("$.e[].?", "null", 2, 1, 0.25),
+        ("$.\U0001f600", "string", 1, 1, 0.25),
+        *(("$.deep" + "[]" * level, "array", 1, 1, 0.25) for level in range(998)),
+    ]
+    assert_same_rows(profile_of(spark, readable + broken), expected)
+    assert profile_of(spark, broken) == []
