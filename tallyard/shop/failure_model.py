@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from tallyard.operators.calendar import cut_before_end
 from tallyard.shop.events import has_status
 from tallyard.shop.fraud import USUAL_LIMITS
 from tallyard.sources.models import FittedModel
+from tallyard.sources.storage import glob_literal, scratch_folder
 
 _FEATURES = ("method", "new_account", "amount_band", "time_of_day")
 _LEAST_PROBABILITY = 1e-6
@@ -42,7 +43,11 @@ def fit(attempts: DataFrame) -> FittedModel:
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=4096)
     regression = LogisticRegression(weightCol="count", regParam=0.005, tol=1e-4)
     fitted = regression.fit(hasher.transform(counts.unionByName(prior, allowMissingColumns=True)))
-    return FittedModel(PipelineModel([hasher, fitted]))
+    # The training summary holds the session, which cannot be sent to executors once it has observed metrics.
+    # A saved model has no summary.
+    folder = scratch_folder(attempts.sparkSession, "model")
+    fitted.save(folder)
+    return FittedModel(PipelineModel([hasher, LogisticRegressionModel.load(glob_literal(folder))]))
 
 
 def score(model: FittedModel, payments: DataFrame) -> DataFrame:

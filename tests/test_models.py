@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyard.league import jobs as league
@@ -40,6 +41,12 @@ def test_the_failure_model_beats_the_usual_rate_and_scores_new_rows(spark, large
     assert all(0 < chance < 1 for (chance,) in rows_of(failure_model.score(store.load(), new), "failure_probability"))
 
 
+def test_the_failure_model_scores_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    attempts = frame(spark, "payment_events", [payment()]).withColumn("failed", F.lit(True)).repartition(2)
+    assert failure_model.score(failure_model.fit(attempts), attempts).first().failure_probability > 0.5
+
+
 def test_the_last_three_days_are_held_out(spark):
     events = [payment(seconds) for seconds in (DAY - 0.000001, DAY, 3 * DAY + 5)]
     ignored = [events[0], payment(9 * DAY, status="refunded"), payment(None)]
